@@ -1,0 +1,39 @@
+"""The last or the best few rows of each key, reduced before the shuffle."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's last row. As an aggregate, a hot key shuffles one row per input partition."""
+    others = [column for column in rows.columns if column not in keys]
+    last = F.max_by(F.struct(*others), F.struct(*order))
+    return rows.groupBy(*keys).agg(last.alias("_last")).select(*keys, "_last.*")
+
+
+def stamped(value: Column, *order: Column | str) -> Column:
+    """A struct of the order columns and then ``value``; null if the value is null.
+
+    The ``max`` of such structs holds the last non-null value. That maximum can be taken in any
+    order and any number of times, which is what lets late and repeated batches be merged.
+    """
+    return F.when(value.isNotNull(), F.struct(*order, value.alias("value")))
+
+
+def greatest_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """One row per key, with the maximum of each other column on its own."""
+    maxima = [F.max(column).alias(column) for column in rows.columns if column != key]
+    return rows.groupBy(key).agg(*maxima)
+
+
+def top_per_group(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int
+) -> DataFrame:
+    """The first ``count`` rows of each group, with their ``place`` from 1.
+
+    Up to a count of 1000, Spark applies the limit to each input partition before the shuffle.
+    """
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
