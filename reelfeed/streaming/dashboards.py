@@ -1,0 +1,222 @@
+"""Live figures about the feed. Each micro-batch adds its own share, late rows included."""
+
+from datetime import timedelta
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelfeed.filesystem import Location
+from reelfeed.functions.numbers import valid_rating
+from reelfeed.functions.text import genre_list
+from reelfeed.functions.times import slot_start
+from reelfeed.operators.latest import greatest_per_key, stamped, top_per_group
+from reelfeed.operators.titles import current
+from reelfeed.schemas import KEY
+from reelfeed.scratch import cached
+from reelfeed.sinks.tables import MergedTable, Table
+from reelfeed.streaming.runner import MicroBatch, Schedule, for_each_batch, for_each_change
+from reelfeed.streaming.updates import first_seen
+
+
+def _add_up(rows: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in measures])
+
+
+class HourlyActivity:
+    """Updates, distinct titles and mean rating per hour of sending and title type."""
+
+    KEYS = ["hour_start", "titleType"]
+    MEASURES = ["updates", "active_titles", "ratings", "rating_sum"]
+    SCHEMA = (
+        "hour_start timestamp_ntz, titleType string, "
+        "updates bigint, active_titles bigint, ratings bigint, rating_sum double"
+    )
+
+    def __init__(self, spark: SparkSession, path: str | Location):
+        self._add_up = partial(_add_up, keys=self.KEYS, measures=self.MEASURES)
+        self._figures = MergedTable(Table(spark, path, self.SCHEMA), self._add_up)
+
+    def follow(self, updates: DataFrame, titles: DataFrame, schedule: Schedule) -> None:
+        """Keep the figures current from the stream of the feed's log.
+
+        A title adds one to its hour when it is first seen in it, which turns the exact distinct
+        count into a sum like the others.
+        """
+        timed = updates.withColumn("hour_start", slot_start(F.col("sent_at"), timedelta(hours=1)))
+        shares = timed.select(
+            "hour_start",
+            KEY,
+            F.lit(1).alias("updates"),
+            valid_rating().isNotNull().cast("int").alias("ratings"),
+            valid_rating().alias("rating_sum"),
+        ).unionByName(
+            first_seen(timed.dropna(subset=[KEY]), ["hour_start", KEY]).withColumn(
+                "active_titles", F.lit(1)
+            ),
+            allowMissingColumns=True,
+        )
+
+        def merge(batch: MicroBatch) -> None:
+            per_title = _add_up(batch.rows, ["hour_start", KEY], self.MEASURES)
+            self._figures.merge(self._add_up(per_title.join(types, KEY, "left")), batch.tag)
+
+        with cached(current(titles, "titleType")) as types:
+            for_each_change(shares.fillna(0), merge, schedule)
+
+    def read(self) -> DataFrame:
+        mean = F.try_divide("rating_sum", "ratings").alias("mean_rating")
+        return self._figures.read().select(*self.KEYS, "updates", "active_titles", mean)
+
+
+class TrendingTitles:
+    """The most updated titles of each 24 hours, with a new list every six hours."""
+
+    WINDOW = "24 hours"
+    STEP = "6 hours"
+    PLACES = 10
+    SCHEMA = "window_start timestamp_ntz, place int, tconst string, primaryTitle string, updates bigint"
+
+    def __init__(self, spark: SparkSession, path: str | Location):
+        self._lists = MergedTable(Table(spark, path, self.SCHEMA), self._leaders)
+
+    def follow(self, updates: DataFrame, titles: DataFrame, schedule: Schedule) -> None:
+        """Keep the lists current from the stream of the feed's log.
+
+        Counts only grow, so a title can enter a list only in a batch that changes its count. Each
+        batch therefore ranks just those titles, and not all of a window's.
+        """
+        counts = (
+            updates.dropna(subset=[KEY])
+            .groupBy(F.window("sent_at", self.WINDOW, self.STEP), KEY)
+            .agg(F.count("*").alias("updates"))
+            .select(F.col("window.start").alias("window_start"), KEY, "updates")
+        )
+
+        def merge(batch: MicroBatch) -> None:
+            self._lists.merge(self._rank(names.join(batch.rows, KEY)), batch.tag)
+
+        with cached(current(titles, "primaryTitle")) as names:
+            for_each_change(counts, merge, schedule)
+
+    def read(self) -> DataFrame:
+        return self._lists.read()
+
+    def _leaders(self, lists: DataFrame) -> DataFrame:
+        entries = lists.groupBy("window_start", KEY, "primaryTitle")
+        return self._rank(entries.agg(F.max("updates").alias("updates")))
+
+    def _rank(self, counts: DataFrame) -> DataFrame:
+        top = top_per_group(counts, ["window_start"], [F.desc("updates"), KEY], self.PLACES)
+        return top.select("window_start", "place", KEY, "primaryTitle", "updates")
+
+
+class GenreScoreboard:
+    """The mean of the titles' current ratings per genre."""
+
+    # Decimal, so that adding and taking back ratings leaves no rounding error in the sums.
+    RATING = "decimal(38, 20)"
+    MEASURES = ["rated_count", "live_count", "rating_sum"]
+    SCHEMA = f"genre string, rated_count bigint, live_count bigint, rating_sum {RATING}"
+
+    def __init__(self, spark: SparkSession, path: str | Location):
+        self._add_up = partial(_add_up, keys=["genre"], measures=self.MEASURES)
+        self._board = MergedTable(Table(spark, path, self.SCHEMA), self._add_up, max_commits=1)
+
+    def follow(
+        self, updates: DataFrame, titles: DataFrame, ratings: DataFrame, schedule: Schedule
+    ) -> None:
+        """Store the board of the baseline, then refresh it after each micro-batch of the log.
+
+        Only the titles that a batch rates anew are touched: their old rating is taken off the
+        board and the new one is put on.
+        """
+        held_table = Table(updates.sparkSession, schedule.kept("held"))
+        held = MergedTable(held_table, partial(greatest_per_key, key=KEY))
+        held.start_with(self._baseline(titles, ratings))
+        self._board.start_with(self._add_up(self._shares(held_table.read(), "rating", +1)))
+
+        def refresh(batch: MicroBatch) -> None:
+            newest = greatest_per_key(batch.rows, KEY)
+            is_newer = F.col("rating").isNull() | (F.col("update") > F.col("rating"))
+            moved = held.read(among=newest.select(KEY)).join(newest, KEY).where(is_newer)
+            with cached(moved):
+                changes = self._shares(moved, "update", +1).union(self._shares(moved, "rating", -1))
+                self._board.merge(changes, batch.tag)
+                held.merge(moved.select(KEY, "genres", F.col("update").alias("rating")), batch.tag)
+
+        update = stamped(valid_rating(), "sent_at", "update_id").alias("update")
+        for_each_batch(updates.select(KEY, update).dropna(), refresh, schedule)
+
+    def read(self) -> DataFrame:
+        mean = F.col("rating_sum").cast("double") / F.col("rated_count")
+        return self._board.table.read().select(
+            "genre", "rated_count", "live_count", mean.alias("mean_rating")
+        )
+
+    @staticmethod
+    def _baseline(titles: DataFrame, ratings: DataFrame) -> DataFrame:
+        never_sent = F.lit(None).cast("timestamp_ntz").alias("sent_at")
+        rating = stamped(valid_rating(), never_sent, F.lit(None).cast("bigint").alias("update_id"))
+        return (
+            current(titles, "genres")
+            .join(current(ratings, "averageRating"), KEY, "left")
+            .select(KEY, genre_list().alias("genres"), rating.alias("rating"))
+        )
+
+    def _shares(self, titles: DataFrame, rating_column: str, sign: int) -> DataFrame:
+        rating = F.col(rating_column)
+        return titles.where(rating.isNotNull()).select(
+            F.explode("genres").alias("genre"),
+            F.lit(sign).cast("bigint").alias("rated_count"),
+            (sign * rating["update_id"].isNotNull().cast("bigint")).alias("live_count"),
+            (sign * rating["value"]).cast(self.RATING).alias("rating_sum"),
+        )
+
+
+class HotTitles:
+    """The titles that dominate the feed, from a Misra-Gries summary with a fixed number of counters.
+
+    A counter never exceeds its title's true count, and falls short of it by at most the total
+    divided by one more than the number of counters. The total is kept under the null key.
+    """
+
+    COUNTERS = 4000
+    MIN_SHARE = 0.002
+
+    def __init__(self, spark: SparkSession, path: str | Location, counters: int = COUNTERS):
+        self._counters = counters
+        self._summary = Table(spark, path, "tconst string, updates bigint")
+
+    def follow(self, updates: DataFrame, schedule: Schedule) -> None:
+        """Merge each micro-batch of the feed's log into the summary."""
+
+        def merge(batch: MicroBatch) -> None:
+            counts = batch.rows.rollup(KEY).agg(F.count("*").alias("updates"))
+            self._summary.rewrite(lambda kept: self._shrink(kept.unionByName(counts)), batch.tag)
+
+        for_each_batch(updates.select(KEY).dropna(), merge, schedule)
+
+    def read(self, min_share: float = MIN_SHARE) -> DataFrame:
+        """Every title with at least this share of the updates, and perhaps some just below it."""
+        summary = self._summary.read()
+        total = summary.where(F.col(KEY).isNull()).agg(F.max("updates")).scalar()
+        sure_share = min_share - 1 / (self._counters + 1)
+        return (
+            summary.dropna(subset=[KEY])
+            .select(KEY, F.col("updates").alias("estimated_updates"), total.alias("total_updates"))
+            .where(F.col("estimated_updates") >= sure_share * F.col("total_updates"))
+        )
+
+    def _shrink(self, counts: DataFrame) -> DataFrame:
+        """Lower all counters by the first one for which there is no room, and drop the spent."""
+        with_total_and_one_more = self._counters + 2
+        largest = (
+            _add_up(counts, [KEY], ["updates"])
+            .orderBy(F.desc("updates"))
+            .limit(with_total_and_one_more)
+        )
+        is_full = F.count("*") == with_total_and_one_more
+        toll = largest.agg(F.when(is_full, F.min("updates")).otherwise(0)).scalar()
+        lowered = F.col("updates") - F.when(F.col(KEY).isNull(), 0).otherwise(toll)
+        return largest.withColumn("updates", lowered).where(F.col("updates") > 0)
