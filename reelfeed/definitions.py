@@ -34,6 +34,12 @@ def all_queries() -> dict[str, Query]:
     }
 
 
+def live_jobs() -> dict[str, Query]:
+    """The streaming jobs among the queries that can also follow live input."""
+    queries = all_queries().items()
+    return {name: job for name, job in queries if "live" in inspect.signature(job).parameters}
+
+
 def sql_definition(query: Query) -> str | None:
     """One statement over the recorded tables that gives the query's result, if there is one."""
     package = query.__module__.rpartition(".")[0]

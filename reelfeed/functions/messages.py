@@ -26,6 +26,9 @@ RESPELLED_NUMBER = (
     r"(-?(?:0|[1-9]\d*+)(?:\.\d+(?:[eE][+-]?\d+)?|[eE][+-]?\d+)|-0)"
 )
 
+# Half as costly to search for, and absent from nearly all messages.
+RESPELLED_NUMBER_HINT = r":\s*+(?:-0|-?\d++[.eE])"
+
 ARCHIVE_SUFFIX = ".json"
 
 
@@ -53,7 +56,9 @@ def parse_object(text: Column | str, schema: str) -> Column:
 
 
 def _numbers_as_written(payload: Column | str) -> Column:
-    return F.regexp_replace(payload, RESPELLED_NUMBER, '$1"$2"')
+    payload = F.col(payload) if isinstance(payload, str) else payload
+    quoted = F.regexp_replace(payload, RESPELLED_NUMBER, '$1"$2"')
+    return F.when(payload.rlike(RESPELLED_NUMBER_HINT), quoted).otherwise(payload)
 
 
 def envelope_records(payload: Column | str, fields: Sequence[str]) -> Column:
@@ -119,6 +124,12 @@ def record_maps(payload: Column | str) -> Column:
     return F.coalesce(all_objects, mixed)
 
 
+def source_of(record_map: Column) -> Column:
+    """A record's ``source_file``. If JSON repeats the name, the last counts, as with a schema."""
+    sources = F.filter(F.map_entries(record_map), lambda field: field["key"] == SOURCE)
+    return F.try_element_at(sources, F.lit(-1))["value"]
+
+
 def archive_of_source(source_file: Column | str) -> Column:
     """The name of the archive for records from this path."""
     return F.concat(source_name(source_file), F.lit(ARCHIVE_SUFFIX))
@@ -128,7 +139,7 @@ def archive_of_message(payload: Column | str) -> Column:
     """The archive of a message's first record; null if it does not start with a record."""
     return _with_value(
         F.get(record_maps(payload), 0),
-        lambda first: F.when(first.isNotNull(), archive_of_source(first[SOURCE])),
+        lambda first: F.when(first.isNotNull(), archive_of_source(source_of(first))),
     )
 
 

@@ -75,6 +75,17 @@ class JoinSide:
         return JoinSide(plain.unionByName(spread), self.key, hot)
 
 
+def partitioned_alike(key: str, *tables: DataFrame) -> list[DataFrame]:
+    """The scanned tables in the same hash partitions, sorted by the key.
+
+    Once they are cached, a join on the key leaves them in place. The number of partitions follows
+    the size of the largest scan.
+    """
+    cores = tables[0].sparkSession.sparkContext.defaultParallelism
+    partitions = max(cores, *(table.rdd.getNumPartitions() for table in tables))
+    return [table.repartition(partitions, key).sortWithinPartitions(key) for table in tables]
+
+
 def _is_among(key: str, values: Collection) -> Column:
     listed = F.col(key).isin([value for value in values if value is not None])
     return F.when(F.col(key).isNull(), None in values).otherwise(listed)
@@ -103,6 +114,17 @@ def _join_on_grid(left: JoinSide, right: JoinSide, how: str) -> DataFrame:
     return joined.where(~met_empty_shard).drop("_left_shard", "_right_shard", "_matched")
 
 
+def is_broadcast_size(row_count: int, value_bytes: int) -> bool:
+    """Whether a table of this size may be copied to every executor."""
+    return row_count * ROW_OVERHEAD_BYTES + value_bytes <= MAX_BROADCAST_BYTES
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """``is_broadcast_size`` for a materialised table, which is scanned to measure it."""
+    value_bytes = F.sum(F.octet_length(F.struct("*").cast("string")))
+    return is_broadcast_size(*table.agg(F.count("*"), F.coalesce(value_bytes, F.lit(0))).first())
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows of any skew to a derived table that has few rows per key.
 
@@ -110,8 +132,7 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") ->
     where they are; otherwise their hot keys are salted.
     """
     table = materialize(table)
-    size = table.agg(F.sum(F.octet_length(F.struct("*").cast("string")) + ROW_OVERHEAD_BYTES))
-    if (size.first()[0] or 0) <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     return JoinSide.profile(rows, key).join(JoinSide(table, key), how).rows
 

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reelfeed.operators.joins import join_null_safe
+from reelfeed.operators.joins import fits_broadcast, join_null_safe
 from reelfeed.scratch import materialize
 
 BLOCK = "_block"
@@ -42,7 +42,10 @@ def number_blocks(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     rows = materialize(rows)
     blocks = rows.groupBy(*by, BLOCK).agg(F.count("*").alias("size"), F.min(SERIAL).alias("first"))
     rows_before = F.coalesce(F.sum("size").over(_preceding(by, [BLOCK])), F.lit(0))
-    shifts = blocks.select(*by, BLOCK, (rows_before - F.col("first") + 1).alias("_shift"))
+    shift = (rows_before - F.col("first") + 1).alias("_shift")
+    shifts = materialize(blocks.select(*by, BLOCK, shift))
+    if fits_broadcast(shifts):
+        shifts = F.broadcast(shifts)
     return (
         join_null_safe(rows, shifts, [*by, BLOCK])
         .withColumn("position", F.col(SERIAL) + F.col("_shift"))

@@ -21,7 +21,7 @@ from reelfeed.schemas import KEY, SOURCE, TITLE_FIELDS, TITLE_RECORD
 from reelfeed.scratch import materialize
 from reelfeed.sinks.tables import Table
 from reelfeed.sinks.tsv import write_tsv
-from reelfeed.sources.archives import ArchiveFolder, read_records
+from reelfeed.sources.archives import ArchiveFolder, read_records, with_line_numbers
 
 
 def flatten_archive(
@@ -50,14 +50,22 @@ def compact_archive(
 ) -> DataFrame:
     """Replace the target by each key's last record, in key order and in full envelopes.
 
-    The target may be the archive that the lines come from: its old content stays readable until
-    the new one is complete. Returns the envelopes.
+    The target's old content stays readable until the new one is complete. Returns the envelopes.
     """
     envelopes = materialize(_pack_by_key(last_records(lines, fields), fields))
     target.replace(_as_lines(envelopes))
     return envelopes
 
 
+def compact_in_place(archive: Table, fields: Sequence[str] = TITLE_RECORD) -> None:
+    """``compact_archive`` for a stored archive. The archiver may go on appending meanwhile."""
+
+    def compacted(lines: DataFrame) -> DataFrame:
+        return _as_lines(_pack_by_key(last_records(with_line_numbers(lines), fields), fields))
+
+    archive.rewrite(compacted)
+
+
 def split_by_source(messages: DataFrame) -> DataFrame:
     """One envelope per message and archive that it has records for. Nothing is shuffled.
 
@@ -67,7 +75,8 @@ def split_by_source(messages: DataFrame) -> DataFrame:
 
     def describe(record: Column, text: Column) -> Column:
         archive = archive_of_source(record[SOURCE]).alias("archive")
-        return F.when(record.isNotNull(), F.struct(archive, record[KEY].alias(KEY), text.alias("text")))
+        facts = F.struct(archive, record[KEY].alias(KEY), text.alias("text"))
+        return F.when(record.isNotNull(), facts)
 
     described = F.zip_with(
         F.coalesce(envelope_records("payload", [KEY, SOURCE]), F.array()),

@@ -32,7 +32,7 @@ from reelfeed.sinks.documents import json_collection
 from reelfeed.sources import tsv
 from reelfeed.sources.archives import ArchiveFolder
 from reelfeed.sources.dataset import load_table, load_tables
-from reelfeed.sources.listings import listing
+from reelfeed.sources.listings import join_listing, listing
 from reelfeed.sources.replay import by_delivery
 from reelfeed.workspace import Workspace
 
@@ -55,16 +55,16 @@ def _per_file(values: Iterable[int]) -> Column:
 def publish_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's files, published in envelopes of 1000: every record and where it went."""
     work = Workspace(spark, data_dir)
-    topic = work.topic("bulk")
+    topic = work.topic("bulk_messages")
     published = listing(spark, [], PUBLISHED_RECORD_SCHEMA)
     for drop_folder, files in by_delivery(work.delivered_files()):
         run = publish(spark, topic, folder="", envelope_size=BULK_ENVELOPE_SIZE, base=drop_folder)
-        headers = listing(
-            spark,
+        messages = join_listing(
+            run.messages,
             [(f.file_no, files[f.source].file_id, f.header.split("\t")) for f in run.files],
             "file_no int, file_id bigint, names array<string>",
         )
-        published = published.union(_published_records(run.messages.join(headers, "file_no")))
+        published = published.union(_published_records(messages))
     return published
 
 
@@ -88,7 +88,7 @@ def _published_records(messages: DataFrame) -> DataFrame:
 def publish_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic after each delivery's files have been published as bare messages."""
     work = Workspace(spark, data_dir)
-    topic = work.topic("bulk")
+    topic = work.topic("bulk_messages")
     for drop_folder, _ in by_delivery(work.delivered_files()):
         publish(spark, topic, folder="", base=drop_folder)
     return (
@@ -107,9 +107,9 @@ def publish_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_rating_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live topic after every delivered ratings file has been sent, one record per envelope."""
     work = Workspace(spark, data_dir)
-    topic = work.topic("live")
-    for file in work.delivered_files(F.col("file_path") == RATINGS_FILE):
-        publish(spark, topic, [RATINGS_FILE], envelope_size=LIVE_ENVELOPE_SIZE, base=file.drop_folder)
+    topic = work.topic("update_messages")
+    for drop_folder, _ in by_delivery(work.delivered_files(F.col("file_path") == RATINGS_FILE)):
+        publish(spark, topic, [RATINGS_FILE], envelope_size=LIVE_ENVELOPE_SIZE, base=drop_folder)
     messages = topic.read().select(stated_batch_size("payload").alias("batch_size"), "payload")
     return flatten(messages, RATING_RECORD).drop("record_no")
 
@@ -246,7 +246,8 @@ def rating_dump_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changed from each delivered ratings file to the next; the news go to the live topic."""
     work = Workspace(spark, data_dir)
     files = work.delivered_files(F.col("file_path") == RATINGS_FILE)
-    changes = dumps.publish_rating_changes(spark, [f.as_input() for f in files], work.topic("live"))
+    inputs = [file.as_input() for file in files]
+    changes = dumps.publish_rating_changes(spark, inputs, work.topic("update_messages"))
     delivery_no = _per_file(file.delivery_no for file in files)
     return changes.select(delivery_no.alias("delivery_no"), KEY, "change_type", *RATING_VALUES)
 
@@ -254,7 +255,8 @@ def rating_dump_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 def titles_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title dump with typed fields, and why each quarantined row was refused."""
     work = Workspace(spark, data_dir)
-    return dumps.load_typed_titles(work.table("titles"), work.output("typed"), work.output("quarantine"))
+    typed, quarantine = work.output("typed"), work.output("quarantine")
+    return dumps.load_typed_titles(work.table("titles"), typed, quarantine)
 
 
 def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

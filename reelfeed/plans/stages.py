@@ -51,7 +51,7 @@ def json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """One topic that carries both dumps, each record with only its own fields."""
     work = Workspace(spark, data_dir)
-    topic = work.topic("bulk")
+    topic = work.topic("bulk_messages")
     encoded = [
         work.table(name).select(record_json(F.struct(*fields)).alias("payload"))
         for name, fields in DUMP_RECORDS.items()
@@ -63,7 +63,7 @@ def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings dump as a reader gets it from a topic, after it was sent in envelopes of 1000."""
     work = Workspace(spark, data_dir)
-    topic = work.topic("bulk")
+    topic = work.topic("bulk_messages")
     record = record_json(F.struct(*RATING_RECORD))
     envelopes = pack(work.table("ratings"), record, [SOURCE], ["row_no"], BULK_ENVELOPE_SIZE)
     topic.publish(envelopes.select(envelope_json("records").alias("payload")))
@@ -74,7 +74,7 @@ def publish_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a follower gets of the live messages, starting from the topic's earliest."""
     work = Workspace(spark, data_dir)
-    topic, received = work.topic("live"), work.folder / "received"
+    topic, received = work.topic("update_messages"), work.folder / "received"
     topic.publish(work.table("update_messages"))
     append_to_parquet(topic.follow().select("payload"), received, work.schedule())
     return spark.read.parquet(str(received))
@@ -137,11 +137,11 @@ def catalog_enrich_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine catalog columns for the two archives, with the newer ratings dump as the updates."""
-    titles, baseline, newer = load_tables(spark, data_dir, "title_archive", "rating_archive", "ratings")
+    titles, baseline = load_tables(spark, data_dir, "title_archive", "rating_archive")
     return enrich.build_catalog(
         JoinSide.profile(flatten(titles, CATALOG_TITLE_FIELDS, "line_text"), KEY),
         enrich.rating_side(flatten(baseline, RATING_FIELDS, "line_text")),
-        enrich.rating_side(newer),
+        enrich.rating_side(load_table(spark, data_dir, "ratings")),
     )
 
 
@@ -178,10 +178,10 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         load_table(spark, data_dir, name)
         .orderBy("row_no")
         .limit(PREVIEW_ROWS)
-        .select(F.lit(name).alias("input"), "row_no", record_json(F.struct(*fields)).alias("record"))
+        .select(F.lit(name), "row_no", record_json(F.struct(*fields)))
         for name, fields in DUMP_RECORDS.items()
     ]
-    return reduce(DataFrame.union, previews)
+    return reduce(DataFrame.union, previews).toDF("input", "row_no", "record")
 
 
 def stream_trigger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ import uuid
 from collections.abc import Callable, Mapping
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelfeed.filesystem import Location, is_hidden, literal_path
@@ -155,6 +156,16 @@ class Table:
         return commit
 
 
+def commit_order() -> Column:
+    """For rows that come straight from ``Table.read``: a value that rises from commit to commit."""
+    folder = F.try_element_at(F.split("_metadata.file_path", "/"), F.lit(-2))
+    number = F.regexp_extract(folder, f"^{COMMIT_NAME.pattern}", 2)
+    return F.struct(
+        F.concat(F.lit("0"), number).cast("bigint").alias("number"),
+        folder.startswith(ADDED).alias("adds"),
+    ).alias("commit")
+
+
 def _current(commits: list[_Commit]) -> list[_Commit]:
     snapshots = [index for index, commit in enumerate(commits) if not commit.adds]
     return commits[snapshots[-1] :] if snapshots else commits
@@ -165,7 +176,7 @@ def _next_number(commits: list[_Commit]) -> int:
 
 
 class MergedTable:
-    """A table that takes changes at a cost that depends on the changes, not on its own size.
+    """A table that takes a micro-batch's changes without being rewritten each time.
 
     ``combine`` folds rows with the same key into one, and must give the same result however the
     rows are grouped into calls. Changes are appended and combined on reading; once ``max_commits``

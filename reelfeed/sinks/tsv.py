@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from reelfeed.filesystem import Location
 from reelfeed.schemas import UNKNOWN
 
-# Values are written as they are. They hold no CR, so with CR as the quote nothing is quoted.
+# Values are written as they are. They hold no CR, so with CR as both the quote and the comment
+# character, the writer finds nothing to quote.
 VERBATIM_TSV = {
     "sep": "\t",
     "header": "true",
     "extension": "tsv",
     "quote": "\r",
+    "comment": "\r",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

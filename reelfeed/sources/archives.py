@@ -11,7 +11,7 @@ from reelfeed.functions.messages import ARCHIVE_SUFFIX
 from reelfeed.functions.text import one_line
 from reelfeed.operators.envelopes import flatten
 from reelfeed.operators.ordered import BLOCK, SERIAL, number_blocks
-from reelfeed.sinks.tables import Table
+from reelfeed.sinks.tables import Table, commit_order
 
 # The archive of messages that name no other.
 REJECTED = "rejected"
@@ -42,9 +42,7 @@ def read_records(spark: SparkSession, path: str | Location, fields: Sequence[str
 
 def with_line_numbers(lines: DataFrame) -> DataFrame:
     """Add ``line_no``, the order of appending, to lines that come straight from an archive."""
-    split = F.struct(
-        "_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_block_start"
-    )
+    split = F.struct(commit_order(), "_metadata.file_path", "_metadata.file_block_start")
     in_splits = lines.select(
         "line_text", split.alias(BLOCK), F.monotonically_increasing_id().alias(SERIAL)
     )

@@ -1,6 +1,7 @@
 """A folder of Parquet tables that record the catalog's raw inputs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from reelfeed.schemas import (
@@ -24,13 +25,22 @@ TABLE_SCHEMAS = {
 }
 
 
-def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<name>.parquet``, whose columns are stored in lower case, with the records' names."""
-    schema = TABLE_SCHEMAS[name]
-    stored = spark.read.schema(schema.lower()).parquet(f"{data_dir}/{name}.parquet")
+def _read(reader: DataFrameReader | DataStreamReader, path: str, schema: str) -> DataFrame:
+    """Columns are stored in lower case, and get the records' spelling here."""
+    stored = reader.schema(schema.lower()).parquet(path)
     return stored.toDF(*StructType.fromDDL(schema).names)
 
 
+def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table in the file or folder ``<name>.parquet``."""
+    return _read(spark.read, f"{data_dir}/{name}.parquet", TABLE_SCHEMAS[name])
+
+
 def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables, in the order of their names."""
     return [load_table(spark, data_dir, name) for name in names]
+
+
+def follow_update_log(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the feed's log, from a folder that gains Parquet files in order of arrival."""
+    return _read(spark.readStream, folder, UPDATE_LOG_SCHEMA)

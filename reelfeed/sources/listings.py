@@ -1,15 +1,25 @@
-"""Facts about files as a DataFrame, to join with the files' rows."""
+"""A few rows that a job knows itself, such as one per file, as a DataFrame."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelfeed.operators.joins import is_broadcast_size
 
-def listing(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
-    """One row per file. Sent as Arrow, so that Spark knows its size when it plans a join."""
+
+def listing(spark: SparkSession, entries: Iterable[tuple], schema: str) -> DataFrame:
+    """The entries as a DataFrame. Sent as Arrow, they need no Python workers to be read."""
     struct = StructType.fromDDL(schema)
-    named = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    named = [dict(zip(struct.names, entry, strict=True)) for entry in entries]
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+
+
+def join_listing(rows: DataFrame, entries: Sequence[tuple], schema: str) -> DataFrame:
+    """Join the rows on the entries' first column; by broadcast if the entries' size allows."""
+    listed = listing(rows.sparkSession, entries, schema)
+    is_small = is_broadcast_size(len(entries), len(repr(entries).encode()))
+    return rows.join(F.broadcast(listed) if is_small else listed, listed.columns[0])

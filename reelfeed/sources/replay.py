@@ -17,6 +17,10 @@ from reelfeed.sinks.tables import Table
 from reelfeed.sources.archives import archive_table
 from reelfeed.sources.tsv import PARTS_MARKER, Input
 
+# A recording is in order of time, so few tasks write each batch. With small, uncompressed row
+# groups, Spark cuts their files into enough splits for all cores to read them.
+SPLITTABLE_PARQUET = {"parquet.block.size": str(1 << 20), "compression": "none"}
+
 
 @dataclass(frozen=True)
 class DeliveredFile:
@@ -101,7 +105,8 @@ def replay(rows: DataFrame, batch: Column, folder: Location) -> DataFrame:
     filled up with empty files to the same number, and dated one after the other. A recording
     without rows gives one empty batch.
     """
-    rows.withColumn("replay_batch", batch).write.partitionBy("replay_batch").parquet(str(folder))
+    writer = rows.withColumn("replay_batch", batch).write.partitionBy("replay_batch")
+    writer.options(**SPLITTABLE_PARQUET).parquet(str(folder))
     partitions = [name for name in folder.names() if name.startswith("replay_batch=")]
     partitions.sort(key=lambda name: int(name.removeprefix("replay_batch=")))
     batches = {

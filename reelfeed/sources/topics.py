@@ -15,6 +15,7 @@ from reelfeed.functions.text import one_line
 from reelfeed.functions.times import utc_time
 from reelfeed.sinks.tables import Table
 
+KAFKA_FORMAT = "kafka"
 COMPRESSION = "gzip"
 
 
@@ -41,7 +42,8 @@ class FolderTopic:
     def __init__(
         self, spark: SparkSession, path: str | Location, files_per_batch: int | None = None
     ):
-        self._table = Table(spark, path, "value string", "text", {"compression": COMPRESSION})
+        options = {"compression": COMPRESSION, "zlib.compress.level": "BEST_SPEED"}
+        self._table = Table(spark, path, "value string", "text", options)
         self._files_per_batch = files_per_batch
 
     def publish(self, messages: DataFrame, tag: str | None = None) -> None:
@@ -85,14 +87,14 @@ class KafkaTopic:
     def publish(self, messages: DataFrame, tag: str | None = None) -> None:
         options = {**self._connection, "topic": self._name, "kafka.compression.type": COMPRESSION}
         values = messages.select(F.col("payload").alias("value"))
-        values.write.format("kafka").options(**options).mode("append").save()
+        values.write.format(KAFKA_FORMAT).options(**options).mode("append").save()
 
     def read(self) -> DataFrame:
-        reader = self._spark.read.format("kafka").options(**self._subscription)
+        reader = self._spark.read.format(KAFKA_FORMAT).options(**self._subscription)
         return self._as_messages(reader.load())
 
     def follow(self) -> DataFrame:
-        reader = self._spark.readStream.format("kafka").options(**self._subscription)
+        reader = self._spark.readStream.format(KAFKA_FORMAT).options(**self._subscription)
         if self._messages_per_batch is not None:
             reader = reader.option("maxOffsetsPerTrigger", self._messages_per_batch)
         return self._as_messages(reader.load())

@@ -9,7 +9,7 @@ from reelfeed.filesystem import Location
 from reelfeed.functions.numbers import rating_numbers
 from reelfeed.operators.enrich import build_catalog
 from reelfeed.operators.envelopes import flatten
-from reelfeed.operators.joins import JoinSide
+from reelfeed.operators.joins import JoinSide, partitioned_alike
 from reelfeed.reporting import report
 from reelfeed.schemas import CATALOG_TITLE_FIELDS, KEY, RATING_FIELDS
 from reelfeed.scratch import cached
@@ -46,52 +46,71 @@ def refresh_catalog(
     batch shuffles only its own updates.
     """
     spark = feed.sparkSession
-    titles = read_records(spark, title_archive, CATALOG_TITLE_FIELDS)
-    baseline = read_records(spark, rating_archive, RATING_FIELDS).withColumns(rating_numbers())
-
-    with cached(by_key(titles)) as titles, cached(by_key(baseline)) as baseline:
-        title_count = report("title archive", titles)
-        baseline_count = report("rating archive", baseline)
-        title_side = JoinSide.profile(titles, KEY, title_count)
-        baseline_side = JoinSide.profile(baseline, KEY, baseline_count)
-
-        def publish(batch: MicroBatch) -> None:
-            records = flatten(batch.rows.select("payload"), RATING_FIELDS).drop("record_no")
-            with cached(records.withColumns(rating_numbers())) as updates:
-                update_count = updates.count()
-                if append or run_log is not None:
-                    message_count, batch_no = _describe(batch)
-                if update_count == 0:
-                    logger.info("batch %d has no records; the catalog stays", batch.number)
-                else:
-                    update_side = JoinSide.profile(updates, KEY, update_count)
-                    catalog = build_catalog(title_side, baseline_side, update_side)
-                    if append:
-                        marked = catalog.select(F.lit(batch_no).alias("batch_no"), "*")
-                        stored = target.append(marked, batch.tag)
-                    else:
-                        stored = target.replace(catalog, batch.tag)
-                    report(f"catalog of batch {batch.number}", stored)
-            if run_log is not None:
-                stored_count = target.read().count() if target.exists() else None
-                entry = (
-                    batch_no,
-                    message_count,
-                    update_count,
-                    update_count > 0,
-                    title_count,
-                    baseline_count,
-                    stored_count,
-                )
-                run_log.append(listing(spark, [entry], RUN_LOG_SCHEMA), batch.tag)
-
-        for_each_batch(feed, publish, schedule)
-
-
-def by_key(rows: DataFrame) -> DataFrame:
-    return rows.repartition(KEY).sortWithinPartitions(KEY)
-
-
-def _describe(batch: MicroBatch) -> tuple[int, int]:
-    """A batch's message count and its number: the recorded one, or else the stream's own."""
-    return tuple(batch.rows.agg(F.count("*"), F.coalesce(F.max("batch_no"), F.lit(batch.number))).first())
+    titles, baseline = partitioned_alike(
+        KEY,
+        read_records(spark, title_archive, CATALOG_TITLE_FIELDS),
+        read_records(spark, rating_archive, RATING_FIELDS).withColumns(rating_numbers()),
+    )
+    with cached(titles), cached(baseline):
+        for_each_batch(feed, _Publisher(titles, baseline, target, append, run_log), schedule)
+
+
+class _Publisher:
+    """What the job does with each micro-batch, and what it knows of the archives."""
+
+    def __init__(
+        self,
+        titles: DataFrame,
+        baseline: DataFrame,
+        target: Target,
+        append: bool,
+        run_log: Table | None,
+    ):
+        self._title_count = report("title archive", titles)
+        self._baseline_count = report("rating archive", baseline)
+        self._titles = JoinSide.profile(titles, KEY, self._title_count)
+        self._baseline = JoinSide.profile(baseline, KEY, self._baseline_count)
+        self._target = target
+        self._append = append
+        self._run_log = run_log
+
+    def __call__(self, batch: MicroBatch) -> None:
+        records = flatten(batch.rows, RATING_FIELDS).select(*RATING_FIELDS)
+        with cached(records.withColumns(rating_numbers())) as updates:
+            if update_count := updates.count():
+                self._publish(batch, JoinSide.profile(updates, KEY, update_count))
+            else:
+                logger.info("batch %d has no records; the catalog stays as it is", batch.number)
+        if self._run_log is not None:
+            self._log(batch, update_count)
+
+    def _publish(self, batch: MicroBatch, updates: JoinSide) -> None:
+        catalog = build_catalog(self._titles, self._baseline, updates)
+        if self._append:
+            batch_no, _ = _number_and_size(batch)
+            marked = catalog.select(F.lit(batch_no).alias("batch_no"), "*")
+            stored = self._target.append(marked, batch.tag)
+        else:
+            stored = self._target.replace(catalog, batch.tag)
+        report(f"catalog of batch {batch.number}", stored)
+
+    def _log(self, batch: MicroBatch, update_count: int) -> None:
+        batch_no, message_count = _number_and_size(batch)
+        if message_count == 0:
+            return
+        entry = (
+            batch_no,
+            message_count,
+            update_count,
+            update_count > 0,
+            self._title_count,
+            self._baseline_count,
+            self._target.read().count() if self._target.exists() else None,
+        )
+        self._run_log.append(listing(self._run_log.spark, [entry], RUN_LOG_SCHEMA), batch.tag)
+
+
+def _number_and_size(batch: MicroBatch) -> tuple[int, int]:
+    """The batch's recorded number, or else the stream's own, and its number of messages."""
+    number = F.coalesce(F.max("batch_no"), F.lit(batch.number))
+    return tuple(batch.rows.agg(number, F.count("*")).first())

@@ -75,7 +75,9 @@ class TrendingTitles:
     WINDOW = "24 hours"
     STEP = "6 hours"
     PLACES = 10
-    SCHEMA = "window_start timestamp_ntz, place int, tconst string, primaryTitle string, updates bigint"
+    SCHEMA = (
+        "window_start timestamp_ntz, place int, tconst string, primaryTitle string, updates bigint"
+    )
 
     def __init__(self, spark: SparkSession, path: str | Location):
         self._lists = MergedTable(Table(spark, path, self.SCHEMA), self._leaders)
@@ -175,7 +177,7 @@ class GenreScoreboard:
 
 
 class HotTitles:
-    """The titles that dominate the feed, from a Misra-Gries summary with a fixed number of counters.
+    """The titles that dominate the feed, from a Misra-Gries summary of fixed size.
 
     A counter never exceeds its title's true count, and falls short of it by at most the total
     divided by one more than the number of counters. The total is kept under the null key.

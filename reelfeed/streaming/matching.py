@@ -12,17 +12,12 @@ from reelfeed.operators.joins import JoinSide
 from reelfeed.operators.titles import is_from_title_file
 from reelfeed.schemas import KEY, RATING_FIELDS, RATING_VALUES, SOURCE
 from reelfeed.scratch import cached
-from reelfeed.sinks.tables import Table
+from reelfeed.sinks.tables import MergedTable, Table
 from reelfeed.streaming.runner import MicroBatch, Schedule, for_each_batch
 
 MATCH_TOLERANCE = timedelta(minutes=30)
 TITLE_DETAILS = ("primaryTitle", "titleType")
 
-MATCH_SCHEMA = (
-    "tconst string, update_sent_at timestamp_ntz, title_sent_at timestamp_ntz, "
-    "primaryTitle string, titleType string, averageRating double, numVotes bigint"
-)
-
 
 def match_updates_with_titles(
     live: DataFrame,
@@ -38,16 +33,17 @@ def match_updates_with_titles(
     micro-batch reads only the span of time that it can match.
     """
     records = _records_of_both(live, bulk)
-    past = Table(live.sparkSession, schedule.kept("records"), records.schema)
+    past_table = Table(live.sparkSession, schedule.kept("records"), records.schema)
+    past = MergedTable(past_table, lambda rows: rows.orderBy("sent_at"))
 
     def match(batch: MicroBatch) -> None:
         with cached(batch.rows) as new:
-            old = past.read().where(_within_reach_of(new, tolerance))
+            old = past_table.read().where(_within_reach_of(new, tolerance))
             near = old.withColumn("is_new", F.lit(False)).unionByName(
                 new.withColumn("is_new", F.lit(True))
             )
             matches.append(_new_matches(near, tolerance), batch.tag)
-            past.append(new, batch.tag)
+            past.merge(new, batch.tag)
 
     for_each_batch(records, match, schedule)
 
@@ -93,7 +89,8 @@ def _new_matches(records: DataFrame, tolerance: timedelta) -> DataFrame:
     titles = records.where("is_title").select(
         F.explode(reached).alias("cell"), sent_at.alias("title_sent_at"), *TITLE_DETAILS, is_new
     )
-    updates, titles = JoinSide.profile(updates, "cell"), JoinSide.profile(titles, "cell")
+    record_count = records.count()
+    updates, titles = (JoinSide.profile(side, "cell", record_count) for side in (updates, titles))
 
     def only(side: JoinSide, condition: Column) -> JoinSide:
         return side.transform(lambda rows: rows.where(condition).drop("is_new"))

@@ -1,19 +1,15 @@
 """The streaming jobs, run over a replay of recorded tables.
 
 Each function replays the whole recording in a new work folder, runs its job until the replay is
-used up, and returns what the job has stored.
+used up, and returns what the job has stored. Given ``live``, it follows real streams instead, and
+takes only the static tables from ``data_dir``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfeed.plans.archive_upkeep import last_records
-from reelfeed.schemas import (
-    CATALOG_SCHEMA,
-    CATALOG_TITLE_FIELDS,
-    KEY,
-    RATING_VALUES,
-)
+from reelfeed.schemas import CATALOG_SCHEMA, CATALOG_TITLE_FIELDS, KEY, RATING_VALUES
 from reelfeed.sinks.tables import Table
 from reelfeed.sources.archives import ArchiveFolder
 from reelfeed.streaming import arrival, dashboards, updates, upserts
@@ -21,7 +17,7 @@ from reelfeed.streaming.archiver import archive_messages
 from reelfeed.streaming.bursts import UpdateBursts
 from reelfeed.streaming.catalog import RUN_LOG_SCHEMA, refresh_catalog
 from reelfeed.streaming.matching import match_updates_with_titles
-from reelfeed.workspace import Workspace
+from reelfeed.workspace import Live, Workspace
 
 
 def _refresh(work: Workspace, target: Table, **options) -> None:
@@ -59,25 +55,25 @@ def catalog_refresh_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_log.read()
 
 
-def archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_stream(spark: SparkSession, data_dir: str, live: Live | None = None) -> DataFrame:
     """The lines of all archives after the bulk topic has been split by source."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, live)
     archives = ArchiveFolder(spark, work.folder / "archives")
     archive_messages(work.stream("bulk_messages"), archives, work.schedule())
     return archives.read()
 
 
-def cast_update_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def cast_update_fields(spark: SparkSession, data_dir: str, live: Live | None = None) -> DataFrame:
     """The live topic, decoded into a table of typed rating updates."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, live)
     path = work.folder / "updates"
     updates.store_decoded_updates(work.stream("update_messages"), path, work.schedule())
     return spark.read.parquet(str(path))
 
 
-def coalesce_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
+def coalesce_overlay(spark: SparkSession, data_dir: str, live: Live | None = None) -> DataFrame:
     """Every streamed update with its missing values filled in from the baseline."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, live)
     completed = work.output("completed")
     updates.complete_updates(
         work.stream("rating_updates"), work.table("ratings"), completed, work.schedule()
@@ -85,19 +81,23 @@ def coalesce_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     return completed.read()
 
 
-def bare_message_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def bare_message_recovery(
+    spark: SparkSession, data_dir: str, live: Live | None = None
+) -> DataFrame:
     """The updates that came without an envelope, as published again inside one."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, live)
     ledger = work.output("recovered")
     updates.recover_bare_messages(
-        work.stream("update_messages"), work.topic("live"), ledger, work.schedule()
+        work.stream("update_messages"), work.topic("update_messages"), ledger, work.schedule()
     )
     return ledger.read()
 
 
-def stream_validate_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_validate_updates(
+    spark: SparkSession, data_dir: str, live: Live | None = None
+) -> DataFrame:
     """The verdict on every update, from the table of accepted ones and from the quarantine."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, live)
     accepted, quarantine = work.output("accepted"), work.output("quarantine")
     updates.validate_updates(
         work.stream("rating_updates"), work.table("titles"), accepted, quarantine, work.schedule()
@@ -108,17 +108,17 @@ def stream_validate_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return good.unionByName(bad, allowMissingColumns=True)
 
 
-def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_resends(spark: SparkSession, data_dir: str, live: Live | None = None) -> DataFrame:
     """Each update of the feed once, without its resends."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, live)
     passed_on = work.output("passed_on")
     updates.drop_resends(work.stream("rating_updates"), passed_on, work.schedule())
     return passed_on.read()
 
 
-def catalog_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A catalog with one row per title that remembers all updates and falls back on the baseline."""
-    work = Workspace(spark, data_dir)
+def catalog_cumulative(spark: SparkSession, data_dir: str, live: Live | None = None) -> DataFrame:
+    """A catalog of one row per title that remembers all updates and falls back on the baseline."""
+    work = Workspace(spark, data_dir, live)
     catalog = upserts.CumulativeCatalog(spark, work.folder / "catalog")
     catalog.follow(
         work.table("titles"), work.table("ratings"), work.stream("rating_updates"), work.schedule()
@@ -126,17 +126,17 @@ def catalog_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.read()
 
 
-def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratings_upsert(spark: SparkSession, data_dir: str, live: Live | None = None) -> DataFrame:
     """The ratings table after the live topic has been merged into it."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, live)
     ratings = upserts.RatingsTable(spark, work.folder / "upserted")
     ratings.follow(work.table("ratings"), work.stream("update_messages"), work.schedule())
     return ratings.read()
 
 
-def catalog_live_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_live_titles(spark: SparkSession, data_dir: str, live: Live | None = None) -> DataFrame:
     """A catalog that takes titles from the bulk topic and ratings from the live topic."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, live)
     catalog = upserts.LiveCatalog(spark, work.folder / "catalog")
     catalog.follow(
         last_records(work.table("title_archive"), CATALOG_TITLE_FIELDS),
@@ -147,25 +147,31 @@ def catalog_live_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.read()
 
 
-def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_activity(
+    spark: SparkSession, data_dir: str, live: Live | None = None
+) -> DataFrame:
     """The feed's activity per hour and title type."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, live)
     activity = dashboards.HourlyActivity(spark, work.folder / "activity")
     activity.follow(work.stream("rating_updates"), work.table("titles"), work.schedule())
     return activity.read()
 
 
-def stream_trending_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trending_titles(
+    spark: SparkSession, data_dir: str, live: Live | None = None
+) -> DataFrame:
     """The ten most updated titles of every 24-hour window."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, live)
     trending = dashboards.TrendingTitles(spark, work.folder / "trending")
     trending.follow(work.stream("rating_updates"), work.table("titles"), work.schedule())
     return trending.read()
 
 
-def stream_genre_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_genre_scoreboard(
+    spark: SparkSession, data_dir: str, live: Live | None = None
+) -> DataFrame:
     """The mean rating per genre, in which each title counts with its newest rating."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, live)
     board = dashboards.GenreScoreboard(spark, work.folder / "board")
     board.follow(
         work.stream("rating_updates"), work.table("titles"), work.table("ratings"), work.schedule()
@@ -173,25 +179,25 @@ def stream_genre_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return board.read()
 
 
-def approx_hot_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_hot_titles(spark: SparkSession, data_dir: str, live: Live | None = None) -> DataFrame:
     """The titles that dominate the feed, tracked in a summary of fixed size."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, live)
     hot_titles = dashboards.HotTitles(spark, work.folder / "summary")
     hot_titles.follow(work.stream("rating_updates"), work.schedule())
     return hot_titles.read()
 
 
-def stream_update_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_update_bursts(spark: SparkSession, data_dir: str, live: Live | None = None) -> DataFrame:
     """Runs of at least five updates to one title without half an hour of quiet."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, live)
     bursts = UpdateBursts(spark, work.folder / "sessions")
     bursts.follow(work.stream("rating_updates"), work.schedule())
     return bursts.read()
 
 
-def stream_rating_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rating_alerts(spark: SparkSession, data_dir: str, live: Live | None = None) -> DataFrame:
     """The updates that moved a title's rating by a full point or more when they arrived."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, live)
     alerts = work.output("alerts")
     arrival.raise_rating_alerts(
         work.stream("rating_updates"), work.table("ratings"), alerts, work.schedule()
@@ -199,9 +205,9 @@ def stream_rating_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.read()
 
 
-def stream_late_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_updates(spark: SparkSession, data_dir: str, live: Live | None = None) -> DataFrame:
     """The updates that arrived more than an hour behind the feed's progress."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, live)
     late = work.output("late")
     arrival.divert_late_updates(
         work.stream("rating_updates"), work.output("on_time"), late, work.schedule()
@@ -209,9 +215,11 @@ def stream_late_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return late.read().select("update_id", KEY, "sent_at", "feed_time", "seconds_behind")
 
 
-def stream_title_update_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_title_update_join(
+    spark: SparkSession, data_dir: str, live: Live | None = None
+) -> DataFrame:
     """Live updates with the title records that were published within half an hour of them."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, live)
     matches = work.output("matches")
     match_updates_with_titles(
         work.stream("update_messages"), work.stream("bulk_messages"), matches, work.schedule()

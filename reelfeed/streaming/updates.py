@@ -79,10 +79,10 @@ def validate_updates(
 
     def sort_out(batch: MicroBatch) -> None:
         is_good = F.col("verdict") == ACCEPTED
-        with cached(with_verdict(JoinSide.profile(batch.rows, KEY), title_keys)) as judged:
-            typed = judged.where(is_good).drop("verdict").withColumns(rating_numbers())
+        with cached(with_verdict(JoinSide.profile(batch.rows, KEY), title_keys)) as checked:
+            typed = checked.where(is_good).drop("verdict").withColumns(rating_numbers())
             accepted.append(typed, batch.tag)
-            quarantine.append(judged.where(~is_good), batch.tag)
+            quarantine.append(checked.where(~is_good), batch.tag)
 
     with cached(titles.select(KEY).distinct()) as title_keys:
         for_each_batch(updates, sort_out, schedule)

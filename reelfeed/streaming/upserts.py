@@ -55,7 +55,8 @@ class _LatestValues:
     def start_with(self, rows: DataFrame) -> None:
         """Store the initial values, one row per key, unless an earlier run has."""
         renamed = rows.withColumnsRenamed({name: f"initial_{name}" for name in VALUE_TYPES})
-        self._stored.start_with(self._with_all_columns(renamed.withColumn("is_initial", F.lit(True))))
+        marked = renamed.withColumn("is_initial", F.lit(True))
+        self._stored.start_with(self._with_all_columns(marked))
 
     def follow(self, records: DataFrame, schedule: Schedule) -> None:
         """Merge a stream with the key, the order columns and any of the values."""
@@ -72,8 +73,9 @@ class _LatestValues:
 
     def read(self) -> DataFrame:
         """Each value under its own name, beside its ``initial_`` one."""
-        final = {name: F.coalesce(f"latest_{name}.value", f"initial_{name}") for name in VALUE_TYPES}
-        return self._stored.read().withColumns(final)
+        return self._stored.read().withColumns(
+            {name: F.coalesce(f"latest_{name}.value", f"initial_{name}") for name in VALUE_TYPES}
+        )
 
     def read_catalog(self) -> DataFrame:
         """The catalog's columns, for the keys that have a title."""

@@ -1,29 +1,51 @@
-"""One run of a job over recorded tables: its inputs in their original form, and its outputs."""
+"""Where one run of a job gets its inputs and puts its outputs."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from reelfeed.filesystem import Location
 from reelfeed.scratch import work_folder
 from reelfeed.sinks.tables import Table
 from reelfeed.sources import replay
 from reelfeed.sources.dataset import load_table
-from reelfeed.sources.topics import FolderTopic
-from reelfeed.streaming.runner import Schedule
+from reelfeed.sources.topics import FolderTopic, Topic
+from reelfeed.streaming.runner import DEFAULT_INTERVAL, Schedule
+
+
+@dataclass(frozen=True)
+class Live:
+    """What turns a replay into a lasting job: real streams, and a folder to come back to.
+
+    Streams and the topics to publish to are given under the names of their recordings.
+    """
+
+    folder: str | Location
+    streams: Mapping[str, DataFrame]
+    topics: Mapping[str, Topic] = field(default_factory=dict)
+    interval: str | None = DEFAULT_INTERVAL
 
 
 class Workspace:
-    """Reads the tables in ``data_dir``, and writes only to a new folder in the shared one."""
+    """Reads the tables in ``data_dir``. Unless ``live``, it writes only to a new work folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, live: Live | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self.folder = work_folder(spark)
+        self.folder = Location(spark, live.folder) if live else work_folder(spark)
+        self._live = live
 
     def table(self, name: str) -> DataFrame:
         """A recorded table as it is."""
         return load_table(self.spark, self.data_dir, name)
 
     def stream(self, name: str) -> DataFrame:
-        """A recorded topic, or the feed's log, as a stream."""
+        """A topic or the feed's log: the live one, or else a replay of its recording."""
+        if self._live:
+            if name not in self._live.streams:
+                raise ValueError(f"this job needs a live stream for {name}")
+            return self._live.streams[name]
         rows = self.table(name)
         as_stream = replay.replay_topic if "batch_no" in rows.columns else replay.replay_update_log
         return as_stream(rows, self.folder / name)
@@ -39,13 +61,15 @@ class Workspace:
         return replay.restore_files(wanted, self.table("tsv_lines"), self.folder / "drops")
 
     def output(self, name: str, schema: str | None = None) -> Table:
-        """A new table."""
+        """A table for the job's results."""
         return Table(self.spark, self.folder / name, schema)
 
-    def topic(self, name: str) -> FolderTopic:
-        """A new topic."""
+    def topic(self, name: str) -> Topic:
+        """A topic to publish to."""
+        if self._live and name in self._live.topics:
+            return self._live.topics[name]
         return FolderTopic(self.spark, self.folder / f"topics/{name}")
 
     def schedule(self) -> Schedule:
-        """Process what has been recorded, then end."""
-        return Schedule.once(self.folder / "checkpoint")
+        """A replay ends when it is used up; a live job follows its streams at their interval."""
+        return Schedule(self.folder / "checkpoint", self._live.interval if self._live else None)
