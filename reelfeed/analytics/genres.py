@@ -48,11 +48,12 @@ def genre_summary(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
     bars = histogram.where(rating.isNotNull()).withColumn(BLOCK, F.floor(rating * 1000))
+    bars = with_sum_before(bars, "below", count, ["genre"], ["averageRating"])
     below, half = F.col("below"), F.col("rated_count") / 2
     # One bar spans the middle, or two meet there.
     at_middle = (below <= half) & (half <= below + count)
     return (
-        totals.join(with_sum_before(bars, "below", count, ["genre"], ["averageRating"]), "genre", "left")
+        totals.join(bars, "genre", "left")
         .groupBy(*totals.columns)
         .agg(F.avg(F.when(at_middle, rating)).alias("median_rating"))
     )

@@ -20,7 +20,7 @@ VOTES_PER_BLOCK = 1 << 15
 
 
 def best_per_type(titles: DataFrame, ratings: DataFrame, places: int = 250) -> DataFrame:
-    """Each type's top titles by a ``score`` that pulls ratings with few votes to the type's mean."""
+    """Each type's top titles by a ``score`` that pulls thinly voted ratings to its mean."""
     rated = rated_titles(titles, ratings, "titleType", "primaryTitle")
     rated = with_group_totals(
         rated.withColumn("type_key", composite_key("titleType")),

@@ -99,9 +99,10 @@ def _pairs_of_short_titles(works: DataFrame, places: int) -> DataFrame:
             F.xxhash64(F.lit(1), *chosen).alias("check"),
         )
     )
-    first_few = top_per_group(subsets.drop("shared"), ["subset", "check", "size"], [KEY], places + 1)
-    partners = JoinSide(_as_partner(first_few.drop("place"), "subset").hint("merge"), "subset")
-    met = JoinSide.profile(subsets, "subset").join(partners).rows
+    first_few = top_per_group(subsets, ["subset", "check", "size"], [KEY], places + 1)
+    # Spark sizes exploded rows like their source, and might otherwise broadcast them.
+    partners = _as_partner(first_few, "subset").hint("merge")
+    met = JoinSide.profile(subsets, "subset").join(JoinSide(partners, "subset")).rows
     return _similar_enough(met.where("check = similar_check"), F.col("shared"))
 
 

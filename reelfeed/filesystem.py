@@ -63,7 +63,8 @@ class Location:
         """The sorted names in this folder, hidden ones included; none if it is no folder."""
         if not self.is_folder():
             return []
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        entries = self._fs.listStatus(self._path)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         # Joined in the JVM, so that a long listing costs one call instead of one per entry.
         joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
         return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)

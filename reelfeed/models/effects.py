@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelfeed.functions.numbers import decade, start_year
 from reelfeed.operators.joins import composite_key, look_up
 from reelfeed.operators.titles import rated_titles
-from reelfeed.scratch import materialize
+from reelfeed.scratch import as_table, materialize
 from reelfeed.sources.listings import listing
 
 FACTORS = ("titleType", "decade", "genres")
@@ -57,7 +57,7 @@ def _fit_on_cluster(cells: DataFrame) -> DataFrame:
         effects = cells.groupBy("level").agg(
             (F.sum(without_own) / (F.sum(titles) + SHRINKAGE)).alias("effect")
         )
-        cells = materialize(
+        cells = as_table(
             look_up(cells, effects, "level")
             .withColumns({"residual": without_own - titles * effect, own: effect})
             .drop("level", "effect")

@@ -24,21 +24,23 @@ def _median(values: Column) -> Column:
 def forecast_votes(updates: DataFrame, first_day: date, days_ahead: int = 7) -> DataFrame:
     """Each title's total at the end of the ``days_ahead`` days that start with ``first_day``.
 
-    Only updates sent before that day are used; ``actual_votes`` is there to judge the forecast.
+    Only updates sent before that day are used; ``actual_votes`` is there to check the forecast.
     The slope is the median over pairs of closes half the history apart, so a mistyped total does
     not bend it. A title's history is one point per day, however many updates it has.
     """
     horizon = first_day + timedelta(days=days_ahead)
     micros_left = elapsed(F.col("sent_at"), F.lit(horizon).cast("timestamp_ntz"), MICROSECOND)
     days_left = micros_left / (timedelta(days=1) / MICROSECOND)
-    close = F.struct("sent_date", days_left.alias("days_left"), F.col("closing_votes").alias("votes"))
+    votes = F.col("closing_votes")
+    close = F.struct("sent_date", days_left.alias("days_left"), votes.alias("votes"))
+    in_history = F.col("sent_date") < first_day
     on_last_day = F.col("sent_date") == horizon - timedelta(days=1)
     per_title = (
         daily_closes(updates, min_votes=1)
         .groupBy(KEY)
         .agg(
-            F.sort_array(F.collect_list(F.when(F.col("sent_date") < first_day, close))).alias("closes"),
-            F.max(F.when(on_last_day, F.col("closing_votes"))).alias("actual_votes"),
+            F.sort_array(F.collect_list(F.when(in_history, close))).alias("closes"),
+            F.max(F.when(on_last_day, votes)).alias("actual_votes"),
         )
         .where(F.size("closes") >= MIN_HISTORY_DAYS)
     )

@@ -45,7 +45,7 @@ def manipulation_scores(updates: DataFrame, titles: DataFrame, ratings: DataFram
         .withColumn("magnitude", F.floor(F.log10("votes")))
         .withColumn("peer_group", composite_key("titleType", "magnitude"))
     )
-    sums = [F.sum(F.pow(sign, power)).alias(f"{sign}_{power}") for sign in SIGNS for power in (1, 2)]
+    sums = [F.sum(F.pow(sign, n)).alias(f"{sign}_{n}") for sign in SIGNS for n in (1, 2)]
     catalog = signs.agg(F.count("*").alias("peers"), *sums).first()
     peers = signs.groupBy("peer_group").agg(F.count("*").alias("peers"), *sums)
 

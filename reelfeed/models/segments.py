@@ -26,10 +26,9 @@ def segment_titles(titles: DataFrame, ratings: DataFrame, segments: int = SEGMEN
         .dropna()
     )
     moments = points.agg(
-        F.count("*").alias("titles"),
-        *[F.array(F.avg(axis), F.stddev_pop(axis)).alias(axis) for axis in AXES],
+        *[F.array(F.avg(axis), F.stddev_pop(axis)).alias(axis) for axis in AXES]
     ).first()
-    if moments["titles"] == 0:
+    if not any(spread for _, spread in moments):
         return points.select(KEY, F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
 
     for axis in AXES:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfeed.operators.joins import JoinSide
-from reelfeed.scratch import materialize
+from reelfeed.scratch import as_table, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _simplified(edges: DataFrame) -> DataFrame:
     links = edges.where(F.col("a") != F.col("b"))
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.distinct())
+    return as_table(ordered.distinct())
 
 
 def _merges(edges: DataFrame, seed: int) -> DataFrame:

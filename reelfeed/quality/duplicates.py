@@ -65,6 +65,7 @@ def typo_matches(titles: DataFrame) -> DataFrame:
         F.xxhash64("titleType", "startYear", without_letter).alias("variant"), "id", "place"
     )
     place_a, place_b = F.col("place_a"), F.col("place_b")
+    # The hint is there because Spark sizes exploded rows like their source, and might broadcast.
     candidates = (
         _suffixed(variants, "_a", shared="variant")
         .join(_suffixed(variants, "_b", shared="variant").hint("merge"), "variant")

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelfeed.operators.joins import look_up
+
 
 def _field_count(line: str) -> Column:
     return F.regexp_count(line, F.lit("\t")) + 1
@@ -67,7 +69,7 @@ def redelivery_changes(files: DataFrame, lines: DataFrame) -> DataFrame:
         return F.max(of_first).over(Window.partitionBy("first_file_id", *by))
 
     totals = (
-        lines.join(versions.select("file_id", "first_file_id"), "file_id")
+        look_up(lines, versions.select("file_id", "first_file_id"), "file_id")
         .groupBy("first_file_id", "line_text", "file_id")
         .count()
         .withColumn("shared", F.least("count", in_first_file("count", "line_text")))

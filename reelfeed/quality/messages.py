@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelfeed.functions.messages import message_shape, record_maps
+from reelfeed.functions.messages import message_shape, record_maps, source_of
 from reelfeed.functions.text import is_filled, source_name
 from reelfeed.operators.ordered import cut_into_blocks, with_max_before
-from reelfeed.schemas import RATING_RECORD, SOURCE, TITLE_RECORD
+from reelfeed.schemas import RATING_RECORD, TITLE_RECORD
 from reelfeed.scratch import materialize
 
 DECLARED_FIELDS = sorted({*TITLE_RECORD, *RATING_RECORD})
@@ -44,7 +44,7 @@ def fields_by_source(messages: DataFrame) -> DataFrame:
     counts = materialize(
         messages.select("sent_at", F.explode(record_maps("payload")).alias("record"))
         .where(record.isNotNull())
-        .withColumn("source_name", source_name(record[SOURCE]))
+        .withColumn("source_name", source_name(source_of(record)))
         .withColumn("field_name", F.explode(names))
         .groupBy("source_name", "field_name")
         .agg(

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelfeed.filesystem import Location
+from reelfeed.filesystem import Location, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -39,6 +39,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_table(rows: DataFrame) -> DataFrame:
+    """``materialize`` for the state of a loop: the rows are written as Parquet and read back.
+
+    A checkpoint inherits the size estimate of its plan, and a join multiplies estimates. In a loop
+    their digits would double with every pass, until planning takes longer than computing.
+    """
+    path = work_folder(rows.sparkSession) / "rows"
+    rows.write.parquet(str(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for a while; lost blocks are rebuilt from lineage."""
