@@ -1,11 +1,11 @@
 import os
-from pathlib import Path
 
 import pytest
 
 from reelfeed.filesystem import Location
 from reelfeed.operators import joins
 from reelfeed.session import build_session
+from tests.awkward import awkward_tables, write_tables
 from tests.support import settings
 
 
@@ -26,13 +26,23 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def data_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root) -> str:
-    return str(data_root / "sf0.01")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def any_dir(request) -> str:
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture
@@ -42,7 +52,7 @@ def folder(spark, tmp_path) -> Location:
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
-    """Send small inputs down the paths of large ones: many splits and blocks, salting, no broadcast."""
+    """Treat small inputs like large ones: many splits and blocks, salting, and no broadcast."""
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 3)
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 10)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)

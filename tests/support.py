@@ -1,18 +1,24 @@
 """Helpers for building small inputs and for comparing results."""
 
+import io
 import json
 import math
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from reelfeed.definitions import over_record_views
+from reelfeed.filesystem import Location
 from reelfeed.sources.dataset import TABLE_SCHEMAS
+from reelfeed.sources.listings import listing
 
 START = datetime(2025, 3, 3)
 
@@ -30,14 +36,21 @@ def rating(tconst, average=None, votes=None, source="/drop/title.ratings.tsv") -
 
 
 def title(tconst, name="A Title", source="/drop/title.basics.tsv", **fields) -> dict:
-    return {"tconst": tconst, "titleType": "movie", "primaryTitle": name, "source_file": source} | fields
+    known = {"tconst": tconst, "titleType": "movie", "primaryTitle": name, "source_file": source}
+    return known | fields
 
 
 def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     """Rows of one of the recorded tables. Absent fields are null; ids count up unless given."""
     ids = ("row_no", "line_no", "update_id", "offset_no")
     numbered = [dict.fromkeys(ids, index) | row for index, row in enumerate(rows, 1)]
-    return spark.createDataFrame(numbered, TABLE_SCHEMAS[name])
+    columns = StructType.fromDDL(TABLE_SCHEMAS[name]).names
+    return listing(spark, [tuple(map(row.get, columns)) for row in numbered], TABLE_SCHEMAS[name])
+
+
+def texts(spark: SparkSession, column: str, *values: str) -> DataFrame:
+    """One text column in a single partition, so that it is written as a single file."""
+    return listing(spark, [(value,) for value in values], f"{column} string").coalesce(1)
 
 
 def write_file(path: Path, *lines: str) -> str:
@@ -52,6 +65,35 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=_sort_key)
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for the loss of the process that runs a job."""
+
+
+def run_with_stops(job: Callable, monkeypatch):
+    """Stop the job right after each write that it commits, and start it again until it ends."""
+    move = Location.move_to
+
+    def move_and_stop(self, target):
+        move(self, target)
+        raise Stopped("stopped after a commit")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Location, "move_to", move_and_stop)
+        for _ in range(50):
+            try:
+                return job()
+            except (Stopped, StreamingQueryException) as error:
+                if "stopped after a commit" not in str(error):
+                    raise
+    raise AssertionError("the job makes no progress between its stops")
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
     before = {name: spark.conf.get(name) for name in values}

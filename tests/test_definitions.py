@@ -3,17 +3,46 @@
 import pytest
 
 from reelfeed.definitions import all_queries, sql_definition
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, run_sql, settings
 
-DEFINED = {name: query for name, query in all_queries().items() if sql_definition(query)}
+QUERIES = all_queries()
+DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
+ESTIMATED = [name for name in QUERIES if name not in DEFINED]
 
+UNUSUAL_SESSION = {
+    "spark.sql.ansi.enabled": "false",
+    "spark.sql.caseSensitive": "true",
+    "spark.sql.session.timeZone": "America/New_York",
+}
 
-def check(spark, name: str, data_dir: str) -> None:
-    query = DEFINED[name]
-    expected = run_sql(data_dir, sql_definition(query))
-    assert_same_table(query(spark, data_dir), expected)
+
+def check(spark, name: str, data_dir: str, may_be_empty: bool = False) -> None:
+    expected = run_sql(data_dir, sql_definition(QUERIES[name]))
+    assert may_be_empty or expected.num_rows > 0
+    assert_same_table(QUERIES[name](spark, data_dir), expected)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_recorded_tables(spark, data_dir, name):
+def test_recorded_tables(spark, data_dir, name):
     check(spark, name, data_dir)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_awkward_rows_on_the_paths_of_large_data(spark, awkward_dir, as_if_large, name):
+    check(spark, name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_awkward_rows_in_an_unusual_session(spark, awkward_dir, name):
+    with settings(spark, UNUSUAL_SESSION):
+        check(spark, name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_empty_tables(spark, empty_dir, name):
+    check(spark, name, empty_dir, may_be_empty=True)
+
+
+@pytest.mark.parametrize("name", ESTIMATED)
+def test_empty_tables_give_no_estimates(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).collect() == []
