@@ -30,7 +30,9 @@ def best_per_type(titles: DataFrame, ratings: DataFrame, places: int = 250) -> D
     votes = F.col("numVotes")
     weighted_sum = votes * F.col("averageRating") + PRIOR_VOTES * F.col("type_mean")
     scored = rated.withColumn("score", weighted_sum / (votes + PRIOR_VOTES))
-    top = top_per_group(scored, ["titleType"], [F.desc("score"), votes.desc(), KEY], places)
+    # Scores that differ only by floating-point noise are a tie.
+    order = [F.round("score", 12).desc(), votes.desc(), KEY]
+    top = top_per_group(scored, ["titleType"], order, places)
     return top.select("titleType", "place", KEY, "primaryTitle", *RATING_VALUES, "score")
 
 

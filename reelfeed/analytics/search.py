@@ -1,6 +1,6 @@
 """Finding titles: by the words of their names, and by their likeness to another title."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfeed.functions.text import genre_list, name_words
@@ -51,7 +51,7 @@ def nearest_titles(titles: DataFrame, places: int = 5) -> DataFrame:
     )
     pairs = (
         _pairs_of_short_titles(works, places)
-        .union(_pairs_with_a_long_title(works))
+        .union(_pairs_with_a_long_title(works, places))
         .groupBy(KEY, "similar_tconst")
         .agg(F.max("similarity").alias("similarity"))
     )
@@ -106,33 +106,49 @@ def _pairs_of_short_titles(works: DataFrame, places: int) -> DataFrame:
     return _similar_enough(met.where("check = similar_check"), F.col("shared"))
 
 
-def _pairs_with_a_long_title(works: DataFrame) -> DataFrame:
-    """All similar pairs, in both directions, in which a title has too many features to enumerate.
+def _pairs_with_a_long_title(works: DataFrame, places: int) -> DataFrame:
+    """Enough of the pairs in which a title has too many features to enumerate their subsets.
 
     With the features ordered rarest first, two similar titles share one early in both lists, and
-    what is left of the lists from there bounds their overlap (Xiao et al., WWW 2008).
+    what is left of the lists from there bounds their overlap (Xiao et al., WWW 2008). Of titles
+    that look the same to all others, ``places + 1`` stand for the rest.
     """
-    size = F.col("size")
-    large_enough = works.where(size > MIN_SIMILARITY * MAX_ENUMERATED_FEATURES)
-    postings = large_enough.select(KEY, "size", F.explode("features").alias("feature"))
-    rarest_first = Window.partitionBy(KEY).orderBy("count", "feature")
-    early = materialize(
-        look_up(postings, postings.groupBy("feature").count(), "feature")
-        .withColumn("left", size - F.row_number().over(rarest_first) + 1)
-        .where(F.col("left") >= MIN_SIMILARITY * size)
-        .drop("count")
-    )
-    candidates = (
-        early.where(size > MAX_ENUMERATED_FEATURES)
-        .join(_as_partner(early, "feature"), "feature")
+    large_enough = works.where(F.col("size") > MIN_SIMILARITY * MAX_ENUMERATED_FEATURES)
+    early = materialize(_early_features(large_enough))
+    first_few = top_per_group(early, ["feature", "size", "look"], [KEY], places + 1)
+
+    # A long title seeks partners of any length; a short one, here, only long partners.
+    is_long = F.col("size") > MAX_ENUMERATED_FEATURES
+    sought = F.explode(F.array_distinct(F.array(F.lit(True), ~is_long)))
+    seekers = early.withColumn("sought", sought).withColumn("bin", F.xxhash64("feature", "sought"))
+    partners = _as_partner(first_few.withColumn("bin", F.xxhash64("feature", is_long)), "bin")
+    candidates = materialize(
+        look_up(seekers, partners, "bin")
         .where(F.col(KEY) != F.col("similar_tconst"))
         .where(_jaccard(F.least("left", "similar_left")) >= MIN_SIMILARITY)
         .select(KEY, "similar_tconst")
         .distinct()
     )
-    pairs = _similar_enough(
-        candidates.join(large_enough, KEY).join(_as_partner(large_enough), "similar_tconst"),
-        F.size(F.array_intersect("features", "similar_features")),
+    described = JoinSide(_as_partner(large_enough), "similar_tconst")
+    pairs = JoinSide.profile(candidates, "similar_tconst").join(described).rows
+    shared = F.size(F.array_intersect("features", "similar_features"))
+    return _similar_enough(pairs.join(large_enough, KEY), shared)
+
+
+def _early_features(works: DataFrame) -> DataFrame:
+    """The rarer half of each title's features, with how many are ``left`` from each one on.
+
+    A feature that no other title has cannot match. ``look`` is a digest of all the other ones.
+    """
+    postings = works.select(KEY, "size", F.explode("features").alias("feature"))
+    shared = postings.groupBy("feature").count().where(F.col("count") > 1)
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "feature")))["feature"]
+    return (
+        look_up(postings, shared, "feature")
+        .groupBy(KEY, "size")
+        .agg(rarest_first.alias("shareable"))
+        .withColumns({"look": F.sha2(F.to_json("shareable"), 256), "left": F.size("shareable")})
+        .select("*", F.posexplode("shareable").alias("index", "feature"))
+        .select(KEY, "size", "look", "feature", (F.col("left") - F.col("index")).alias("left"))
+        .where(F.col("left") >= MIN_SIMILARITY * F.col("size"))
     )
-    reverse = F.struct(F.col("similar_tconst").alias(KEY), F.col(KEY).alias("similar_tconst"))
-    return pairs.select(F.inline(F.array(F.struct(KEY, "similar_tconst"), reverse)), "similarity")

@@ -59,4 +59,4 @@ def _token_weights(training: DataFrame) -> DataFrame:
     priors = counts.where(is_prior).select("genre", share.alias("prior"))
     evidence = F.log1p(F.col("count") / (SMOOTHING_TITLES * F.col("prior")))
     weight = F.when(is_prior, F.ln("prior")).otherwise(evidence)
-    return counts.join(priors, "genre").select("token", "genre", weight.alias("weight"))
+    return look_up(counts, priors, "genre").select("token", "genre", weight.alias("weight"))

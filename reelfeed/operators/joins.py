@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelfeed.scratch import materialize
+from reelfeed.scratch import cached, materialize
 
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = 100_000
@@ -29,15 +30,16 @@ ROW_OVERHEAD_BYTES = 48
 
 @dataclass(frozen=True)
 class JoinSide:
-    """Rows with their join key and the values of it that are too frequent for one task."""
+    """Rows to be joined on a key, with those of its ``hot`` values kept apart as ``frequent``."""
 
-    rows: DataFrame
+    ordinary: DataFrame
     key: str
     hot: frozenset = frozenset()
+    frequent: DataFrame | None = None
 
     @classmethod
     def profile(cls, rows: DataFrame, key: str, row_count: int | None = None) -> JoinSide:
-        """Estimate which keys are hot, unless ``row_count`` rules that out.
+        """Estimate which keys are too frequent for one task, unless ``row_count`` rules that out.
 
         The estimate only decides how a key is joined. Every row is joined either way.
         """
@@ -45,72 +47,85 @@ class JoinSide:
             return cls(rows, key)
         share = min(1.0, PROBES_PER_HOT_KEY / HOT_KEY_ROWS)
         probed = rows.select(key).sample(share, seed=0).groupBy(key).count()
-        frequent = probed.where(F.col("count") > HOT_KEY_ROWS * share)
-        largest = frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-        return cls(rows, key, frozenset(row[key] for row in largest))
+        large = probed.where(F.col("count") > HOT_KEY_ROWS * share)
+        largest = large.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+        return cls(rows, key)._setting_apart(frozenset(row[key] for row in largest))
 
-    def transform(self, change: Callable[[DataFrame], DataFrame]) -> JoinSide:
-        """The same side after a change that leaves the keys as they are."""
-        return replace(self, rows=change(self.rows))
+    @property
+    def rows(self) -> DataFrame:
+        return self.ordinary.unionByName(self.frequent) if self.hot else self.ordinary
 
-    def join(self, right: JoinSide, how: str = "inner") -> JoinSide:
+    def transform(self, change: Callable[[DataFrame], DataFrame]) -> JoinSide:
+        """The same side after a row-by-row change that leaves the keys as they are."""
+        frequent = change(self.frequent) if self.hot else None
+        return replace(self, ordinary=change(self.ordinary), frequent=frequent)
+
+    @contextmanager
+    def kept(self, partitions: int) -> Iterator[JoinSide]:
+        """Cache the side for many joins, partitioned and sorted so that they leave it in place."""
+        by_key = self.ordinary.repartition(partitions, self.key).sortWithinPartitions(self.key)
+        with cached(by_key), cached(self.frequent) if self.hot else nullcontext():
+            yield replace(self, ordinary=by_key)
+
+    def join(self, other: JoinSide, how: str = "inner") -> JoinSide:
         """The ``inner`` or ``left`` join on the key, with the same rows as a plain one.
 
-        Ordinary keys take a plain join, so a side that is partitioned by the key stays in place.
-        Hot keys are joined apart. Adaptive execution cannot stand in for that: it does not split
-        the right side of a left join, and streams with state run without it.
+        Ordinary keys take a plain join, and keys that are hot on either side a salted one. Adaptive
+        execution cannot stand in for that: it does not split the right side of a left join, and
+        streams with state run without it.
         """
         if how not in ("inner", "left"):
             raise ValueError(f"unsupported join type: {how}")
-        hot = self.hot | right.hot
-        if not hot:
-            return replace(self, rows=self.rows.join(right.rows, self.key, how))
-        is_hot = _is_among(self.key, hot)
-        plain = self.rows.where(~is_hot).join(right.rows.where(~is_hot), self.key, how)
-        spread = _join_on_grid(
-            self.transform(lambda rows: rows.where(is_hot)),
-            right.transform(lambda rows: rows.where(is_hot)),
-            how,
-        )
-        return JoinSide(plain.unionByName(spread), self.key, hot)
-
-
-def partitioned_alike(key: str, *tables: DataFrame) -> list[DataFrame]:
-    """The scanned tables in the same hash partitions, sorted by the key.
-
-    Once they are cached, a join on the key leaves them in place. The number of partitions follows
-    the size of the largest scan.
-    """
-    cores = tables[0].sparkSession.sparkContext.defaultParallelism
-    partitions = max(cores, *(table.rdd.getNumPartitions() for table in tables))
-    return [table.repartition(partitions, key).sortWithinPartitions(key) for table in tables]
-
-
-def _is_among(key: str, values: Collection) -> Column:
-    listed = F.col(key).isin([value for value in values if value is not None])
+        left, right = self._setting_apart(other.hot), other._setting_apart(self.hot)
+        plain = left.ordinary.join(right.ordinary, self.key, how)
+        if not left.hot:
+            return JoinSide(plain, self.key)
+        salted = _salted_join(left.frequent, right.frequent, self.key, how, self.hot, other.hot)
+        return JoinSide(plain, self.key, left.hot, salted)
+
+    def _setting_apart(self, keys: frozenset) -> JoinSide:
+        if keys <= self.hot:
+            return self
+        is_moving = _is_among(self.key, keys - self.hot)
+        moved = self.ordinary.where(is_moving)
+        frequent = self.frequent.unionByName(moved) if self.hot else moved
+        return JoinSide(self.ordinary.where(~is_moving), self.key, self.hot | keys, frequent)
+
+
+def partition_count(*scans: DataFrame) -> int:
+    """A number of partitions that follows the size of the largest scan, and uses all cores."""
+    cores = scans[0].sparkSession.sparkContext.defaultParallelism
+    return max(cores, *(scan.rdd.getNumPartitions() for scan in scans))
+
+
+def _is_among(key: str, values: frozenset) -> Column:
+    listed = F.col(key).isin(sorted(values - {None}))
     return F.when(F.col(key).isNull(), None in values).otherwise(listed)
 
 
-def _join_on_grid(left: JoinSide, right: JoinSide, how: str) -> DataFrame:
+def _salted_join(
+    left: DataFrame, right: DataFrame, key: str, how: str, left_hot: frozenset, right_hot: frozenset
+) -> DataFrame:
     """Deal each side's hot rows out to shards, and copy their partners to all those shards."""
-    key = left.key
-    right = replace(right, hot=right.hot - {None})
-    shards = SHARDS_PER_TASK * int(left.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    right_hot = right_hot - {None}
+    shards = SHARDS_PER_TASK * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def placed(side: JoinSide, other: JoinSide, own_axis: str, other_axis: str) -> DataFrame:
+    def dealt(rows: DataFrame, shard: str, hot: frozenset) -> DataFrame:
         # The same on a retry. The partition number spreads rows that are exact copies.
-        salt = F.pmod(F.hash(*side.rows.columns, F.spark_partition_id()), F.lit(shards))
-        last_copy = F.when(_is_among(key, other.hot), shards - 1).otherwise(0)
-        dealt = side.rows.withColumn(own_axis, F.when(_is_among(key, side.hot), salt).otherwise(0))
-        return dealt.withColumn(other_axis, F.explode(F.sequence(F.lit(0), last_copy)))
-
-    joined = placed(left, right, "_left_shard", "_right_shard").join(
-        placed(right, left, "_right_shard", "_left_shard").withColumn("_matched", F.lit(True)),
-        [key, "_left_shard", "_right_shard"],
-        how,
+        salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(shards))
+        return rows.withColumn(shard, F.when(_is_among(key, hot), salt).otherwise(0))
+
+    def copied(rows: DataFrame, shard: str, hot: frozenset) -> DataFrame:
+        last = F.when(_is_among(key, hot), shards - 1).otherwise(0)
+        return rows.withColumn(shard, F.explode(F.sequence(F.lit(0), last)))
+
+    left = copied(dealt(left, "_left_shard", left_hot), "_right_shard", right_hot)
+    right = copied(dealt(right, "_right_shard", right_hot), "_left_shard", left_hot)
+    joined = left.join(
+        right.withColumn("_matched", F.lit(True)), [key, "_left_shard", "_right_shard"], how
     )
     # A copy that met an empty shard is not an unmatched row: its partners are in other shards.
-    met_empty_shard = F.col("_matched").isNull() & _is_among(key, right.hot)
+    met_empty_shard = F.col("_matched").isNull() & _is_among(key, right_hot)
     return joined.where(~met_empty_shard).drop("_left_shard", "_right_shard", "_matched")
 
 

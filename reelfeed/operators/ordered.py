@@ -70,25 +70,22 @@ def with_max_before(
     The rows need a ``BLOCK`` that never falls along the order. With a struct that starts with the
     order columns as the value, this is ``lag``.
     """
-    return _with_running(rows, name, value, by, order, F.max, F.greatest, F.asc)
+    return _with_running(rows, name, value, by, order, F.max, F.asc)
 
 
 def with_min_after(
     rows: DataFrame, name: str, value: Column, by: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Add the least value among the group's later rows, null if there is none."""
-    return _with_running(rows, name, value, by, order, F.min, F.least, F.desc)
+    return _with_running(rows, name, value, by, order, F.min, F.desc)
 
 
 def with_sum_before(
     rows: DataFrame, name: str, value: Column, by: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Add the sum of the value over the group's earlier rows, 0 if there are none."""
-
-    def add(carried: Column, own: Column) -> Column:
-        return F.coalesce(carried, F.lit(0)) + F.coalesce(own, F.lit(0))
-
-    return _with_running(rows, name, value, by, order, F.sum, add, F.asc)
+    summed = _with_running(rows, name, value, by, order, F.sum, F.asc)
+    return summed.withColumn(name, F.coalesce(name, F.lit(0)))
 
 
 def _with_running(
@@ -97,20 +94,22 @@ def _with_running(
     value: Column,
     by: Sequence[str],
     order: Sequence[str],
-    aggregate: Callable[[Column], Column],
-    combine: Callable[[Column, Column], Column],
+    aggregate: Callable[[str], Column],
     direction: Callable[[str], Column],
 ) -> DataFrame:
-    totals = rows.groupBy(*by, BLOCK).agg(aggregate(value).alias("_total"))
-    from_other_blocks = aggregate(F.col("_total")).over(_preceding(by, [direction(BLOCK)]))
-    carried = totals.select(*by, BLOCK, from_other_blocks.alias("_carried"))
-    # Only a group that crosses a block's edge carries anything into it.
-    carried = carried.where(F.col("_carried").isNotNull())
-
-    within_block = _preceding([*by, BLOCK], [direction(column) for column in order])
-    scanned = rows.withColumn(name, aggregate(value).over(within_block))
+    """A group that continues from other blocks starts this one with a row that stands for them."""
+    rows = rows.withColumn(name, value)
+    carried = (
+        rows.groupBy(*by, BLOCK)
+        .agg(aggregate(name).alias(name))
+        .withColumn(name, aggregate(name).over(_preceding(by, [direction(BLOCK)])))
+        .where(F.col(name).isNotNull())
+        .withColumn("_is_carried", F.lit(True))
+    )
+    in_block = _preceding([*by, BLOCK], [F.desc_nulls_last("_is_carried"), *map(direction, order)])
     return (
-        join_null_safe(scanned, carried, [*by, BLOCK], "left")
-        .withColumn(name, combine(F.col("_carried"), F.col(name)))
-        .drop("_carried")
+        rows.unionByName(carried, allowMissingColumns=True)
+        .withColumn(name, aggregate(name).over(in_block))
+        .where(F.col("_is_carried").isNull())
+        .drop("_is_carried")
     )

@@ -1,6 +1,7 @@
 """The main job: a new title catalog for each micro-batch of live rating updates."""
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +10,10 @@ from reelfeed.filesystem import Location
 from reelfeed.functions.numbers import rating_numbers
 from reelfeed.operators.enrich import build_catalog
 from reelfeed.operators.envelopes import flatten
-from reelfeed.operators.joins import JoinSide, partitioned_alike
+from reelfeed.operators.joins import JoinSide, partition_count
 from reelfeed.reporting import report
 from reelfeed.schemas import CATALOG_TITLE_FIELDS, KEY, RATING_FIELDS
-from reelfeed.scratch import cached
+from reelfeed.scratch import cached, materialize
 from reelfeed.sinks.tables import Table, Target
 from reelfeed.sources.archives import read_records
 from reelfeed.sources.listings import listing
@@ -46,33 +47,29 @@ def refresh_catalog(
     batch shuffles only its own updates.
     """
     spark = feed.sparkSession
-    titles, baseline = partitioned_alike(
-        KEY,
-        read_records(spark, title_archive, CATALOG_TITLE_FIELDS),
-        read_records(spark, rating_archive, RATING_FIELDS).withColumns(rating_numbers()),
-    )
-    with cached(titles), cached(baseline):
-        for_each_batch(feed, _Publisher(titles, baseline, target, append, run_log), schedule)
+    titles = materialize(read_records(spark, title_archive, CATALOG_TITLE_FIELDS))
+    ratings = read_records(spark, rating_archive, RATING_FIELDS)
+    baseline = materialize(ratings.withColumns(rating_numbers()))
+    counts = report("title archive", titles), report("rating archive", baseline)
+    partitions = partition_count(titles, baseline)
+    with (
+        JoinSide.profile(titles, KEY, counts[0]).kept(partitions) as title_side,
+        JoinSide.profile(baseline, KEY, counts[1]).kept(partitions) as baseline_side,
+    ):
+        publish = _Publisher(title_side, baseline_side, counts, target, append, run_log)
+        for_each_batch(feed, publish, schedule)
 
 
+@dataclass(frozen=True)
 class _Publisher:
-    """What the job does with each micro-batch, and what it knows of the archives."""
-
-    def __init__(
-        self,
-        titles: DataFrame,
-        baseline: DataFrame,
-        target: Target,
-        append: bool,
-        run_log: Table | None,
-    ):
-        self._title_count = report("title archive", titles)
-        self._baseline_count = report("rating archive", baseline)
-        self._titles = JoinSide.profile(titles, KEY, self._title_count)
-        self._baseline = JoinSide.profile(baseline, KEY, self._baseline_count)
-        self._target = target
-        self._append = append
-        self._run_log = run_log
+    """What the job does with each micro-batch."""
+
+    titles: JoinSide
+    baseline: JoinSide
+    archive_counts: tuple[int, int]
+    target: Target
+    append: bool
+    run_log: Table | None
 
     def __call__(self, batch: MicroBatch) -> None:
         records = flatten(batch.rows, RATING_FIELDS).select(*RATING_FIELDS)
@@ -81,17 +78,17 @@ class _Publisher:
                 self._publish(batch, JoinSide.profile(updates, KEY, update_count))
             else:
                 logger.info("batch %d has no records; the catalog stays as it is", batch.number)
-        if self._run_log is not None:
+        if self.run_log is not None:
             self._log(batch, update_count)
 
     def _publish(self, batch: MicroBatch, updates: JoinSide) -> None:
-        catalog = build_catalog(self._titles, self._baseline, updates)
-        if self._append:
+        catalog = build_catalog(self.titles, self.baseline, updates)
+        if self.append:
             batch_no, _ = _number_and_size(batch)
             marked = catalog.select(F.lit(batch_no).alias("batch_no"), "*")
-            stored = self._target.append(marked, batch.tag)
+            stored = self.target.append(marked, batch.tag)
         else:
-            stored = self._target.replace(catalog, batch.tag)
+            stored = self.target.replace(catalog, batch.tag)
         report(f"catalog of batch {batch.number}", stored)
 
     def _log(self, batch: MicroBatch, update_count: int) -> None:
@@ -103,11 +100,10 @@ class _Publisher:
             message_count,
             update_count,
             update_count > 0,
-            self._title_count,
-            self._baseline_count,
-            self._target.read().count() if self._target.exists() else None,
+            *self.archive_counts,
+            self.target.read().count() if self.target.exists() else None,
         )
-        self._run_log.append(listing(self._run_log.spark, [entry], RUN_LOG_SCHEMA), batch.tag)
+        self.run_log.append(listing(self.run_log.spark, [entry], RUN_LOG_SCHEMA), batch.tag)
 
 
 def _number_and_size(batch: MicroBatch) -> tuple[int, int]:

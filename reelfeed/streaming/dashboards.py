@@ -13,7 +13,7 @@ from reelfeed.functions.times import slot_start
 from reelfeed.operators.latest import greatest_per_key, stamped, top_per_group
 from reelfeed.operators.titles import current
 from reelfeed.schemas import KEY
-from reelfeed.scratch import cached
+from reelfeed.scratch import cached, materialize
 from reelfeed.sinks.tables import MergedTable, Table
 from reelfeed.streaming.runner import MicroBatch, Schedule, for_each_batch, for_each_change
 from reelfeed.streaming.updates import first_seen
@@ -139,13 +139,14 @@ class GenreScoreboard:
         self._board.start_with(self._add_up(self._shares(held_table.read(), "rating", +1)))
 
         def refresh(batch: MicroBatch) -> None:
-            newest = greatest_per_key(batch.rows, KEY)
+            newest = materialize(greatest_per_key(batch.rows, KEY))
             is_newer = F.col("rating").isNull() | (F.col("update") > F.col("rating"))
-            moved = held.read(among=newest.select(KEY)).join(newest, KEY).where(is_newer)
-            with cached(moved):
-                changes = self._shares(moved, "update", +1).union(self._shares(moved, "rating", -1))
-                self._board.merge(changes, batch.tag)
-                held.merge(moved.select(KEY, "genres", F.col("update").alias("rating")), batch.tag)
+            touched = held.read(among=newest.select(KEY))
+            moved = materialize(touched.join(newest, KEY).where(is_newer))
+            changes = self._shares(moved, "update", +1).union(self._shares(moved, "rating", -1))
+            # The held ratings go last, so that a batch which was cut short finds the old ones.
+            self._board.merge(changes, batch.tag)
+            held.merge(moved.select(KEY, "genres", F.col("update").alias("rating")), batch.tag)
 
         update = stamped(valid_rating(), "sent_at", "update_id").alias("update")
         for_each_batch(updates.select(KEY, update).dropna(), refresh, schedule)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelfeed.filesystem import Location
 from reelfeed.scratch import cached
@@ -17,6 +18,15 @@ logger = logging.getLogger(__name__)
 
 DEFAULT_INTERVAL = "5 seconds"
 
+# Without a watermark, state grows with the feed. Spark's default would keep it all on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -50,7 +60,7 @@ def for_each_batch(
     stream: DataFrame, handle: Callable[[MicroBatch], object], schedule: Schedule
 ) -> None:
     """Call ``handle`` with the new rows of each trigger."""
-    _run(stream.writeStream.foreachBatch(_as_callback(handle)), schedule)
+    _await(_start(stream.writeStream.foreachBatch(_as_callback(handle)), schedule))
 
 
 def for_each_change(
@@ -66,12 +76,15 @@ def for_each_change(
             handle(batch)
 
     writer = aggregate.writeStream.outputMode("update")
-    _run(writer.foreachBatch(_as_callback(advance_then_handle)), schedule)
+    # A stream copies the session's settings when it starts, so they need not outlast the start.
+    with _unless_set(aggregate.sparkSession, STATE_ON_DISK):
+        query = _start(writer.foreachBatch(_as_callback(advance_then_handle)), schedule)
+    _await(query)
 
 
 def append_to_parquet(stream: DataFrame, path: str | Location, schedule: Schedule) -> None:
     """Write the stream with Spark's file sink, whose commit log shows each row exactly once."""
-    _run(stream.writeStream.format("parquet").option("path", str(path)), schedule)
+    _await(_start(stream.writeStream.format("parquet").option("path", str(path)), schedule))
 
 
 def _as_callback(handle: Callable[[MicroBatch], object]) -> Callable[[DataFrame, int], None]:
@@ -83,16 +96,31 @@ def _as_callback(handle: Callable[[MicroBatch], object]) -> Callable[[DataFrame,
     return callback
 
 
-def _run(writer: DataStreamWriter, schedule: Schedule) -> None:
+@contextmanager
+def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    unset = defaults.keys() - spark.conf.getAll.keys()
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def _start(writer: DataStreamWriter, schedule: Schedule) -> StreamingQuery:
     if schedule.interval is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=schedule.interval)
-    query = writer.option("checkpointLocation", f"{schedule.checkpoint}/stream").start()
+    return writer.option("checkpointLocation", f"{schedule.checkpoint}/stream").start()
+
+
+def _await(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()
     except StreamingQueryException as error:
-        logger.error("the job with checkpoint %s failed: %s", schedule.checkpoint, error)
+        logger.error("stream %s failed: %s", query.id, error)
         raise
     finally:
         query.stop()

@@ -11,7 +11,7 @@ from reelfeed.functions.numbers import rating_numbers, valid_rating, whole_numbe
 from reelfeed.functions.text import is_filled, is_title_key
 from reelfeed.operators.enrich import overlay, rating_side
 from reelfeed.operators.envelopes import flatten
-from reelfeed.operators.joins import JoinSide
+from reelfeed.operators.joins import JoinSide, partition_count
 from reelfeed.schemas import KEY, RATING_RECORD, RATING_VALUES
 from reelfeed.scratch import cached
 from reelfeed.sinks.tables import Table
@@ -45,7 +45,6 @@ def complete_updates(
     updates: DataFrame, ratings: DataFrame, target: Table, schedule: Schedule
 ) -> None:
     """Append each update of the log with its missing values taken from the baseline."""
-    baseline = rating_side(ratings, "row_no")
 
     def append(batch: MicroBatch) -> None:
         completed = overlay(rating_side(batch.rows, "update_id"), baseline).rows
@@ -53,7 +52,7 @@ def complete_updates(
             completed.select("update_id", KEY, "baseline_row_no", *RATING_VALUES), batch.tag
         )
 
-    with cached(baseline.rows):
+    with rating_side(ratings, "row_no").kept(partition_count(ratings)) as baseline:
         for_each_batch(updates, append, schedule)
 
 

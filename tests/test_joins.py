@@ -27,6 +27,18 @@ def test_a_salted_join_has_the_rows_of_a_plain_one(spark, as_if_large, how):
     assert rows_of(left_side.join(right_side, how).rows) == rows_of(left.join(right, "key", how))
 
 
+def test_joins_can_be_chained_and_a_side_kept(spark, as_if_large):
+    first = keyed(spark, {"x": 6, "y": 1, "z": 2, None: 6}, "a")
+    second = keyed(spark, {"x": 1, "y": 6, "z": 1}, "b")
+    third = keyed(spark, {"y": 2, "z": 6}, "c")
+    sides = [JoinSide.profile(rows, "key") for rows in (first, second, third)]
+
+    with sides[0].kept(partitions=3) as kept:
+        joined = rows_of(kept.join(sides[1].join(sides[2], "left"), "left").rows)
+
+    assert joined == rows_of(first.join(second.join(third, "key", "left"), "key", "left"))
+
+
 @pytest.mark.parametrize("hot_side", ["left", "right"])
 def test_no_task_gets_a_hot_key_whole(spark, as_if_large, monkeypatch, hot_side):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1000)
