@@ -52,27 +52,26 @@ def nearest_titles(titles: DataFrame, places: int = 5) -> DataFrame:
     pairs = (
         _pairs_of_short_titles(works, places)
         .union(_pairs_with_a_long_title(works, places))
+        .where(F.col(KEY) != F.col("similar_tconst"))
         .groupBy(KEY, "similar_tconst")
         .agg(F.max("similarity").alias("similarity"))
     )
-    top = top_per_group(pairs, [KEY], [F.desc("similarity"), "similar_tconst"], places)
+    top = top_per_group(pairs, [KEY], _most_similar_first(), places)
     return top.select(KEY, "place", "similar_tconst", "similarity")
 
 
+def _most_similar_first() -> list[Column]:
+    return [F.desc("similarity"), F.asc("similar_tconst")]
+
+
 def _jaccard(shared: Column) -> Column:
     return shared / (F.col("size") + F.col("similar_size") - shared)
 
 
-def _as_partner(rows: DataFrame, shared_column: str | None = None) -> DataFrame:
+def _as_partner(rows: DataFrame, shared_column: str) -> DataFrame:
     return rows.toDF(*[n if n == shared_column else f"similar_{n}" for n in rows.columns])
 
 
-def _similar_enough(pairs: DataFrame, shared: Column) -> DataFrame:
-    return pairs.select(KEY, "similar_tconst", _jaccard(shared).alias("similarity")).where(
-        (F.col(KEY) != F.col("similar_tconst")) & (F.col("similarity") >= MIN_SIMILARITY)
-    )
-
-
 def _pairs_of_short_titles(works: DataFrame, places: int) -> DataFrame:
     """Enough pairs to hold each short title's best neighbours, in work linear in the titles.
 
@@ -86,6 +85,7 @@ def _pairs_of_short_titles(works: DataFrame, places: int) -> DataFrame:
         F.when(F.bit_get(mask, F.lit(index)) == 1, F.get("features", index))
         for index in range(MAX_ENUMERATED_FEATURES)
     ]
+    # Two 64-bit hashes name a subset: among billions of them, one alone would collide.
     subsets = (
         works.where(size <= MAX_ENUMERATED_FEATURES)
         .withColumn("mask", F.explode(F.sequence(F.lit(1), F.pow(2, size).cast("int") - 1)))
@@ -103,52 +103,60 @@ def _pairs_of_short_titles(works: DataFrame, places: int) -> DataFrame:
     # Spark sizes exploded rows like their source, and might otherwise broadcast them.
     partners = _as_partner(first_few, "subset").hint("merge")
     met = JoinSide.profile(subsets, "subset").join(JoinSide(partners, "subset")).rows
-    return _similar_enough(met.where("check = similar_check"), F.col("shared"))
+    return (
+        met.where(F.col("check") == F.col("similar_check"))
+        .select(KEY, "similar_tconst", _jaccard(F.col("shared")).alias("similarity"))
+        .where(F.col("similarity") >= MIN_SIMILARITY)
+    )
 
 
 def _pairs_with_a_long_title(works: DataFrame, places: int) -> DataFrame:
     """Enough of the pairs in which a title has too many features to enumerate their subsets.
 
-    With the features ordered rarest first, two similar titles share one early in both lists, and
-    what is left of the lists from there bounds their overlap (Xiao et al., WWW 2008). Of titles
-    that look the same to all others, ``places + 1`` stand for the rest.
+    With the features ordered rarest first, two similar titles share one in the first half of both
+    lists (Xiao et al., WWW 2008), and all that they share lies in the tails from that one on. So
+    tails are compared instead of titles. Copies and near copies have the same tails, and again the
+    first ``places + 1`` titles with a tail stand for all of them.
     """
     large_enough = works.where(F.col("size") > MIN_SIMILARITY * MAX_ENUMERATED_FEATURES)
-    early = materialize(_early_features(large_enough))
-    first_few = top_per_group(early, ["feature", "size", "look"], [KEY], places + 1)
+    tails = materialize(_tails(large_enough))
+    distinct_tails = materialize(
+        top_per_group(tails, ["tail_id"], [KEY], places + 1)
+        .groupBy("tail_id", "size", "tail")
+        .agg(F.collect_list(KEY).alias("titles"))
+    )
+
+    def binned(partner_is_long: Column) -> DataFrame:
+        with_kind = distinct_tails.withColumn("kind", partner_is_long)
+        return with_kind.withColumn("bin", F.xxhash64(F.get("tail", 0), "kind"))
 
     # A long title seeks partners of any length; a short one, here, only long partners.
     is_long = F.col("size") > MAX_ENUMERATED_FEATURES
-    sought = F.explode(F.array_distinct(F.array(F.lit(True), ~is_long)))
-    seekers = early.withColumn("sought", sought).withColumn("bin", F.xxhash64("feature", "sought"))
-    partners = _as_partner(first_few.withColumn("bin", F.xxhash64("feature", is_long)), "bin")
-    candidates = materialize(
-        look_up(seekers, partners, "bin")
-        .where(F.col(KEY) != F.col("similar_tconst"))
-        .where(_jaccard(F.least("left", "similar_left")) >= MIN_SIMILARITY)
-        .select(KEY, "similar_tconst")
-        .distinct()
+    seekers = binned(F.explode(F.array_distinct(F.array(F.lit(True), ~is_long))))
+    at_best = _jaccard(F.least(F.size("tail"), F.size("similar_tail")))
+    similarity = _jaccard(F.size(F.array_intersect("tail", "similar_tail")))
+    matches = (
+        look_up(seekers, _as_partner(binned(is_long), "bin"), "bin")
+        .where((at_best >= MIN_SIMILARITY) & (similarity >= MIN_SIMILARITY))
+        .select("tail_id", F.explode("similar_titles"), similarity)
+        .toDF("tail_id", "similar_tconst", "similarity")
     )
-    described = JoinSide(_as_partner(large_enough), "similar_tconst")
-    pairs = JoinSide.profile(candidates, "similar_tconst").join(described).rows
-    shared = F.size(F.array_intersect("features", "similar_features"))
-    return _similar_enough(pairs.join(large_enough, KEY), shared)
-
+    best = top_per_group(matches, ["tail_id"], _most_similar_first(), places + 1).drop("place")
+    return look_up(tails.select(KEY, "tail_id"), best, "tail_id").drop("tail_id")
 
-def _early_features(works: DataFrame) -> DataFrame:
-    """The rarer half of each title's features, with how many are ``left`` from each one on.
 
-    A feature that no other title has cannot match. ``look`` is a digest of all the other ones.
-    """
+def _tails(works: DataFrame) -> DataFrame:
+    """Each title's features, rarest first, from every start that leaves enough for a match."""
     postings = works.select(KEY, "size", F.explode("features").alias("feature"))
     shared = postings.groupBy("feature").count().where(F.col("count") > 1)
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "feature")))["feature"]
+    length = F.col("length")
     return (
         look_up(postings, shared, "feature")
         .groupBy(KEY, "size")
-        .agg(rarest_first.alias("shareable"))
-        .withColumns({"look": F.sha2(F.to_json("shareable"), 256), "left": F.size("shareable")})
-        .select("*", F.posexplode("shareable").alias("index", "feature"))
-        .select(KEY, "size", "look", "feature", (F.col("left") - F.col("index")).alias("left"))
-        .where(F.col("left") >= MIN_SIMILARITY * F.col("size"))
+        .agg(rarest_first.alias("features"))
+        .withColumn("length", F.explode(F.sequence(F.lit(1), F.size("features"))))
+        .where(length >= MIN_SIMILARITY * F.col("size"))
+        .select(KEY, "size", F.slice("features", -length, length).alias("tail"))
+        .withColumn("tail_id", F.md5(F.to_json(F.struct("size", "tail"))))
     )
