@@ -59,6 +59,9 @@ class Location:
     def is_folder(self) -> bool:
         return self._fs.isDirectory(self._path)
 
+    def size(self) -> int:
+        return self._fs.getFileStatus(self._path).getLen()
+
     def names(self) -> list[str]:
         """The sorted names in this folder, hidden ones included; none if it is no folder."""
         if not self.is_folder():
@@ -92,7 +95,18 @@ class Location:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot rename {self} to {target}")
 
+    def can_concatenate(self) -> bool:
+        return self._fs.hasPathCapability(self._path, "fs.capability.paths.concat")
+
+    def concatenate(self, siblings: list[Location]) -> None:
+        """Move the files' content to the end of this one. HDFS does so without copying it."""
+        path_class = self._java("org.apache.hadoop.fs.Path")
+        paths = self.spark.sparkContext._gateway.new_array(path_class, len(siblings))
+        paths[:] = [sibling._path for sibling in siblings]
+        self._fs.concat(self._path, paths)
+
     def remove(self) -> None:
+        """Delete recursively. Only for what the caller has created itself."""
         self._fs.delete(self._path, True)
 
     def remove_at_exit(self) -> None:

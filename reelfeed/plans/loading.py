@@ -1,6 +1,7 @@
 """Copy a drop folder's new entries to the cluster's store."""
 
 import logging
+import os
 import uuid
 from collections.abc import Iterator
 
@@ -13,18 +14,24 @@ logger = logging.getLogger(__name__)
 LOADED = "loaded"
 SKIPPED = "skipped"
 
+# A multiple of the usual HDFS block sizes, so that joined pieces leave no short blocks.
+PIECE_BYTES = 256 << 20
+BUFFER_BYTES = 8 << 20
 COPY_TASKS_PER_CORE = 4
 
+# File systems on which several tasks can write into one file, each at its own offset.
+IN_PLACE_SCHEMES = ("file:",)
+
 
 def load_new_entries(
     spark: SparkSession, source: str | Location, target: str | Location
 ) -> dict[str, str]:
     """Copy each file or folder whose name the target lacks. Returns every entry's outcome.
 
-    Only names are compared: a known entry is skipped even if its content has changed. Files are
-    copied byte for byte, in parallel, to a folder beside the target, and an entry is renamed into
-    the target when it is whole. So a run that stops leaves no part of an entry there, and the next
-    run loads what is still missing.
+    Only names are compared: a known entry is skipped even if its content has changed. The
+    executors, which must be able to reach both folders, copy the bytes to a folder beside the
+    target, and an entry is renamed into the target when it is whole. So a run that stops leaves no
+    part of an entry there, and the next run loads what is still missing.
     """
     source, target = Location(spark, source), Location(spark, target)
     if not source.is_folder():
@@ -35,8 +42,9 @@ def load_new_entries(
 
     with target.parent.pending_folder() as pending:
         entries = (pending / "entries").make_folder()
-        copies = [pair for name in new_entries for pair in _mirror(source / name, entries / name)]
-        _copy_in_tasks(spark, copies, str((pending / "attempts").make_folder()))
+        files = [pair for name in new_entries for pair in _mirror(source / name, entries / name)]
+        if files:
+            _copy_files(files, (pending / "pieces").make_folder())
         for name in new_entries:
             (entries / name).move_to(target / name)
 
@@ -45,17 +53,41 @@ def load_new_entries(
     return outcomes
 
 
-def _mirror(source: Location, copy: Location) -> Iterator[tuple[str, str]]:
-    """Create an entry's folders, and give the paths between which its files are to be copied."""
+def _mirror(source: Location, copy: Location) -> Iterator[tuple[Location, Location]]:
+    """Create an entry's folders, and pair each of its files with the place of its copy."""
     if source.is_folder():
         copy.make_folder()
         for name in source.names():
             yield from _mirror(source / name, copy / name)
     else:
-        yield str(source), str(copy)
-
-
-def _copy_in_tasks(spark: SparkSession, copies: list[tuple[str, str]], attempts: str) -> None:
+        yield source, copy
+
+
+def _copy_files(files: list[tuple[Location, Location]], work: Location) -> None:
+    """Copy in pieces, so that a huge file is shared among tasks wherever the store allows it."""
+    in_place = str(work).startswith(IN_PLACE_SCHEMES)
+    can_split = in_place or work.can_concatenate()
+    pieces, copies = [], []
+    for source, copy in files:
+        size = source.size()
+        # The first piece of several is empty: stores differ on whether joining keeps its bytes.
+        starts = [0, *range(0, size, PIECE_BYTES)] if can_split and size > PIECE_BYTES else [0]
+        outputs = [copy if in_place else work / uuid.uuid4().hex for _ in starts]
+        for start, end, output in zip(starts, [*starts[1:], size], outputs, strict=True):
+            pieces.append((str(source), start, end, str(output)))
+        copies.append((copy, size, outputs))
+
+    _copy_pieces(work.spark, pieces, in_place)
+    for copy, size, (first, *others) in copies:
+        if not in_place:
+            if others:
+                first.concatenate(others)
+            first.move_to(copy)
+        if copy.size() != size:
+            raise OSError(f"the copy of {copy.name} has {copy.size()} bytes instead of {size}")
+
+
+def _copy_pieces(spark: SparkSession, pieces: list[tuple], in_place: bool) -> None:
     # Nested, so that Spark ships these functions and executors need not have this package.
     def locate(path: str):
         from pyarrow import fs
@@ -67,19 +99,27 @@ def _copy_in_tasks(spark: SparkSession, copies: list[tuple[str, str]], attempts:
         filesystem, root = fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{authority}/")
         return filesystem, f"{root.rstrip('/')}/{inside}"
 
-    def copy_file(paths: tuple[str, str]) -> None:
-        (source_fs, source), (copy_fs, copy) = map(locate, paths)
-        # Each attempt has its own file, since a retried task may overlap with its predecessor.
-        _, attempt = locate(f"{attempts}/{uuid.uuid4().hex}")
-        with (
-            source_fs.open_input_stream(source, compression=None) as reader,
-            copy_fs.open_output_stream(attempt, compression=None) as writer,
-        ):
-            while chunk := reader.read(8 << 20):
-                writer.write(chunk)
-        copy_fs.move(attempt, copy)
-
-    if copies:
-        context = spark.sparkContext
-        tasks = min(len(copies), COPY_TASKS_PER_CORE * context.defaultParallelism)
-        context.parallelize(copies, tasks).foreach(copy_file)
+    def transfer(source: str, start: int, end: int, writer) -> None:
+        filesystem, path = locate(source)
+        with filesystem.open_input_file(path) as reader:
+            for offset in range(start, end, BUFFER_BYTES):
+                writer.write(reader.read_at(min(BUFFER_BYTES, end - offset), offset))
+
+    def copy_piece(piece: tuple[str, int, int, str]) -> None:
+        source, start, end, output = piece
+        filesystem, path = locate(output)
+        # A retried task may overlap with its predecessor. In place, both write the same bytes to
+        # the same offsets; otherwise each has a file of its own until it is done.
+        if in_place:
+            with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as writer:
+                writer.seek(start)
+                transfer(source, start, end, writer)
+        else:
+            attempt = f"{path}-{uuid.uuid4().hex}"
+            with filesystem.open_output_stream(attempt, compression=None) as writer:
+                transfer(source, start, end, writer)
+            filesystem.move(attempt, path)
+
+    context = spark.sparkContext
+    tasks = min(len(pieces), COPY_TASKS_PER_CORE * context.defaultParallelism)
+    context.parallelize(pieces, tasks).foreach(copy_piece)

@@ -27,6 +27,8 @@ SNAPSHOT = "snapshot"
 ADDED = "added"
 COMMIT_NAME = re.compile(rf"({SNAPSHOT}|{ADDED})=(\d+)-(.+)")
 
+MAX_UNMERGED_COMMITS = 32
+
 
 class Target(Protocol):
     """Anything that can hold a catalog. Both writes return the rows that they stored."""
@@ -184,11 +186,14 @@ class MergedTable:
     """
 
     def __init__(
-        self, table: Table, combine: Callable[[DataFrame], DataFrame], max_commits: int = 32
+        self,
+        table: Table,
+        combine: Callable[[DataFrame], DataFrame],
+        max_commits: int | None = None,
     ):
         self.table = table
         self._combine = combine
-        self._max_commits = max_commits
+        self._max_commits = max_commits or MAX_UNMERGED_COMMITS
 
     def start_with(self, rows: DataFrame) -> None:
         """Store the initial rows, unless an earlier run has."""

@@ -17,9 +17,10 @@ from reelfeed.sinks.tables import Table
 from reelfeed.sources.archives import archive_table
 from reelfeed.sources.tsv import PARTS_MARKER, Input
 
-# A recording is in order of time, so few tasks write each batch. With small, uncompressed row
-# groups, Spark cuts their files into enough splits for all cores to read them.
-SPLITTABLE_PARQUET = {"parquet.block.size": str(1 << 20), "compression": "none"}
+# A recording is in order of time, so few tasks write each batch. They cut it into enough files
+# for all cores to read it, but not into tiny ones.
+REPLAY_FILES_PER_CORE = 8
+MIN_ROWS_PER_FILE = 10_000
 
 
 @dataclass(frozen=True)
@@ -106,7 +107,9 @@ def replay(rows: DataFrame, batch: Column, folder: Location) -> DataFrame:
     without rows gives one empty batch.
     """
     writer = rows.withColumn("replay_batch", batch).write.partitionBy("replay_batch")
-    writer.options(**SPLITTABLE_PARQUET).parquet(str(folder))
+    file_count = REPLAY_FILES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    rows_per_file = max(MIN_ROWS_PER_FILE, rows.count() // file_count)
+    writer.option("maxRecordsPerFile", rows_per_file).parquet(str(folder))
     partitions = [name for name in folder.names() if name.startswith("replay_batch=")]
     partitions.sort(key=lambda name: int(name.removeprefix("replay_batch=")))
     batches = {

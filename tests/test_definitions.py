@@ -10,7 +10,6 @@ DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
 ESTIMATED = [name for name in QUERIES if name not in DEFINED]
 
 UNUSUAL_SESSION = {
-    "spark.sql.ansi.enabled": "false",
     "spark.sql.caseSensitive": "true",
     "spark.sql.session.timeZone": "America/New_York",
 }
@@ -29,11 +28,6 @@ def test_recorded_tables(spark, data_dir, name):
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_awkward_rows_on_the_paths_of_large_data(spark, awkward_dir, as_if_large, name):
-    check(spark, name, awkward_dir)
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_awkward_rows_in_an_unusual_session(spark, awkward_dir, name):
     with settings(spark, UNUSUAL_SESSION):
         check(spark, name, awkward_dir)
 

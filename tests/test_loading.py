@@ -3,6 +3,7 @@ from pathlib import Path
 import pytest
 
 from reelfeed.filesystem import Location
+from reelfeed.plans import loading
 from reelfeed.plans.loading import load_new_entries
 from tests.support import write_file
 
@@ -31,6 +32,28 @@ def test_new_entries_are_copied_byte_for_byte(spark, drop, tmp_path):
     assert content(store) == content(drop)
 
 
+@pytest.mark.parametrize("store_can", ["write in place", "concatenate", "neither"])
+def test_large_files_are_copied_in_pieces(spark, drop, tmp_path, monkeypatch, store_can):
+    concatenate = Location.concatenate
+
+    def without_checksums(self, siblings):
+        self._fs = self._fs.getRawFileSystem()
+        concatenate(self, siblings)
+
+    monkeypatch.setattr(loading, "PIECE_BYTES", 100)
+    monkeypatch.setattr(loading, "BUFFER_BYTES", 30)
+    if store_can != "write in place":
+        monkeypatch.setattr(loading, "IN_PLACE_SCHEMES", ())
+    if store_can == "concatenate":
+        monkeypatch.setattr(Location, "can_concatenate", lambda self: True)
+        monkeypatch.setattr(Location, "concatenate", without_checksums)
+    write_file(drop / "empty")
+
+    load_new_entries(spark, str(drop), str(tmp_path / "store"))
+
+    assert content(tmp_path / "store") == content(drop)
+
+
 def test_known_names_are_skipped_even_if_changed(spark, drop, tmp_path):
     store = tmp_path / "store"
     load_new_entries(spark, str(drop), str(store))
