@@ -1,6 +1,7 @@
 """Turn delivered title files and a live rating feed into a title catalog."""
 
 import logging
+import signal
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -246,7 +247,7 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 0 if all of it succeeded, and 1 otherwise."""
+    """Run one command. Returns the exit status, which is 0 only if all of it succeeded."""
     args = build_parser().parse_args(argv)
     if args.run is None:
         for name, function in all_queries().items():
@@ -256,7 +257,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("reelfeed").setLevel(logging.INFO)
     try:
-        return 1 if args.run(build_session(f"reelfeed {args.run.__name__}"), args) else 0
+        spark = build_session(f"reelfeed {args.run.__name__}")
+        # PySpark's own handler calls into the JVM, which breaks the call that awaits a stream.
+        signal.signal(signal.SIGINT, signal.default_int_handler)
+        return 1 if args.run(spark, args) else 0
+    except KeyboardInterrupt:
+        logger.info("%s was stopped", args.run.__name__)
+        return 128 + signal.SIGINT
     except Exception:
         logger.exception("%s failed", args.run.__name__)
         return 1
