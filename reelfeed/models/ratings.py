@@ -50,7 +50,8 @@ def predict_ratings(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     else:
         predicted = others.withColumn("prediction", F.lit((LOWEST_RATING + HIGHEST_RATING) / 2))
     on_scale = F.least(F.greatest("prediction", F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
-    return predicted.select(KEY, "actual_rating", on_scale.alias("predicted_rating"))
+    # The last digits depend on the order in which the partitions were summed.
+    return predicted.select(KEY, "actual_rating", F.round(on_scale, 4).alias("predicted_rating"))
 
 
 def _facts(titles: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from reelfeed.functions.messages import (
 from reelfeed.functions.text import one_line
 from reelfeed.operators import enrich
 from reelfeed.operators.envelopes import BULK_ENVELOPE_SIZE, flatten, pack
-from reelfeed.operators.joins import JoinSide
+from reelfeed.operators.joins import JoinSide, partition_count
 from reelfeed.reporting import PREVIEW_ROWS
 from reelfeed.schemas import (
     CATALOG_TITLE_FIELDS,
@@ -26,6 +26,7 @@ from reelfeed.schemas import (
     TITLE_RECORD,
     text_schema,
 )
+from reelfeed.scratch import cached
 from reelfeed.sources import tsv
 from reelfeed.sources.archives import ArchiveFolder
 from reelfeed.sources.dataset import load_table, load_tables
@@ -204,13 +205,16 @@ def stream_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_foreach_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The updates of each micro-batch of the live topic, completed from the static ratings dump."""
     work = Workspace(spark, data_dir)
-    baseline, completed = enrich.rating_side(work.table("ratings")), work.output("completed")
+    ratings, completed = work.table("ratings"), work.output("completed")
 
     def complete(batch: MicroBatch) -> None:
-        updates = enrich.rating_side(flatten(batch.rows, RATING_FIELDS), "batch_no")
-        completed.append(enrich.overlay(updates, baseline).rows, batch.tag)
+        with cached(batch.rows) as records:
+            updates = enrich.rating_side(records, "batch_no")
+            completed.append(enrich.overlay(updates, baseline).rows, batch.tag)
 
-    for_each_batch(work.stream("update_messages"), complete, work.schedule())
+    feed = flatten(work.stream("update_messages").select("batch_no", "payload"), RATING_FIELDS)
+    with enrich.rating_side(ratings).kept(partition_count(ratings)) as baseline:
+        for_each_batch(feed, complete, work.schedule())
     return completed.read()
 
 
