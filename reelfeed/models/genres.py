@@ -20,8 +20,7 @@ ANY_TITLE = "#any"
 def suggest_genres(titles: DataFrame) -> DataFrame:
     """The likeliest genre of each title that has none, or is held out of the training.
 
-    The model is a table of the token and genre pairs seen in training, so neither the vocabulary
-    nor the number of genres has to fit in memory.
+    The model is a table with one row per token, so the vocabulary does not have to fit in memory.
     """
     words = F.array_union(name_words("primaryTitle"), name_words("originalTitle"))
     tokens = F.concat(words, F.array(category("type", "titleType"), F.lit(ANY_TITLE)))
@@ -39,6 +38,9 @@ def suggest_genres(titles: DataFrame) -> DataFrame:
     preference = F.struct(F.col("genre").isNull(), -F.round("score", 9), "genre")
     return (
         look_up(asked, _token_weights(described.where(is_training)), "token", "left")
+        # A title's tokens meet before their weights are unpacked, which is far fewer rows to move.
+        .repartition(KEY)
+        .select(KEY, "held_out", F.inline_outer("weights"))
         .groupBy(KEY, "held_out", "genre")
         .agg(F.sum("weight").alias("score"))
         .groupBy(KEY, "held_out")
@@ -59,4 +61,8 @@ def _token_weights(training: DataFrame) -> DataFrame:
     priors = counts.where(is_prior).select("genre", share.alias("prior"))
     evidence = F.log1p(F.col("count") / (SMOOTHING_TITLES * F.col("prior")))
     weight = F.when(is_prior, F.ln("prior")).otherwise(evidence)
-    return look_up(counts, priors, "genre").select("token", "genre", weight.alias("weight"))
+    return (
+        look_up(counts, priors, "genre")
+        .groupBy("token")
+        .agg(F.collect_list(F.struct("genre", weight.alias("weight"))).alias("weights"))
+    )

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfeed.scratch import cached, materialize
 
-# A key with more rows than this is spread over several tasks.
+HotKeys = dict[object, float]
+
+# A key with more rows than this is hot. It gets this many tasks, and more in proportion.
 HOT_KEY_ROWS = 100_000
+TASKS_PER_HOT_KEY = 4
 
 # How many rows of such a key the estimate expects to see.
 PROBES_PER_HOT_KEY = 200
@@ -21,7 +24,7 @@ PROBES_PER_HOT_KEY = 200
 MAX_HOT_KEYS = 1_000
 
 # More shards than tasks, so that hashing them to tasks comes out even.
-SHARDS_PER_TASK = 4
+SHARDS_PER_TASK = 8
 
 # The most that is ever broadcast, and what a row costs in a hash table beyond its values.
 MAX_BROADCAST_BYTES = 32 << 20
@@ -30,11 +33,14 @@ ROW_OVERHEAD_BYTES = 48
 
 @dataclass(frozen=True)
 class JoinSide:
-    """Rows to be joined on a key, with those of its ``hot`` values kept apart as ``frequent``."""
+    """Rows to be joined on a key, with those of its hot values kept apart as ``frequent``.
+
+    ``hot`` has an estimate of the number of rows for each such value.
+    """
 
     ordinary: DataFrame
     key: str
-    hot: frozenset = frozenset()
+    hot: HotKeys = field(default_factory=dict)
     frequent: DataFrame | None = None
 
     @classmethod
@@ -49,7 +55,7 @@ class JoinSide:
         probed = rows.select(key).sample(share, seed=0).groupBy(key).count()
         large = probed.where(F.col("count") > HOT_KEY_ROWS * share)
         largest = large.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-        return cls(rows, key)._setting_apart(frozenset(row[key] for row in largest))
+        return cls(rows, key)._setting_apart({value: seen / share for value, seen in largest})
 
     @property
     def rows(self) -> DataFrame:
@@ -83,13 +89,13 @@ class JoinSide:
         salted = _salted_join(left.frequent, right.frequent, self.key, how, self.hot, other.hot)
         return JoinSide(plain, self.key, left.hot, salted)
 
-    def _setting_apart(self, keys: frozenset) -> JoinSide:
-        if keys <= self.hot:
+    def _setting_apart(self, hot: HotKeys) -> JoinSide:
+        if hot.keys() <= self.hot.keys():
             return self
-        is_moving = _is_among(self.key, keys - self.hot)
+        is_moving = _is_among(self.key, hot.keys() - self.hot.keys())
         moved = self.ordinary.where(is_moving)
         frequent = self.frequent.unionByName(moved) if self.hot else moved
-        return JoinSide(self.ordinary.where(~is_moving), self.key, self.hot | keys, frequent)
+        return JoinSide(self.ordinary.where(~is_moving), self.key, hot | self.hot, frequent)
 
 
 def partition_count(*scans: DataFrame) -> int:
@@ -98,35 +104,44 @@ def partition_count(*scans: DataFrame) -> int:
     return max(cores, *(scan.rdd.getNumPartitions() for scan in scans))
 
 
-def _is_among(key: str, values: frozenset) -> Column:
-    listed = F.col(key).isin(sorted(values - {None}))
+def _is_among(key: str, values: Collection) -> Column:
+    listed = F.col(key).isin(sorted(value for value in values if value is not None))
     return F.when(F.col(key).isNull(), None in values).otherwise(listed)
 
 
 def _salted_join(
-    left: DataFrame, right: DataFrame, key: str, how: str, left_hot: frozenset, right_hot: frozenset
+    left: DataFrame, right: DataFrame, key: str, how: str, left_hot: HotKeys, right_hot: HotKeys
 ) -> DataFrame:
-    """Deal each side's hot rows out to shards, and copy their partners to all those shards."""
-    right_hot = right_hot - {None}
-    shards = SHARDS_PER_TASK * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Join each key on a grid, with one axis for each side on which the key is hot.
+
+    A row is dealt to one shard of its own side's axis and copied to all shards of the other axis,
+    so every pair of rows meets in exactly one cell.
+    """
+    right_hot = {value: rows for value, rows in right_hot.items() if value is not None}
+    pairs = sum(left_hot.get(value, 1) * right_hot.get(value, 1) for value in left_hot | right_hot)
+    most_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(most_tasks, 1 + int(TASKS_PER_HOT_KEY * pairs / HOT_KEY_ROWS))
+    shards = SHARDS_PER_TASK * tasks
 
-    def dealt(rows: DataFrame, shard: str, hot: frozenset) -> DataFrame:
+    def on_grid(rows: DataFrame, own_hot: HotKeys, other_hot: HotKeys, cell: Column) -> DataFrame:
         # The same on a retry. The partition number spreads rows that are exact copies.
-        salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(shards))
-        return rows.withColumn(shard, F.when(_is_among(key, hot), salt).otherwise(0))
-
-    def copied(rows: DataFrame, shard: str, hot: frozenset) -> DataFrame:
-        last = F.when(_is_among(key, hot), shards - 1).otherwise(0)
-        return rows.withColumn(shard, F.explode(F.sequence(F.lit(0), last)))
-
-    left = copied(dealt(left, "_left_shard", left_hot), "_right_shard", right_hot)
-    right = copied(dealt(right, "_right_shard", right_hot), "_left_shard", left_hot)
-    joined = left.join(
-        right.withColumn("_matched", F.lit(True)), [key, "_left_shard", "_right_shard"], how
-    )
-    # A copy that met an empty shard is not an unmatched row: its partners are in other shards.
-    met_empty_shard = F.col("_matched").isNull() & _is_among(key, right_hot)
-    return joined.where(~met_empty_shard).drop("_left_shard", "_right_shard", "_matched")
+        salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.lit(shards))
+        last_copy = F.when(_is_among(key, other_hot), shards - 1).otherwise(0).cast("bigint")
+        return (
+            rows.withColumn("_dealt", F.when(_is_among(key, own_hot), salt).otherwise(0))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(0), last_copy)))
+            .select(*rows.columns, cell.alias("_cell"))
+            # Rows of one key compress so well that adaptive execution would merge the cells again.
+            .repartition(tasks, key, "_cell")
+        )
+
+    dealt, copy = F.col("_dealt"), F.col("_copy")
+    left = on_grid(left, left_hot, right_hot, dealt * shards + copy)
+    right = on_grid(right, right_hot, left_hot, copy * shards + dealt)
+    joined = left.join(right.withColumn("_matched", F.lit(True)), [key, "_cell"], how)
+    # A copy in an empty cell is not an unmatched row: its partners are in other cells.
+    is_spare_copy = F.col("_matched").isNull() & _is_among(key, right_hot)
+    return joined.where(~is_spare_copy).drop("_cell", "_matched")
 
 
 def is_broadcast_size(row_count: int, value_bytes: int) -> bool:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelfeed.operators import joins
 from reelfeed.operators.joins import JoinSide, composite_key, look_up, with_group_totals
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, rows_of, settings
 
 
 def keyed(spark, counts: dict, column: str):
@@ -22,8 +22,8 @@ def test_a_salted_join_has_the_rows_of_a_plain_one(spark, as_if_large, how):
     left, right = keyed(spark, left_counts, "a"), keyed(spark, right_counts, "b")
     left_side, right_side = JoinSide.profile(left, "key"), JoinSide.profile(right, "key")
 
-    assert left_side.hot == {"both", "left", "left only", None}
-    assert right_side.hot == {"both", "right", "right only", None}
+    assert left_side.hot.keys() == {"both", "left", "left only", None}
+    assert right_side.hot.keys() == {"both", "right", "right only", None}
     assert rows_of(left_side.join(right_side, how).rows) == rows_of(left.join(right, "key", how))
 
 
@@ -40,14 +40,15 @@ def test_joins_can_be_chained_and_a_side_kept(spark, as_if_large):
 
 
 @pytest.mark.parametrize("hot_side", ["left", "right"])
-def test_no_task_gets_a_hot_key_whole(spark, as_if_large, monkeypatch, hot_side):
+def test_no_task_gets_a_hot_key_whole(spark, monkeypatch, hot_side):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1000)
     one_per_key = spark.range(500).select(F.col("id").alias("key"))
     skewed = spark.range(30_000).select(F.least("id", F.lit(499)).alias("key"), "id")
     sides = [JoinSide.profile(rows, "key") for rows in (skewed, one_per_key)]
     left, right = sides if hot_side == "left" else reversed(sides)
 
-    per_task = left.join(right, "left").rows.groupBy(F.spark_partition_id()).count().collect()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        per_task = left.join(right, "left").rows.groupBy(F.spark_partition_id()).count().collect()
 
     assert sum(row["count"] for row in per_task) == 30_000
     assert max(row["count"] for row in per_task) < 30_000 / 2
