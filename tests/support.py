@@ -122,15 +122,20 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """Equal column names and types, and equal bags of rows up to floating-point noise."""
     expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert actual.schema.simpleString() == expected_schema.simpleString()
-    got, wanted = (
-        sorted((tuple(row.values()) for row in rows.to_pylist()), key=_sort_key)
-        for rows in (actual.toArrow(), expected)
-    )
+    computed = actual.toArrow()
+    got, wanted = _rows_beyond(computed, expected), _rows_beyond(expected, computed)
     for got_row, wanted_row in zip(got, wanted):
         assert all(map(_is_close, got_row, wanted_row)), f"{got_row} != {wanted_row}"
     assert len(got) == len(wanted)
 
 
+def _rows_beyond(rows: pa.Table, others: pa.Table) -> list[tuple]:
+    with duckdb.connect() as connection:
+        connection.register("these", rows).register("those", others)
+        rest = pa.table(connection.sql("FROM these EXCEPT ALL FROM those"))
+    return sorted((tuple(row.values()) for row in rest.to_pylist()), key=_sort_key)
+
+
 def _is_close(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-11, abs_tol=1e-12)

@@ -124,6 +124,17 @@ def test_backfill_appends_each_missing_record_once(spark, archives):
     assert stored == [("t1", "5.0", None), ("t1", "5.0", "9")]
 
 
+def test_no_character_makes_the_export_quote_or_trim(spark, tmp_path):
+    characters = [c for c in map(chr, [*range(0x100), 0x2028, 0xFEFF]) if c not in "\t\r\n"]
+    values = [form.replace("?", c) for c in characters for form in ("?", "?a", "a?", "a??b")]
+    lines = texts(spark, "line_text", *[envelope({"a": value, "b": value}) for value in values])
+
+    archive_upkeep.export_archive(lines, str(tmp_path / "export"), ["a", "b"])
+
+    (file,) = (tmp_path / "export").glob("*.tsv")
+    assert file.read_bytes().decode().split("\n") == ["a\tb", *[f"{v}\t{v}" for v in values], ""]
+
+
 def test_exported_files_can_be_published_again(spark, folder):
     values = ["#t1", '"quoted"', " padded ", "", "back\\slash", "a,b", "é", "\\N", "'"]
     record = dict(zip(TITLE_FIELDS, values, strict=True))

@@ -1,5 +1,6 @@
 """Every query that has a SQL definition returns exactly what that defines."""
 
+import pyarrow as pa
 import pytest
 
 from reelfeed.definitions import all_queries, sql_definition
@@ -21,6 +22,14 @@ def check(spark, name: str, data_dir: str, may_be_empty: bool = False) -> None:
     assert_same_table(QUERIES[name](spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("values", [[1.0], [1.0, 1.0, 1.0], [1.0, 1.001], [1.0, None]])
+def test_the_comparison_notices_a_wrong_count_or_value(spark, values):
+    two_ones = spark.range(2).selectExpr("1D AS value")
+    assert_same_table(two_ones, pa.table({"value": [1.0, 1.0 + 1e-14]}))
+    with pytest.raises(AssertionError):
+        assert_same_table(two_ones, pa.table({"value": values}))
+
+
 @pytest.mark.parametrize("name", DEFINED)
 def test_recorded_tables(spark, data_dir, name):
     check(spark, name, data_dir)
