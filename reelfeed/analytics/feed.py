@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelfeed.functions.numbers import whole_number
 from reelfeed.functions.times import elapsed
-from reelfeed.operators.latest import last_per_key
+from reelfeed.operators.per_key import last_per_key
 from reelfeed.schemas import KEY
 
 # 2**14 registers give a standard error of 0.8%.

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from reelfeed.functions.numbers import EXACT_RATING, decade, start_year, valid_rating
 from reelfeed.functions.text import genre_list
 from reelfeed.operators.joins import composite_key, join_null_safe, look_up, with_group_totals
-from reelfeed.operators.latest import last_per_key, top_per_group
 from reelfeed.operators.ordered import BLOCK, with_sum_before
+from reelfeed.operators.per_key import last_per_key, top_per_group
 from reelfeed.operators.titles import current, rated_titles
 from reelfeed.schemas import KEY, RATING_VALUES
 from reelfeed.scratch import materialize

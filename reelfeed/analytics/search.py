@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelfeed.functions.text import genre_list, name_words
 from reelfeed.operators.joins import JoinSide, look_up
-from reelfeed.operators.latest import top_per_group
+from reelfeed.operators.per_key import top_per_group
 from reelfeed.operators.titles import current, current_votes, is_episode
 from reelfeed.schemas import KEY
 from reelfeed.scratch import materialize

@@ -11,7 +11,8 @@ moves AS (
     FROM current_titles JOIN current_ratings USING (tconst) JOIN latest USING (tconst)
 )
 SELECT CASE WHEN difference > 0 THEN 'up' ELSE 'down' END AS direction,
-    row_number() OVER (PARTITION BY direction ORDER BY abs(difference) DESC, tconst)::INTEGER AS place,
+    row_number() OVER (PARTITION BY direction ORDER BY abs(difference) DESC, tconst)::INTEGER
+        AS place,
     tconst, primaryTitle, old_rating, new_rating, difference::VARCHAR::DOUBLE AS delta
 FROM moves
 WHERE difference <> 0

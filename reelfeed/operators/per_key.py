@@ -1,4 +1,4 @@
-"""The last or the best few rows of each key, reduced before the shuffle."""
+"""The sums, the last row or the best few rows of each key, all reduced before the shuffle."""
 
 from collections.abc import Sequence
 
@@ -28,6 +28,11 @@ def greatest_per_key(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(*maxima)
 
 
+def sum_per_key(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """One row per key, with the sum of each measure under its own name."""
+    return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in measures])
+
+
 def top_per_group(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

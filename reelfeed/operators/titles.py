@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfeed.functions.numbers import valid_rating, whole_number
-from reelfeed.operators.latest import last_per_key
+from reelfeed.operators.per_key import last_per_key
 from reelfeed.schemas import KEY, RATING_VALUES, SOURCE
 
 EPISODE_TYPE = "tvEpisode"

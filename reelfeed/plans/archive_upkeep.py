@@ -15,7 +15,7 @@ from reelfeed.functions.messages import (
 )
 from reelfeed.functions.text import source_name
 from reelfeed.operators.envelopes import BULK_ENVELOPE_SIZE, flatten, pack
-from reelfeed.operators.latest import last_per_key
+from reelfeed.operators.per_key import last_per_key
 from reelfeed.reporting import report
 from reelfeed.schemas import KEY, SOURCE, TITLE_FIELDS, TITLE_RECORD
 from reelfeed.scratch import materialize

@@ -7,7 +7,7 @@ from reelfeed.functions.numbers import rating_numbers
 from reelfeed.functions.text import genre_list
 from reelfeed.operators.enrich import build_catalog, rating_side
 from reelfeed.operators.joins import JoinSide
-from reelfeed.operators.latest import top_per_group
+from reelfeed.operators.per_key import top_per_group
 from reelfeed.operators.titles import current
 from reelfeed.reporting import report
 from reelfeed.schemas import CATALOG_TITLE_FIELDS, KEY, RATING_VALUES

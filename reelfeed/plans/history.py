@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfeed.functions.numbers import number, rating_numbers
-from reelfeed.operators.latest import stamped
 from reelfeed.operators.ordered import (
     cut_into_blocks,
     with_max_before,
     with_min_after,
     with_sum_before,
 )
+from reelfeed.operators.per_key import stamped
 from reelfeed.operators.titles import current
 from reelfeed.schemas import KEY, RATING_VALUES
 from reelfeed.scratch import materialize

@@ -1,9 +1,5 @@
 -- The size of each archive once both topics are in it.
-SELECT
-    CASE WHEN json_type(elements[1]) = 'OBJECT'
-        THEN coalesce(string_split(elements[1] ->> 'source_file', '/')[-1], 'unknown_file') || '.json'
-        ELSE 'rejected' END AS archive_name,
-    count(*) AS lines, sum(length(coalesce(payload, '')))::BIGINT AS chars
-FROM messages
+SELECT archive_name, count(*) AS lines, sum(length(coalesce(payload, '')))::BIGINT AS chars
+FROM routed_messages
 WHERE origin IN ('bulk_messages', 'update_messages')
 GROUP BY archive_name

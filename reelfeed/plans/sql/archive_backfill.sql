@@ -16,8 +16,8 @@ WITH compared AS (
 ),
 archived AS (FROM compared WHERE origin <> 'bulk_messages')
 SELECT archive_table, tconst, count(DISTINCT content) AS missing_records,
-    (SELECT count(*) FROM archived a WHERE a.archive_table = p.archive_table AND a.tconst = p.tconst)
-        AS archived_records,
+    (SELECT count(*) FROM archived a
+        WHERE a.archive_table = p.archive_table AND a.tconst = p.tconst) AS archived_records,
     min(sent_at) AS first_sent_at
 FROM compared p ANTI JOIN archived USING (archive_table, tconst, content)
 GROUP BY archive_table, tconst

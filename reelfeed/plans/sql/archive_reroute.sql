@@ -1,6 +1,7 @@
 -- One envelope per bulk message and archive that it has records for.
 WITH routed AS (
-    SELECT *, coalesce(string_split(source_file, '/')[-1], 'unknown_file') || '.json' AS archive_name
+    SELECT *, coalesce(string_split(source_file, '/')[-1], 'unknown_file') || '.json'
+        AS archive_name
     FROM bulk_records
     WHERE json_type(element) = 'OBJECT'
 ),

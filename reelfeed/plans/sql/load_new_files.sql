@@ -1,6 +1,7 @@
 -- An entry is loaded from the first delivery that has it, and skipped in all later ones.
 WITH decided AS (
-    SELECT *, delivery_no = min(delivery_no) OVER (PARTITION BY split_part(file_path, '/', 1)) AS is_new
+    SELECT *, delivery_no = min(delivery_no) OVER (PARTITION BY split_part(file_path, '/', 1))
+        AS is_new
     FROM tsv_files
 ),
 stored AS (

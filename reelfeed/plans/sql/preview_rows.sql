@@ -7,6 +7,7 @@
 )
 UNION ALL
 (
-    SELECT origin, row_no, to_json(struct_pack(tconst, averageRating, numVotes, source_file))::VARCHAR
+    SELECT origin, row_no, to_json(struct_pack(tconst, averageRating, numVotes,
+        source_file))::VARCHAR
     FROM rating_rows ORDER BY row_no LIMIT 5
 )

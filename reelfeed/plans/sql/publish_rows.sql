@@ -6,6 +6,7 @@ WITH published AS (
     FROM file_maps
     WHERE ends_with(file_path, '.tsv') AND NOT contains(file_path, '/')
 )
-SELECT file_path AS source_file, map_keys(record) AS field_names, map_values(record) AS field_values,
+SELECT file_path AS source_file, map_keys(record) AS field_names, map_values(record)
+    AS field_values,
     to_json(map(names, list_transform(names, lambda name: record[name])))::VARCHAR AS payload
 FROM published

@@ -1,7 +1,4 @@
 -- The archive that each bulk message's first record names.
-SELECT partition_no, offset_no,
-    CASE WHEN json_type(elements[1]) = 'OBJECT'
-        THEN coalesce(string_split(elements[1] ->> 'source_file', '/')[-1], 'unknown_file') || '.json'
-        ELSE 'rejected' END AS archive_name
-FROM messages
+SELECT partition_no, offset_no, archive_name
+FROM routed_messages
 WHERE origin = 'bulk_messages'

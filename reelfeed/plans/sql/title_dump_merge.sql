@@ -1,15 +1,14 @@
 -- The last archived record of each key against its current row in the newer dump.
 WITH old_titles AS (
-    SELECT tconst, last(
-        [titleType, primaryTitle, originalTitle, isAdult, startYear, endYear, runtimeMinutes, genres]
-        ORDER BY line_no, record_no) AS was
+    SELECT tconst, last([titleType, primaryTitle, originalTitle, isAdult, startYear, endYear,
+        runtimeMinutes, genres] ORDER BY line_no, record_no) AS was
     FROM archived_titles
     WHERE tconst IS NOT NULL
     GROUP BY tconst
 ),
 new_titles AS (
-    SELECT tconst,
-        [titleType, primaryTitle, originalTitle, isAdult, startYear, endYear, runtimeMinutes, genres] AS now
+    SELECT tconst, [titleType, primaryTitle, originalTitle, isAdult, startYear, endYear,
+        runtimeMinutes, genres] AS now
     FROM current_titles
 ),
 compared AS (

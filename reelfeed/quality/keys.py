@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelfeed.operators.per_key import sum_per_key
 from reelfeed.schemas import KEY
 from reelfeed.scratch import materialize
 
@@ -38,9 +39,7 @@ def fanout(titles: DataFrame, ratings: DataFrame, updates: DataFrame) -> DataFra
     is_updated = F.col(KEY).isNotNull() & (F.col("update_rows") > 0)
     per_title_row = F.col("update_rows") * F.greatest("baseline_rows", F.lit(1))
     per_key = materialize(
-        reduce(DataFrame.union, marked)
-        .groupBy(KEY)
-        .agg(*[F.sum(name).alias(name) for name in tables])
+        sum_per_key(reduce(DataFrame.union, marked), [KEY], list(tables))
         .where(F.col("title_rows") > 0)
         .withColumn(
             "catalog_rows", F.col("title_rows") * F.when(is_updated, per_title_row).otherwise(1)

@@ -1,7 +1,8 @@
 -- Nulls, empty text, unknown markers and real values of each text column of both dumps.
 WITH text_columns AS (
     SELECT 'titles' AS table_name, unnest(['tconst', 'titletype', 'primarytitle', 'originaltitle',
-        'isadult', 'startyear', 'endyear', 'runtimeminutes', 'genres', 'source_file']) AS column_name
+        'isadult', 'startyear', 'endyear', 'runtimeminutes', 'genres', 'source_file'])
+            AS column_name
     UNION ALL
     SELECT 'ratings', unnest(['tconst', 'averagerating', 'numvotes', 'source_file'])
 ),

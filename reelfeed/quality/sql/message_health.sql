@@ -5,7 +5,8 @@ SELECT origin AS topic, batch_no,
         WHEN object IS NULL THEN 'invalid'
         WHEN elements IS NULL AND (object ->> 'tconst') IS NOT NULL THEN 'bare'
         WHEN coalesce(len(elements), 0) = 0 THEN 'no_records'
-        WHEN (object -> 'batch_size')::VARCHAR IS DISTINCT FROM len(elements)::VARCHAR THEN 'wrong_size'
+        WHEN (object -> 'batch_size')::VARCHAR IS DISTINCT FROM len(elements)::VARCHAR
+            THEN 'wrong_size'
         ELSE 'ok'
     END AS kind,
     count(*) AS messages,

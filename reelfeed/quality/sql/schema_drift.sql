@@ -13,7 +13,8 @@ fields AS (
 SELECT source_name, field_name, source_records, count(*) AS present,
     count(*) FILTER (field_value NOT IN ('', '\N')) AS filled,
     field_name IN ('tconst', 'titleType', 'primaryTitle', 'originalTitle', 'isAdult', 'startYear',
-        'endYear', 'runtimeMinutes', 'genres', 'averageRating', 'numVotes', 'source_file') AS declared,
+        'endYear', 'runtimeMinutes', 'genres', 'averageRating', 'numVotes', 'source_file')
+            AS declared,
     min(sent_at) AS first_sent_at, max(sent_at) AS last_sent_at
 FROM fields
 GROUP BY source_name, field_name, source_records

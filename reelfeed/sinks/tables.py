@@ -80,10 +80,6 @@ class Table:
         """Whether anything has been stored, even an empty result."""
         return bool(self._commits())
 
-    def has(self, tag: str) -> bool:
-        """Whether the write with this tag is complete."""
-        return self._tagged(tag) is not None
-
     def paths(self) -> list[str]:
         """Where the current rows are: the last snapshot and all that was added since."""
         return [f"{self.folder}/{commit.name}" for commit in _current(self._commits())]
@@ -181,19 +177,13 @@ class MergedTable:
     """A table that takes a micro-batch's changes without being rewritten each time.
 
     ``combine`` folds rows with the same key into one, and must give the same result however the
-    rows are grouped into calls. Changes are appended and combined on reading; once ``max_commits``
+    rows are grouped into calls. Changes are appended and combined on reading; once enough of them
     have piled up, the next merge writes the combined rows as a new snapshot.
     """
 
-    def __init__(
-        self,
-        table: Table,
-        combine: Callable[[DataFrame], DataFrame],
-        max_commits: int | None = None,
-    ):
+    def __init__(self, table: Table, combine: Callable[[DataFrame], DataFrame]):
         self.table = table
         self._combine = combine
-        self._max_commits = max_commits or MAX_UNMERGED_COMMITS
 
     def start_with(self, rows: DataFrame) -> None:
         """Store the initial rows, unless an earlier run has."""
@@ -202,7 +192,7 @@ class MergedTable:
 
     def merge(self, changes: DataFrame, tag: str | None = None) -> None:
         """Take in the changes, unless a merge with this tag has done so."""
-        if len(self.table.paths()) < self._max_commits:
+        if len(self.table.paths()) < MAX_UNMERGED_COMMITS:
             self.table.append(changes, tag)
         else:
             self.table.rewrite(lambda rows: self._combine(rows.unionByName(changes)), tag)

@@ -4,20 +4,29 @@ WITH
 payloads AS NOT MATERIALIZED (
     SELECT 'bulk_messages' AS origin, * FROM bulk_messages
     UNION ALL BY NAME SELECT 'update_messages' AS origin, * FROM update_messages
-    UNION ALL BY NAME SELECT 'title_archive' AS origin, line_no, line_text AS payload FROM title_archive
-    UNION ALL BY NAME SELECT 'rating_archive' AS origin, line_no, line_text AS payload FROM rating_archive
+    UNION ALL BY NAME SELECT 'title_archive' AS origin, line_no, line_text AS payload
+        FROM title_archive
+    UNION ALL BY NAME SELECT 'rating_archive' AS origin, line_no, line_text AS payload
+        FROM rating_archive
 ),
 messages AS NOT MATERIALIZED (
     SELECT *,
-        CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload END END
-            AS object,
-        CASE WHEN json_type(object, '$.records') = 'ARRAY' THEN json_extract(object, '$.records[*]') END
-            AS elements
+        CASE WHEN json_valid(payload)
+            THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload END END AS object,
+        CASE WHEN json_type(object, '$.records') = 'ARRAY'
+            THEN json_extract(object, '$.records[*]') END AS elements
     FROM payloads
 ),
+routed_messages AS (
+    SELECT *, CASE WHEN json_type(elements[1]) = 'OBJECT' THEN
+        coalesce(string_split(elements[1] ->> 'source_file', '/')[-1], 'unknown_file') || '.json'
+        ELSE 'rejected' END AS archive_name
+    FROM messages
+),
 message_elements AS NOT MATERIALIZED (
     SELECT * EXCLUDE (payload, object, elements),
-        len(list_filter(elements, lambda e: json_type(e) NOT IN ('OBJECT', 'NULL'))) = 0 AS in_envelope,
+        len(list_filter(elements, lambda e: json_type(e) NOT IN ('OBJECT', 'NULL'))) = 0
+            AS in_envelope,
         generate_subscripts(elements, 1)::INTEGER AS record_no,
         unnest(elements) AS element
     FROM messages
@@ -56,12 +65,16 @@ file_maps AS NOT MATERIALIZED (
 -- The records of all origins, with the numbers that their text spells.
 records AS NOT MATERIALIZED (
     SELECT *,
-        try_cast(regexp_extract(averageRating, '^ *(-?[0-9]{1,9}(\.[0-9]+)?) *$', 1) AS DOUBLE) AS rating,
+        try_cast(regexp_extract(averageRating, '^ *(-?[0-9]{1,9}(\.[0-9]+)?) *$', 1) AS DOUBLE)
+            AS rating,
         CASE WHEN rating BETWEEN 1 AND 10 THEN rating END AS valid_rating,
         try_cast(regexp_extract(numVotes, '^ *(-?[0-9]{1,9})(\.[0-9]+)? *$', 1) AS BIGINT) AS votes,
-        try_cast(regexp_extract(startYear, '^ *(-?[0-9]{1,9})(\.[0-9]+)? *$', 1) AS INTEGER) AS first_year,
-        try_cast(regexp_extract(endYear, '^ *(-?[0-9]{1,9})(\.[0-9]+)? *$', 1) AS INTEGER) AS last_year,
-        try_cast(regexp_extract(runtimeMinutes, '^ *(-?[0-9]{1,9})(\.[0-9]+)? *$', 1) AS INTEGER) AS runtime
+        try_cast(regexp_extract(startYear, '^ *(-?[0-9]{1,9})(\.[0-9]+)? *$', 1) AS INTEGER)
+            AS first_year,
+        try_cast(regexp_extract(endYear, '^ *(-?[0-9]{1,9})(\.[0-9]+)? *$', 1) AS INTEGER)
+            AS last_year,
+        try_cast(regexp_extract(runtimeMinutes, '^ *(-?[0-9]{1,9})(\.[0-9]+)? *$', 1) AS INTEGER)
+            AS runtime
     FROM (
         SELECT * FROM envelope_records
         UNION ALL BY NAME SELECT 'titles' AS origin, * FROM titles
@@ -97,7 +110,8 @@ current_titles AS (
         runtimeMinutes, genres, first_year, runtime,
         (floor(first_year / 10) * 10)::INTEGER AS decade,
         list_sort(list_distinct(list_filter(
-            string_split(coalesce(genres, ''), ','), lambda genre: genre NOT IN ('', '\N')))) AS genre_list,
+            string_split(coalesce(genres, ''), ','), lambda genre: genre NOT IN ('', '\N'))))
+                AS genre_list,
         nullif(regexp_replace(lower(trim(nullif(primaryTitle, '\N'), ' ')), ' +', ' ', 'g'), '')
             AS primary_name,
         nullif(regexp_replace(lower(trim(nullif(originalTitle, '\N'), ' ')), ' +', ' ', 'g'), '')

@@ -12,11 +12,15 @@ from reelfeed.plans.archive_upkeep import last_records
 from reelfeed.schemas import CATALOG_SCHEMA, CATALOG_TITLE_FIELDS, KEY, RATING_VALUES
 from reelfeed.sinks.tables import Table
 from reelfeed.sources.archives import ArchiveFolder
-from reelfeed.streaming import arrival, dashboards, updates, upserts
+from reelfeed.streaming import arrival, updates, upserts
 from reelfeed.streaming.archiver import archive_messages
 from reelfeed.streaming.bursts import UpdateBursts
 from reelfeed.streaming.catalog import RUN_LOG_SCHEMA, refresh_catalog
+from reelfeed.streaming.hot_titles import HotTitles
+from reelfeed.streaming.hourly import HourlyActivity
 from reelfeed.streaming.matching import match_updates_with_titles
+from reelfeed.streaming.scoreboard import GenreScoreboard
+from reelfeed.streaming.trending import TrendingTitles
 from reelfeed.workspace import Live, Workspace
 
 
@@ -152,7 +156,7 @@ def stream_hourly_activity(
 ) -> DataFrame:
     """The feed's activity per hour and title type."""
     work = Workspace(spark, data_dir, live)
-    activity = dashboards.HourlyActivity(spark, work.folder / "activity")
+    activity = HourlyActivity(spark, work.folder / "activity")
     activity.follow(work.stream("rating_updates"), work.table("titles"), work.schedule())
     return activity.read()
 
@@ -162,7 +166,7 @@ def stream_trending_titles(
 ) -> DataFrame:
     """The ten most updated titles of every 24-hour window."""
     work = Workspace(spark, data_dir, live)
-    trending = dashboards.TrendingTitles(spark, work.folder / "trending")
+    trending = TrendingTitles(spark, work.folder / "trending")
     trending.follow(work.stream("rating_updates"), work.table("titles"), work.schedule())
     return trending.read()
 
@@ -172,7 +176,7 @@ def stream_genre_scoreboard(
 ) -> DataFrame:
     """The mean rating per genre, in which each title counts with its newest rating."""
     work = Workspace(spark, data_dir, live)
-    board = dashboards.GenreScoreboard(spark, work.folder / "board")
+    board = GenreScoreboard(spark, work.folder / "board")
     board.follow(
         work.stream("rating_updates"), work.table("titles"), work.table("ratings"), work.schedule()
     )
@@ -182,7 +186,7 @@ def stream_genre_scoreboard(
 def approx_hot_titles(spark: SparkSession, data_dir: str, live: Live | None = None) -> DataFrame:
     """The titles that dominate the feed, tracked in a summary of fixed size."""
     work = Workspace(spark, data_dir, live)
-    hot_titles = dashboards.HotTitles(spark, work.folder / "summary")
+    hot_titles = HotTitles(spark, work.folder / "summary")
     hot_titles.follow(work.stream("rating_updates"), work.schedule())
     return hot_titles.read()
 

@@ -1,8 +1,4 @@
 -- Every bulk message as one line of the archive that its first record names.
-SELECT
-    CASE WHEN json_type(elements[1]) = 'OBJECT'
-        THEN coalesce(string_split(elements[1] ->> 'source_file', '/')[-1], 'unknown_file') || '.json'
-        ELSE 'rejected' END AS archive_name,
-    regexp_replace(coalesce(payload, ''), '[\r\n]', ' ', 'g') AS line_text
-FROM messages
+SELECT archive_name, regexp_replace(coalesce(payload, ''), '[\r\n]', ' ', 'g') AS line_text
+FROM routed_messages
 WHERE origin = 'bulk_messages'

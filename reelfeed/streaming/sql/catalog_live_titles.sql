@@ -1,10 +1,15 @@
 -- Each key's last title record, archived or published, with the last numbers of the live topic.
 WITH last_titles AS (
-    FROM (FROM archived_titles UNION ALL FROM bulk_records WHERE ends_with(source_file, 'basics.tsv'))
+    FROM (
+        FROM archived_titles
+        UNION ALL
+        FROM bulk_records WHERE ends_with(source_file, 'basics.tsv')
+    )
     WHERE tconst IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY tconst
-        ORDER BY sent_at DESC NULLS LAST, partition_no DESC, offset_no DESC, line_no DESC, record_no DESC
+        ORDER BY sent_at DESC NULLS LAST, partition_no DESC, offset_no DESC, line_no DESC,
+            record_no DESC
     ) = 1
 ),
 latest AS (

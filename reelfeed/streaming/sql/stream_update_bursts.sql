@@ -1,7 +1,8 @@
 -- A title's sessions of at least five updates; more than half an hour of quiet ends one.
 WITH marked AS (
     SELECT tconst, sent_at, valid_rating,
-        sent_at > lag(sent_at) OVER (PARTITION BY tconst ORDER BY sent_at) + INTERVAL 30 MINUTE AS opens
+        sent_at > lag(sent_at) OVER (PARTITION BY tconst ORDER BY sent_at) + INTERVAL 30 MINUTE
+            AS opens
     FROM logged_updates
     WHERE tconst IS NOT NULL
 ),

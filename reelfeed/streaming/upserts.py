@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelfeed.filesystem import Location
 from reelfeed.functions.numbers import rating_numbers
 from reelfeed.operators.envelopes import flatten
-from reelfeed.operators.latest import greatest_per_key, stamped
+from reelfeed.operators.per_key import greatest_per_key, stamped
 from reelfeed.operators.titles import current, is_from_title_file
 from reelfeed.schemas import (
     CATALOG_TITLE_FIELDS,

@@ -12,7 +12,7 @@ from reelfeed.analytics import queries
 from reelfeed.analytics.search import nearest_titles
 from reelfeed.sinks.tables import Table
 from reelfeed.sources.replay import replay
-from reelfeed.streaming.dashboards import HotTitles
+from reelfeed.streaming.hot_titles import COUNTERS, MIN_SHARE, HotTitles
 from reelfeed.streaming.queries import approx_hot_titles
 from reelfeed.streaming.runner import Schedule
 from tests.support import table, title, view_rows
@@ -64,7 +64,7 @@ def check_hot_titles(reported: list, keys: list, min_share: float, counters: int
 def test_hot_titles_of_the_log(spark, any_dir):
     keys = [update["tconst"] for update in view_rows(any_dir, "FROM rating_updates")]
     reported = approx_hot_titles(spark, any_dir).collect()
-    check_hot_titles(reported, keys, HotTitles.MIN_SHARE, HotTitles.COUNTERS)
+    check_hot_titles(reported, keys, MIN_SHARE, COUNTERS)
 
 
 def test_hot_titles_with_far_fewer_counters_than_titles(spark, folder):

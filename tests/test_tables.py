@@ -77,11 +77,12 @@ def test_a_table_without_commits_needs_a_schema(spark, folder):
         Table(spark, folder / "new").read()
 
 
-def test_merged_changes_survive_compaction_and_repeats(spark, folder):
+def test_merged_changes_survive_compaction_and_repeats(spark, folder, monkeypatch):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    merged = MergedTable(Table(spark, folder), add_up, max_commits=3)
+    monkeypatch.setattr("reelfeed.sinks.tables.MAX_UNMERGED_COMMITS", 3)
+    merged = MergedTable(Table(spark, folder), add_up)
     for batch in range(1, 8):
         for _ in range(2):
             merged.merge(spark.range(batch).withColumn("n", F.lit(1).cast("bigint")), f"b{batch}")
