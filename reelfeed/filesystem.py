@@ -53,6 +53,10 @@ class Location:
         """The percent-encoded form, which is how scans report ``_metadata.file_path``."""
         return self._java("org.apache.hadoop.fs.Path")(self._text).toUri().toString()
 
+    def resolved(self) -> Location:
+        """Where an existing path really is, behind any mount table."""
+        return Location(self.spark, self._fs.resolvePath(self._path).toString())
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

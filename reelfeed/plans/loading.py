@@ -36,7 +36,9 @@ def load_new_entries(
     source, target = Location(spark, source), Location(spark, target)
     if not source.is_folder():
         raise NotADirectoryError(str(source))
-    known = set(target.make_folder().names())
+    # The tasks reach the files through Arrow, which knows nothing of Hadoop's mount tables.
+    source, target = source.resolved(), target.make_folder().resolved()
+    known = set(target.names())
     outcomes = {name: SKIPPED if name in known else LOADED for name in source.names()}
     new_entries = [name for name, outcome in outcomes.items() if outcome == LOADED]
 
