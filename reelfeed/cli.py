@@ -176,11 +176,13 @@ def _option_groups() -> dict[str, ArgumentParser]:
 
 
 def build_parser() -> ArgumentParser:
+    """One subcommand per command function, with the function's docstring as its help."""
     parser = ArgumentParser(prog="reelfeed", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     groups = _option_groups()
 
     def command(run: Command, *group_names: str) -> Callable:
+        """Add a subcommand with these shared options. Returns the way to add its own ones."""
         subparser = commands.add_parser(
             run.__name__.replace("_", "-"),
             help=run.__doc__,
@@ -190,6 +192,14 @@ def build_parser() -> ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser.add_argument
 
+    _add_main_jobs(command)
+    _add_upkeep_jobs(command)
+    _add_named_jobs(command)
+    commands.add_parser("list", help="Say what each query returns.").set_defaults(run=None)
+    return parser
+
+
+def _add_main_jobs(command: Callable) -> None:
     option = command(publish, "topic", "broker")
     option("--files", nargs="+", default=[], help="files to publish")
     option("--dir", help="folder whose .tsv files are published too")
@@ -216,6 +226,8 @@ def build_parser() -> ArgumentParser:
     option("--feed-files", nargs="+", required=True, help="ratings files to send as the live feed")
     option("--work", required=True, help="folder for the run's topics and archives")
 
+
+def _add_upkeep_jobs(command: Callable) -> None:
     option = command(load)
     option("source", help="the drop folder")
     option("target", help="the folder in the store")
@@ -230,6 +242,8 @@ def build_parser() -> ArgumentParser:
     for upkeep in (reroute, backfill):
         command(upkeep, "topic", "broker")("--archives", required=True, help="folder of archives")
 
+
+def _add_named_jobs(command: Callable) -> None:
     option = command(follow, "broker", "timing", "result")
     option("name", choices=live_jobs(), metavar="JOB", help="%(choices)s")
     option("--work", required=True, help="folder of the job's tables and saved progress")
@@ -242,9 +256,6 @@ def build_parser() -> ArgumentParser:
     option("name", choices=all_queries(), metavar="QUERY", help="see the list command")
     option("--data", required=True, help="folder of the recorded tables")
 
-    commands.add_parser("list", help="Say what each query returns.").set_defaults(run=None)
-    return parser
-
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Returns the exit status, which is 0 only if all of it succeeded."""

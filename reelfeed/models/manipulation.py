@@ -32,6 +32,9 @@ CUSHION_VOTES = 50
 # A peer group's norms are blended with the whole catalog's as if that were this many more peers.
 CATALOG_PEERS = 30
 
+# Keeps a z-score finite where all titles show the same.
+MIN_VARIANCE = 1e-12
+
 
 def manipulation_scores(updates: DataFrame, titles: DataFrame, ratings: DataFrame) -> DataFrame:
     """One row per updated title: its signs, their z-scores among its peers, and a ``score``.
@@ -45,40 +48,43 @@ def manipulation_scores(updates: DataFrame, titles: DataFrame, ratings: DataFram
         .withColumn("magnitude", F.floor(F.log10("votes")))
         .withColumn("peer_group", composite_key("titleType", "magnitude"))
     )
-    sums = [F.sum(F.pow(sign, n)).alias(f"{sign}_{n}") for sign in SIGNS for n in (1, 2)]
-    catalog = signs.agg(F.count("*").alias("peers"), *sums).first()
-    peers = signs.groupBy("peer_group").agg(F.count("*").alias("peers"), *sums)
-
-    def norm(name: str) -> Column:
-        catalog_mean = catalog[name] / catalog["peers"] if catalog["peers"] else 0.0
-        return (F.col(name) + CATALOG_PEERS * catalog_mean) / (F.col("peers") + CATALOG_PEERS)
-
-    def z_score(sign: str) -> Column:
-        mean = norm(f"{sign}_1")
-        spread = F.sqrt(F.greatest(norm(f"{sign}_2") - mean * mean, F.lit(1e-12)))
-        return (F.col(sign) - mean) / spread
-
     z_names = [f"{sign}_z" for sign in SIGNS]
     strongest = F.greatest(
         *[F.struct(F.col(f"{sign}_z").alias("z"), F.lit(sign).alias("sign")) for sign in SIGNS]
     )
-    return (
-        look_up(signs, peers, "peer_group")
-        .withColumns({f"{sign}_z": z_score(sign) for sign in SIGNS})
-        .select(
-            KEY,
-            "primaryTitle",
-            "titleType",
-            "updates",
-            "peers",
-            *SIGNS,
-            *z_names,
-            sum(F.log1p(F.greatest(name, F.lit(0.0))) for name in z_names).alias("score"),
-            F.when(strongest["z"] > 0, strongest["sign"]).alias("main_sign"),
-        )
+    return _with_z_scores(signs).select(
+        KEY,
+        "primaryTitle",
+        "titleType",
+        "updates",
+        "peers",
+        *SIGNS,
+        *z_names,
+        sum(F.log1p(F.greatest(name, F.lit(0.0))) for name in z_names).alias("score"),
+        F.when(strongest["z"] > 0, strongest["sign"]).alias("main_sign"),
     )
 
 
+def _with_z_scores(signs: DataFrame) -> DataFrame:
+    """Standardise each sign by the first two moments of its peer group."""
+    power_sums = [F.sum(F.pow(sign, n)).alias(f"{sign}_{n}") for sign in SIGNS for n in (1, 2)]
+    catalog = signs.agg(F.count("*").alias("peers"), *power_sums).first()
+    groups = signs.groupBy("peer_group").agg(F.count("*").alias("peers"), *power_sums)
+
+    def moment(sign: str, power: int) -> Column:
+        name = f"{sign}_{power}"
+        of_catalog = catalog[name] / catalog["peers"] if catalog["peers"] else 0.0
+        return (F.col(name) + CATALOG_PEERS * of_catalog) / (F.col("peers") + CATALOG_PEERS)
+
+    def z_score(sign: str) -> Column:
+        mean = moment(sign, 1)
+        variance = F.greatest(moment(sign, 2) - mean * mean, F.lit(MIN_VARIANCE))
+        return (F.col(sign) - mean) / F.sqrt(variance)
+
+    z_scores = {f"{sign}_z": z_score(sign) for sign in SIGNS}
+    return look_up(signs, groups, "peer_group").withColumns(z_scores)
+
+
 def _daily_activity(updates: DataFrame) -> DataFrame:
     """One row per title and active day. Past the first aggregation a title has a row per hour."""
     votes = whole_number("numVotes")

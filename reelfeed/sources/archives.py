@@ -64,6 +64,7 @@ class ArchiveFolder:
         return self[file_name + ARCHIVE_SUFFIX]
 
     def names(self) -> list[str]:
+        """The archives that exist."""
         found = self.folder.names()
         return [unquote(n) for n in found if n == REJECTED or n.endswith(ARCHIVE_SUFFIX)]
 

@@ -40,6 +40,7 @@ class Schedule:
 
     @classmethod
     def once(cls, checkpoint: str | Location) -> Schedule:
+        """Catch up with the input, then end."""
         return cls(checkpoint, None)
 
     def kept(self, name: str) -> str:

@@ -117,6 +117,7 @@ class CumulativeCatalog:
         self._values.follow(updates.withColumns(rating_numbers()), schedule)
 
     def read(self) -> DataFrame:
+        """The nine catalog columns, one row per title, as of the last merged micro-batch."""
         return self._values.read_catalog()
 
 
@@ -164,4 +165,5 @@ class LiveCatalog:
         self._values.follow(titles.unionByName(_updates(live), allowMissingColumns=True), schedule)
 
     def read(self) -> DataFrame:
+        """The nine catalog columns, one row per title, as of the last merged micro-batch."""
         return self._values.read_catalog()
