@@ -31,6 +31,7 @@ def word_index(titles: DataFrame, ratings: DataFrame, places: int = 10) -> DataF
         .agg(F.sort_array(F.collect_list(F.struct("place", KEY)))[KEY].alias("top_tconsts"))
     )
     counts = postings.groupBy("word").agg(F.count("*").alias("title_count"))
+    # Both sides grow with the vocabulary, which Spark's size estimate does not see.
     return counts.join(top.hint("merge"), "word")
 
 

@@ -247,7 +247,7 @@ def _add_named_jobs(command: Callable) -> None:
     option = command(follow, "broker", "timing", "result")
     option("name", choices=live_jobs(), metavar="JOB", help="%(choices)s")
     option("--work", required=True, help="folder of the job's tables and saved progress")
-    option("--data", help="folder of the static tables, if the job needs any")
+    option("--data", default=".", help="folder of the static tables, if the job needs any")
     option("--bulk-topic", help="the topic of title and rating files")
     option("--live-topic", help="the topic of rating updates")
     option("--update-log", help="folder of the feed's log")

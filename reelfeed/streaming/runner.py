@@ -16,6 +16,7 @@ from reelfeed.scratch import cached
 
 logger = logging.getLogger(__name__)
 
+# How often a job looks for new input unless it is told otherwise.
 DEFAULT_INTERVAL = "5 seconds"
 
 # Without a watermark, state grows with the feed. Spark's default would keep it all on the heap.
