@@ -52,5 +52,5 @@ def _merges(edges: DataFrame, seed: int) -> DataFrame:
 def _renamed(rows: DataFrame, column: str, merges: DataFrame, row_count: int) -> DataFrame:
     """Replace the nodes in a column by what they merged into. A hub is a hot key here."""
     new_names = merges.select(F.col("node").alias(column), F.col("component").alias("_new"))
-    joined = JoinSide.profile(rows, column, row_count).join(JoinSide(new_names, column), "left")
+    joined = JoinSide(rows, column, largest=row_count).join(JoinSide(new_names, column), "left")
     return joined.rows.withColumn(column, F.coalesce("_new", column)).drop("_new")

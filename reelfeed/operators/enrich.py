@@ -1,21 +1,30 @@
 """The two joins behind the catalog: updates over the baseline, and titles with the result."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfeed.functions.numbers import rating_numbers
-from reelfeed.operators.joins import JoinSide
+from reelfeed.operators.joins import JoinSide, fits_broadcast, partition_count
 from reelfeed.schemas import CATALOG_FIELDS, KEY, RATING_FIELDS, RATING_VALUES
+from reelfeed.scratch import cached
 
 BASELINE_PREFIX = "baseline_"
 
+# A broadcast join is not salted, so it may multiply a task's rows by no more than this.
+MAX_BROADCAST_FAN_OUT = 32
+
+
+def typed_ratings(records: DataFrame, *extra_columns: str) -> DataFrame:
+    """Of rating records, the key, both values as numbers, and any extras."""
+    return records.select(*RATING_FIELDS, *extra_columns).withColumns(rating_numbers())
+
 
 def rating_side(records: DataFrame, *extra_columns: str) -> JoinSide:
-    """Rating records, ready to be joined: the key, both values as numbers, and any extras."""
-    typed = records.select(*RATING_FIELDS, *extra_columns).withColumns(rating_numbers())
-    return JoinSide.profile(typed, KEY)
+    """``typed_ratings``, ready to be joined."""
+    return JoinSide.profile(typed_ratings(records, *extra_columns), KEY)
 
 
 def with_baseline(updates: JoinSide, baseline: JoinSide) -> JoinSide:
@@ -38,6 +47,21 @@ def overlay(
     )
 
 
+@contextmanager
+def overlaying(baseline: JoinSide) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that applies ``overlay`` to one batch of typed updates after another.
+
+    The baseline is measured once. If it can be broadcast, a batch is neither counted nor shuffled.
+    """
+    if baseline.largest <= MAX_BROADCAST_FAN_OUT and fits_broadcast(baseline.rows):
+        with cached(baseline.rows) as rows:
+            everywhere = JoinSide(F.broadcast(rows), KEY)
+            yield lambda updates: overlay(JoinSide(updates, KEY), everywhere).rows
+    else:
+        with baseline.kept(partition_count(baseline.rows)) as in_place:
+            yield lambda updates: overlay(JoinSide.profile(updates, KEY), in_place).rows
+
+
 def enrich(titles: JoinSide, baseline: JoinSide, updates: JoinSide) -> DataFrame:
     """Every title once per completed update of its key, or once with null values.
 

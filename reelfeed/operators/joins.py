@@ -1,30 +1,23 @@
-"""Equi-joins that stay balanced when one key holds a large share of either side."""
+"""Equi-joins that stay balanced when one key holds a large share of the input or the output."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfeed.scratch import cached, materialize
 
-HotKeys = dict[object, float]
-
-# A key with more rows than this is hot. It gets this many tasks, and more in proportion.
+# A key is hot if the product of its rows on the two sides exceeds this. It gets this many tasks,
+# and more in proportion.
 HOT_KEY_ROWS = 100_000
 TASKS_PER_HOT_KEY = 4
 
-# How many rows of such a key the estimate expects to see.
-PROBES_PER_HOT_KEY = 200
-
-# Any key beyond the largest thousand holds under 0.1% of the rows, and is joined unsalted.
-MAX_HOT_KEYS = 1_000
-
-# More shards than tasks, so that hashing them to tasks comes out even.
-SHARDS_PER_TASK = 8
+# More cells than tasks, so that hashing them to tasks comes out even.
+CELLS_PER_TASK = 8
 
 # The most that is ever broadcast, and what a row costs in a hash table beyond its values.
 MAX_BROADCAST_BYTES = 32 << 20
@@ -33,69 +26,91 @@ ROW_OVERHEAD_BYTES = 48
 
 @dataclass(frozen=True)
 class JoinSide:
-    """Rows to be joined on a key, with those of its hot values kept apart as ``frequent``.
+    """Rows to be joined on a key, of which no value has more than ``largest``.
 
-    ``hot`` has an estimate of the number of rows for each such value.
+    Rows whose key is known to be hot are kept apart as ``frequent``, so that the ``ordinary`` ones
+    retain their partitioning. ``profile`` measures a side, and then also gives its ``row_count``.
     """
 
     ordinary: DataFrame
     key: str
-    hot: HotKeys = field(default_factory=dict)
+    largest: float = 1
     frequent: DataFrame | None = None
+    known_counts: DataFrame | None = None
+    row_count: int | None = None
 
     @classmethod
-    def profile(cls, rows: DataFrame, key: str, row_count: int | None = None) -> JoinSide:
-        """Estimate which keys are too frequent for one task, unless ``row_count`` rules that out.
-
-        The estimate only decides how a key is joined. Every row is joined either way.
-        """
-        if row_count is not None and row_count <= HOT_KEY_ROWS:
-            return cls(rows, key)
-        share = min(1.0, PROBES_PER_HOT_KEY / HOT_KEY_ROWS)
-        probed = rows.select(key).sample(share, seed=0).groupBy(key).count()
-        large = probed.where(F.col("count") > HOT_KEY_ROWS * share)
-        largest = large.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-        return cls(rows, key)._setting_apart({value: seen / share for value, seen in largest})
+    def profile(cls, rows: DataFrame, key: str) -> JoinSide:
+        """Count the rows of each key. Only the keys are read, and summed before the shuffle."""
+        total, largest = rows.groupBy(key).count().agg(F.sum("count"), F.max("count")).first()
+        return cls(rows, key, largest or 1, row_count=total or 0)
 
     @property
     def rows(self) -> DataFrame:
-        return self.ordinary.unionByName(self.frequent) if self.hot else self.ordinary
+        return self.ordinary if self.frequent is None else self.ordinary.unionByName(self.frequent)
+
+    @property
+    def counts(self) -> DataFrame:
+        """Each key with its exact ``count`` of rows."""
+        if self.known_counts is None:
+            return self.rows.groupBy(self.key).count()
+        return self.known_counts
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> JoinSide:
-        """The same side after a row-by-row change that leaves the keys as they are."""
-        frequent = change(self.frequent) if self.hot else None
+        """The same side after a change of columns that leaves the rows and keys as they are."""
+        frequent = None if self.frequent is None else change(self.frequent)
         return replace(self, ordinary=change(self.ordinary), frequent=frequent)
 
     @contextmanager
     def kept(self, partitions: int) -> Iterator[JoinSide]:
         """Cache the side for many joins, partitioned and sorted so that they leave it in place."""
-        by_key = self.ordinary.repartition(partitions, self.key).sortWithinPartitions(self.key)
-        with cached(by_key), cached(self.frequent) if self.hot else nullcontext():
-            yield replace(self, ordinary=by_key)
+        side = self
+        if self.largest > HOT_KEY_ROWS:
+            side = self._setting_apart(_stored(self.counts.where(F.col("count") > HOT_KEY_ROWS)))
+        by_key = side.ordinary.repartition(partitions, self.key).sortWithinPartitions(self.key)
+        counts = by_key.groupBy(self.key).count()
+        if side.frequent is not None:
+            counts = counts.union(side.frequent.groupBy(self.key).count())
+        with cached(by_key), nullcontext() if side.frequent is None else cached(side.frequent):
+            yield replace(side, ordinary=by_key, known_counts=counts)
 
     def join(self, other: JoinSide, how: str = "inner") -> JoinSide:
         """The ``inner`` or ``left`` join on the key, with the same rows as a plain one.
 
-        Ordinary keys take a plain join, and keys that are hot on either side a salted one. Adaptive
-        execution cannot stand in for that: it does not split the right side of a left join, and
-        streams with state run without it.
+        Ordinary keys take a plain join, and hot keys, however many, a salted one. Adaptive
+        execution cannot stand in for that: it looks at the input and not at the product, it does
+        not split the right side of a left join, and streams with state run without it.
         """
         if how not in ("inner", "left"):
             raise ValueError(f"unsupported join type: {how}")
-        left, right = self._setting_apart(other.hot), other._setting_apart(self.hot)
-        plain = left.ordinary.join(right.ordinary, self.key, how)
-        if not left.hot:
-            return JoinSide(plain, self.key)
-        salted = _salted_join(left.frequent, right.frequent, self.key, how, self.hot, other.hot)
-        return JoinSide(plain, self.key, left.hot, salted)
-
-    def _setting_apart(self, hot: HotKeys) -> JoinSide:
-        if hot.keys() <= self.hot.keys():
-            return self
-        is_moving = _is_among(self.key, hot.keys() - self.hot.keys())
-        moved = self.ordinary.where(is_moving)
-        frequent = self.frequent.unionByName(moved) if self.hot else moved
-        return JoinSide(self.ordinary.where(~is_moving), self.key, hot | self.hot, frequent)
+        key, left, right = self.key, self, other._without_null_key()
+        partners = F.col("_right") if how == "inner" else _at_least_one("_right")
+        products = _paired(left.counts, right.counts).select(key, F.col("_left") * partners)
+        counts = products.toDF(key, "count").where(F.col("count") > 0)
+
+        largest, salted = left.largest * right.largest, None
+        if largest > HOT_KEY_ROWS:
+            grid = _stored(_grid(left, right))
+            pairs, most = grid.agg(F.sum("_pairs"), F.max("_pairs")).first()
+            largest = most or HOT_KEY_ROWS
+            if pairs:
+                left, right = left._setting_apart(grid), right._setting_apart(grid)
+                salted = _salted_join(left.frequent, right.frequent, grid, pairs, how)
+        return JoinSide(left.ordinary.join(right.ordinary, key, how), key, largest, salted, counts)
+
+    def _without_null_key(self) -> JoinSide:
+        has_key = F.col(self.key).isNotNull()
+        keyed = self.transform(lambda rows: rows.where(has_key))
+        return replace(keyed, known_counts=self.counts.where(has_key))
+
+    def _setting_apart(self, hot: DataFrame) -> JoinSide:
+        """Make the rows of these keys ``frequent``. A key that is hot stays so in later joins."""
+        ordinary, moved = (
+            join_null_safe(self.ordinary, hot.select(self.key), [self.key], how)
+            for how in ("left_anti", "left_semi")
+        )
+        frequent = moved if self.frequent is None else self.frequent.unionByName(moved)
+        return replace(self, ordinary=ordinary, frequent=frequent)
 
 
 def partition_count(*scans: DataFrame) -> int:
@@ -104,44 +119,84 @@ def partition_count(*scans: DataFrame) -> int:
     return max(cores, *(scan.rdd.getNumPartitions() for scan in scans))
 
 
-def _is_among(key: str, values: Collection) -> Column:
-    listed = F.col(key).isin(sorted(value for value in values if value is not None))
-    return F.when(F.col(key).isNull(), None in values).otherwise(listed)
+def _paired(left_counts: DataFrame, right_counts: DataFrame) -> DataFrame:
+    """Each key of either side with its ``_left`` and ``_right`` count, null where it is absent."""
+    key = left_counts.columns[0]
+    left = left_counts.select(key, F.col("count").cast("double").alias("_left"))
+    return left.join(right_counts.toDF(key, "_right"), key, "full")
+
+
+def _at_least_one(count: Column | str) -> Column:
+    return F.greatest(count, F.lit(1))
+
+
+def _grid(left: JoinSide, right: JoinSide) -> DataFrame:
+    """Each hot key with its number of ``_pairs``, and the shards to cut each side of it into.
+
+    The cells are made as square as they can be, which copies the fewest rows.
+    """
+    may_be_hot = (
+        side.counts.where(F.col("count") * float(other.largest) > HOT_KEY_ROWS)
+        for side, other in ((left, right), (right, left))
+    )
+    left_rows, right_rows = _at_least_one("_left"), _at_least_one("_right")
+    pairs = left_rows * right_rows
+    tasks = F.least(TASKS_PER_HOT_KEY * pairs / HOT_KEY_ROWS, F.lit(_most_tasks(left.ordinary)))
+    cells = F.ceil(F.least(CELLS_PER_TASK * tasks, pairs))
+    right_shards = F.least(F.ceil(F.sqrt(cells * right_rows / left_rows)), cells, right_rows)
+    hot = _paired(*may_be_hot).where(pairs > HOT_KEY_ROWS)
+    return hot.select(
+        left.key,
+        pairs.alias("_pairs"),
+        F.ceil(cells / right_shards).cast("int").alias("_left_shards"),
+        right_shards.cast("int").alias("_right_shards"),
+    )
+
+
+def _stored(hot_keys: DataFrame) -> DataFrame:
+    """Stored, and broadcast if they fit.
+
+    Otherwise rows find their key through a shuffle in which only their own side is skewed and
+    nothing is multiplied. That is the case which adaptive execution does split.
+    """
+    hot_keys = materialize(hot_keys)
+    return F.broadcast(hot_keys) if fits_broadcast(hot_keys) else hot_keys
+
+
+def _most_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _salted_join(
-    left: DataFrame, right: DataFrame, key: str, how: str, left_hot: HotKeys, right_hot: HotKeys
+    left: DataFrame, right: DataFrame, grid: DataFrame, pairs: float, how: str
 ) -> DataFrame:
-    """Join each key on a grid, with one axis for each side on which the key is hot.
+    """Join each key on a grid with an axis for each side.
 
     A row is dealt to one shard of its own side's axis and copied to all shards of the other axis,
     so every pair of rows meets in exactly one cell.
     """
-    right_hot = {value: rows for value, rows in right_hot.items() if value is not None}
-    pairs = sum(left_hot.get(value, 1) * right_hot.get(value, 1) for value in left_hot | right_hot)
-    most_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(most_tasks, 1 + int(TASKS_PER_HOT_KEY * pairs / HOT_KEY_ROWS))
-    shards = SHARDS_PER_TASK * tasks
+    key = grid.columns[0]
+    cell = [key, "_left_shard", "_right_shard"]
+    tasks = min(_most_tasks(left), 1 + int(TASKS_PER_HOT_KEY * pairs / HOT_KEY_ROWS))
 
-    def on_grid(rows: DataFrame, own_hot: HotKeys, other_hot: HotKeys, cell: Column) -> DataFrame:
+    def on_grid(rows: DataFrame, own: str, other: str) -> DataFrame:
+        hashable = [n for n, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
         # The same on a retry. The partition number spreads rows that are exact copies.
-        salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.lit(shards))
-        last_copy = F.when(_is_among(key, other_hot), shards - 1).otherwise(0).cast("bigint")
+        salt = F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), f"{own}s").cast("int")
         return (
-            rows.withColumn("_dealt", F.when(_is_among(key, own_hot), salt).otherwise(0))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(0), last_copy)))
-            .select(*rows.columns, cell.alias("_cell"))
+            join_null_safe(rows, grid, [key])
+            .withColumn(own, salt)
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
             # Rows of one key compress so well that adaptive execution would merge the cells again.
-            .repartition(tasks, key, "_cell")
+            .repartition(tasks, *cell)
         )
 
-    dealt, copy = F.col("_dealt"), F.col("_copy")
-    left = on_grid(left, left_hot, right_hot, dealt * shards + copy)
-    right = on_grid(right, right_hot, left_hot, copy * shards + dealt)
-    joined = left.join(right.withColumn("_matched", F.lit(True)), [key, "_cell"], how)
+    left = on_grid(left, "_left_shard", "_right_shard")
+    right = on_grid(right, "_right_shard", "_left_shard").drop(*grid.columns[1:])
+    joined = left.join(right.withColumn("_matched", F.lit(True)), cell, how)
     # A copy in an empty cell is not an unmatched row: its partners are in other cells.
-    is_spare_copy = F.col("_matched").isNull() & _is_among(key, right_hot)
-    return joined.where(~is_spare_copy).drop("_cell", "_matched")
+    is_spare_copy = F.col("_matched").isNull() & (F.col("_right_shards") > 1)
+    return joined.where(~is_spare_copy).drop(*cell[1:], *grid.columns[1:], "_matched")
 
 
 def is_broadcast_size(row_count: int, value_bytes: int) -> bool:
@@ -181,7 +236,7 @@ def composite_key(*columns: str) -> Column:
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An ``inner`` or ``left`` join in which null is a key like any other."""
+    """A join that keeps the left side's keys, and in which null is a key like any other."""
     renamed = {key: f"_right_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())

@@ -3,15 +3,26 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 logger = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 5
 
 
-def report(name: str, rows: DataFrame) -> int:
-    """Log the row count and five untruncated rows. Returns the count."""
-    count = rows.count()
-    preview = "".join(f"\n  {row.asDict()}" for row in rows.take(PREVIEW_ROWS))
-    logger.info("%s: %d rows%s", name, count, preview)
-    return count
+def counted(name: str, rows: DataFrame) -> DataFrame:
+    """One row, with the name of an ``input`` and its number of ``records``."""
+    return rows.agg(F.lit(name).alias("input"), F.count("*").alias("records"))
+
+
+def preview(rows: DataFrame) -> DataFrame:
+    """Five rows: the first ones if the rows are ordered, and otherwise any."""
+    return rows.limit(PREVIEW_ROWS)
+
+
+def report(name: str, rows: DataFrame, count: int | None = None) -> None:
+    """Log the row count, which is taken here unless it is known, and five untruncated rows."""
+    if count is None:
+        count = counted(name, rows).first().records
+    shown = "".join(f"\n  {row.asDict()}" for row in preview(rows).collect())
+    logger.info("%s: %d rows%s", name, count, shown)

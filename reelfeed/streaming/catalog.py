@@ -1,14 +1,15 @@
 """The main job: a new title catalog for each micro-batch of live rating updates."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfeed.filesystem import Location
-from reelfeed.functions.numbers import rating_numbers
-from reelfeed.operators.enrich import build_catalog
+from reelfeed.operators.enrich import build_catalog, typed_ratings
 from reelfeed.operators.envelopes import flatten
 from reelfeed.operators.joins import JoinSide, partition_count
 from reelfeed.reporting import report
@@ -48,16 +49,27 @@ def refresh_catalog(
     """
     spark = feed.sparkSession
     titles = materialize(read_records(spark, title_archive, CATALOG_TITLE_FIELDS))
-    ratings = read_records(spark, rating_archive, RATING_FIELDS)
-    baseline = materialize(ratings.withColumns(rating_numbers()))
-    counts = report("title archive", titles), report("rating archive", baseline)
-    partitions = partition_count(titles, baseline)
+    ratings = materialize(typed_ratings(read_records(spark, rating_archive, RATING_FIELDS)))
+    partitions = partition_count(titles, ratings)
     with (
-        JoinSide.profile(titles, KEY, counts[0]).kept(partitions) as title_side,
-        JoinSide.profile(baseline, KEY, counts[1]).kept(partitions) as baseline_side,
+        JoinSide.profile(titles, KEY).kept(partitions) as title_side,
+        JoinSide.profile(ratings, KEY).kept(partitions) as baseline,
     ):
-        publish = _Publisher(title_side, baseline_side, counts, target, append, run_log)
-        for_each_batch(feed, publish, schedule)
+        report("title archive", titles, title_side.row_count)
+        report("rating archive", ratings, baseline.row_count)
+        publish = _Publisher(title_side, baseline, target, append, run_log)
+        for_each_batch(feed.select("batch_no", "payload"), publish, schedule)
+
+
+def handle_unless_empty(records: DataFrame, handle: Callable[[JoinSide], object]) -> int:
+    """Decode a micro-batch's records once, and pass them on if there are any. Returns how many."""
+    with cached(records):
+        updates = JoinSide.profile(records, KEY)
+        if updates.row_count:
+            handle(updates)
+        else:
+            logger.info("the batch has no records, so the stored result stays as it is")
+    return updates.row_count
 
 
 @dataclass(frozen=True)
@@ -66,18 +78,13 @@ class _Publisher:
 
     titles: JoinSide
     baseline: JoinSide
-    archive_counts: tuple[int, int]
     target: Target
     append: bool
     run_log: Table | None
 
     def __call__(self, batch: MicroBatch) -> None:
-        records = flatten(batch.rows, RATING_FIELDS).select(*RATING_FIELDS)
-        with cached(records.withColumns(rating_numbers())) as updates:
-            if update_count := updates.count():
-                self._publish(batch, JoinSide.profile(updates, KEY, update_count))
-            else:
-                logger.info("batch %d has no records; the catalog stays as it is", batch.number)
+        updates = typed_ratings(flatten(batch.rows, RATING_FIELDS))
+        update_count = handle_unless_empty(updates, partial(self._publish, batch))
         if self.run_log is not None:
             self._log(batch, update_count)
 
@@ -100,7 +107,8 @@ class _Publisher:
             message_count,
             update_count,
             update_count > 0,
-            *self.archive_counts,
+            self.titles.row_count,
+            self.baseline.row_count,
             self.target.read().count() if self.target.exists() else None,
         )
         self.run_log.append(listing(self.run_log.spark, [entry], RUN_LOG_SCHEMA), batch.tag)

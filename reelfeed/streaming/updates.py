@@ -2,16 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfeed.filesystem import Location
 from reelfeed.functions.messages import bare_record, envelope_json
 from reelfeed.functions.numbers import rating_numbers, valid_rating, whole_number
 from reelfeed.functions.text import is_filled, is_title_key
-from reelfeed.operators.enrich import overlay, rating_side
+from reelfeed.operators.enrich import overlaying, rating_side, typed_ratings
 from reelfeed.operators.envelopes import flatten
-from reelfeed.operators.joins import JoinSide, partition_count
+from reelfeed.operators.joins import JoinSide
 from reelfeed.schemas import KEY, RATING_RECORD, RATING_VALUES
 from reelfeed.scratch import cached
 from reelfeed.sinks.tables import Table
@@ -47,12 +47,12 @@ def complete_updates(
     """Append each update of the log with its missing values taken from the baseline."""
 
     def append(batch: MicroBatch) -> None:
-        completed = overlay(rating_side(batch.rows, "update_id"), baseline).rows
+        completed = complete(typed_ratings(batch.rows, "update_id"))
         target.append(
             completed.select("update_id", KEY, "baseline_row_no", *RATING_VALUES), batch.tag
         )
 
-    with rating_side(ratings, "row_no").kept(partition_count(ratings)) as baseline:
+    with overlaying(rating_side(ratings, "row_no")) as complete:
         for_each_batch(updates, append, schedule)
 
 
@@ -118,26 +118,27 @@ def recover_bare_messages(
     for_each_batch(wrap_bare_messages(messages), republish, schedule)
 
 
-def first_seen(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each distinct row of these columns, in the micro-batch in which it first occurs.
+def with_running_counts(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A micro-batch's rows, and for each group of these columns among them one more row.
 
-    ``dropDuplicates`` would shuffle all copies of a row to one task. An aggregate merges them
-    before the shuffle. In a stream ``current_timestamp`` is the saved start time of the batch, so
-    a row is new if all its occurrences share that time. Needs ``for_each_change``.
+    That row says how often the group has occurred in the whole stream. Unlike ``dropDuplicates``
+    the count merges copies before the shuffle. Needs ``for_each_change``.
     """
-    return (
-        stream.select(*columns, F.current_timestamp().alias("_batch_time"))
-        .groupBy(*columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+    counts = stream.groupBy(*columns).agg(F.count("*").alias("_times_seen"))
+    return stream.unionByName(counts, allowMissingColumns=True)
+
+
+def is_first_seen() -> Column:
+    """An aggregate over a group of ``with_running_counts``: whether this batch has all of it."""
+    return F.max("_times_seen") == F.count_if(F.col("_times_seen").isNull())
 
 
 def drop_resends(updates: DataFrame, target: Table, schedule: Schedule) -> None:
     """Append each update when it is first seen, however often and however late it is repeated."""
-    for_each_change(
-        first_seen(updates, UPDATE_IDENTITY),
-        lambda batch: target.append(batch.rows, batch.tag),
-        schedule,
-    )
+
+    def pass_on(batch: MicroBatch) -> None:
+        groups = batch.rows.groupBy(*UPDATE_IDENTITY).agg(is_first_seen().alias("is_new"))
+        target.append(groups.where("is_new").drop("is_new"), batch.tag)
+
+    counted = with_running_counts(updates.select(*UPDATE_IDENTITY), UPDATE_IDENTITY)
+    for_each_change(counted, pass_on, schedule)

@@ -27,6 +27,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -54,7 +56,6 @@ def folder(spark, tmp_path) -> Location:
 def as_if_large(spark, monkeypatch):
     """Treat small inputs like large ones: many splits and blocks, salting, and no broadcast."""
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 3)
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 10)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     large = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

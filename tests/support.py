@@ -40,10 +40,15 @@ def title(tconst, name="A Title", source="/drop/title.basics.tsv", **fields) ->
     return known | fields
 
 
+def with_ids(rows: list[dict]) -> list[dict]:
+    """The rows with ids that count up from 1, unless they are given."""
+    ids = ("row_no", "line_no", "update_id", "offset_no")
+    return [dict.fromkeys(ids, index) | row for index, row in enumerate(rows, 1)]
+
+
 def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     """Rows of one of the recorded tables. Absent fields are null; ids count up unless given."""
-    ids = ("row_no", "line_no", "update_id", "offset_no")
-    numbered = [dict.fromkeys(ids, index) | row for index, row in enumerate(rows, 1)]
+    numbered = with_ids(rows)
     columns = StructType.fromDDL(TABLE_SCHEMAS[name]).names
     return listing(spark, [tuple(map(row.get, columns)) for row in numbered], TABLE_SCHEMAS[name])
 
@@ -71,6 +76,16 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """How many rows the frame's file scans decode, after Parquet has skipped what it can."""
+    with settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(n) for n in range(leaves.size())]
+    files = [scan for scan in scans if scan.nodeName().startswith("Scan parquet")]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in files)
+
+
 class Stopped(Exception):
     """Stands for the loss of the process that runs a job."""
 

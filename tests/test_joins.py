@@ -18,19 +18,22 @@ def keyed(spark, counts: dict, column: str):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_has_the_rows_of_a_plain_one(spark, as_if_large, how):
     left_counts = {"both": 9, "left": 9, "right": 1, "left only": 9, "cold": 2, "lone": 1, None: 9}
-    right_counts = {"both": 7, "left": 2, "right": 7, "right only": 7, "cold": 2, None: 7}
+    right_counts = {"both": 7, "left": 2, "right": 7, "right only": 7, "cold": 1, None: 7}
+    left_counts["product"] = right_counts["product"] = 2
     left, right = keyed(spark, left_counts, "a"), keyed(spark, right_counts, "b")
     left_side, right_side = JoinSide.profile(left, "key"), JoinSide.profile(right, "key")
 
-    assert left_side.hot.keys() == {"both", "left", "left only", None}
-    assert right_side.hot.keys() == {"both", "right", "right only", None}
-    assert rows_of(left_side.join(right_side, how).rows) == rows_of(left.join(right, "key", how))
+    joined = left_side.join(right_side, how)
+
+    salted = {"both", "left", "right", "product", *(["left only", None] if how == "left" else [])}
+    assert {key for (key,) in rows_of(joined.frequent, "key")} == salted
+    assert rows_of(joined.rows) == rows_of(left.join(right, "key", how))
 
 
 def test_joins_can_be_chained_and_a_side_kept(spark, as_if_large):
-    first = keyed(spark, {"x": 6, "y": 1, "z": 2, None: 6}, "a")
+    first = keyed(spark, {"x": 6, "y": 1, "z": 2, None: 6, "not in second": 2}, "a")
     second = keyed(spark, {"x": 1, "y": 6, "z": 1}, "b")
-    third = keyed(spark, {"y": 2, "z": 6}, "c")
+    third = keyed(spark, {"y": 2, "z": 6, "not in second": 9}, "c")
     sides = [JoinSide.profile(rows, "key") for rows in (first, second, third)]
 
     with sides[0].kept(partitions=3) as kept:
@@ -54,6 +57,25 @@ def test_no_task_gets_a_hot_key_whole(spark, monkeypatch, hot_side):
     assert max(row["count"] for row in per_task) < 30_000 / 2
 
 
+def test_a_key_that_is_hot_only_by_its_product_is_spread(spark):
+    def side(copies: int) -> JoinSide:
+        rows = spark.range(copies + 1000).select(F.least("id", F.lit(1000)).alias("key"))
+        return JoinSide.profile(rows.withColumn(f"of_{copies}", F.rand(1)), "key")
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = side(60_000).join(side(300), "left").rows
+        per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+
+    assert sum(per_task) == 60_000 * 300 + 1000
+    assert max(per_task) < sum(per_task) / 4
+
+
+def test_any_number_of_hot_keys_is_salted_even_with_map_columns(spark, as_if_large):
+    rows = spark.range(15_000).select((F.col("id") % 3000).alias("key"), F.create_map("id", "id"))
+    joined = JoinSide.profile(rows, "key").join(JoinSide(spark.range(3000).toDF("key"), "key"))
+    assert (joined.ordinary.count(), joined.frequent.count()) == (0, 15_000)
+
+
 def test_other_join_types_are_refused(spark):
     side = JoinSide(spark.range(1), "id")
     with pytest.raises(ValueError, match="full"):
