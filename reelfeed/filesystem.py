@@ -1,6 +1,6 @@
 """Listing, renaming and marking files on whatever file system the session can reach.
 
-Only names and header lines pass through here. File contents are read and written by tasks.
+Only names and small markers pass through here. File contents are read and written by tasks.
 """
 
 from __future__ import annotations
@@ -9,11 +9,13 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from copy import copy
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-MAX_FIRST_LINE_BYTES = 1 << 20
+# Paths that Hadoop would neither normalise nor percent-encode need no call into the JVM.
+_PLAIN_NAME = re.compile(r"\w[\w.=-]*", re.ASCII)
+_PLAIN_PATH = re.compile(r"[\w.=/:-]+", re.ASCII)
 
 
 class Location:
@@ -25,8 +27,14 @@ class Location:
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         given = self._java("org.apache.hadoop.fs.Path")(str(path))
         self._fs = given.getFileSystem(self._conf)
-        self._path = self._fs.makeQualified(given)
-        self._text = self._path.toString()
+        self._qualified = self._fs.makeQualified(given)
+        self._text = self._qualified.toString()
+
+    @property
+    def _path(self):
+        if self._qualified is None:
+            self._qualified = self._java("org.apache.hadoop.fs.Path")(self._text)
+        return self._qualified
 
     def _java(self, class_name: str):
         return getattr(self._jvm, class_name)
@@ -38,7 +46,11 @@ class Location:
         return f"Location({self._text!r})"
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self}/{name}")
+        if not _PLAIN_NAME.fullmatch(name):
+            return Location(self.spark, f"{self}/{name}")
+        child = copy(self)
+        child._text, child._qualified = f"{self._text.removesuffix('/')}/{name}", None
+        return child
 
     @property
     def name(self) -> str:
@@ -51,10 +63,14 @@ class Location:
     @property
     def uri(self) -> str:
         """The percent-encoded form, which is how scans report ``_metadata.file_path``."""
+        if _PLAIN_PATH.fullmatch(self._text):
+            return self._text
         return self._java("org.apache.hadoop.fs.Path")(self._text).toUri().toString()
 
     def resolved(self) -> Location:
-        """Where an existing path really is, behind any mount table."""
+        """Where the path really is, if it exists behind a mount table."""
+        if not self._text.startswith("viewfs:") or not self.exists():
+            return self
         return Location(self.spark, self._fs.resolvePath(self._path).toString())
 
     def exists(self) -> bool:
@@ -63,8 +79,9 @@ class Location:
     def is_folder(self) -> bool:
         return self._fs.isDirectory(self._path)
 
-    def size(self) -> int:
-        return self._fs.getFileStatus(self._path).getLen()
+    def total_size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
 
     def names(self) -> list[str]:
         """The sorted names in this folder, hidden ones included; none if it is no folder."""
@@ -86,6 +103,22 @@ class Location:
         self._fs.create(self._path, False).close()
         return self
 
+    def write_text(self, text: str) -> Location:
+        """Create or replace a small marker file."""
+        stream = self._fs.create(self._path, True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        return self
+
+    def read_text(self) -> str:
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def set_modified(self, epoch_millis: int) -> None:
         self._fs.setTimes(self._path, epoch_millis, -1)
         if self._fs.getFileStatus(self._path).getModificationTime() != epoch_millis:
@@ -96,7 +129,10 @@ class Location:
         if target.exists():
             raise FileExistsError(str(target))
         self._fs.mkdirs(target._path.getParent())
-        if not self._fs.rename(self._path, target._path):
+        # The local file system cannot spell the name of the checksum file for a name with a colon.
+        is_awkward = self._text.startswith("file:") and ":" in self.name + target.name
+        filesystem = self._fs.getRawFileSystem() if is_awkward else self._fs
+        if not filesystem.rename(self._path, target._path):
             raise OSError(f"cannot rename {self} to {target}")
 
     def can_concatenate(self) -> bool:
@@ -116,27 +152,6 @@ class Location:
     def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._path)
 
-    def first_line(self) -> bytes:
-        """The first line without its line end, decompressed if the suffix names a codec."""
-        codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._conf)
-        codec = codecs.getCodec(self._path)
-        line = self._java("org.apache.hadoop.io.Text")()
-        stream = None
-        try:
-            stream = self._fs.open(self._path)
-            if codec is not None:
-                stream = codec.createInputStream(stream)
-            reader = self._java("org.apache.hadoop.util.LineReader")(stream)
-            consumed = reader.readLine(line, MAX_FIRST_LINE_BYTES, MAX_FIRST_LINE_BYTES)
-        except Py4JJavaError as error:
-            raise OSError(error.java_exception.getMessage()) from error
-        finally:
-            if stream is not None:
-                stream.close()
-        if consumed >= MAX_FIRST_LINE_BYTES:
-            raise OSError(f"no line end in the first {MAX_FIRST_LINE_BYTES} bytes")
-        return bytes(line.copyBytes())
-
     @contextmanager
     def pending_folder(self) -> Iterator[Location]:
         """A new hidden subfolder for unfinished output. What is left in it goes away with it."""

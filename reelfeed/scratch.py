@@ -21,6 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="reelfeed-")
+        Location(spark, folder).remove_at_exit()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

@@ -1,13 +1,16 @@
 """Tables whose writes appear whole or not at all, and only once.
 
 ``mode("overwrite")`` empties a path before it writes, and ``mode("append")`` doubles a repeated
-micro-batch. Here Spark writes into a hidden folder, which is then renamed into the table::
+micro-batch. Here Spark writes into a pending folder, which is then renamed into the table::
 
     catalog/snapshot=00000004-<tag>/part-...   stands for everything before it
     catalog/added=00000005-<tag>/part-...      adds to what is there
+    catalog/_hidden/snapshot=00000003-<tag>/   outdated, and out of a plain reader's sight
+    catalog/_latest/added=00000005-<tag>       an empty file that names a writer's last commit
 
-The tag names the write, so a micro-batch that runs again finds that it has nothing left to do.
-Like a streaming checkpoint, this needs a file system that renames folders atomically.
+A plain read of the folder therefore sees the current commits, and never two snapshots. The tag
+names the write, so a micro-batch that runs again finds that it has nothing left to do. Like a
+streaming checkpoint, this needs a file system that renames folders atomically.
 """
 
 from __future__ import annotations
@@ -25,9 +28,15 @@ from reelfeed.filesystem import Location, is_hidden, literal_path
 
 SNAPSHOT = "snapshot"
 ADDED = "added"
-COMMIT_NAME = re.compile(rf"({SNAPSHOT}|{ADDED})=(\d+)-(.+)")
 
-MAX_UNMERGED_COMMITS = 32
+# A snapshot's kind may end in a number. It then stands only for the commits from that one on.
+COMMIT_NAME = re.compile(rf"({SNAPSHOT}\d*|{ADDED})=(\d+)-(.+)")
+
+HIDDEN = "_hidden"
+LATEST = "_latest"
+
+# A commit is rewritten with the newer ones once they would make it this many times as large.
+GROWTH = 1.5
 
 
 class Target(Protocol):
@@ -49,17 +58,31 @@ class _Commit(NamedTuple):
     adds: bool
     name: str
     tag: str | None
+    since: int
+    is_hidden: bool
 
     @classmethod
-    def named(cls, name: str) -> _Commit:
+    def named(cls, name: str, is_hidden: bool = False) -> _Commit:
         match = COMMIT_NAME.fullmatch(name)
         if match is None:
-            return cls(0, True, name, None)
-        return cls(int(match[2]), match[1] == ADDED, name, match[3])
+            return cls(0, True, name, None, 0, is_hidden)
+        kind, number, tag = match.groups()
+        since = int(re.sub(r"\D", "", kind) or 0)
+        return cls(int(number), kind == ADDED, name, tag, since, is_hidden)
+
+    @property
+    def path(self) -> str:
+        return f"{HIDDEN}/{self.name}" if self.is_hidden else self.name
 
 
 class Table:
-    """A folder of commits. Files that other tools put there count as its oldest rows."""
+    """A folder of commits. Files that other tools put there count as its oldest rows.
+
+    An object lists the folder once for all its appends, so their cost does not grow with the table.
+    As with any overwrite, a scan that is under way fails when its rows are replaced.
+    """
+
+    is_plainly_readable = True
 
     def __init__(
         self,
@@ -75,6 +98,9 @@ class Table:
         self._format = file_format
         self._options = dict(options or {})
         self._written_here: set[str] = set()
+        self._own_mark: Location | None = None
+        self._by_tag: dict[str | None, _Commit] | None = None
+        self._last_listed = 0
 
     def exists(self) -> bool:
         """Whether anything has been stored, even an empty result."""
@@ -82,7 +108,7 @@ class Table:
 
     def paths(self) -> list[str]:
         """Where the current rows are: the last snapshot and all that was added since."""
-        return [f"{self.folder}/{commit.name}" for commit in _current(self._commits())]
+        return [f"{self.folder}/{commit.path}" for commit in _current(self._commits())]
 
     def read(self) -> DataFrame:
         """The current rows. A table without commits is empty, provided it has a schema."""
@@ -110,12 +136,26 @@ class Table:
             self._commit(folder, ADDED, tag)
 
     def _commits(self) -> list[_Commit]:
-        return sorted(_Commit.named(name) for name in self.folder.names() if not is_hidden(name))
+        # Commits move in both directions, so the hidden ones are listed between two looks outside.
+        found = {
+            name: _Commit.named(name, hidden)
+            for folder, hidden in ((self.folder, False), (self.folder / HIDDEN, True))
+            for name in folder.names()
+        }
+        found |= {name: _Commit.named(name) for name in self.folder.names()}
+        return sorted(commit for name, commit in found.items() if not is_hidden(name))
+
+    def _known(self) -> dict[str | None, _Commit]:
+        """The commits by tag. Only the job that uses a tag can add it, so one listing will do."""
+        if self._by_tag is None:
+            commits = self._settled()
+            self._by_tag = {commit.tag: commit for commit in commits}
+            self._last_listed = _next_number(commits) - 1
+        return self._by_tag
 
     def _tagged(self, tag: str | None) -> _Commit | None:
-        if tag is None:
-            return None
-        return next((commit for commit in self._commits() if commit.tag == tag), None)
+        commit = None if tag is None else self._known().get(tag)
+        return commit and commit._replace(is_hidden=not (self.folder / commit.name).exists())
 
     def _load(self, commits: list[_Commit]) -> DataFrame:
         if not commits and self._schema is None:
@@ -123,7 +163,7 @@ class Table:
         reader = self.spark.read.format(self._format).options(**self._options)
         if self._schema is not None:
             reader = reader.schema(self._schema)
-        paths = [literal_path(f"{self.folder}/{commit.name}") for commit in commits]
+        paths = [literal_path(f"{self.folder}/{commit.path}") for commit in commits]
         return reader.load(paths, recursiveFileLookup=True)
 
     def _write(
@@ -138,20 +178,67 @@ class Table:
     def _commit(
         self, written: Location, kind: str, tag: str | None, number: int | None = None
     ) -> _Commit:
-        name = f"{kind}={number or _next_number(self._commits()):08d}-{tag or uuid.uuid4().hex}"
-        written.move_to(self.folder / name)
+        known, marks = self._known(), self.folder / LATEST
+        last = max([self._last_listed, *(_Commit.named(name).number for name in marks.names())])
+        name = f"{kind}={number or last + 1:08d}-{tag or uuid.uuid4().hex}"
+        commit = _Commit.named(name, is_hidden=kind != ADDED or not self.is_plainly_readable)
+
+        old_mark, self._own_mark = self._own_mark, (marks / name).write_text("")
+        if old_mark is not None and old_mark.name != name:
+            old_mark.remove()
+        written.move_to(self.folder / commit.path)
         self._written_here.add(name)
-        return _Commit.named(name)
+        known[commit.tag] = commit
+        return commit
 
-    def _write_snapshot(self, rows: DataFrame, tag: str | None, earlier: list[_Commit]) -> _Commit:
-        commit = self._write(rows, SNAPSHOT, tag, _next_number(earlier))
-        # What was current until now is left for its readers. Of the older commits, only those
+    def _write_snapshot(
+        self, rows: DataFrame, tag: str | None, earlier: list[_Commit], since: int = 0
+    ) -> _Commit:
+        commit = self._write(rows, f"{SNAPSHOT}{since or ''}", tag, _next_number(earlier))
+        # What was current until now is kept for one more turn. Of the older commits, only those
         # that this very object wrote are removed.
         for outdated in set(earlier) - set(_current(earlier)):
             if outdated.name in self._written_here:
-                (self.folder / outdated.name).remove()
+                (self.folder / outdated.path).remove()
                 self._written_here.remove(outdated.name)
-        return commit
+                self._by_tag.pop(outdated.tag, None)
+        return next(each for each in self._settled() if each.name == commit.name)
+
+    def _settled(self) -> list[_Commit]:
+        """Hide the outdated commits, then show the current. This finishes a stopped replace."""
+        commits = self._commits()
+        if not self.is_plainly_readable:
+            return commits
+        current = set(_current(commits))
+        settled = [commit._replace(is_hidden=commit not in current) for commit in commits]
+        for old, new in zip(commits, settled, strict=True):
+            if old != new and not (self.folder / new.path).exists():
+                (self.folder / old.path).move_to(self.folder / new.path)
+        return settled
+
+
+class StableTable(Table):
+    """A table whose commits never move, so that a scan outlasts the next replace.
+
+    They are all hidden instead, and only this class can read them.
+    """
+
+    is_plainly_readable = False
+
+    def rewrite_newest(self, change: Callable[[DataFrame], DataFrame], tag: str | None) -> None:
+        """``rewrite`` for the newest commits, from the oldest on that the later ones have outgrown.
+
+        Each time a row is rewritten its commit grows by a constant factor, so that happens only
+        logarithmically often, and a large table is left alone until its changes have added up.
+        """
+        if self._tagged(tag) is None:
+            commits = self._commits()
+            current = _current(commits)
+            sizes = [(self.folder / commit.path).total_size() for commit in current]
+            outgrown = (n for n, size in enumerate(sizes) if sum(sizes[n:]) >= GROWTH * size)
+            first = next(outgrown, len(current) - 1)
+            rows = change(self._load(current[first:]))
+            self._write_snapshot(rows, tag, commits, first and current[first - 1].number + 1)
 
 
 def commit_order() -> Column:
@@ -165,41 +252,14 @@ def commit_order() -> Column:
 
 
 def _current(commits: list[_Commit]) -> list[_Commit]:
-    snapshots = [index for index, commit in enumerate(commits) if not commit.adds]
-    return commits[snapshots[-1] :] if snapshots else commits
+    """Those of the sorted commits that no later snapshot stands for."""
+    current = []
+    for commit in commits:
+        while current and not commit.adds and current[-1].number >= commit.since:
+            current.pop()
+        current.append(commit)
+    return current
 
 
 def _next_number(commits: list[_Commit]) -> int:
     return commits[-1].number + 1 if commits else 1
-
-
-class MergedTable:
-    """A table that takes a micro-batch's changes without being rewritten each time.
-
-    ``combine`` folds rows with the same key into one, and must give the same result however the
-    rows are grouped into calls. Changes are appended and combined on reading; once enough of them
-    have piled up, the next merge writes the combined rows as a new snapshot.
-    """
-
-    def __init__(self, table: Table, combine: Callable[[DataFrame], DataFrame]):
-        self.table = table
-        self._combine = combine
-
-    def start_with(self, rows: DataFrame) -> None:
-        """Store the initial rows, unless an earlier run has."""
-        if not self.table.exists():
-            self.table.replace(rows)
-
-    def merge(self, changes: DataFrame, tag: str | None = None) -> None:
-        """Take in the changes, unless a merge with this tag has done so."""
-        if len(self.table.paths()) < MAX_UNMERGED_COMMITS:
-            self.table.append(changes, tag)
-        else:
-            self.table.rewrite(lambda rows: self._combine(rows.unionByName(changes)), tag)
-
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The combined rows, or only those whose key is ``among`` the given ones."""
-        rows = self.table.read()
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
-        return self._combine(rows)

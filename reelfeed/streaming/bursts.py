@@ -9,7 +9,7 @@ from reelfeed.filesystem import Location
 from reelfeed.functions.numbers import valid_rating
 from reelfeed.functions.times import slot_number
 from reelfeed.schemas import KEY
-from reelfeed.sinks.tables import MergedTable, Table
+from reelfeed.sinks.merged import MergedTable
 from reelfeed.streaming.runner import MicroBatch, Schedule, for_each_batch
 
 QUIET_TIME = timedelta(minutes=30)
@@ -54,7 +54,7 @@ class UpdateBursts:
     """The sessions of every title. A late update extends a session, or joins two."""
 
     def __init__(self, spark: SparkSession, path: str | Location):
-        self._sessions = MergedTable(Table(spark, path, SESSION_SCHEMA), merge_sessions)
+        self._sessions = MergedTable(spark, path, SESSION_SCHEMA, merge_sessions)
 
     def follow(self, updates: DataFrame, schedule: Schedule) -> None:
         """Merge the sessions of each micro-batch of the feed's log into the stored ones."""

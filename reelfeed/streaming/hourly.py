@@ -12,9 +12,9 @@ from reelfeed.operators.per_key import sum_per_key
 from reelfeed.operators.titles import current
 from reelfeed.schemas import KEY
 from reelfeed.scratch import cached
-from reelfeed.sinks.tables import MergedTable, Table
+from reelfeed.sinks.merged import MergedTable
 from reelfeed.streaming.runner import MicroBatch, Schedule, for_each_change
-from reelfeed.streaming.updates import first_seen
+from reelfeed.streaming.updates import is_first_seen, with_running_counts
 
 GROUP = ("hour_start", "titleType")
 MEASURES = ("updates", "active_titles", "ratings", "rating_sum")
@@ -28,14 +28,14 @@ class HourlyActivity:
     """Updates, distinct titles and mean rating per hour of sending and title type."""
 
     def __init__(self, spark: SparkSession, path: str | Location):
-        self._figures = MergedTable(Table(spark, path, FIGURES_SCHEMA), _add_up)
+        self._figures = MergedTable(spark, path, FIGURES_SCHEMA, _add_up)
 
     def follow(self, updates: DataFrame, titles: DataFrame, schedule: Schedule) -> None:
         """Keep the figures current from the stream of the feed's log."""
 
         def merge(batch: MicroBatch) -> None:
             # A hot title is down to one row per hour before it meets its type.
-            per_title = sum_per_key(batch.rows, ["hour_start", KEY], MEASURES)
+            per_title = _per_title(batch.rows)
             self._figures.merge(_add_up(per_title.join(types, KEY, "left")), batch.tag)
 
         with cached(current(titles, "titleType")) as types:
@@ -52,19 +52,22 @@ def _add_up(figures: DataFrame) -> DataFrame:
 
 
 def _contributions(updates: DataFrame) -> DataFrame:
-    """What each update adds to its hour.
-
-    A title adds one to the distinct count when it is first seen in an hour, which makes that
-    exact count a sum like the others.
-    """
+    """What each update adds to its hour."""
     timed = updates.select(
         slot_start(F.col("sent_at"), timedelta(hours=1)).alias("hour_start"),
         KEY,
         F.lit(1).alias("updates"),
-        valid_rating().isNotNull().cast("int").alias("ratings"),
-        valid_rating().alias("rating_sum"),
+        valid_rating().alias("rating"),
+    )
+    return with_running_counts(timed, ["hour_start", KEY])
+
+
+def _per_title(contributions: DataFrame) -> DataFrame:
+    """A title is active from the batch that first has it in an hour, so that count is a sum too."""
+    is_newly_active = is_first_seen() & F.col(KEY).isNotNull()
+    return contributions.groupBy("hour_start", KEY).agg(
+        F.sum("updates").alias("updates"),
+        is_newly_active.cast("int").alias("active_titles"),
+        F.count("rating").alias("ratings"),
+        F.sum("rating").alias("rating_sum"),
     )
-    newly_active = first_seen(timed.dropna(subset=[KEY]), ["hour_start", KEY])
-    return timed.unionByName(
-        newly_active.withColumn("active_titles", F.lit(1)), allowMissingColumns=True
-    ).fillna(0)

@@ -12,7 +12,8 @@ from reelfeed.operators.joins import JoinSide
 from reelfeed.operators.titles import is_from_title_file
 from reelfeed.schemas import KEY, RATING_FIELDS, RATING_VALUES, SOURCE
 from reelfeed.scratch import cached
-from reelfeed.sinks.tables import MergedTable, Table
+from reelfeed.sinks.merged import MergedTable
+from reelfeed.sinks.tables import Table
 from reelfeed.streaming.runner import MicroBatch, Schedule, for_each_batch
 
 MATCH_TOLERANCE = timedelta(minutes=30)
@@ -29,16 +30,18 @@ def match_updates_with_titles(
     """Append one row per update and title record of the same key that were sent close in time.
 
     Either topic may lag by any amount, so a stream-stream join would hold both in its state for
-    ever, with a hot title in one partition. Here past records are kept in a table instead, and a
-    micro-batch reads only the span of time that it can match.
+    ever, with a hot title in one partition. Here past records are kept in a table instead, sorted
+    by slots of time, and a micro-batch reads only the slots that its records can reach.
     """
-    records = _records_of_both(live, bulk)
-    past_table = Table(live.sparkSession, schedule.kept("records"), records.schema)
-    past = MergedTable(past_table, lambda rows: rows.orderBy("sent_at"))
+    slot = slot_number(F.col("sent_at"), tolerance)
+    records = _records_of_both(live, bulk).withColumn("slot", slot)
+    path = schedule.kept("records")
+    past = MergedTable(live.sparkSession, path, records.schema, lambda rows: rows, "slot")
+    reached = F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")
 
     def match(batch: MicroBatch) -> None:
         with cached(batch.rows) as new:
-            old = past_table.read().where(_within_reach_of(new, tolerance))
+            old = past.read(among=new.select(reached).distinct())
             near = old.withColumn("is_new", F.lit(False)).unionByName(
                 new.withColumn("is_new", F.lit(True))
             )
@@ -62,15 +65,6 @@ def _records_of_both(live: DataFrame, bulk: DataFrame) -> DataFrame:
     return updates.unionByName(titles, allowMissingColumns=True).dropna(subset=[KEY])
 
 
-def _within_reach_of(records: DataFrame, tolerance: timedelta) -> Column:
-    """A filter with literal bounds, which Parquet can check against its statistics."""
-    reach = records.agg(
-        (F.min("sent_at") - F.lit(tolerance)).cast("string"),
-        (F.max("sent_at") + F.lit(tolerance)).cast("string"),
-    ).first()
-    return F.col("sent_at").between(*[F.lit(bound).cast("timestamp_ntz") for bound in reach])
-
-
 def _new_matches(records: DataFrame, tolerance: timedelta) -> DataFrame:
     """The pairs in which the update or the title record ``is_new``.
 
@@ -89,14 +83,14 @@ def _new_matches(records: DataFrame, tolerance: timedelta) -> DataFrame:
     titles = records.where("is_title").select(
         F.explode(reached).alias("cell"), sent_at.alias("title_sent_at"), *TITLE_DETAILS, is_new
     )
-    record_count = records.count()
-    updates, titles = (JoinSide.profile(side, "cell", record_count) for side in (updates, titles))
+    most_updates, most_titles = (JoinSide.profile(r, "cell").largest for r in (updates, titles))
 
-    def only(side: JoinSide, condition: Column) -> JoinSide:
-        return side.transform(lambda rows: rows.where(condition).drop("is_new"))
+    def joined(of_updates: Column, of_titles: Column) -> DataFrame:
+        left = JoinSide(updates.where(of_updates).drop("is_new"), "cell", most_updates)
+        right = JoinSide(titles.where(of_titles).drop("is_new"), "cell", most_titles)
+        return left.join(right).rows
 
-    with_new_update = only(updates, is_new).join(only(titles, F.lit(True))).rows
-    with_new_title = only(updates, ~is_new).join(only(titles, is_new)).rows
+    with_new_update, with_new_title = joined(is_new, F.lit(True)), joined(~is_new, is_new)
     return (
         with_new_update.unionByName(with_new_title)
         .where(F.abs(F.col("update_sent_at") - F.col("title_sent_at")) <= F.lit(tolerance))

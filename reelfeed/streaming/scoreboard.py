@@ -12,7 +12,8 @@ from reelfeed.operators.per_key import greatest_per_key, stamped, sum_per_key
 from reelfeed.operators.titles import current
 from reelfeed.schemas import KEY
 from reelfeed.scratch import materialize
-from reelfeed.sinks.tables import MergedTable, Table
+from reelfeed.sinks.merged import MergedTable
+from reelfeed.sinks.tables import Table
 from reelfeed.streaming.runner import MicroBatch, Schedule, for_each_batch
 
 # Decimal, so that adding and taking back ratings leaves no rounding error in the sums.
@@ -35,14 +36,14 @@ class GenreScoreboard:
         Only the titles that a batch rates anew are touched: their old rating is taken off the
         board and the new one is put on.
         """
-        held_table = Table(updates.sparkSession, schedule.kept("held"))
-        held = MergedTable(held_table, partial(greatest_per_key, key=KEY))
+        latest = partial(greatest_per_key, key=KEY)
+        held = MergedTable(updates.sparkSession, schedule.kept("held"), None, latest, KEY)
         held.start_with(_baseline(titles, ratings))
         if not self._board.exists():
-            self._board.replace(_add_up(_contributions(held_table.read(), "rating", +1)))
+            self._board.replace(_add_up(_contributions(held.table.read(), "rating", +1)))
 
         def refresh(batch: MicroBatch) -> None:
-            newest = materialize(greatest_per_key(batch.rows, KEY))
+            newest = materialize(latest(batch.rows))
             touched = held.read(among=newest.select(KEY)).join(newest, KEY)
             is_newer = F.col("rating").isNull() | (F.col("update") > F.col("rating"))
             moved = materialize(touched.where(is_newer))

@@ -8,7 +8,7 @@ from reelfeed.operators.per_key import top_per_group
 from reelfeed.operators.titles import current
 from reelfeed.schemas import KEY
 from reelfeed.scratch import cached
-from reelfeed.sinks.tables import MergedTable, Table
+from reelfeed.sinks.merged import MergedTable
 from reelfeed.streaming.runner import MicroBatch, Schedule, for_each_change
 
 WINDOW_LENGTH = "24 hours"
@@ -24,7 +24,7 @@ class TrendingTitles:
     """One top list per window. Late updates still count in the windows of their sending."""
 
     def __init__(self, spark: SparkSession, path: str | Location):
-        self._lists = MergedTable(Table(spark, path, LIST_SCHEMA), _merge_lists)
+        self._lists = MergedTable(spark, path, LIST_SCHEMA, _merge_lists)
 
     def follow(self, updates: DataFrame, titles: DataFrame, schedule: Schedule) -> None:
         """Keep the lists current from the stream of the feed's log.

@@ -22,7 +22,7 @@ from reelfeed.schemas import (
     SOURCE,
     text_schema,
 )
-from reelfeed.sinks.tables import MergedTable, Table
+from reelfeed.sinks.merged import MergedTable
 from reelfeed.streaming.runner import MicroBatch, Schedule, for_each_batch
 
 TITLE_DETAILS = CATALOG_TITLE_FIELDS[1:]
@@ -50,7 +50,7 @@ class _LatestValues:
             self._types[f"initial_{name}"] = data_type
             self._types[f"latest_{name}"] = f"struct<{stamp}, value {data_type}>"
         schema = ", ".join(f"{name} {data_type}" for name, data_type in self._types.items())
-        self._stored = MergedTable(Table(spark, path, schema), partial(greatest_per_key, key=KEY))
+        self._stored = MergedTable(spark, path, schema, partial(greatest_per_key, key=KEY))
 
     def start_with(self, rows: DataFrame) -> None:
         """Store the initial values, one row per key, unless an earlier run has."""

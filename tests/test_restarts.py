@@ -33,7 +33,7 @@ def live(spark, awkward_dir, folder) -> Live:
 
 @pytest.mark.parametrize("name", live_jobs())
 def test_stopping_after_every_write(spark, awkward_dir, live, monkeypatch, name):
-    monkeypatch.setattr("reelfeed.sinks.tables.MAX_UNMERGED_COMMITS", 2)
+    monkeypatch.setattr("reelfeed.sinks.merged.MAX_UNMERGED_COMMITS", 2)
     job = live_jobs()[name]
     result = run_with_stops(lambda: job(spark, awkward_dir, live), monkeypatch)
     if definition := sql_definition(job):

@@ -3,9 +3,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from reelfeed.filesystem import Location
 from reelfeed.scratch import SHARED_FOLDER_SETTING, shared_folder, work_folder
-from reelfeed.sinks.tables import MergedTable, Table
-from tests.support import rows_of
+from reelfeed.sinks.merged import PAGE_ROWS, MergedTable
+from reelfeed.sinks.tables import HIDDEN, StableTable, Table
+from tests.support import Stopped, rows_of, rows_scanned
 
 
 def ids(table) -> list[int]:
@@ -42,8 +44,66 @@ def test_a_failed_write_leaves_the_previous_rows_and_nothing_else(spark, folder)
     assert folder.names() == before
 
 
-def test_a_reader_outlasts_the_next_replace(spark, folder):
-    table = Table(spark, folder)
+def test_a_plain_read_gives_the_current_rows_or_fails(spark, folder):
+    for table in (Table(spark, folder / "plain"), StableTable(spark, folder / "stable")):
+        table.append(spark.range(3))
+        for start in (10, 20):
+            table.replace(spark.range(start, start + 2))
+
+    assert rows_of(spark.read.parquet(str(folder / "plain")), "id") == [(20,), (21,)]
+    with pytest.raises(Exception, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(str(folder / "stable"))
+
+
+@pytest.mark.parametrize("renames", [1, 2])
+def test_a_replace_that_stops_between_its_renames_shows_no_mix(spark, folder, monkeypatch, renames):
+    move, allowed = Location.move_to, [True] * renames
+
+    def move_unless_stopped(self, target):
+        if not allowed:
+            raise Stopped
+        allowed.pop()
+        move(self, target)
+
+    Table(spark, folder).replace(spark.range(1))
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(Location, "move_to", move_unless_stopped)
+        Table(spark, folder).replace(spark.range(5, 7), "new")
+
+    assert sum(name.startswith("snapshot") for name in folder.names()) <= 1
+    assert ids(Table(spark, folder)) == [5, 6]
+    Table(spark, folder).replace(spark.range(99), "new")
+    assert rows_of(spark.read.parquet(str(folder)), "id") == [(5,), (6,)]
+
+
+def test_an_append_lists_no_more_after_ten_times_the_commits(spark, folder, monkeypatch):
+    table, names, listed = Table(spark, folder / "table"), Location.names, []
+
+    def counting(self):
+        found = names(self)
+        listed[-1] += len(found)
+        return found
+
+    monkeypatch.setattr(Location, "names", counting)
+    for batch in range(50):
+        listed.append(0)
+        table.adopt((folder / "written").make_folder(), f"batch-{batch}")
+
+    assert listed[49] == listed[4] == 1
+    assert len(table.paths()) == 50
+
+
+def test_a_long_running_appender_goes_on_after_others_have_replaced_the_rows(spark, folder):
+    appender = Table(spark, folder)
+    appender.append(spark.range(1))
+    for start in (10, 20):
+        Table(spark, folder).replace(spark.range(start, start + 1))
+    appender.append(spark.range(30, 31))
+    assert ids(appender) == [20, 30]
+
+
+def test_a_reader_of_a_stable_table_outlasts_the_next_replace(spark, folder):
+    table = StableTable(spark, folder)
     table.replace(spark.range(1))
     opened = table.read()
     table.replace(spark.range(5))
@@ -55,7 +115,8 @@ def test_only_its_own_outdated_snapshots_are_removed(spark, folder):
     table = Table(spark, folder)
     for tag in "abcd":
         table.replace(spark.range(1), tag)
-    assert [name.split("-", 1)[1] for name in folder.names()] == ["earlier-run", "c", "d"]
+    commits = [*(folder / HIDDEN).names(), *folder.names()]
+    assert [name.split("-", 1)[1] for name in commits if "=" in name] == ["earlier-run", "c", "d"]
 
 
 def test_rows_appended_during_a_rewrite_are_kept(spark, folder):
@@ -77,12 +138,13 @@ def test_a_table_without_commits_needs_a_schema(spark, folder):
         Table(spark, folder / "new").read()
 
 
-def test_merged_changes_survive_compaction_and_repeats(spark, folder, monkeypatch):
-    def add_up(rows):
-        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+def add_up(rows):
+    return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
 
-    monkeypatch.setattr("reelfeed.sinks.tables.MAX_UNMERGED_COMMITS", 3)
-    merged = MergedTable(Table(spark, folder), add_up)
+def test_merged_changes_survive_compaction_and_repeats(spark, folder, monkeypatch):
+    monkeypatch.setattr("reelfeed.sinks.merged.MAX_UNMERGED_COMMITS", 3)
+    merged = MergedTable(spark, folder, None, add_up)
     for batch in range(1, 8):
         for _ in range(2):
             merged.merge(spark.range(batch).withColumn("n", F.lit(1).cast("bigint")), f"b{batch}")
@@ -92,6 +154,33 @@ def test_merged_changes_survive_compaction_and_repeats(spark, folder, monkeypatc
     assert rows_of(merged.read(among=spark.range(2, 3))) == [(2, 5)]
 
 
+def test_small_changes_leave_a_large_table_unwritten(spark, folder, monkeypatch):
+    monkeypatch.setattr("reelfeed.sinks.merged.MAX_UNMERGED_COMMITS", 3)
+    merged = MergedTable(spark, folder, None, add_up)
+    merged.start_with(spark.range(50_000).withColumn("n", F.col("id")))
+    (start,) = merged.table.paths()
+
+    for batch in range(7):
+        merged.merge(spark.sql("SELECT 5L AS id, 1L AS n"), f"b{batch}")
+
+    assert merged.table.paths()[0] == start and len(merged.table.paths()) <= 3
+    assert rows_of(merged.read(among=spark.range(5, 7))) == [(5, 12), (6, 6)]
+
+
+@pytest.mark.parametrize("size", [20_000, 200_000])
+def test_a_few_keys_cost_a_few_pages_however_large_the_table(spark, folder, size):
+    def keyed(numbers):
+        return numbers.select(F.concat(F.lit("t"), "id").alias("id"), F.col("id").alias("n"))
+
+    merged = MergedTable(spark, folder, None, add_up, sort_key="id")
+    merged.start_with(keyed(spark.range(size)))
+    few, many = keyed(spark.range(0, 20_000, 1300)), keyed(spark.range(0, 20_000, 13))
+
+    assert rows_scanned(merged.read(among=few.select("id"))) <= 16 * PAGE_ROWS
+    for wanted in (few, many, few.limit(0)):
+        assert rows_of(merged.read(among=wanted.select("id"))) == rows_of(wanted)
+
+
 def test_work_folders_are_new_and_inside_the_shared_folder(spark):
     first, second = work_folder(spark), work_folder(spark)
     assert str(first) != str(second)
