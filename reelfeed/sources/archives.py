@@ -1,6 +1,7 @@
 """Append-only JSON-lines archives with one envelope per line, one archive per source file name."""
 
 from collections.abc import Sequence
+from hashlib import sha256
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,7 @@ from reelfeed.functions.text import one_line
 from reelfeed.operators.envelopes import flatten
 from reelfeed.operators.ordered import BLOCK, SERIAL, number_blocks
 from reelfeed.sinks.tables import Table, commit_order
+from reelfeed.sources.listings import join_listing
 
 # The archive of messages that name no other.
 REJECTED = "rejected"
@@ -19,6 +21,11 @@ REJECTED = "rejected"
 # File systems allow 255 bytes per name; the rest is room for a partition column's prefix.
 MAX_FOLDER_NAME_BYTES = 240
 
+# A longer name's folder is called by its digest, and has the name in a file. Percent-encoding never
+# leaves this prefix, so no other archive can have such a folder.
+DIGEST_PREFIX = "sha256@"
+NAME_FILE = "_NAME"
+
 
 def archive_table(spark: SparkSession, path: str | Location) -> Table:
     """The archive in this folder, as a table with the one column ``line_text``."""
@@ -50,14 +57,17 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
 
 
 class ArchiveFolder:
-    """A folder of archives, each in a subfolder that bears its percent-encoded name."""
+    """A folder of archives, each in a subfolder that bears its percent-encoded name if it fits."""
 
     def __init__(self, spark: SparkSession, path: str | Location):
         self.spark = spark
         self.folder = Location(spark, path)
+        self._archives: dict[str, Table] = {}
 
     def __getitem__(self, name: str) -> Table:
-        return archive_table(self.spark, self.folder / quote(name, safe=" "))
+        if name not in self._archives:
+            self._archives[name] = archive_table(self.spark, self.folder / _subfolder(name))
+        return self._archives[name]
 
     def of_file(self, file_name: str) -> Table:
         """The archive of the records that were read from a file of this name."""
@@ -66,7 +76,9 @@ class ArchiveFolder:
     def names(self) -> list[str]:
         """The archives that exist."""
         found = self.folder.names()
-        return [unquote(n) for n in found if n == REJECTED or n.endswith(ARCHIVE_SUFFIX)]
+        short = [unquote(n) for n in found if n == REJECTED or n.endswith(ARCHIVE_SUFFIX)]
+        long = [self.folder / n / NAME_FILE for n in found if n.startswith(DIGEST_PREFIX)]
+        return sorted([*short, *map(Location.read_text, long)])
 
     def append(self, lines: DataFrame, tag: str | None = None) -> None:
         """Append each ``line_text`` to the archive that ``archive_name`` names, creating it.
@@ -75,26 +87,49 @@ class ArchiveFolder:
         the same tag completes the archives that it had not reached and leaves the others.
         """
         name = F.col("archive_name")
-        routed = lines.select(
-            F.when(_fits_a_folder(name), name).otherwise(REJECTED).alias("archive"),
-            one_line("line_text").alias("line_text"),
-        )
+        digest = F.concat(F.lit(DIGEST_PREFIX), F.sha2(name, 256))
+        routed = lines.withColumn("archive", F.when(_fits_a_folder(name), name).otherwise(digest))
         with self.folder.pending_folder() as pending:
             written = pending / "lines"
-            routed.write.partitionBy("archive").text(str(written))
-            for partition in written.names():
-                if partition.startswith("archive="):
-                    archive = self[unquote(partition.removeprefix("archive="))]
-                    archive.adopt(written / partition, tag)
+            writer = routed.select("archive", one_line("line_text").alias("line_text")).write
+            writer.partitionBy("archive").text(str(written))
+            partitions = {
+                unquote(partition.removeprefix("archive=")): written / partition
+                for partition in written.names()
+                if partition.startswith("archive=")
+            }
+            if any(archive.startswith(DIGEST_PREFIX) for archive in partitions):
+                long_names = lines.where(~_fits_a_folder(name)).select(name).distinct()
+                for (long_name,) in long_names.collect():
+                    self._create_named(long_name, pending)
+                    partitions[long_name] = partitions.pop(_subfolder(long_name))
+            for archive, partition in partitions.items():
+                self[archive].adopt(partition, tag)
 
     def read(self) -> DataFrame:
         """Every ``line_text`` of every archive with its ``archive_name``, in one scan."""
-        paths = [literal_path(path) for name in self.names() for path in self[name].paths()]
-        depth = self.folder.uri.count("/") + 1
-        subfolder = F.url_decode(F.get(F.split("_metadata.file_path", "/"), depth))
-        return self.spark.read.text(paths, recursiveFileLookup=True).select(
-            F.url_decode(subfolder).alias("archive_name"), F.col("value").alias("line_text")
+        names = self.names()
+        paths = [literal_path(path) for name in names for path in self[name].paths()]
+        subfolder = F.get(F.split("_metadata.file_path", "/"), self.folder.uri.count("/") + 1)
+        lines = self.spark.read.text(paths, recursiveFileLookup=True).select(
+            subfolder.alias("subfolder"), F.col("value").alias("line_text")
         )
+        folders = [(self[name].folder.uri.rpartition("/")[2], name) for name in names]
+        named = join_listing(lines, folders, "subfolder string, archive_name string")
+        return named.select("archive_name", "line_text")
+
+    def _create_named(self, name: str, pending: Location) -> None:
+        """Make a long name's folder appear together with the file that holds the name."""
+        folder = self[name].folder
+        if not folder.exists():
+            (pending / folder.name / NAME_FILE).write_text(name).parent.move_to(folder)
+
+
+def _subfolder(name: str) -> str:
+    quoted = quote(name, safe=" ")
+    if len(quoted) <= MAX_FOLDER_NAME_BYTES:
+        return quoted
+    return DIGEST_PREFIX + sha256(name.encode()).hexdigest()
 
 
 def _fits_a_folder(name: Column) -> Column:

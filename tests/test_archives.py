@@ -64,10 +64,15 @@ def test_a_write_that_keeps_failing_ends_the_job(send_and_archive, tmp_path):
         send_and_archive(TO_A)
 
 
-def test_a_source_name_too_long_for_a_folder_is_rejected(archives, send_and_archive):
-    payload = envelope(rating("t1", source="é" * 100))
-    send_and_archive(payload)
-    assert rows_of(archives.read()) == [("rejected", payload)]
+def test_names_too_long_for_a_folder_get_archives_of_their_own(spark, archives, send_and_archive):
+    names = ["x" * 235, "x" * 236, "é" * 100, "é" * 100 + "2"]
+    payloads = [envelope(rating("t1", source=name)) for name in names]
+    for _ in range(2):
+        send_and_archive(*payloads)
+
+    stored = rows_of(ArchiveFolder(spark, archives.folder).read())
+    assert stored == sorted([(f"{name}.json", line) for name, line in zip(names, payloads)] * 2)
+    assert rows_of(archives.of_file(names[2]).read()) == [(payloads[2],)] * 2
 
 
 def test_an_archive_may_be_a_single_file(spark, tmp_path):
