@@ -4,6 +4,7 @@ An envelope is ``{"batch_size": n, "records": [record, ...]}``; a bare message i
 Nothing here fails on bad input: what cannot be decoded is null.
 """
 
+import secrets
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -29,6 +30,13 @@ RESPELLED_NUMBER = (
 # Half as costly to search for, and absent from nearly all messages.
 RESPELLED_NUMBER_HINT = r":\s*+(?:-0|-?\d++[.eE])"
 
+# Everything up to the next number outside of a string, and that number; and a hint for it.
+NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([\d-][\d.eE+-]*+)'
+ANY_RESPELLED_NUMBER_HINT = r"[:,\[]\s*+(?:-0|-?\d++[.eE])"
+
+# Marks text that this module has inserted. It is never stored or sent, so no message can hold it.
+_SEAL = f"s{secrets.token_hex(12)}"
+
 ARCHIVE_SUFFIX = ".json"
 
 
@@ -42,14 +50,14 @@ def parse_object(text: Column | str, schema: str) -> Column:
 
     ``from_json`` stops at the end of the first value and ignores what follows. The text is
     therefore parsed as the first of two array elements: the second is reached only if nothing
-    trails the first.
+    trails the first. The array's name and the second element are sealed against imitation.
     """
-    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(',{"end_of_message":"reached"}]}'))
-    wrapper = f"pair array<struct<{schema}, end_of_message string>>, malformed string"
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"end_of_message":"{_SEAL}"}}]}}'))
+    wrapper = f"{_SEAL} array<struct<{schema}, end_of_message string>>, malformed string"
 
     def first_if_whole(parsed: Column) -> Column:
-        pair = parsed["pair"]
-        whole = (F.size(pair) == 2) & (F.get(pair, 1)["end_of_message"] == "reached")
+        pair = parsed[_SEAL]
+        whole = (F.size(pair) == 2) & (F.get(pair, 1)["end_of_message"] == _SEAL)
         return F.when(parsed["malformed"].isNull() & whole, F.get(pair, 0))
 
     return _with_value(F.from_json(wrapped, wrapper, STRICT_JSON), first_if_whole)
@@ -70,6 +78,21 @@ def envelope_records(payload: Column | str, fields: Sequence[str]) -> Column:
     return parse_object(_numbers_as_written(payload), schema)["records"]
 
 
+def record_texts(payload: Column | str) -> Column:
+    """The elements of a valid envelope as JSON, with all their fields and numbers as written."""
+    payload = F.col(payload) if isinstance(payload, str) else payload
+    as_strings = F.regexp_replace(payload, NEXT_NUMBER, f'$1"{_SEAL}$2"')
+
+    def texts(envelope: Column) -> Column:
+        return parse_object(envelope, "records array<string>")["records"]
+
+    def with_numbers(text: Column) -> Column:
+        return F.regexp_replace(text, f'"{_SEAL}([^"]*)"', "$1")
+
+    protected = F.transform(texts(as_strings), with_numbers)
+    return F.when(payload.rlike(ANY_RESPELLED_NUMBER_HINT), protected).otherwise(texts(payload))
+
+
 def bare_record(payload: Column | str, fields: Sequence[str]) -> Column:
     """The given top-level fields of a JSON object as text; null for any other message."""
     return parse_object(_numbers_as_written(payload), text_schema(fields))

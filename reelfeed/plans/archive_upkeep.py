@@ -10,8 +10,8 @@ from reelfeed.functions.messages import (
     archive_of_source,
     envelope_json,
     envelope_records,
-    parse_object,
     record_json,
+    record_texts,
 )
 from reelfeed.functions.text import source_name
 from reelfeed.operators.envelopes import BULK_ENVELOPE_SIZE, flatten, pack
@@ -69,8 +69,8 @@ def compact_in_place(archive: Table, fields: Sequence[str] = TITLE_RECORD) -> No
 def split_by_source(messages: DataFrame) -> DataFrame:
     """One envelope per message and archive that it has records for. Nothing is shuffled.
 
-    Null elements are dropped; the other records keep their order and all their fields. ``moved``
-    marks the envelopes that routing by the first record would have put elsewhere.
+    Null elements are dropped; the other records keep their order, fields and spelling of numbers.
+    ``moved`` marks the envelopes that routing by the first record would have put elsewhere.
     """
 
     def describe(record: Column, text: Column) -> Column:
@@ -80,7 +80,7 @@ def split_by_source(messages: DataFrame) -> DataFrame:
 
     described = F.zip_with(
         F.coalesce(envelope_records("payload", [KEY, SOURCE]), F.array()),
-        parse_object("payload", "records array<string>")["records"],
+        record_texts("payload"),
         describe,
     )
     own_records = F.filter("records", lambda record: record["archive"] == F.col("archive_name"))
