@@ -2,7 +2,7 @@
 
 import logging
 import signal
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +16,11 @@ from reelfeed.reporting import report
 from reelfeed.schemas import RATING_FIELDS, RATINGS_FILE, SOURCE, TITLE_FIELDS, TITLES_FILE
 from reelfeed.session import build_session
 from reelfeed.sinks.documents import MongoCollection, json_collection
-from reelfeed.sinks.tables import Table, Target
+from reelfeed.sinks.tables import StableTable, Table, Target
 from reelfeed.sources import archives
 from reelfeed.sources.dataset import follow_update_log
+from reelfeed.sources.delivered import resolve_inputs
 from reelfeed.sources.topics import FolderTopic, KafkaTopic, Topic
-from reelfeed.sources.tsv import resolve_inputs
 from reelfeed.streaming.archiver import archive_messages
 from reelfeed.streaming.catalog import refresh_catalog
 from reelfeed.streaming.runner import DEFAULT_INTERVAL, Schedule
@@ -128,7 +128,8 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 def _topic(spark: SparkSession, args: Namespace, name: str) -> Topic:
     if args.bootstrap_servers:
-        return KafkaTopic(spark, args.bootstrap_servers, name, args.max_per_batch)
+        options = dict(args.kafka_option)
+        return KafkaTopic(spark, args.bootstrap_servers, name, args.max_per_batch, options)
     return FolderTopic(spark, name, args.max_per_batch)
 
 
@@ -136,7 +137,9 @@ def _target(spark: SparkSession, args: Namespace) -> Target:
     if args.mongo_uri:
         database, _, collection = args.target.partition(".")
         return MongoCollection(spark, args.mongo_uri, database, collection)
-    return json_collection(spark, args.target) if args.json else Table(spark, args.target)
+    if args.json:
+        return json_collection(spark, args.target)
+    return (StableTable if args.stable else Table)(spark, args.target)
 
 
 def _schedule(args: Namespace) -> Schedule:
@@ -150,6 +153,13 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
         result.show(truncate=False)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"expected NAME=VALUE, not {text}")
+    return name, value
+
+
 def _option_groups() -> dict[str, ArgumentParser]:
     names = ("broker", "topic", "timing", "stream", "target", "archive", "result")
     groups = {name: ArgumentParser(add_help=False) for name in names}
@@ -157,6 +167,14 @@ def _option_groups() -> dict[str, ArgumentParser]:
     option = groups["broker"].add_argument
     option("--bootstrap-servers", help="Kafka's servers; without them, a topic is a folder")
     option("--max-per-batch", type=int, help="messages (Kafka) or files (folder) per micro-batch")
+    option(
+        "--kafka-option",
+        action="append",
+        default=[],
+        type=_setting,
+        metavar="NAME=VALUE",
+        help="for the connector, such as kafka.security.protocol=SSL; may be repeated",
+    )
     groups["topic"].add_argument("--topic", required=True, help="the topic's name or folder")
 
     option = groups["timing"].add_mutually_exclusive_group().add_argument
@@ -168,6 +186,7 @@ def _option_groups() -> dict[str, ArgumentParser]:
     option = groups["target"].add_mutually_exclusive_group().add_argument
     option("--mongo-uri", help="store the catalog in this MongoDB")
     option("--json", action="store_true", help="store JSON documents instead of Parquet")
+    option("--stable", action="store_true", help="let scans outlast a refresh; bars plain readers")
 
     groups["archive"].add_argument("archive", help="the archive's path")
     groups["archive"].add_argument("--kind", choices=RECORD_KINDS, required=True)

@@ -28,15 +28,16 @@ def run_all_stages(
 
     The bulk files are told apart by their names, ``title.basics.tsv`` and ``title.ratings.tsv``.
     Each stage ends before the next one starts, so the catalog never sees half an archive. Topics,
-    archives and checkpoints start empty, in a new subfolder of ``work``, which is returned.
+    archives and checkpoints start empty, in a new subfolder of ``work``, which is returned. If a
+    file cannot be read, ``OSError`` is raised and the target is left as it was.
     """
     run = Location(spark, work) / f"run-{uuid.uuid4().hex}"
     bulk, live = FolderTopic(spark, run / "bulk"), FolderTopic(spark, run / "live")
     archives = ArchiveFolder(spark, run / "archives")
 
-    publish(spark, bulk, bulk_files, envelope_size=BULK_ENVELOPE_SIZE)
+    _publish_all(spark, bulk, bulk_files, BULK_ENVELOPE_SIZE)
     archive_messages(bulk.follow(), archives, Schedule.once(run / "archiver"))
-    publish(spark, live, feed_files, envelope_size=LIVE_ENVELOPE_SIZE)
+    _publish_all(spark, live, feed_files, LIVE_ENVELOPE_SIZE)
     refresh_catalog(
         archives.of_file(TITLES_FILE).folder.make_folder(),
         archives.of_file(RATINGS_FILE).folder.make_folder(),
@@ -45,3 +46,8 @@ def run_all_stages(
         Schedule.once(run / "refresh"),
     )
     return run
+
+
+def _publish_all(spark: SparkSession, topic: FolderTopic, files: Iterable[str], size: int) -> None:
+    if unreadable := publish(spark, topic, files, envelope_size=size).unreadable:
+        raise OSError(f"cannot read {', '.join(unreadable)}")

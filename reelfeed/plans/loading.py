@@ -4,10 +4,16 @@ import logging
 import os
 import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
+from typing import BinaryIO
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 from reelfeed.filesystem import Location
+from reelfeed.task_files import TASKS_PER_CORE, locate, task_count
 
 logger = logging.getLogger(__name__)
 
@@ -17,11 +23,13 @@ SKIPPED = "skipped"
 # A multiple of the usual HDFS block sizes, so that joined pieces leave no short blocks.
 PIECE_BYTES = 256 << 20
 BUFFER_BYTES = 8 << 20
-COPY_TASKS_PER_CORE = 4
 
 # File systems on which several tasks can write into one file, each at its own offset.
 IN_PLACE_SCHEMES = ("file:",)
 
+# A file's path below the folder, the start and end of a range of it, and whether that is all of it.
+Piece = tuple[str, int, int, bool]
+
 
 def load_new_entries(
     spark: SparkSession, source: str | Location, target: str | Location
@@ -29,9 +37,9 @@ def load_new_entries(
     """Copy each file or folder whose name the target lacks. Returns every entry's outcome.
 
     Only names are compared: a known entry is skipped even if its content has changed. The
-    executors, which must be able to reach both folders, copy the bytes to a folder beside the
-    target, and an entry is renamed into the target when it is whole. So a run that stops leaves no
-    part of an entry there, and the next run loads what is still missing.
+    executors list, copy and check the files, and say so if they cannot see both folders. They write
+    beside the target, and an entry is renamed into it when all are whole. So a run that stops
+    leaves no part of an entry there, and the next run loads what is still missing.
     """
     source, target = Location(spark, source), Location(spark, target)
     if not source.is_folder():
@@ -40,88 +48,100 @@ def load_new_entries(
     source, target = source.resolved(), target.make_folder().resolved()
     known = set(target.names())
     outcomes = {name: SKIPPED if name in known else LOADED for name in source.names()}
-    new_entries = [name for name, outcome in outcomes.items() if outcome == LOADED]
 
-    with target.parent.pending_folder() as pending:
-        entries = (pending / "entries").make_folder()
-        files = [pair for name in new_entries for pair in _mirror(source / name, entries / name)]
-        if files:
-            _copy_files(files, (pending / "pieces").make_folder())
-        for name in new_entries:
-            (entries / name).move_to(target / name)
+    if new_entries := [name for name, outcome in outcomes.items() if outcome == LOADED]:
+        with target.parent.pending_folder() as pending:
+            copies, work = ((pending / name).make_folder() for name in ("entries", "pieces"))
+            _copy_entries(new_entries, source, copies, work)
+            for name in new_entries:
+                (copies / name).move_to(target / name)
 
     for name, outcome in outcomes.items():
         logger.info("%s %s", outcome, name)
     return outcomes
 
 
-def _mirror(source: Location, copy: Location) -> Iterator[tuple[Location, Location]]:
-    """Create an entry's folders, and pair each of its files with the place of its copy."""
-    if source.is_folder():
-        copy.make_folder()
-        for name in source.names():
-            yield from _mirror(source / name, copy / name)
-    else:
-        yield source, copy
-
-
-def _copy_files(files: list[tuple[Location, Location]], work: Location) -> None:
+def _copy_entries(names: list[str], source: Location, copies: Location, work: Location) -> None:
     """Copy in pieces, so that a huge file is shared among tasks wherever the store allows it."""
     in_place = str(work).startswith(IN_PLACE_SCHEMES)
     can_split = in_place or work.can_concatenate()
-    pieces, copies = [], []
-    for source, copy in files:
-        size = source.size()
-        # The first piece of several is empty: stores differ on whether joining keeps its bytes.
-        starts = [0, *range(0, size, PIECE_BYTES)] if can_split and size > PIECE_BYTES else [0]
-        outputs = [copy if in_place else work / uuid.uuid4().hex for _ in starts]
-        for start, end, output in zip(starts, [*starts[1:], size], outputs, strict=True):
-            pieces.append((str(source), start, end, str(output)))
-        copies.append((copy, size, outputs))
-
-    _copy_pieces(work.spark, pieces, in_place)
-    for copy, size, (first, *others) in copies:
-        if not in_place:
-            if others:
-                first.concatenate(others)
-            first.move_to(copy)
-        if copy.size() != size:
-            raise OSError(f"the copy of {copy.name} has {copy.size()} bytes instead of {size}")
-
-
-def _copy_pieces(spark: SparkSession, pieces: list[tuple], in_place: bool) -> None:
-    # Nested, so that Spark ships these functions and executors need not have this package.
-    def locate(path: str):
-        from pyarrow import fs
-
-        scheme, _, rest = path.partition(":")
-        if scheme == "file":
-            return fs.LocalFileSystem(), rest
-        authority, _, inside = rest.removeprefix("//").partition("/")
-        filesystem, root = fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{authority}/")
-        return filesystem, f"{root.rstrip('/')}/{inside}"
-
-    def transfer(source: str, start: int, end: int, writer) -> None:
-        filesystem, path = locate(source)
-        with filesystem.open_input_file(path) as reader:
-            for offset in range(start, end, BUFFER_BYTES):
-                writer.write(reader.read_at(min(BUFFER_BYTES, end - offset), offset))
-
-    def copy_piece(piece: tuple[str, int, int, str]) -> None:
-        source, start, end, output = piece
-        filesystem, path = locate(output)
-        # A retried task may overlap with its predecessor. In place, both write the same bytes to
-        # the same offsets; otherwise each has a file of its own until it is done.
-        if in_place:
-            with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as writer:
+    copier = _Copier(str(source), str(copies), str(work), in_place, can_split)
+    context = work.spark.sparkContext
+    loose_pieces = (
+        context.parallelize(names, task_count(work.spark, len(names)))
+        .flatMap(copier.pieces_of)
+        .keyBy(itemgetter(0, 1))
+        .partitionBy(TASKS_PER_CORE * context.defaultParallelism)
+        .values()
+        .flatMap(copier.copy)
+    )
+    for path, pieces in groupby(sorted(loose_pieces.collect()), itemgetter(0)):
+        first, *others = (work / name for *_, name in pieces)
+        first.concatenate(others)
+        first.move_to(copies / path)
+
+
+@dataclass(frozen=True)
+class _Copier:
+    """What the tasks do."""
+
+    source: str
+    copies: str
+    work: str
+    in_place: bool
+    can_split: bool
+
+    def pieces_of(self, name: str) -> Iterator[Piece]:
+        """Create an entry's folders, and cut its files into pieces."""
+        (origin, root), (store, copies) = _reach(self.source), _reach(self.copies)
+        entries = [origin.get_file_info(f"{root}/{name}")]
+        if entries[0].type == fs.FileType.Directory:
+            entries += origin.get_file_info(fs.FileSelector(entries[0].path, recursive=True))
+        for entry in entries:
+            path = entry.path.removeprefix(f"{root}/")
+            if entry.type == fs.FileType.Directory:
+                store.create_dir(f"{copies}/{path}")
+            elif not entry.is_file:
+                raise FileNotFoundError(f"{entry.path} is gone, or is not a regular file")
+            elif self.can_split and entry.size > PIECE_BYTES:
+                # The first piece is empty: stores differ on whether joining keeps its bytes.
+                cuts = [0, *range(0, entry.size, PIECE_BYTES), entry.size]
+                yield from ((path, start, end, False) for start, end in zip(cuts, cuts[1:]))
+            else:
+                yield path, 0, entry.size, True
+
+    def copy(self, piece: Piece) -> Iterator[tuple]:
+        """Write the piece. If it has yet to be joined to others, yield it with its file's name.
+
+        A retried task may overlap with its predecessor. In place, both write the same bytes to the
+        same offsets; otherwise each has a file of its own until it is done.
+        """
+        path, start, end, is_whole = piece
+        store, copies = _reach(self.copies)
+        if self.in_place:
+            with open(os.open(f"{copies}/{path}", os.O_WRONLY | os.O_CREAT, 0o666), "wb") as writer:
                 writer.seek(start)
-                transfer(source, start, end, writer)
+                self._transfer(path, start, end, writer)
+            return
+        name, (_, work) = uuid.uuid4().hex, locate(self.work)
+        with store.open_output_stream(f"{work}/{name}", compression=None) as writer:
+            self._transfer(path, start, end, writer)
+        if is_whole:
+            store.move(f"{work}/{name}", f"{copies}/{path}")
         else:
-            attempt = f"{path}-{uuid.uuid4().hex}"
-            with filesystem.open_output_stream(attempt, compression=None) as writer:
-                transfer(source, start, end, writer)
-            filesystem.move(attempt, path)
-
-    context = spark.sparkContext
-    tasks = min(len(pieces), COPY_TASKS_PER_CORE * context.defaultParallelism)
-    context.parallelize(pieces, tasks).foreach(copy_piece)
+            yield path, start, end, name
+
+    def _transfer(self, path: str, start: int, end: int, writer: BinaryIO) -> None:
+        origin, root = _reach(self.source)
+        with origin.open_input_file(f"{root}/{path}") as reader:
+            for offset in range(start, end, BUFFER_BYTES):
+                length = min(BUFFER_BYTES, end - offset)
+                if writer.write(reader.read_at(length, offset)) != length:
+                    raise OSError(f"{path} has shrunk while it was being copied")
+
+
+def _reach(folder: str) -> tuple[fs.FileSystem, str]:
+    filesystem, inside = locate(folder)
+    if isinstance(filesystem, fs.LocalFileSystem) and not os.path.isdir(inside):
+        raise OSError(f"an executor cannot see {folder}; it must be on a store that all share")
+    return filesystem, inside

@@ -1,8 +1,9 @@
 """Publish tab-separated files to a topic as JSON messages."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +11,17 @@ from pyspark.sql import functions as F
 from reelfeed.filesystem import Location
 from reelfeed.functions.messages import envelope_json, record_json
 from reelfeed.operators.envelopes import pack_numbered
+from reelfeed.sources.delivered import TsvFile, resolve_inputs
+from reelfeed.sources.listings import join_listing
 from reelfeed.sources.topics import Topic
-from reelfeed.sources.tsv import TsvFile, check_files, read_records, resolve_inputs
+from reelfeed.sources.tsv import Scan, scan_files
 
 logger = logging.getLogger(__name__)
 
+# A packing task gets at most this many records, and further cores are used from this many on.
+MAX_TASK_RECORDS = 500_000
+MIN_TASK_RECORDS = 5_000
+
 
 @dataclass(frozen=True)
 class Publication:
@@ -25,21 +32,34 @@ class Publication:
     messages: DataFrame
 
 
-def encode_files(
-    spark: SparkSession, files: Sequence[TsvFile], envelope_size: int | None
-) -> DataFrame:
-    """The files' messages, as ``file_no`` and ``payload``; each record has only its own fields.
+def single_messages(records: DataFrame, enveloped: bool = False) -> DataFrame:
+    """One ``payload`` per ``record``, which has only its own fields. Nothing is shuffled."""
+    record = record_json("record")
+    payload = envelope_json(F.array(record)) if enveloped else record
+    return records.select(payload.alias("payload"))
+
+
+def packed_messages(scan: Scan, size: int) -> DataFrame:
+    """Envelopes of consecutive records of one file, from an ordered scan and in that order.
 
-    Bare messages and envelopes of one record need no shuffle. Larger envelopes hold consecutive
-    records of one file, and come with their ``envelope_no`` in it.
+    The files' lengths are known, so equal runs of envelopes go to the tasks without sampling.
     """
-    record = record_json("record")
-    if envelope_size is None or envelope_size == 1:
-        payload = record if envelope_size is None else envelope_json(F.array(record))
-        return read_records(spark, files).select("file_no", payload.alias("payload"))
-    numbered = read_records(spark, files, ordered=True)
-    envelopes = pack_numbered(numbered, record, ["file_no"], envelope_size)
-    return envelopes.select("file_no", "envelope_no", envelope_json("records").alias("payload"))
+    before = [0, *accumulate(-(-file.records // size) for file in scan.files)]
+    records = sum(file.records for file in scan.files)
+    cores = scan.lines.sparkSession.sparkContext.defaultParallelism
+    tasks = max(records // MAX_TASK_RECORDS + 1, min(cores, records // MIN_TASK_RECORDS))
+
+    offsets = [(file.file_no, count) for file, count in zip(scan.files, before)]
+    task = F.expr(f"(before + (position - 1) div {size}) * {tasks} div {max(before[-1], 1)}")
+    dealt = (
+        join_listing(scan.records(), offsets, "file_no int, before bigint")
+        .select(task.cast("int"), "file_no", "position", record_json("record"))
+        .toDF("task", "file_no", "position", "record")
+        .repartitionById(tasks, "task")
+    )
+    envelopes = pack_numbered(dealt, F.col("record"), ["task", "file_no"], size)
+    in_order = envelopes.sortWithinPartitions("file_no", "envelope_no")
+    return in_order.select(envelope_json("records").alias("payload"))
 
 
 def publish(
@@ -57,15 +77,18 @@ def publish(
     path as given, which is relative to ``base`` if there is one. An unreadable file is reported,
     and the others are still sent.
     """
-    inputs = resolve_inputs(spark, files, folder, base)
-    if not inputs:
+    if envelope_size is not None and envelope_size < 1:
+        raise ValueError(f"an envelope holds at least one record, not {envelope_size}")
+    is_packed = envelope_size not in (None, 1)
+    scan = scan_files(spark, resolve_inputs(spark, files, folder, base), ordered=is_packed)
+    if not scan.files and not scan.unreadable:
         logger.error("no files to publish")
-    readable = check_files(spark, inputs)
-    messages = encode_files(spark, readable, envelope_size)
-    if any(file.records for file in readable):
+    if is_packed:
+        messages = packed_messages(scan, envelope_size)
+    else:
+        messages = single_messages(scan.records(), enveloped=envelope_size == 1)
+    if any(file.records for file in scan.files):
         topic.publish(messages)
-    for file in readable:
+    for file in scan.files:
         logger.info("published %d records of %s", file.records, file.source)
-    sent = {file.file_no for file in readable}
-    unreadable = [given.source for file_no, given in enumerate(inputs) if file_no not in sent]
-    return Publication(readable, unreadable, messages)
+    return Publication(scan.files, scan.unreadable, messages)

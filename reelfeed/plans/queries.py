@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from reelfeed.functions.messages import parse_object, stated_batch_size
 from reelfeed.operators.envelopes import BULK_ENVELOPE_SIZE, LIVE_ENVELOPE_SIZE, flatten, pack
+from reelfeed.operators.ordered import BLOCK, SERIAL, number_blocks
 from reelfeed.plans import archive_upkeep, catalog, dumps, history
 from reelfeed.plans.full_run import run_all_stages
-from reelfeed.plans.loading import load_new_entries
+from reelfeed.plans.loading import LOADED, load_new_entries
 from reelfeed.plans.publishing import publish
 from reelfeed.schemas import (
     CATALOG_SCHEMA,
@@ -32,8 +33,10 @@ from reelfeed.sinks.documents import json_collection
 from reelfeed.sources import tsv
 from reelfeed.sources.archives import ArchiveFolder
 from reelfeed.sources.dataset import load_table, load_tables
+from reelfeed.sources.delivered import open_files, resolve_inputs
 from reelfeed.sources.listings import join_listing, listing
 from reelfeed.sources.replay import by_delivery
+from reelfeed.sources.topics import FolderTopic
 from reelfeed.workspace import Workspace
 
 # The files that a run is given by name, in addition to the drop folder.
@@ -41,11 +44,6 @@ LISTED_FILES = ("fixes.txt", "extra.ratings.tsv", "old/title.ratings.tsv")
 
 WEEK_STARTS = (date(2025, 3, 10), date(2025, 3, 17), date(2025, 3, 24))
 
-PUBLISHED_RECORD_SCHEMA = (
-    "file_id bigint, envelope_no bigint, record_no int, batch_size int, source_file string, "
-    "field_values array<string>"
-)
-
 
 def _per_file(values: Iterable[int]) -> Column:
     """The value for each row's ``file_no``, out of one per file."""
@@ -53,34 +51,43 @@ def _per_file(values: Iterable[int]) -> Column:
 
 
 def publish_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivery's files, published in envelopes of 1000: every record and where it went."""
+    """The topic after each delivery's files have been published in envelopes of 1000, by record."""
     work = Workspace(spark, data_dir)
     topic = work.topic("bulk_messages")
-    published = listing(spark, [], PUBLISHED_RECORD_SCHEMA)
+    publications = []
     for drop_folder, files in by_delivery(work.delivered_files()):
         run = publish(spark, topic, folder="", envelope_size=BULK_ENVELOPE_SIZE, base=drop_folder)
-        messages = join_listing(
-            run.messages,
-            [(f.file_no, files[f.source].file_id, f.header.split("\t")) for f in run.files],
-            "file_no int, file_id bigint, names array<string>",
-        )
-        published = published.union(_published_records(messages))
-    return published
+        publications.append([(f, files[f.source].file_id) for f in run.files if f.records])
+    origins = [
+        (f"{number}/{file.source}", file_id, file.header.split("\t"))
+        for number, sent in enumerate(filter(None, publications), 1)
+        for file, file_id in sent
+    ]
+    schema = "origin string, file_id bigint, names array<string>"
+    return _published_records(join_listing(_numbered_envelopes(topic.read()), origins, schema))
+
+
+def _numbered_envelopes(messages: DataFrame) -> DataFrame:
+    """A folder topic's messages with their ``position`` among those of a publication and file."""
+    source = F.get_json_object("payload", f"$.records[0].{SOURCE}")
+    origin = F.concat_ws("/", FolderTopic.publication_number(), source)
+    placed = messages.select(origin, "partition_no", "offset_no", "payload")
+    return number_blocks(placed.toDF("origin", BLOCK, SERIAL, "payload"), ["origin"])
 
 
 def _published_records(messages: DataFrame) -> DataFrame:
     envelope = parse_object("payload", "batch_size int, records array<map<string, string>>")
     record = F.col("record")
     return (
-        messages.select("file_id", "names", "envelope_no", F.inline(F.array(envelope)))
+        messages.select("file_id", "names", "position", F.inline(F.array(envelope)))
         .select("*", F.posexplode("records").alias("index", "record"))
         .select(
             "file_id",
-            "envelope_no",
-            F.col("index") + 1,
+            F.col("position").alias("envelope_no"),
+            (F.col("index") + 1).alias("record_no"),
             "batch_size",
-            record[SOURCE],
-            F.transform("names", lambda name: record[name]),
+            record[SOURCE].alias(SOURCE),
+            F.transform("names", lambda name: record[name]).alias("field_values"),
         )
     )
 
@@ -123,15 +130,15 @@ def load_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
         entries = load_new_entries(spark, drop_folder, store)
         outcomes += [(f.file_id, path, entries[path.split("/")[0]]) for path, f in files.items()]
 
-    paths = sorted({path for _, path, _ in outcomes if (store / path).exists()})
-    stored = tsv.open_files(tsv.resolve_inputs(spark, paths, base=store))
+    paths = sorted(path for _, path, outcome in outcomes if outcome == LOADED)
+    stored, _ = open_files(spark, resolve_inputs(spark, paths, base=store))
     headers = listing(
         spark,
         [(file.file_no, file.source, len(file.header)) for file in stored],
         "file_no int, file_path string, header_chars int",
     )
     sizes = (
-        tsv.scan_lines(spark, stored)
+        tsv.all_lines(spark, stored)
         .groupBy("file_no")
         .agg(F.count("*").alias("lines"), F.sum(F.length("line")).alias("chars"))
         .join(headers, "file_no")
@@ -179,10 +186,10 @@ def tsv_directory_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = [
         (given, files.get(given.source))
         for drop_folder, files in by_delivery(work.delivered_files())
-        for given in tsv.resolve_inputs(spark, LISTED_FILES, folder="", base=drop_folder)
+        for given in resolve_inputs(spark, LISTED_FILES, folder="", base=drop_folder)
     ]
     counted = []
-    for file in tsv.check_files(spark, [given for given, _ in readings]):
+    for file in tsv.scan_files(spark, [given for given, _ in readings]).files:
         _, delivered = readings[file.file_no]
         counted.append((delivered.file_id, delivered.delivery_no, file.source, file.records))
     return (
@@ -297,5 +304,5 @@ def archive_export_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     folder = work.folder / "export"
     archive_upkeep.export_archive(work.table("title_archive"), folder)
-    written = tsv.check_files(spark, tsv.resolve_inputs(spark, folder=str(folder)))
-    return tsv.read_lines(spark, written).select(F.col("line").alias("line_text"))
+    written = tsv.scan_files(spark, resolve_inputs(spark, folder=str(folder)))
+    return written.lines.select(F.col("line").alias("line_text"))

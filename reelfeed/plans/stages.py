@@ -15,8 +15,9 @@ from reelfeed.functions.messages import (
 from reelfeed.functions.text import one_line
 from reelfeed.operators import enrich
 from reelfeed.operators.envelopes import BULK_ENVELOPE_SIZE, flatten, pack
-from reelfeed.operators.joins import JoinSide, partition_count
-from reelfeed.reporting import PREVIEW_ROWS
+from reelfeed.operators.joins import JoinSide
+from reelfeed.plans.publishing import single_messages
+from reelfeed.reporting import counted, preview
 from reelfeed.schemas import (
     CATALOG_TITLE_FIELDS,
     KEY,
@@ -26,11 +27,11 @@ from reelfeed.schemas import (
     TITLE_RECORD,
     text_schema,
 )
-from reelfeed.scratch import cached
 from reelfeed.sources import tsv
 from reelfeed.sources.archives import ArchiveFolder
 from reelfeed.sources.dataset import load_table, load_tables
 from reelfeed.streaming.archiver import route
+from reelfeed.streaming.catalog import handle_unless_empty
 from reelfeed.streaming.runner import MicroBatch, append_to_parquet, for_each_batch
 from reelfeed.workspace import Workspace
 
@@ -40,7 +41,7 @@ DUMP_RECORDS = {"titles": TITLE_RECORD, "ratings": RATING_RECORD}
 def tag_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key of every delivered record, with the path that it is tagged with."""
     inputs = [file.as_input() for file in Workspace(spark, data_dir).delivered_files()]
-    return tsv.read_fields(spark, tsv.check_files(spark, inputs), [KEY, SOURCE]).drop("file_no")
+    return tsv.scan_files(spark, inputs).fields([KEY, SOURCE]).drop("file_no")
 
 
 def json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,11 +54,11 @@ def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """One topic that carries both dumps, each record with only its own fields."""
     work = Workspace(spark, data_dir)
     topic = work.topic("bulk_messages")
-    encoded = [
-        work.table(name).select(record_json(F.struct(*fields)).alias("payload"))
+    records = [
+        work.table(name).select(F.map_from_arrays(F.lit(list(fields)), F.array(*fields)))
         for name, fields in DUMP_RECORDS.items()
     ]
-    topic.publish(reduce(DataFrame.union, encoded))
+    topic.publish(single_messages(reduce(DataFrame.union, records).toDF("record")))
     return topic.read().select("payload")
 
 
@@ -165,9 +166,7 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "update_messages": "payload",
     }
     counts = [
-        flatten(load_table(spark, data_dir, name), [KEY], payload).agg(
-            F.lit(name).alias("input"), F.count("*").alias("records")
-        )
+        counted(name, flatten(load_table(spark, data_dir, name), [KEY], payload))
         for name, payload in payloads.items()
     ]
     return reduce(DataFrame.union, counts)
@@ -176,10 +175,9 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five rows of each dump, untruncated."""
     previews = [
-        load_table(spark, data_dir, name)
-        .orderBy("row_no")
-        .limit(PREVIEW_ROWS)
-        .select(F.lit(name), "row_no", record_json(F.struct(*fields)))
+        preview(load_table(spark, data_dir, name).orderBy("row_no")).select(
+            F.lit(name), "row_no", record_json(F.struct(*fields))
+        )
         for name, fields in DUMP_RECORDS.items()
     ]
     return reduce(DataFrame.union, previews).toDF("input", "row_no", "record")
@@ -207,14 +205,12 @@ def stream_foreach_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     ratings, completed = work.table("ratings"), work.output("completed")
 
-    def complete(batch: MicroBatch) -> None:
-        with cached(batch.rows) as records:
-            updates = enrich.rating_side(records, "batch_no")
-            completed.append(enrich.overlay(updates, baseline).rows, batch.tag)
+    def append(batch: MicroBatch) -> None:
+        completed.append(complete(enrich.typed_ratings(batch.rows, "batch_no")), batch.tag)
 
     feed = flatten(work.stream("update_messages").select("batch_no", "payload"), RATING_FIELDS)
-    with enrich.rating_side(ratings).kept(partition_count(ratings)) as baseline:
-        for_each_batch(feed, complete, work.schedule())
+    with enrich.overlaying(enrich.rating_side(ratings)) as complete:
+        for_each_batch(feed, append, work.schedule())
     return completed.read()
 
 
@@ -224,8 +220,7 @@ def skip_empty_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = work.output("latest", f"batch_no int, {text_schema(RATING_RECORD)}")
 
     def keep(batch: MicroBatch) -> None:
-        if not batch.rows.isEmpty():
-            latest.replace(batch.rows, batch.tag)
+        handle_unless_empty(batch.rows, lambda updates: latest.replace(updates.rows, batch.tag))
 
     records = flatten(work.stream("update_messages"), RATING_RECORD)
     for_each_batch(records.select("batch_no", *RATING_RECORD), keep, work.schedule())

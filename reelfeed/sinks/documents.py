@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfeed.filesystem import Location
-from reelfeed.operators.ordered import number_rows
+from reelfeed.operators.ordered import BLOCK, SERIAL, number_blocks
+from reelfeed.scratch import materialize
 from reelfeed.sinks.tables import Table
 
 JSON_DOCUMENT_OPTIONS = {
@@ -38,14 +39,22 @@ class MongoCollection:
         return self._documents().drop("_id")
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Overwrite the collection. Doing so twice is harmless, so the tag is not needed."""
-        self._write(rows, "overwrite")
-        return rows
+        """Overwrite the collection. Doing so twice is harmless, so the tag is not needed.
+
+        The rows are computed once, and before the connector empties the collection.
+        """
+        computed = materialize(rows)
+        self._write(computed, "overwrite")
+        return computed
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Add the rows under ids made from the tag, so that a repeated write upserts them."""
+        """Add the rows under the ids ``<tag>-1`` to ``<tag>-<count>``, in any order.
+
+        A repeated write uses the same ids again, so it replaces the documents of the first.
+        """
+        places = {BLOCK: F.spark_partition_id(), SERIAL: F.monotonically_increasing_id()}
+        numbered = number_blocks(rows.withColumns(places), [])
         document_id = F.concat_ws("-", F.lit(tag or uuid.uuid4().hex), "position")
-        numbered = number_rows(rows, [], rows.columns)
         self._write(numbered.select(document_id.alias("_id"), *rows.columns), "append")
         return numbered.select(*rows.columns)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelfeed.filesystem import Location, is_hidden, literal_path
 from reelfeed.sinks.tables import Table
 from reelfeed.sources.archives import archive_table
-from reelfeed.sources.tsv import PARTS_MARKER, Input
+from reelfeed.sources.delivered import PARTS_MARKER, Input
 
 # A recording is in order of time, so few tasks write each batch. They cut it into enough files
 # for all cores to read it, but not into tiny ones.

@@ -5,19 +5,31 @@ Readers get the columns of ``schemas.MESSAGE_SCHEMA``; writers give a ``payload`
 
 from __future__ import annotations
 
+import time
+from collections import Counter
+from collections.abc import Iterator, Mapping
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfeed.filesystem import Location, literal_path
 from reelfeed.functions.text import one_line
 from reelfeed.functions.times import utc_time
-from reelfeed.sinks.tables import Table
+from reelfeed.sinks.tables import ADDED, Table
 
 KAFKA_FORMAT = "kafka"
 COMPRESSION = "gzip"
 
+# What the Kafka producer does unless told otherwise: compress, and wait 100 ms to fill a request.
+PRODUCER_DEFAULTS = {"kafka.compression.type": COMPRESSION, "kafka.linger.ms": "100"}
+
+# A published file's path ends in the publication's number and time, and the file's number in it.
+PUBLISHED_FILE = rf"^{ADDED}=(\d+)-[^/]*/sent=(\d+)/part-(\d+)-"
+FILE_NUMBER_BITS = 24
+
 
 class Topic(Protocol):
     """What publishers and followers need of a topic."""
@@ -35,19 +47,25 @@ class Topic(Protocol):
 class FolderTopic:
     """Gzip files with one message per line. A publication appears at once, and once per tag.
 
-    Each file acts as a partition whose messages were sent when the file was written. Lines have
-    no offset.
+    Each file is a partition, and its lines have rising offsets. The files of a publication share
+    its time, and are numbered in its order and after those of earlier ones. So time, partition and
+    offset together give the order of publishing. A file from another tool was sent when it was
+    last changed.
     """
 
     def __init__(
         self, spark: SparkSession, path: str | Location, files_per_batch: int | None = None
     ):
-        options = {"compression": COMPRESSION, "zlib.compress.level": "BEST_SPEED"}
-        self._table = Table(spark, path, "value string", "text", options)
+        self._table = Table(spark, path, "value string", "text")
         self._files_per_batch = files_per_batch
 
     def publish(self, messages: DataFrame, tag: str | None = None) -> None:
-        self._table.append(messages.select(one_line("payload").alias("value")), tag)
+        writer = messages.select(one_line("payload")).write
+        writer = writer.option("zlib.compress.level", "BEST_SPEED")
+        with self._table.folder.pending_folder() as pending:
+            written = pending / "messages"
+            writer.text(str(written / f"sent={time.time_ns() // 1000}"), COMPRESSION)
+            self._table.adopt(written, tag)
 
     def read(self) -> DataFrame:
         return self._as_messages(self._table.read())
@@ -58,36 +76,75 @@ class FolderTopic:
             reader = reader.option("maxFilesPerTrigger", self._files_per_batch)
         return self._as_messages(reader.text(literal_path(self._table.folder.make_folder())))
 
+    @staticmethod
+    def publication_number() -> Column:
+        """Which publication a published message came with, counted from 1."""
+        return F.shiftright("partition_no", FILE_NUMBER_BITS)
+
     @staticmethod
     def _as_messages(lines: DataFrame) -> DataFrame:
+        path = F.col("_metadata.file_path")
+        publication, sent, part = (
+            F.regexp_extract(F.substring_index(path, "/", -3), PUBLISHED_FILE, n).try_cast("bigint")
+            for n in (1, 2, 3)
+        )
+        in_order = F.shiftleft(publication, FILE_NUMBER_BITS) + part
+        sent_at = F.coalesce(F.timestamp_micros(sent), "_metadata.file_modification_time")
+        # Only a file that is not compressed has several splits. They have more bytes than lines.
+        split_start = F.col("_metadata.file_block_start")
         return lines.select(
-            F.xxhash64("_metadata.file_path").alias("partition_no"),
-            F.lit(None).cast("bigint").alias("offset_no"),
+            F.coalesce(in_order, F.xxhash64(path)).alias("partition_no"),
+            (split_start + _place_in_run(F.xxhash64(path, split_start))).alias("offset_no"),
             F.lit(None).cast("int").alias("batch_no"),
-            utc_time(F.col("_metadata.file_modification_time")).alias("sent_at"),
+            utc_time(sent_at).alias("sent_at"),
             F.col("value").alias("payload"),
         )
 
 
+def _place_in_run(value: Column) -> Column:
+    """How many rows with this value a task has seen before this one.
+
+    Streams allow no built-in function that counts rows. Catalyst drops this one wherever offsets
+    are not used, and moves no filter below it.
+    """
+
+    def places(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        seen = Counter()
+        for batch in batches:
+            values, result = batch.to_numpy(), np.arange(len(batch))
+            starts = np.flatnonzero(np.diff(values, prepend=~values[:1]))
+            for start, end in zip(starts, [*starts[1:], len(values)]):
+                result[start:end] += seen[values[start]] - start
+                seen[values[start]] += end - start
+            yield pa.array(result)
+
+    return F.arrow_udf(places, "bigint").asNondeterministic()(value)
+
+
 class KafkaTopic:
     """A topic reached through Spark's Kafka connector, which must be on the classpath.
 
     The connector writes at least once: a retried task or micro-batch can send a message again.
+    ``options`` go to it as they are, such as ``kafka.security.protocol``, and override ours.
     """
 
     def __init__(
-        self, spark: SparkSession, servers: str, name: str, messages_per_batch: int | None = None
+        self,
+        spark: SparkSession,
+        servers: str,
+        name: str,
+        messages_per_batch: int | None = None,
+        options: Mapping[str, str] | None = None,
     ):
         self._spark = spark
-        self._name = name
-        self._connection = {"kafka.bootstrap.servers": servers}
-        self._subscription = {**self._connection, "subscribe": name, "startingOffsets": "earliest"}
+        given = {"kafka.bootstrap.servers": servers, **(options or {})}
+        self._publication = {"topic": name, **PRODUCER_DEFAULTS, **given}
+        self._subscription = {"subscribe": name, "startingOffsets": "earliest", **given}
         self._messages_per_batch = messages_per_batch
 
     def publish(self, messages: DataFrame, tag: str | None = None) -> None:
-        options = {**self._connection, "topic": self._name, "kafka.compression.type": COMPRESSION}
         values = messages.select(F.col("payload").alias("value"))
-        values.write.format(KAFKA_FORMAT).options(**options).mode("append").save()
+        values.write.format(KAFKA_FORMAT).options(**self._publication).mode("append").save()
 
     def read(self) -> DataFrame:
         reader = self._spark.read.format(KAFKA_FORMAT).options(**self._subscription)

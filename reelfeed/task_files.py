@@ -1,6 +1,10 @@
 """File access for Python code in tasks, where Hadoop's Java client is out of reach."""
 
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+PATHS_PER_TASK = 32
+TASKS_PER_CORE = 2
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
@@ -11,3 +15,9 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     authority, _, inside = rest.removeprefix("//").partition("/")
     filesystem, root = fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{authority}/")
     return filesystem, f"{root.rstrip('/')}/{inside}"
+
+
+def task_count(spark: SparkSession, paths: int) -> int:
+    """How many tasks should share a quick look at each of so many paths."""
+    most = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    return min(paths // PATHS_PER_TASK + 1, most)

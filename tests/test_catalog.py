@@ -6,12 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelfeed.plans.catalog import rebuild_catalog
+from reelfeed.plans.publishing import publish
 from reelfeed.schemas import RATING_FIELDS
-from reelfeed.sinks.tables import Table
+from reelfeed.sinks.tables import StableTable, Table
 from reelfeed.sources.topics import FolderTopic
 from reelfeed.streaming.catalog import refresh_catalog
 from reelfeed.streaming.runner import Schedule
-from reelfeed.streaming.upserts import CumulativeCatalog, LiveCatalog
+from reelfeed.streaming.upserts import CumulativeCatalog, LiveCatalog, RatingsTable
 from tests.support import (
     Stopped,
     envelope,
@@ -146,6 +147,7 @@ def test_with_an_interval_the_job_follows_the_topic_until_stopped(spark, job):
             assert time.monotonic() < deadline
             time.sleep(0.1)
 
+    job.catalog = StableTable(spark, job.catalog.folder)
     assert Schedule("anywhere").interval == "5 seconds"
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(job.run, "100 milliseconds")
@@ -196,3 +198,16 @@ def test_an_update_waits_for_its_title_and_a_replay_changes_nothing(spark, folde
     bulk.publish(texts(spark, "payload", envelope(title("t1", "Late Arrival"))))
     assert catch_up("progress") == [("Late Arrival", "t1", 7.5, 20)]
     assert catch_up("from the start") == [("Late Arrival", "t1", 7.5, 20)]
+
+
+@pytest.mark.parametrize("envelope_size", [1, 7])
+def test_the_later_update_on_a_folder_topic_wins(spark, as_if_large, tmp_path, envelope_size):
+    live, stored = FolderTopic(spark, f"{tmp_path}/live"), RatingsTable(spark, f"{tmp_path}/stored")
+    falling = [f"t1\t9.0\t{votes}" for votes in range(11_000, 99, -1)]
+    for lines in ([*falling, "t1\t4.0\t50", "t2\t9.0\t100"], ["t2\t3.0\t30"]):
+        path = write_file(tmp_path / "feed.tsv", "\t".join(RATING_FIELDS), *lines)
+        publish(spark, live, [path], envelope_size=envelope_size)
+
+    stored.follow(table(spark, "ratings", []), live.follow(), Schedule.once(f"{tmp_path}/progress"))
+
+    assert rows_of(stored.read(), *RATING_FIELDS) == [("t1", 4.0, 50), ("t2", 3.0, 30)]

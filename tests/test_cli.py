@@ -43,6 +43,13 @@ def test_all_stages_from_loaded_files(spark, folder, run):
     assert rows_of(json_collection(spark, folder / "catalog").read(), *RATING_FIELDS) == CATALOG
 
 
+def test_a_mistyped_path_fails_the_run_and_keeps_the_catalog(spark, folder, run):
+    rest = "@drop/title.ratings.tsv --feed-files @feed.tsv --work @work --target @catalog"
+    assert run(f"run-all --bulk-files @drop/title.basics.tsv {rest}") == 0
+    assert run(f"run-all --bulk-files @dorp/title.basics.tsv {rest}") == 1
+    assert rows_of(spark.read.parquet(str(folder / "catalog")), *RATING_FIELDS) == CATALOG
+
+
 def test_archive_upkeep(spark, folder, run):
     ratings = "@store/title.ratings.tsv.json --kind ratings"
     for line in (
@@ -95,6 +102,11 @@ def test_streams_run_every_five_seconds_by_default():
     assert cli.build_parser().parse_args(arguments).interval == "5 seconds"
 
 
+def test_connector_options_may_be_repeated_and_hold_equals_signs():
+    arguments = "publish --topic t --kafka-option a=b=c --kafka-option d=".split()
+    assert cli.build_parser().parse_args(arguments).kafka_option == [("a", "b=c"), ("d", "")]
+
+
 def test_every_query_is_listed_with_its_purpose(run, capsys):
     assert run("list") == 0
     lines = capsys.readouterr().out.splitlines()

@@ -87,6 +87,18 @@ def test_a_rerun_finishes_a_stopped_load(spark, drop, tmp_path, monkeypatch):
     assert [path.name for path in store.parent.iterdir()] == ["store"]
 
 
+def test_a_folder_that_the_executors_cannot_see_is_named(spark, drop, tmp_path, monkeypatch):
+    copy_entries = loading._copy_entries
+
+    def on_other_machines(names, source, *folders):
+        copy_entries(names, source / "not-mounted", *folders)
+
+    monkeypatch.setattr(loading, "_copy_entries", on_other_machines)
+    with pytest.raises(Exception, match="an executor cannot see .*not-mounted"):
+        load_new_entries(spark, str(drop), str(tmp_path / "store"))
+    assert content(tmp_path / "store") == {}
+
+
 def test_a_missing_drop_folder_is_an_error(spark, tmp_path):
     with pytest.raises(NotADirectoryError):
         load_new_entries(spark, str(tmp_path / "absent"), str(tmp_path / "store"))

@@ -1,12 +1,13 @@
+import bz2
 import gzip
 import json
 
 import pytest
 
 from reelfeed.plans.publishing import publish
+from reelfeed.sources.delivered import PARTS_MARKER
 from reelfeed.sources.topics import FolderTopic
-from reelfeed.sources.tsv import PARTS_MARKER
-from tests.support import plan_of, write_file
+from tests.support import plan_of, rows_of, settings, texts, write_file
 
 
 @pytest.fixture
@@ -68,7 +69,7 @@ def test_each_file_is_read_by_its_own_header(spark, topic, drop, sent):
 
 @pytest.mark.parametrize("size", [None, 2])
 def test_a_folder_gives_its_own_tsv_files_and_a_listed_one_again(spark, topic, drop, sent, size):
-    taken = ["a.tsv", "_b.tsv", ".c.tsv", "d [1] 5%.tsv"]
+    taken = ["a.tsv", "_b.tsv", ".c.tsv", "d [1] 5%.tsv", "r-10:00.tsv"]
     for name in [*taken, "e.TSV", "f.txt", "sub/g.tsv", "h.tsv/i.tsv"]:
         write_file(drop / name, "n", "1")
 
@@ -112,6 +113,30 @@ def test_unreadable_files_are_reported_and_the_others_sent(spark, topic, drop, s
     assert all(f"cannot read {name}" in caplog.text for name in run.unreadable)
 
 
+def test_compression_is_told_by_content_and_a_header_may_be_huge(spark, topic, drop, sent):
+    contents = {
+        "text.tsv.gz": b"n\n1\n",
+        "zipped.tsv": gzip.compress(b"n\n2\n"),
+        "other.gz": bz2.compress(b"n\n3\n"),
+        "wide.tsv": b"n\t" + b"x" * (2 << 20) + b"\n4\n",
+    }
+    for name, content in contents.items():
+        (drop / name).write_bytes(content)
+
+    run = publish(spark, topic, contents, base=str(drop))
+
+    assert run.unreadable == []
+    assert sorted(record["n"] for record in sent()) == ["1", "2", "3", "4"]
+
+
+def test_offsets_count_a_files_lines_whatever_is_filtered_or_batched(spark, topic):
+    topic.publish(texts(spark, "payload", *"abcde"))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        found = rows_of(topic.read().where("payload > 'b'"), "offset_no", "payload")
+    assert found == [(2, "c"), (3, "d"), (4, "e")]
+    assert "Python" not in plan_of(topic.read().select("payload"))
+
+
 def test_an_empty_file_list_is_reported(spark, topic, drop, sent, caplog):
     publish(spark, topic, folder=str(drop), envelope_size=1000)
     assert "no files to publish" in caplog.text
