@@ -5,15 +5,13 @@ shrunken mean of what the other factors leave unexplained. All it needs of the t
 count and rating sum per cell, that is, per combination of the three levels.
 """
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfeed.functions.numbers import decade, start_year
-from reelfeed.operators.joins import composite_key, look_up
+from reelfeed.operators.joins import fits_broadcast, look_up
 from reelfeed.operators.titles import rated_titles
-from reelfeed.scratch import as_table, materialize
-from reelfeed.sources.listings import listing
+from reelfeed.scratch import as_table, cached
 
 FACTORS = ("titleType", "decade", "genres")
 SWEEPS = 10
@@ -21,83 +19,80 @@ SWEEPS = 10
 # A level's effect is shrunk as if it also had this many titles of exactly the expected rating.
 SHRINKAGE = 10
 
-# Up to this many cells, thirty passes over the cluster would cost more than they compute.
-MAX_LOCAL_CELLS = 200_000
 
-EFFECT_SCHEMA = "factor string, factor_level string, title_count bigint, effect double"
+def adjusted_ratings(titles: DataFrame, ratings: DataFrame) -> DataFrame:
+    """For each level of each factor: its title count, and the overall mean plus its effect.
 
-
-def adjusted_ratings(
-    titles: DataFrame, ratings: DataFrame, max_local_cells: int = MAX_LOCAL_CELLS
-) -> DataFrame:
-    """For each level of each factor: its title count, and the overall mean plus its effect."""
-    cells = materialize(
+    The cells are written once. Only the effects pass from step to step, and each step is one join
+    and one sum.
+    """
+    cells = as_table(
         rated_titles(titles, ratings, "titleType", "startYear", "genres")
         .withColumn("decade", decade(start_year()).cast("string"))
-        .groupBy(*FACTORS)
+        .groupBy(F.array(*map(_level, FACTORS)).alias("levels"))
         .agg(F.count("*").alias("titles"), F.sum("averageRating").alias("rating_sum"))
     )
-    cell_count, mean = cells.agg(F.count("*"), F.sum("rating_sum") / F.sum("titles")).first()
-    mean = F.lit(mean).cast("double")
-    cells = cells.select(
-        *FACTORS, "titles", (F.col("rating_sum") - mean * F.col("titles")).alias("residual")
-    )
-    fit = _fit_in_memory if cell_count <= max_local_cells else _fit_on_cluster
-    return fit(cells).withColumn("adjusted_rating", mean + F.col("effect")).drop("effect")
-
-
-def _fit_on_cluster(cells: DataFrame) -> DataFrame:
-    """Each step is one aggregation per level, and one lookup that updates the cells' residuals."""
-    titles, effect = F.col("titles"), F.col("effect")
-    cells = cells.withColumns({f"{factor}_effect": F.lit(0.0) for factor in FACTORS})
-    for factor in FACTORS * SWEEPS:
-        own = f"{factor}_effect"
-        without_own = F.col("residual") + titles * F.col(own)
-        cells = cells.withColumn("level", composite_key(factor))
-        effects = cells.groupBy("level").agg(
-            (F.sum(without_own) / (F.sum(titles) + SHRINKAGE)).alias("effect")
-        )
-        cells = as_table(
-            look_up(cells, effects, "level")
-            .withColumns({"residual": without_own - titles * effect, own: effect})
-            .drop("level", "effect")
-        )
-    levels = [
-        F.struct(
-            F.lit(factor).alias("factor"),
-            F.col(factor).alias("factor_level"),
-            F.col(f"{factor}_effect").alias("effect"),
+    mean = F.lit(cells.agg(F.sum("rating_sum") / F.sum("titles")).first()[0]).cast("double")
+    levels = (
+        cells.select("*", F.posexplode("levels").alias("factor", "level"))
+        .groupBy("factor", "level")
+        .agg(
+            F.sum("titles").alias("title_count"),
+            (F.sum("rating_sum") - mean * F.sum("titles")).alias("residual"),
         )
-        for factor in FACTORS
-    ]
-    return (
-        cells.select("titles", F.inline(F.array(*levels)))
-        .groupBy("factor", "factor_level")
-        .agg(F.sum(titles).alias("title_count"), F.max(effect).alias("effect"))
+    )
+    name = F.from_json("level", "array<string>")
+    return levels.join(_backfit(cells, levels), "level").select(
+        name[0].alias("factor"),
+        name[1].alias("factor_level"),
+        "title_count",
+        (mean + F.col("effect")).alias("adjusted_rating"),
     )
 
 
-def _fit_in_memory(cells: DataFrame) -> DataFrame:
-    """The same steps as array operations."""
-    table = cells.toArrow()
-    titles = table["titles"].to_numpy()
-    residual = table["residual"].to_numpy().copy()
-    encoded = {f: table[f].combine_chunks().dictionary_encode("encode") for f in FACTORS}
-    codes = {factor: encoded[factor].indices.to_numpy() for factor in FACTORS}
-    counts = {factor: np.bincount(codes[factor], titles) for factor in FACTORS}
-    effects = {factor: np.zeros(len(counts[factor])) for factor in FACTORS}
-
-    for factor in FACTORS * SWEEPS:
-        level = codes[factor]
-        residual += titles * effects[factor][level]
-        effects[factor] = np.bincount(level, residual) / (counts[factor] + SHRINKAGE)
-        residual -= titles * effects[factor][level]
-
-    rows = [
-        (factor, level, int(count), float(effect))
-        for factor in FACTORS
-        for level, count, effect in zip(
-            encoded[factor].dictionary.to_pylist(), counts[factor], effects[factor], strict=True
-        )
-    ]
-    return listing(cells.sparkSession, rows, EFFECT_SCHEMA)
+def _level(factor: str) -> Column:
+    return F.to_json(F.array(F.lit(factor), factor))
+
+
+def _backfit(cells: DataFrame, levels: DataFrame) -> DataFrame:
+    effects = as_table(levels.select("level", F.lit(0.0).alias("effect")))
+    # The levels never change, so one measurement holds for all steps.
+    is_small = fits_broadcast(effects)
+    with cached(as_table(_terms(cells, levels))) as terms:
+        for _ in range(SWEEPS):
+            for step in range(len(FACTORS)):
+                effects = _stepped(terms.where(F.col("step") == step), effects, is_small)
+            effects = as_table(effects)
+    return effects
+
+
+def _stepped(terms: DataFrame, effects: DataFrame, is_small: bool) -> DataFrame:
+    inputs = effects.toDF("input", "effect")
+    met = terms.join(F.broadcast(inputs), "input") if is_small else look_up(terms, inputs, "input")
+    effect = F.sum(F.col("constant") + F.col("weight") * F.col("effect")) / F.sum("divisor")
+    return met.groupBy("level").agg(effect.alias("effect"))
+
+
+def _terms(cells: DataFrame, levels: DataFrame) -> DataFrame:
+    """Each ``step`` as a sparse linear map from the ``input`` effects to those of each ``level``.
+
+    A new effect is the sum of ``constant + weight * effect`` over the level's terms, divided by the
+    sum of their ``divisor``. A level of the step's factor has a term for itself, and one for each
+    level that it shares titles with. Any other level has a single term that keeps it as it is.
+    """
+    nothing = F.lit(0.0)
+    shared = (
+        cells.select("*", F.posexplode("levels").alias("step", "level"))
+        .withColumn("input", F.explode(F.array_remove("levels", F.col("level"))))
+        .groupBy("step", "level", "input")
+        .agg(nothing, -F.sum("titles"), nothing)
+    )
+    is_refitted = F.col("step") == F.col("factor")
+    own = levels.withColumn("step", F.explode(F.lit(list(range(len(FACTORS)))))).select(
+        *("step", "level", "level"),
+        F.when(is_refitted, F.col("residual")).otherwise(nothing),
+        (~is_refitted).cast("bigint"),
+        F.when(is_refitted, F.col("title_count") + SHRINKAGE).otherwise(1),
+    )
+    names = ("step", "level", "input", "constant", "weight", "divisor")
+    return shared.toDF(*names).union(own.toDF(*names))

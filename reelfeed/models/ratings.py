@@ -15,33 +15,38 @@ from reelfeed.operators.titles import titles_with_ratings
 from reelfeed.schemas import KEY
 from reelfeed.scratch import materialize
 
-# Keeps the normal equations small. Rarer categories share the intercept.
-MAX_CATEGORIES = 1000
+# The vectoriser would otherwise drop rare categories.
+ALL_CATEGORIES = 2**31 - 1
 
 # Each weight is pulled to zero as if by this many average titles.
 RIDGE_TITLES = 5
 
 TYPICAL_YEAR, YEAR_SPREAD = 2000, 25
-TYPICAL_MINUTES, LONGEST_MINUTES = 60, 600
+TYPICAL_MINUTES = 60
+
+# Beyond this a length has a slope of its own, so that a few outliers do not bend that of the rest.
+LONG_MINUTES = 600
 
 
 def predict_ratings(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     """A ``predicted_rating`` for each title that is unrated or held out of the training.
 
-    The model is linear in type, genres, adult flag, year and log length. It is solved from normal
-    equations that one pass over the training titles adds up.
+    The model is linear in type, genres, adult flag, year and log length. Every category has its
+    weight: the features are sparse and the solver iterates, so the cost is linear in their number.
     """
     facts = materialize(_facts(titles, ratings))
     is_training = F.col("actual_rating").isNotNull() & ~is_held_out_key()
-    training, others = facts.where(is_training), facts.where(~is_training)
+    training = materialize(facts.where(is_training).repartition(KEY).sortWithinPartitions(KEY))
+    others = facts.where(~is_training)
 
     if training_count := training.count():
         stages = [
-            CountVectorizer(inputCol="categories", outputCol="flags", vocabSize=MAX_CATEGORIES),
-            VectorAssembler(inputCols=["flags", "year", "length"], outputCol="features"),
+            CountVectorizer(inputCol="categories", outputCol="flags", vocabSize=ALL_CATEGORIES),
+            VectorAssembler(inputCols=["flags", "year", "length", "excess"], outputCol="features"),
             LinearRegression(
                 labelCol="actual_rating",
-                solver="normal",
+                solver="l-bfgs",
+                maxIter=200,
                 regParam=RIDGE_TITLES / training_count,
                 standardization=False,
             ),
@@ -56,14 +61,14 @@ def predict_ratings(titles: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def _facts(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     year = (plausible_year() - TYPICAL_YEAR) / YEAR_SPREAD
-    length = F.when(
-        log_minutes() <= math.log(LONGEST_MINUTES), log_minutes() - math.log(TYPICAL_MINUTES)
-    )
+    length = log_minutes() - math.log(TYPICAL_MINUTES)
+    excess = F.greatest(log_minutes() - math.log(LONG_MINUTES), F.lit(0.0))
     categories = F.array(
         category("type", "titleType"),
         category("adult", F.col("isAdult").eqNullSafe("1")),
         category("has_year", year.isNotNull()),
         category("has_length", length.isNotNull()),
+        category("is_long", excess > 0),
     )
     fields = ("titleType", "isAdult", "startYear", "runtimeMinutes", "genres")
     return titles_with_ratings(titles, ratings, *fields).select(
@@ -72,4 +77,5 @@ def _facts(titles: DataFrame, ratings: DataFrame) -> DataFrame:
         F.concat(categories, genre_list()).alias("categories"),
         F.coalesce(year, F.lit(0.0)).alias("year"),
         F.coalesce(length, F.lit(0.0)).alias("length"),
+        excess.alias("excess"),
     )

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelfeed.models import queries
-from reelfeed.models.effects import MAX_LOCAL_CELLS, adjusted_ratings
+from reelfeed.models.effects import adjusted_ratings
 from reelfeed.models.features import is_held_out_key
 from reelfeed.models.forecast import forecast_votes
 from reelfeed.models.genres import suggest_genres
@@ -43,9 +43,14 @@ def effects_title_by_title(titles: list[dict]) -> dict[tuple, float]:
     return {(*level, counts[level]): mean + effect for level, effect in effects.items()}
 
 
-@pytest.mark.parametrize("max_local_cells", [MAX_LOCAL_CELLS, 0], ids=["in memory", "on cluster"])
-def test_rating_effects(spark, any_dir, max_local_cells):
-    fitted = adjusted_ratings(*load_tables(spark, any_dir, "titles", "ratings"), max_local_cells)
+@pytest.mark.parametrize(
+    "tables, may_broadcast", [("data_dir", True), ("awkward_dir", True), ("awkward_dir", False)]
+)
+def test_rating_effects(spark, request, monkeypatch, tables, may_broadcast):
+    any_dir = request.getfixturevalue(tables)
+    if not may_broadcast:
+        monkeypatch.setattr("reelfeed.operators.joins.MAX_BROADCAST_BYTES", -1)
+    fitted = adjusted_ratings(*load_tables(spark, any_dir, "titles", "ratings"))
     expected = effects_title_by_title(view_rows(any_dir, RATED_TITLES))
     assert {row[:3]: row[3] for row in rows_of(fitted)} == pytest.approx(expected, rel=1e-10)
 
@@ -59,6 +64,22 @@ def test_predicted_ratings_beat_the_mean_on_held_out_titles(spark, data_dir):
     assert math.sqrt(error / fmean((mean - row.actual_rating) ** 2 for row in checked)) <= 0.8
 
 
+def test_thousands_of_rare_genres_and_very_long_runtimes_all_inform_the_model(spark):
+    number = F.col("id")
+    genre, is_epic = F.floor(number / 5), number % 7 == 0
+    score = 1 + F.pmod(F.xxhash64(genre), F.lit(8)) + 2 * is_epic.cast("int")
+    rows = spark.range(30_000).select(
+        F.concat(F.lit("t"), number).alias("tconst"),
+        number.alias("row_no"),
+        F.concat(F.lit("genre "), genre).alias("genres"),
+        F.when(is_epic, "900").alias("runtimeMinutes"),
+        score.cast("string").alias("averageRating"),
+        *(F.lit("1").alias(name) for name in ("numVotes", "titleType", "isAdult", "startYear")),
+    )
+    error = F.sqrt(F.avg((F.col("predicted_rating") - F.col("actual_rating")) ** 2))
+    assert predict_ratings(rows, rows).agg(error / F.stddev("actual_rating")).first()[0] <= 0.5
+
+
 def test_every_title_not_trained_on_gets_a_rating_on_the_scale(spark, any_dir):
     titles = view_rows(any_dir, ALL_TITLES)
     predicted = rows_of(queries.predict_missing_ratings(spark, any_dir))
