@@ -1,10 +1,11 @@
 """Finding titles: by the words of their names, and by their likeness to another title."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelfeed.functions.text import genre_list, name_words
-from reelfeed.operators.joins import JoinSide, look_up
+from reelfeed.operators.joins import look_up
+from reelfeed.operators.ordered import BLOCK, cut_into_blocks
 from reelfeed.operators.per_key import top_per_group
 from reelfeed.operators.titles import current, current_votes, is_episode
 from reelfeed.schemas import KEY
@@ -13,8 +14,13 @@ from reelfeed.scratch import materialize
 MIN_SIMILARITY = 0.5
 MIN_WORDS = 2
 
-# Titles with up to this many features are matched through the subsets of their features.
-MAX_ENUMERATED_FEATURES = 10
+# A set of features is compared with this many that follow it in the order of each band.
+BANDS = 48
+HASHES_PER_BAND = 5
+FOLLOWERS = 3
+
+# Of each MinHash value, this many bits go into a band's sort key.
+_HASH_BITS = 12
 
 
 def word_index(titles: DataFrame, ratings: DataFrame, places: int = 10) -> DataFrame:
@@ -35,10 +41,11 @@ def word_index(titles: DataFrame, ratings: DataFrame, places: int = 10) -> DataF
     return counts.join(top.hint("merge"), "word")
 
 
-def nearest_titles(titles: DataFrame, places: int = 5) -> DataFrame:
+def nearest_titles(titles: DataFrame, places: int = 5, bands: int = BANDS) -> DataFrame:
     """Each work's most similar others, by the Jaccard similarity of genres and name words.
 
-    The search is exact: no neighbour is listed in place of a more similar one.
+    Listed similarities are exact, but a neighbour may be missed; more ``bands`` miss fewer. Titles
+    with equal features are searched for once, and always find each other.
     """
     # Words hold no comma, so this prefix keeps a genre apart from the same word in a name.
     genres = F.transform(genre_list(), lambda genre: F.concat(F.lit(","), genre))
@@ -47,117 +54,73 @@ def nearest_titles(titles: DataFrame, places: int = 5) -> DataFrame:
         .where(~is_episode())
         .withColumn("words", name_words("primaryTitle"))
         .where(F.size("words") >= MIN_WORDS)
-        .select(KEY, F.sort_array(F.concat("words", genres)).alias("features"))
-        .withColumn("size", F.size("features"))
+        .withColumn("features", F.sort_array(F.transform(F.concat("words", genres), _hashed)))
+        .select(KEY, "features", F.unhex(F.md5(F.to_json("features"))).alias("set_id"))
     )
-    pairs = (
-        _pairs_of_short_titles(works, places)
-        .union(_pairs_with_a_long_title(works, places))
-        .where(F.col(KEY) != F.col("similar_tconst"))
-        .groupBy(KEY, "similar_tconst")
-        .agg(F.max("similarity").alias("similarity"))
+    # The first few titles with a set of features stand for the rest, be they millions.
+    sets = materialize(
+        top_per_group(works, ["set_id"], [KEY], places + 1)
+        .groupBy("set_id", "features")
+        .agg(F.collect_list(KEY).alias("titles"))
     )
-    top = top_per_group(pairs, [KEY], _most_similar_first(), places)
+    itself = sets.select("set_id", F.col("set_id").alias("other"), F.lit(1.0).alias("similarity"))
+    near = itself.unionByName(_nearest_sets(sets, places, bands))
+    offers = look_up(near, sets.select(F.col("set_id").alias("other"), "titles"), "other")
+    offers = offers.select("set_id", F.explode("titles").alias("similar_tconst"), "similarity")
+    best = top_per_group(offers, ["set_id"], _most_similar_first(), places + 1).drop("place")
+
+    pairs = look_up(works.select(KEY, "set_id"), best, "set_id")
+    others = pairs.where(F.col(KEY) != F.col("similar_tconst"))
+    top = top_per_group(others, [KEY], _most_similar_first(), places)
     return top.select(KEY, "place", "similar_tconst", "similarity")
 
 
-def _most_similar_first() -> list[Column]:
-    return [F.desc("similarity"), F.asc("similar_tconst")]
-
-
-def _jaccard(shared: Column) -> Column:
-    return shared / (F.col("size") + F.col("similar_size") - shared)
-
-
-def _as_partner(rows: DataFrame, shared_column: str) -> DataFrame:
-    return rows.toDF(*[n if n == shared_column else f"similar_{n}" for n in rows.columns])
-
-
-def _pairs_of_short_titles(works: DataFrame, places: int) -> DataFrame:
-    """Enough pairs to hold each short title's best neighbours, in work linear in the titles.
+def candidate_pairs(sets: DataFrame, bands: int = BANDS) -> DataFrame:
+    """Each ``set_id`` with at most ``bands * FOLLOWERS`` ``other`` ones, and their ``similarity``.
 
-    A title is filed under every subset of its features that is large enough to be what it shares
-    with a neighbour. All titles of one size under one subset are at least equally similar to it, so
-    the first ``places + 1`` of them stand for the rest, be they millions. One that is among the
-    first under some subset is so under every larger one, which makes its best match exact.
+    A band sorts the sets by a few MinHash values of their ``features``. Sets with similarity s
+    share the first k values with the chance s^k, so the most similar tend to be neighbours (Bawa,
+    Condie and Ganesan, "LSH Forest", WWW 2005). A crowded bucket is thereby split by its next
+    value, and spans as many tasks as it needs. The work is linear in the number of sets.
     """
-    size, mask = F.col("size"), F.col("mask")
-    chosen = [
-        F.when(F.bit_get(mask, F.lit(index)) == 1, F.get("features", index))
-        for index in range(MAX_ENUMERATED_FEATURES)
-    ]
-    # Two 64-bit hashes name a subset: among billions of them, one alone would collide.
-    subsets = (
-        works.where(size <= MAX_ENUMERATED_FEATURES)
-        .withColumn("mask", F.explode(F.sequence(F.lit(1), F.pow(2, size).cast("int") - 1)))
-        .withColumn("shared", F.bit_count(mask))
-        .where(F.col("shared") >= MIN_SIMILARITY * size)
-        .select(
-            KEY,
-            "size",
-            "shared",
-            F.xxhash64(*chosen).alias("subset"),
-            F.xxhash64(F.lit(1), *chosen).alias("check"),
-        )
+    sort_key = F.lit(0).cast("bigint")
+    for number in range(HASHES_PER_BAND):
+        value = _min_hash(F.col("band") * HASHES_PER_BAND + number)
+        sort_key = F.shiftleft(sort_key, _HASH_BITS) + F.pmod(value, F.lit(1 << _HASH_BITS))
+    each_band = F.explode(F.sequence(F.lit(1), F.lit(bands))).alias("band")
+    entries = sets.select("set_id", "features", each_band).withColumns(
+        {"sort_key": sort_key, "tie_breaker": F.hash("band", "set_id")}
     )
-    first_few = top_per_group(subsets, ["subset", "check", "size"], [KEY], places + 1)
-    # Spark sizes exploded rows like their source, and might otherwise broadcast them.
-    partners = _as_partner(first_few, "subset").hint("merge")
-    met = JoinSide.profile(subsets, "subset").join(JoinSide(partners, "subset")).rows
+    order = ["band", "sort_key", "tie_breaker"]
+    in_block = Window.partitionBy(BLOCK).orderBy(*order)
+    entry = F.struct(F.col("set_id").alias("other"), F.col("features").alias("other_features"))
+    followers = F.array(*(F.lead(entry, n + 1).over(in_block) for n in range(FOLLOWERS)))
+    shared = F.size(F.array_intersect("features", "other_features"))
+    similarity = shared / (F.size("features") + F.size("other_features") - shared)
     return (
-        met.where(F.col("check") == F.col("similar_check"))
-        .select(KEY, "similar_tconst", _jaccard(F.col("shared")).alias("similarity"))
-        .where(F.col("similarity") >= MIN_SIMILARITY)
+        cut_into_blocks(entries, [], order)
+        .withColumn("followers", followers)
+        .select("set_id", "features", F.inline("followers"))
+        .where(F.col("other") != F.col("set_id"))
+        .select("set_id", "other", similarity.alias("similarity"))
     )
 
 
-def _pairs_with_a_long_title(works: DataFrame, places: int) -> DataFrame:
-    """Enough of the pairs in which a title has too many features to enumerate their subsets.
+def _nearest_sets(sets: DataFrame, places: int, bands: int) -> DataFrame:
+    backwards = F.struct(F.col("other").alias("set_id"), F.col("set_id").alias("other"))
+    both_ways = F.inline(F.array(F.struct("set_id", "other"), backwards))
+    close = candidate_pairs(sets, bands).where(F.col("similarity") >= MIN_SIMILARITY)
+    links = close.select(both_ways, "similarity").distinct()
+    return top_per_group(links, ["set_id"], [F.desc("similarity"), "other"], places).drop("place")
 
-    With the features ordered rarest first, two similar titles share one in the first half of both
-    lists (Xiao et al., WWW 2008), and all that they share lies in the tails from that one on. So
-    tails are compared instead of titles. Copies and near copies have the same tails, and again the
-    first ``places + 1`` titles with a tail stand for all of them.
-    """
-    large_enough = works.where(F.col("size") > MIN_SIMILARITY * MAX_ENUMERATED_FEATURES)
-    tails = materialize(_tails(large_enough))
-    distinct_tails = materialize(
-        top_per_group(tails, ["tail_id"], [KEY], places + 1)
-        .groupBy("tail_id", "size", "tail")
-        .agg(F.collect_list(KEY).alias("titles"))
-    )
 
-    def binned(partner_is_long: Column) -> DataFrame:
-        with_kind = distinct_tails.withColumn("kind", partner_is_long)
-        return with_kind.withColumn("bin", F.xxhash64(F.get("tail", 0), "kind"))
-
-    # A long title seeks partners of any length; a short one, here, only long partners.
-    is_long = F.col("size") > MAX_ENUMERATED_FEATURES
-    seekers = binned(F.explode(F.array_distinct(F.array(F.lit(True), ~is_long))))
-    at_best = _jaccard(F.least(F.size("tail"), F.size("similar_tail")))
-    similarity = _jaccard(F.size(F.array_intersect("tail", "similar_tail")))
-    matches = (
-        look_up(seekers, _as_partner(binned(is_long), "bin"), "bin")
-        .where((at_best >= MIN_SIMILARITY) & (similarity >= MIN_SIMILARITY))
-        .select("tail_id", F.explode("similar_titles"), similarity)
-        .toDF("tail_id", "similar_tconst", "similarity")
-    )
-    best = top_per_group(matches, ["tail_id"], _most_similar_first(), places + 1).drop("place")
-    return look_up(tails.select(KEY, "tail_id"), best, "tail_id").drop("tail_id")
+def _hashed(feature: Column) -> Column:
+    return F.xxhash64(feature)
 
 
-def _tails(works: DataFrame) -> DataFrame:
-    """Each title's features, rarest first, from every start that leaves enough for a match."""
-    postings = works.select(KEY, "size", F.explode("features").alias("feature"))
-    shared = postings.groupBy("feature").count().where(F.col("count") > 1)
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "feature")))["feature"]
-    length = F.col("length")
-    return (
-        look_up(postings, shared, "feature")
-        .groupBy(KEY, "size")
-        .agg(rarest_first.alias("features"))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.size("features"))))
-        .where(length >= MIN_SIMILARITY * F.col("size"))
-        .select(KEY, "size", F.slice("features", -length, length).alias("tail"))
-        .withColumn("tail_id", F.md5(F.to_json(F.struct("size", "tail"))))
-    )
+def _min_hash(seed: Column) -> Column:
+    return F.array_min(F.transform("features", lambda feature: F.xxhash64(feature, seed)))
+
+
+def _most_similar_first() -> list[Column]:
+    return [F.desc("similarity"), F.asc("similar_tconst")]

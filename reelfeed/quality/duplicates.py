@@ -59,20 +59,17 @@ def typo_matches(titles: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("titles"))
         .withColumn("id", F.xxhash64(*WORK))
     )
-    # Place 0 leaves nothing out.
     without_letter = F.concat(F.left(name, place - 1), F.substr(name, place + 1))
-    variants = names.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(name)))).select(
-        F.xxhash64("titleType", "startYear", without_letter).alias("variant"), "id", "place"
-    )
-    place_a, place_b = F.col("place_a"), F.col("place_b")
-    # The hint is there because Spark sizes exploded rows like their source, and might broadcast.
-    candidates = (
-        _suffixed(variants, "_a", shared="variant")
-        .join(_suffixed(variants, "_b", shared="variant").hint("merge"), "variant")
-        .where((F.col("id_a") != F.col("id_b")) & ((place_a == place_b) | (place_a * place_b == 0)))
-        .select("id_a", "id_b")
-        .distinct()
+    variants = names.withColumn("place", F.explode(F.sequence(F.lit(1), F.length(name)))).select(
+        F.xxhash64("titleType", "startYear", without_letter).alias("variant"), "place", "id"
     )
+    # The hints are there because Spark sizes exploded rows like their source, and might broadcast.
+    first, second = (variants.withColumnRenamed("id", n).hint("merge") for n in ("id_a", "id_b"))
+    changed = first.join(second, ["variant", "place"]).where(F.col("id_a") < F.col("id_b"))
+    lost = first.join(names.select(F.col("id").alias("variant")), "variant")
+    pairs = changed.select("id_a", "id_b").union(lost.select("id_a", "variant")).distinct()
+    backwards = F.struct(F.col("id_b").alias("id_a"), F.col("id_a").alias("id_b"))
+    candidates = pairs.select(F.inline(F.array(F.struct("id_a", "id_b"), backwards)))
     return (
         candidates.join(_suffixed(names, "_a"), "id_a")
         .join(_suffixed(names, "_b"), "id_b")
@@ -83,8 +80,8 @@ def typo_matches(titles: DataFrame) -> DataFrame:
     )
 
 
-def _suffixed(rows: DataFrame, suffix: str, shared: str | None = None) -> DataFrame:
-    return rows.toDF(*[name if name == shared else name + suffix for name in rows.columns])
+def _suffixed(rows: DataFrame, suffix: str) -> DataFrame:
+    return rows.toDF(*[name + suffix for name in rows.columns])
 
 
 def alias_families(titles: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelfeed.analytics import queries
-from reelfeed.analytics.search import nearest_titles
+from reelfeed.analytics.search import candidate_pairs, nearest_titles
 from reelfeed.sinks.tables import Table
+from reelfeed.sources.listings import listing
 from reelfeed.sources.replay import replay
 from reelfeed.streaming.hot_titles import COUNTERS, MIN_SHARE, HotTitles
 from reelfeed.streaming.queries import approx_hot_titles
@@ -82,17 +83,20 @@ def test_hot_titles_with_far_fewer_counters_than_titles(spark, folder):
 
 
 def check_neighbours(found: list, features: dict[str, set]) -> None:
-    """Each title's list has exactly the five best similarities that comparing all pairs finds."""
+    """The lists are sound, and have 95% of the similarity that comparing all pairs would find."""
     lists = defaultdict(list)
     for row in sorted(found, key=lambda row: row.place):
         lists[row.tconst].append(row)
     assert lists and lists.keys() <= features.keys()
+    best_sum = 0
     for key, own in features.items():
         exact = {k: len(own & its) / len(own | its) for k, its in features.items() if k != key}
-        best = sorted((value for value in exact.values() if value >= 0.5), reverse=True)[:5]
-        assert [(row.place, row.similarity) for row in lists[key]] == list(enumerate(best, 1))
-        assert [exact[row.similar_tconst] for row in lists[key]] == best
-        assert len({row.similar_tconst for row in lists[key]}) == len(best)
+        best_sum += sum(sorted(value for value in exact.values() if value >= 0.5)[-5:])
+        listed = sorted((exact[row.similar_tconst] for row in lists[key]), reverse=True)
+        assert [(row.place, row.similarity) for row in lists[key]] == list(enumerate(listed, 1))
+        assert len({row.similar_tconst for row in lists[key]}) == len(listed) <= 5
+        assert min(listed, default=1) >= 0.5
+    assert sum(row.similarity for row in found) >= 0.95 * best_sum
 
 
 def test_similar_titles_of_the_dump(spark, any_dir):
@@ -108,13 +112,27 @@ def test_similar_titles_of_the_dump(spark, any_dir):
 
 def test_similar_titles_of_every_length_and_with_many_copies(spark, as_if_large):
     chance = random.Random(4)
-    names = [["same", "name"]] * 100
-    for vocabulary, lengths in ((7, (2, 6)), (16, (5, 14)), (60, (30, 50))):
-        words = [f"w{number}" for number in range(vocabulary)]
-        names += [chance.sample(words, chance.randint(*lengths)) for _ in range(60)]
-    names += [names[-1]] * 20 + [[*names[-2], f"part{number}"] for number in range(20)]
-    titles = [title(f"t{number}", " ".join(name)) for number, name in enumerate(names)]
+    families = {"copies": [["same", "name"]] * 100}
+    for vocabulary, lengths in ((7, (2, 6)), (16, (5, 14)), (60, (30, 50)), (150, (12, 12))):
+        words = [f"w{vocabulary}x{number}" for number in range(vocabulary)]
+        families[vocabulary] = [chance.sample(words, chance.randint(*lengths)) for _ in range(60)]
+    families[60] += [families[60][0]] * 20 + [[*families[60][1], f"part{n}"] for n in range(20)]
+    # Each of these has one neighbour, of the least similarity that counts.
+    families[150] += [name[:6] for name in families[150]]
+    named = [{f"{kind}-{n}": name for n, name in enumerate(families[kind])} for kind in families]
+    titles = [title(key, " ".join(name)) for family in named for key, name in family.items()]
 
     found = nearest_titles(table(spark, "titles", titles)).collect()
 
-    check_neighbours(found, {f"t{number}": set(name) for number, name in enumerate(names)})
+    for family in named:
+        own = [row for row in found if row.tconst in family]
+        check_neighbours(own, {key: set(name) for key, name in family.items()})
+
+
+def test_candidates_grow_in_proportion_to_the_titles(spark):
+    def candidates(count: int) -> int:
+        chance = random.Random(count)
+        sets = [(number, chance.sample(range(150), 12)) for number in range(count)]
+        return candidate_pairs(listing(spark, sets, "set_id int, features array<bigint>")).count()
+
+    assert candidates(16_000) == pytest.approx(4 * candidates(4000), rel=0.01)
