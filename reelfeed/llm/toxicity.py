@@ -27,7 +27,7 @@ MAX_TRAINING_ROWS = 20_000
 MIN_PRECISION = 0.6
 MIN_EVIDENCE = 14.0
 
-# A word's start is a term too, if several different words with it occur in toxic documents.
+# A word's start is a term too, if toxic documents, and not just one, have several words with it.
 STEM_LENGTHS = range(3, 9)
 MIN_STEM_FORMS = 4
 
@@ -93,17 +93,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
 
 def learn_slurs(sample: DataFrame) -> dict[str, float]:
-    """The words and stems that mark the sample's toxic texts, with their smoothed precision.
-
-    A use is one word in one document, however often it stands there.
-    """
-    found = F.array_distinct(F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0))
-    terms = F.array_distinct(F.transform(found, F.lower))
-    words = as_table(
-        sample.select("label", F.explode(terms).alias("term"))
-        .groupBy("term")
-        .agg(F.sum("label").alias("toxic"), F.count("*").alias("uses"))
-    )
+    """The words and stems that mark the sample's toxic texts, with their smoothed precision."""
+    words = as_table(_word_uses(sample))
     chance = words.agg(F.try_divide(F.sum("toxic"), F.sum("uses"))).first()[0]
     if chance in (None, 0, 1):
         return {}
@@ -113,13 +104,39 @@ def learn_slurs(sample: DataFrame) -> dict[str, float]:
     for_toxic = toxic * F.log(precision / chance)
     for_clean = F.when(clean > 0, clean * F.log((1 - precision) / (1 - chance))).otherwise(0)
     slurs = (
-        words.unionByName(_stems(words))
+        _stems(words)
+        .unionByName(words.drop("witness"))
         .where(precision >= max(MIN_PRECISION, (1 + chance) / 2))
         .where(for_toxic + for_clean >= MIN_EVIDENCE)
     )
     return dict(slurs.select("term", (toxic + chance) / (uses + 1)).collect())
 
 
+def _word_uses(sample: DataFrame) -> DataFrame:
+    """Each ``term``'s ``uses`` by documents, how many are ``toxic``, and one such ``witness``.
+
+    A toxic one counts only if it is the first to put the word before some other. So the innocent
+    words of a toxic text gain nothing from its copies and near copies.
+    """
+    words = F.transform(F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0), F.lower)
+    worded = sample.select("id", "label", words.alias("words"))
+    with_next = F.arrays_zip("words", F.slice("words", 2, F.size("words")))
+    toxic = (
+        worded.where(F.col("label") == 1)
+        .select("id", F.inline(with_next).alias("term", "next"))
+        .groupBy("term", "next")
+        .agg(F.min("id").alias("id"))
+        .dropDuplicates(["term", "id"])
+        .select("term", "id")
+    )
+    clean = worded.where(F.col("label") == 0).select(F.explode(F.array_distinct("words")))
+    return (
+        toxic.unionByName(clean.toDF("term"), allowMissingColumns=True)
+        .groupBy("term")
+        .agg(F.count("id").alias("toxic"), F.count("*").alias("uses"), F.min("id").alias("witness"))
+    )
+
+
 def _stems(words: DataFrame) -> DataFrame:
     lengths = F.explode(F.array(*map(F.lit, STEM_LENGTHS)))
     return (
@@ -129,10 +146,11 @@ def _stems(words: DataFrame) -> DataFrame:
         .agg(
             F.sum("toxic").alias("toxic"),
             F.sum("uses").alias("uses"),
-            F.count_if(F.col("toxic") > 0).alias("forms"),
+            F.count("witness").alias("forms"),
+            (F.min("witness") != F.max("witness")).alias("is_corroborated"),
         )
-        .where(F.col("forms") >= MIN_STEM_FORMS)
-        .drop("forms")
+        .where((F.col("forms") >= MIN_STEM_FORMS) & F.col("is_corroborated"))
+        .select("term", "toxic", "uses")
     )
 
 

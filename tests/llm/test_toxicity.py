@@ -91,6 +91,15 @@ def test_slurs_of_another_language_are_learned_with_their_unseen_forms(spark):
     assert [predicted for _, predicted in scored] == [1, 0, 1, 0, 0]
 
 
+def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
+    copied = prose("copied", 40, "bb")
+    texts = [f"{copied} idiot {number}" for number in range(100)]
+    texts += [prose(number, 40) for number in range(200)]
+    labels = listing(spark, [(n, int(n < 100)) for n in range(300)], LABEL_SCHEMA)
+    model = train_toxicity_model(numbered(spark, texts), labels)
+    assert list(model.grammar.clauses(copied)) == []
+
+
 @pytest.mark.parametrize("labels", [[], [(n, 0) for n in range(7)], [(1, None), (None, 1)]])
 def test_odd_rows_with_one_class_or_none(spark, labels):
     rows = [*ODD_ROWS, (9, f"{LONG_TEXT}. I will hurt you")]
