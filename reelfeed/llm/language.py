@@ -44,29 +44,40 @@ PREDICTION = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
 
 _HASH_BITS = 48
 _BATCH_BYTES, _BATCH_TEXTS = 1 << 16, 64
+_WINDOW = 1 << 17
 _FITTING_TASKS = 12
 
 
 def ngram_sets(texts: Sequence[str], max_ngram: int) -> tuple[np.ndarray, np.ndarray]:
     """The texts' distinct n-grams, as parallel arrays of text numbers and 48-bit hashes."""
     folded, _ = Characters.of([f" {text} " for text in texts]).folded(_is_word_character)
-    codes = np.append(folded.codes, np.zeros(max_ngram, np.uint32)).astype(np.uint64)
-    numbers = folded.spread(np.arange(len(texts), dtype=np.uint64) << _HASH_BITS)
-    keys = np.empty((max_ngram, len(numbers)), np.uint64)
-    state = np.zeros(len(numbers), np.uint64)
-    for extra, hashes in enumerate(keys):
-        state += codes[extra : extra + len(numbers)]
-        state *= MULTIPLIER
-        np.right_shift(state, 64 - _HASH_BITS, out=hashes)
-        # An n-gram that runs into the next text counts as the space that every text starts with.
-        overruns = folded.bounds[1:, None] - np.arange(1, extra + 1)
-        hashes[overruns[overruns >= 0]] = keys[0, :1]
-    keys = (keys | numbers).ravel()
-    keys.sort()
-    keys = np.append(keys[:1], keys[1:][keys[1:] != keys[:-1]]).view(np.int64)
+    numbers = folded.spread(np.arange(len(texts), dtype=np.uint16))
+    # Overlapping windows keep the working arrays small, however long a text is.
+    starts = range(0, max(len(numbers), 1), _WINDOW)
+    windows = [slice(start, start + _WINDOW + max_ngram) for start in starts]
+    parts = [_ngram_keys(folded.codes[each], numbers[each], max_ngram) for each in windows]
+    keys = parts[0] if len(parts) == 1 else _distinct(np.concatenate(parts))
     return keys >> _HASH_BITS, keys & ((1 << _HASH_BITS) - 1)
 
 
+def _ngram_keys(codes: np.ndarray, numbers: np.ndarray, max_ngram: int) -> np.ndarray:
+    """Each distinct n-gram that lies within one text: that text's number, then the hash."""
+    prefixes = numbers.astype(np.uint64) << _HASH_BITS
+    state, keys = np.zeros(len(codes), np.uint64), []
+    for extra in range(max_ngram):
+        count = max(len(codes) - extra, 0)
+        state = (state[:count] + codes[extra:]) * MULTIPLIER
+        is_inside = numbers[:count] == numbers[extra:]
+        keys.append((prefixes[:count] | state >> (64 - _HASH_BITS))[is_inside])
+    return _distinct(np.concatenate(keys).view(np.int64))
+
+
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    """Sorting is several times faster here than the hashing that ``np.unique`` would do."""
+    keys.sort()
+    return np.append(keys[:1], keys[1:][keys[1:] != keys[:-1]])
+
+
 class Landmarks:
     """The n-grams of the landmark texts, and the kernel between those texts and others."""
 

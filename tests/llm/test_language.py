@@ -38,7 +38,9 @@ def plain_kernel(first: str, second: str) -> float:
     return len(ngrams(first) & ngrams(second)) / math.sqrt(len(ngrams(first)) * len(ngrams(second)))
 
 
-def test_the_kernel_counts_shared_ngrams_and_folds_into_weights():
+@pytest.mark.parametrize("window", [7, 10**6])
+def test_the_kernel_counts_shared_ngrams_and_folds_into_weights(monkeypatch, window):
+    monkeypatch.setattr("reelfeed.llm.language._WINDOW", window)
     marks = [prose(n, 1 + 3 * n, name) for name in SYLLABLES for n in range(3)]
     texts = ["", "a", "", "Ka, KA! 9 éau", "", "漢字", *marks]
     basis, dual = Landmarks(marks, 3), np.random.default_rng(0).normal(size=(9, 2))
