@@ -8,8 +8,8 @@ other columns pass through, texts of any length are read whole, and no rows give
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelfeed.llm.bpe import encode_texts
-from reelfeed.llm.columns import pack, unpack
+from reelfeed.llm.bpe import decode_ids, encode_texts
+from reelfeed.llm.columns import pack, text_or_empty, unpack
 from reelfeed.llm.decontamination import drop_contaminated
 from reelfeed.llm.language import keep_languages, train_language_model
 from reelfeed.llm.line_dedup import drop_boilerplate
@@ -52,9 +52,20 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by ``token_ids`` and ``n_tokens``. A null or empty one has none."""
-    encoded = encode_texts(docs, load_codec()).drop("text")
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    """Replace each row's text by ``token_ids`` and ``n_tokens``. A null or empty one has none.
+
+    The ids are decoded again, and ``round_trips`` says that this gave the text's bytes. It is false
+    only where those are not UTF-8.
+    """
+    codec = load_codec()
+    texts = pack(docs, text=text_or_empty("text"))
+    coded = decode_ids(encode_texts(texts, codec), codec)
+    return unpack(
+        coded,
+        token_ids=F.col("token_ids"),
+        n_tokens=F.size("token_ids").cast("bigint"),
+        round_trips=F.col("decoded") == F.col("text").cast("binary"),
+    ).drop("text")
 
 
 STAGES = [
