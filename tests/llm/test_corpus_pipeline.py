@@ -29,8 +29,9 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tables):
     docs = listing(spark, [(*row, "site", None) for row in rows], SCHEMA)
     docs.write.parquet(f"{tables}/documents.parquet")
 
-    result = rows_of(corpus_pipeline.run(spark, tables), "doc_id", "n_chars", "token_ids")
+    tokens = corpus_pipeline.run(spark, tables)
 
+    result = rows_of(tokens.where("round_trips"), "doc_id", "n_chars", "token_ids")
     decoded = load_codec().decode(pa.array([ids for *_, ids in result])).to_pylist()
     assert [row[:2] for row in result] == [(n, len(text)) for n, text in clean.items()]
     assert decoded == [text.encode() for text in clean.values()]
