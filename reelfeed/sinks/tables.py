@@ -179,6 +179,8 @@ class Table:
         self, written: Location, kind: str, tag: str | None, number: int | None = None
     ) -> _Commit:
         known, marks = self._known(), self.folder / LATEST
+        # If this is interrupted it is open whether the commit was made, so the next write looks.
+        self._by_tag = None
         last = max([self._last_listed, *(_Commit.named(name).number for name in marks.names())])
         name = f"{kind}={number or last + 1:08d}-{tag or uuid.uuid4().hex}"
         commit = _Commit.named(name, is_hidden=kind != ADDED or not self.is_plainly_readable)
@@ -188,7 +190,10 @@ class Table:
             old_mark.remove()
         written.move_to(self.folder / commit.path)
         self._written_here.add(name)
+        if not commit.adds:
+            commit = next(each for each in self._settled() if each.name == name)
         known[commit.tag] = commit
+        self._by_tag = known
         return commit
 
     def _write_snapshot(
@@ -202,7 +207,7 @@ class Table:
                 (self.folder / outdated.path).remove()
                 self._written_here.remove(outdated.name)
                 self._by_tag.pop(outdated.tag, None)
-        return next(each for each in self._settled() if each.name == commit.name)
+        return commit
 
     def _settled(self) -> list[_Commit]:
         """Hide the outdated commits, then show the current. This finishes a stopped replace."""
