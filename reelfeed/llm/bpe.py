@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from reelfeed.llm.batches import map_slices, offsets_of
-from reelfeed.llm.columns import column, pack, unpack, valid_text
+from reelfeed.llm.columns import column, pack, unpack, valid_text, with_fields
 from reelfeed.llm.hash_table import HashTable
 
 # The split pattern that goes with the GPT-2 family of rank files.
@@ -147,6 +147,17 @@ def decode_ids(rows: DataFrame, codec: BytePairCodec, ids_col: str = "token_ids"
     return unpack(pack(rows, decoded=decoded), decoded=column("decoded"))
 
 
+def encode_and_decode(docs: DataFrame, codec: BytePairCodec, text_col: str = "text") -> DataFrame:
+    """``decode_ids`` of ``encode_texts``, with one Python process per task instead of two."""
+    result = pa.struct([("token_ids", pa.list_(pa.int32())), ("decoded", pa.binary())])
+
+    def both_ways(texts: pa.Array) -> pa.Array:
+        ids = codec.encode(texts)
+        return pa.StructArray.from_arrays([ids, codec.decode(ids)], ["token_ids", "decoded"])
+
+    return with_fields(docs, map_slices(valid_text(text_col), both_ways, result, _SLICE_BYTES))
+
+
 def _merge_by_heap(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """The merges of a matrix row in O(n log n). Tokens are named by the offsets they start at."""
     size = len(piece)

@@ -6,7 +6,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelfeed.llm.bpe import BytePairCodec, decode_ids, encode_texts
+from reelfeed.llm.bpe import BytePairCodec, encode_and_decode
 from reelfeed.llm.columns import text_or_empty
 from reelfeed.llm.decontamination import mark_contamination
 from reelfeed.llm.exact_dedup import find_exact_duplicates
@@ -81,9 +81,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
-    codec = load_codec()
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    decoded = decode_ids(encode_texts(docs, codec).drop("text"), codec)
+    decoded = encode_and_decode(docs, load_codec())
     listed = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return decoded.select(
         "doc_id",

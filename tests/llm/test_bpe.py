@@ -10,7 +10,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelfeed.llm import queries
-from reelfeed.llm.bpe import BUCKET_WIDTHS, SPLIT_PATTERN, BytePairCodec, decode_ids, encode_texts
+from reelfeed.llm.bpe import (
+    BUCKET_WIDTHS,
+    SPLIT_PATTERN,
+    BytePairCodec,
+    decode_ids,
+    encode_and_decode,
+    encode_texts,
+)
 from reelfeed.sources.listings import listing
 from tests.llm.support import (
     LONG_TEXT,
@@ -79,7 +86,7 @@ def test_odd_rows_survive_the_round_trip(spark, codec, expected_ids):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     result = decode_ids(encode_texts(docs, codec), codec)
     rows = result.collect()
-    assert len(rows) == len(ODD_ROWS)
+    assert len(rows) == len(ODD_ROWS) and rows == encode_and_decode(docs, codec).collect()
     for row in rows:
         assert row.token_ids == expected_ids(row.text or "")
         assert row.decoded == (row.text or "").encode()
@@ -109,5 +116,5 @@ def test_the_documents_match_tiktoken_and_are_encoded_once(spark, data_dir, expe
         digests = [sha256(each.encode()).hexdigest() for each in (" ".join(map(str, ids)), text)]
         expected.append((doc_id, len(ids), *digests))
     result = queries.token_round_trip(spark, data_dir)
-    assert plan_of(result).count(") ArrowEvalPython") == 2
+    assert plan_of(result).count(") ArrowEvalPython") == 1
     assert rows_of(result) == expected
