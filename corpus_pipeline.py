@@ -8,7 +8,7 @@ other columns pass through, texts of any length are read whole, and no rows give
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelfeed.llm.bpe import decode_ids, encode_texts
+from reelfeed.llm.bpe import encode_and_decode
 from reelfeed.llm.columns import pack, text_or_empty, unpack
 from reelfeed.llm.decontamination import drop_contaminated
 from reelfeed.llm.language import keep_languages, train_language_model
@@ -57,11 +57,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The ids are decoded again, and ``round_trips`` says that this gave the text's bytes. It is false
     only where those are not UTF-8.
     """
-    codec = load_codec()
-    texts = pack(docs, text=text_or_empty("text"))
-    coded = decode_ids(encode_texts(texts, codec), codec)
     return unpack(
-        coded,
+        encode_and_decode(pack(docs, text=text_or_empty("text")), load_codec()),
         token_ids=F.col("token_ids"),
         n_tokens=F.size("token_ids").cast("bigint"),
         round_trips=F.col("decoded") == F.col("text").cast("binary"),
