@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -13,6 +13,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 SLICE_SIZE = 1 << 19
 SLICE_ROWS = 4096
 
+# Several copies of each Arrow batch live outside the JVM's heap. Spark's default size is 64 MB.
+BATCH_SIZE_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
 
 def slices(values: pa.Array, size: int = SLICE_SIZE, rows: int = SLICE_ROWS) -> Iterator[pa.Array]:
     """Consecutive runs of at most ``size`` bytes or list elements. A larger value is alone."""
@@ -39,11 +42,17 @@ def map_slices(
     size: int = SLICE_SIZE,
     rows: int = SLICE_ROWS,
 ) -> Column:
-    """The function's result for each value. Only this column leaves the JVM."""
+    """The function's result for each value. Only this column leaves the JVM.
+
+    Unless the session has chosen a size for Arrow batches, this sets a small one.
+    """
 
-    def apply(batch: pa.Array) -> pa.Array:
-        parts = [function(part).cast(result_type) for part in slices(batch, size, rows)]
-        return pa.concat_arrays(parts) if parts else pa.array([], result_type)
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from (function(part).cast(result_type) for part in slices(batch, size, rows))
 
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_SIZE_SETTING, None) is None:
+        settings.set(BATCH_SIZE_SETTING, BATCH_SIZE)
     # Otherwise Catalyst would copy the call into each filter and projection that uses its result.
     return F.arrow_udf(apply, from_arrow_type(result_type)).asNondeterministic()(values)
