@@ -182,18 +182,20 @@ def _levelled(owners: Sequence[int], loads: Sequence[int], shards: int) -> tuple
         held[owners[slot]].append((load, slot))
     sizes = [sum(load for load, _ in slots) for slots in held]
 
-    while (gap := max(sizes) - min(sizes)) > LEVEL * sum(sizes) / shards:
-        full, empty = sizes.index(max(sizes)), sizes.index(min(sizes))
-        trade = _best_trade(held[full], held[empty], gap)
-        if not trade:
-            break
+    # A shard that is the fullest and has nothing to trade is left out, and the others go on.
+    trading = list(range(shards))
+    while True:
+        full, empty = max(trading, key=sizes.__getitem__), min(trading, key=sizes.__getitem__)
+        if (gap := sizes[full] - sizes[empty]) <= LEVEL * sum(sizes) / shards:
+            return owners, max(sizes)
+        if not (trade := _best_trade(held[full], held[empty], gap)):
+            trading.remove(full)
         for (load, slot), giver, taker in zip(trade, (full, empty), (empty, full)):
             held[giver].remove((load, slot))
             insort(held[taker], (load, slot))
             sizes[giver] -= load
             sizes[taker] += load
             owners[slot] = taker
-    return owners, max(sizes)
 
 
 def _best_trade(full: list[tuple], empty: list[tuple], gap: int) -> tuple:

@@ -15,6 +15,7 @@ from reelfeed.llm.sharding import (
     write_shards,
 )
 from tests.llm.support import (
+    LONG_TEXT,
     ODD_ROWS,
     assert_clashing_columns_survive,
     documents,
@@ -70,6 +71,13 @@ def test_a_text_that_fills_a_third_of_the_rows_is_spread(spark, fields):
     assert max(sizes) < 1.01 * min(sizes)
 
 
+def test_a_text_larger_than_a_shard_is_alone_and_the_rest_is_level(spark, fields):
+    docs = numbered(spark, [*TEXTS, LONG_TEXT])
+    *rest, largest = sorted(shard_sizes(docs, rebalance(docs, ShardMap.striped(8), fields), fields))
+    assert largest == len(LONG_TEXT) + 1
+    assert max(rest) < 1.01 * min(rest)
+
+
 @pytest.mark.parametrize("shards, most_moved", [(9, 0.13), (7, 0.17)])
 def test_another_number_of_shards_moves_little_more_than_it_must(spark, fields, shards, most_moved):
     docs = numbered(spark, TEXTS)
