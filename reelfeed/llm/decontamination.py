@@ -11,6 +11,7 @@ neither letters nor digits.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 from itertools import chain, islice, pairwise
 
 import ahocorasick
@@ -22,8 +23,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from reelfeed.llm.batches import map_slices, offsets_of
 from reelfeed.llm.characters import Characters
-from reelfeed.llm.columns import ROW, column, pack, unpack, valid_text
+from reelfeed.llm.columns import column, pack, unpack, valid_text
 from reelfeed.llm.edit_distance import WORD_BITS, closest_span, least_distances
+from reelfeed.operators.joins import look_up
 from reelfeed.scratch import as_table
 
 ERROR_RATE = 0.1
@@ -163,13 +165,21 @@ def mark_contamination(
 
     A match has the ``item_id``, the ``distance``, and the ``start`` and exclusive ``end`` of the
     item's closest occurrence, in characters of the original text from 0; of several, the first.
-    Whole texts are searched, without a shuffle. Null and empty texts are clean, and repeated
-    documents are each marked. Items that are null or shorter than ``min_item_chars`` match nothing,
-    a repeated item is reported once, and a null item id is reported as such. Without items all
-    documents are clean, and an empty table stays empty.
+    Whole texts are searched, and one block of items needs no shuffle.
+
+    Null and empty texts are clean, and repeated documents are each marked. Items that are null or
+    shorter than ``min_item_chars`` match nothing, a repeated item is reported once, and a null item
+    id is reported as such. Without items all documents are clean, and an empty table stays empty.
     """
+    if not 0 <= error_rate < 1:
+        raise ValueError("error_rate must be at least 0 and below 1")
     items = items.select(column(item_id_col), valid_text(item_text_col))
-    found = _searched(docs, items, text_col, error_rate, min_item_chars, block_chars)
+    id_type = to_arrow_type(items.schema[0].dataType)
+    searches = (
+        _matches(ItemMatcher(block, error_rate, min_item_chars), id_type)
+        for block in _blocks(items.toLocalIterator(), block_chars)
+    )
+    found = _searched(pack(docs, text=valid_text(text_col)), searches)
     matches = F.sort_array(F.array_distinct("matches"))
     return unpack(found, contaminated=F.size("matches") > 0, matches=matches)
 
@@ -182,27 +192,25 @@ def drop_contaminated(
     return unpack(marked.where(~F.col("contaminated")))
 
 
-def _searched(
-    docs: DataFrame, items: DataFrame, text_col: str, rate: float, min_chars: int, block_chars: int
-) -> DataFrame:
-    if not 0 <= rate < 1:
-        raise ValueError("error_rate must be at least 0 and below 1")
+def _matches(matcher: ItemMatcher, id_type: pa.DataType) -> Column:
     spans = [(name, pa.int32()) for name in ("distance", "start", "end")]
-    id_type = to_arrow_type(items.schema[0].dataType)
     result = pa.list_(pa.struct([("item_id", id_type), *spans]))
 
-    def matches(block: list[tuple]) -> Column:
-        search = ItemMatcher(block, rate, min_chars).search
-        return map_slices(F.col("text"), lambda t: pa.array(search(t.to_pylist()), result), result)
-
-    rows = pack(docs, text=valid_text(text_col))
-    for number, block in enumerate(_blocks(items.toLocalIterator(), block_chars)):
-        found = matches(block)
-        if number:
-            # Ending the previous pass here keeps a task from holding more than one block.
-            rows, found = as_table(rows), F.concat("matches", found)
-        rows = rows.select(ROW, "text", found.alias("matches"))
-    return rows
+    def search(texts: pa.Array) -> pa.Array:
+        return pa.array(matcher.search(texts.to_pylist()), result)
+
+    return map_slices(F.col("text"), search, result)
+
+
+def _searched(rows: DataFrame, searches: Iterator[Column]) -> DataFrame:
+    """The first block is searched in passing. Of others, only the finds are stored and joined."""
+    first, digest = next(searches), F.sha2("text", 256).alias("digest")
+    others = [as_table(rows.select(digest, F.explode(each)).distinct()) for each in searches]
+    if not others:
+        return rows.withColumn("matches", first)
+    by_text = reduce(DataFrame.union, others).groupBy("digest").agg(F.collect_list("col"))
+    joined = look_up(rows.select("*", digest), by_text.toDF("digest", "more"), "digest", "left")
+    return joined.withColumn("matches", F.concat(first, F.coalesce("more", F.array())))
 
 
 def _blocks(items: Iterable[tuple], block_chars: int) -> Iterator[list[tuple]]:
