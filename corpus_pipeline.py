@@ -5,6 +5,9 @@ tables. All but the last return the columns that they were given. Ids may be nul
 other columns pass through, texts of any length are read whole, and no rows give no rows.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from reelfeed.llm.line_dedup import drop_boilerplate
 from reelfeed.llm.queries import load_codec, read_table
 from reelfeed.llm.simhash import drop_near_duplicates
 from reelfeed.scratch import as_table
+from reelfeed.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,3 +84,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = as_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("data", help="folder of the tables documents and benchmark")
+    parser.add_argument("output", help="new Parquet folder for the tokens")
+    args = parser.parse_args(argv)
+    run(build_session("corpus pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
