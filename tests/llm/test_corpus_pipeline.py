@@ -2,10 +2,11 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from reelfeed.llm import __main__ as command_line
 from reelfeed.llm.queries import load_codec
 from reelfeed.scratch import as_table
 from reelfeed.sources.listings import listing
-from tests.llm.support import ODD_ROWS, SYLLABLES, prose, with_clashing_columns
+from tests.llm.support import ODD_ROWS, SYLLABLES, numbered, prose, with_clashing_columns
 from tests.support import rows_of
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -50,6 +51,16 @@ def test_each_stage_takes_odd_rows(spark, tables, stage, kept):
         assert result.dtypes == docs.dtypes, name
 
 
-def test_no_documents_give_no_tokens(spark, tables):
+def test_no_documents_give_no_tokens_from_the_command_line(spark, tables, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda name: spark)
     listing(spark, [], SCHEMA).write.parquet(f"{tables}/documents.parquet")
-    assert corpus_pipeline.run(spark, tables).collect() == []
+    corpus_pipeline.main([tables, f"{tables}/tokens"])
+    assert spark.read.parquet(f"{tables}/tokens").select("token_ids").collect() == []
+
+
+def test_a_single_operator_runs_from_the_command_line(spark, tables, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda name: spark)
+    numbered(spark, [ITEM, "clean"]).write.parquet(f"{tables}/documents.parquet")
+    command_line.main(["benchmark_contamination", "--data", tables, "--output", f"{tables}/out"])
+    marks = rows_of(spark.read.parquet(f"{tables}/out"), "doc_id", "contaminated")
+    assert marks == [(0, True), (1, False)]
