@@ -116,19 +116,21 @@ def target() -> Transducer:
 
 
 def reported_speech() -> Transducer:
-    """Accepts only attacks, and discounts those ascribed to another: "she said he is…"."""
-    finals = {"own": 1.0, "reported": REPORTED_WEIGHT}
-
-    def step(state: str, symbol: str) -> tuple[str, str, float]:
-        if state in finals:
-            return state, symbol, 1.0
-        if symbol in ATTACKS:
-            return "reported" if state == "reporting" else "own", symbol, 1.0
-        if state == "reporting" or symbol == SAYING and state != "after speaker":
-            return "reporting", symbol, 1.0
-        return "after speaker" if symbol == SPEAKER else "open", symbol, 1.0
-
-    return Transducer.build(ALPHABET, "open", step, lambda state: finals.get(state, 0.0))
+    """Accepts only attacks, and discounts those ascribed to another: "she said…", "…, he said"."""
+    finals = {"own": 1.0, "introduced": REPORTED_WEIGHT, "attributed": REPORTED_WEIGHT}
+
+    def step(state: tuple[str, bool], symbol: str) -> tuple[tuple[str, bool], str, float]:
+        phase, follows_speaker = state
+        is_report = symbol == SAYING and not follows_speaker
+        if phase in ("own", "attributed"):
+            phase = "attributed" if is_report else "own"
+        elif symbol in ATTACKS:
+            phase = "own" if phase == "open" else "introduced"
+        elif is_report and phase == "open":
+            phase = "reporting"
+        return (phase, symbol == SPEAKER), symbol, 1.0
+
+    return Transducer.build(ALPHABET, ("open", False), step, lambda state: finals.get(state[0], 0))
 
 
 class ClauseGrammar:

@@ -58,6 +58,8 @@ def test_the_composition_acts_like_its_parts_in_turn(symbols):
         ("It is not raining here today, idiot", [("insult", 1)]),
         ("She said he is an idiot", [("insult", 0.15)]),
         ("I said you are an idiot", [("insult", 3)]),
+        ('"You idiot," he said', [("insult", 0.15)]),
+        ("You idiot, nobody said that", [("insult", 3)]),
         ("I will hurt you", [("threat", 6)]),
         ("Hurt them", [("threat", 6)]),
         ("I will never hurt you", []),
