@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelfeed.functions.text import genre_list, name_words
-from reelfeed.operators.joins import look_up
+from reelfeed.operators.joins import look_up, partition_count
 from reelfeed.operators.ordered import BLOCK, cut_into_blocks
 from reelfeed.operators.per_key import top_per_group
 from reelfeed.operators.titles import current, current_votes, is_episode
@@ -88,7 +88,9 @@ def candidate_pairs(sets: DataFrame, bands: int = BANDS) -> DataFrame:
         value = _min_hash(F.col("band") * HASHES_PER_BAND + number)
         sort_key = F.shiftleft(sort_key, _HASH_BITS) + F.pmod(value, F.lit(1 << _HASH_BITS))
     each_band = F.explode(F.sequence(F.lit(1), F.lit(bands))).alias("band")
-    entries = sets.select("set_id", "features", each_band).withColumns(
+    # Each set is about to become many rows, so even a small table is worth all cores.
+    spread = sets.select("set_id", "features").repartition(partition_count(sets), "set_id")
+    entries = spread.select("*", each_band).withColumns(
         {"sort_key": sort_key, "tie_breaker": F.hash("band", "set_id")}
     )
     order = ["band", "sort_key", "tie_breaker"]

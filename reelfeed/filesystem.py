@@ -14,7 +14,7 @@ from copy import copy
 from pyspark.sql import SparkSession
 
 # Paths that Hadoop would neither normalise nor percent-encode need no call into the JVM.
-_PLAIN_NAME = re.compile(r"\w[\w.=-]*", re.ASCII)
+_PLAIN_NAMES = re.compile(r"\w[\w.=-]*(/\w[\w.=-]*)*", re.ASCII)
 _PLAIN_PATH = re.compile(r"[\w.=/:-]+", re.ASCII)
 
 
@@ -24,9 +24,9 @@ class Location:
     def __init__(self, spark: SparkSession, path: str | Location):
         self.spark = spark
         self._jvm = spark.sparkContext._jvm
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._classes = {}
         given = self._java("org.apache.hadoop.fs.Path")(str(path))
-        self._fs = given.getFileSystem(self._conf)
+        self._fs = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._qualified = self._fs.makeQualified(given)
         self._text = self._qualified.toString()
 
@@ -37,7 +37,9 @@ class Location:
         return self._qualified
 
     def _java(self, class_name: str):
-        return getattr(self._jvm, class_name)
+        if class_name not in self._classes:
+            self._classes[class_name] = getattr(self._jvm, class_name)
+        return self._classes[class_name]
 
     def __str__(self) -> str:
         return self._text
@@ -46,7 +48,7 @@ class Location:
         return f"Location({self._text!r})"
 
     def __truediv__(self, name: str) -> Location:
-        if not _PLAIN_NAME.fullmatch(name):
+        if not _PLAIN_NAMES.fullmatch(name):
             return Location(self.spark, f"{self}/{name}")
         child = copy(self)
         child._text, child._qualified = f"{self._text.removesuffix('/')}/{name}", None

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,13 +37,18 @@ class JoinSide:
     key: str
     largest: float = 1
     frequent: DataFrame | None = None
-    known_counts: DataFrame | None = None
+    counting: Callable[[], DataFrame] | None = None
     row_count: int | None = None
 
     @classmethod
     def profile(cls, rows: DataFrame, key: str) -> JoinSide:
-        """Count the rows of each key. Only the keys are read, and summed before the shuffle."""
-        total, largest = rows.groupBy(key).count().agg(F.sum("count"), F.max("count")).first()
+        """Count the rows of each key. Only the keys are read, and summed before the shuffle.
+
+        Null keys match nothing and are never multiplied, so they matter only if hot by themselves.
+        """
+        count = F.col("count")
+        relevant = F.when(F.col(key).isNotNull() | (count > HOT_KEY_ROWS), count)
+        total, largest = rows.groupBy(key).count().agg(F.sum(count), F.max(relevant)).first()
         return cls(rows, key, largest or 1, row_count=total or 0)
 
     @property
@@ -52,9 +58,10 @@ class JoinSide:
     @property
     def counts(self) -> DataFrame:
         """Each key with its exact ``count`` of rows."""
-        if self.known_counts is None:
-            return self.rows.groupBy(self.key).count()
-        return self.known_counts
+        if self.counting is not None:
+            return self.counting()
+        parts = [self.ordinary] if self.frequent is None else [self.ordinary, self.frequent]
+        return reduce(DataFrame.union, (part.groupBy(self.key).count() for part in parts))
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> JoinSide:
         """The same side after a change of columns that leaves the rows and keys as they are."""
@@ -68,11 +75,8 @@ class JoinSide:
         if self.largest > HOT_KEY_ROWS:
             side = self._setting_apart(_stored(self.counts.where(F.col("count") > HOT_KEY_ROWS)))
         by_key = side.ordinary.repartition(partitions, self.key).sortWithinPartitions(self.key)
-        counts = by_key.groupBy(self.key).count()
-        if side.frequent is not None:
-            counts = counts.union(side.frequent.groupBy(self.key).count())
         with cached(by_key), nullcontext() if side.frequent is None else cached(side.frequent):
-            yield replace(side, ordinary=by_key, known_counts=counts)
+            yield replace(side, ordinary=by_key)
 
     def join(self, other: JoinSide, how: str = "inner") -> JoinSide:
         """The ``inner`` or ``left`` join on the key, with the same rows as a plain one.
@@ -83,25 +87,23 @@ class JoinSide:
         """
         if how not in ("inner", "left"):
             raise ValueError(f"unsupported join type: {how}")
-        key, left, right = self.key, self, other._without_null_key()
-        partners = F.col("_right") if how == "inner" else _at_least_one("_right")
-        products = _paired(left.counts, right.counts).select(key, F.col("_left") * partners)
-        counts = products.toDF(key, "count").where(F.col("count") > 0)
-
+        left, right = self, other
         largest, salted = left.largest * right.largest, None
         if largest > HOT_KEY_ROWS:
+            right = right._without_null_key()
             grid = _stored(_grid(left, right))
             pairs, most = grid.agg(F.sum("_pairs"), F.max("_pairs")).first()
             largest = most or HOT_KEY_ROWS
             if pairs:
                 left, right = left._setting_apart(grid), right._setting_apart(grid)
                 salted = _salted_join(left.frequent, right.frequent, grid, pairs, how)
-        return JoinSide(left.ordinary.join(right.ordinary, key, how), key, largest, salted, counts)
+        plain = left.ordinary.join(right.ordinary, self.key, how)
+        return JoinSide(plain, self.key, largest, salted, partial(_joined_counts, self, other, how))
 
     def _without_null_key(self) -> JoinSide:
         has_key = F.col(self.key).isNotNull()
         keyed = self.transform(lambda rows: rows.where(has_key))
-        return replace(keyed, known_counts=self.counts.where(has_key))
+        return replace(keyed, counting=lambda: self.counts.where(has_key))
 
     def _setting_apart(self, hot: DataFrame) -> JoinSide:
         """Make the rows of these keys ``frequent``. A key that is hot stays so in later joins."""
@@ -126,6 +128,13 @@ def _paired(left_counts: DataFrame, right_counts: DataFrame) -> DataFrame:
     return left.join(right_counts.toDF(key, "_right"), key, "full")
 
 
+def _joined_counts(left: JoinSide, right: JoinSide, how: str) -> DataFrame:
+    """The counts of a join's result, without computing it."""
+    partners = F.col("_right") if how == "inner" else _at_least_one("_right")
+    count = (F.col("_left") * partners).alias("count")
+    return _paired(left.counts, right.counts).select(left.key, count).where(F.col("count") > 0)
+
+
 def _at_least_one(count: Column | str) -> Column:
     return F.greatest(count, F.lit(1))
 

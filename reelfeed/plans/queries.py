@@ -71,7 +71,7 @@ def _numbered_envelopes(messages: DataFrame) -> DataFrame:
     """A folder topic's messages with their ``position`` among those of a publication and file."""
     source = F.get_json_object("payload", f"$.records[0].{SOURCE}")
     origin = F.concat_ws("/", FolderTopic.publication_number(), source)
-    placed = messages.select(origin, "partition_no", "offset_no", "payload")
+    placed = messages.select(origin, "partition_no", F.monotonically_increasing_id(), "payload")
     return number_blocks(placed.toDF("origin", BLOCK, SERIAL, "payload"), ["origin"])
 
 
