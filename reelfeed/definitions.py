@@ -42,7 +42,8 @@ def live_jobs() -> dict[str, Query]:
 
 def sql_definition(query: Query) -> str | None:
     """One statement over the recorded tables that gives the query's result, if there is one."""
-    package = query.__module__.rpartition(".")[0]
+    if not (package := query.__module__.rpartition(".")[0]):
+        return None
     definition = files(package) / "sql" / f"{query.__name__}.sql"
     return over_record_views(definition.read_text("utf-8")) if definition.is_file() else None
 
