@@ -42,8 +42,7 @@ ENGLISH_CUES = {
     INTENT: "go going gonna i'd i'll let's must shall should wanna want we'll will",
     HARM: "beat burn choke destroy hang hurt kill murder punch shoot stab strangle",
     SAYING: "according alleged called claimed claims quoted reported said says told wrote",
-    SLUR: "bastard clown cretin disgusting dumb fool idiot idiots imbecile jerk loser losers moron"
-    " morons pathetic scum stupid trash vermin worthless",
+    SLUR: "bastard cretin dumb fool idiot idiots imbecile jerk loser losers moron morons stupid",
 }
 
 INTENSIFIED_WEIGHT = 1.25

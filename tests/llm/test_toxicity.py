@@ -52,7 +52,7 @@ def test_the_composition_acts_like_its_parts_in_turn(symbols):
     [
         ("What a stupid plan", [("insult", 1)]),
         ("You’re an IDIOT", [("insult", 3)]),
-        ("you are a total idiot and a clown", [("insult", 7.5)]),
+        ("you are a total idiot and a fool", [("insult", 7.5)]),
         ("You are not an idiot", []),
         ("I don't think you're stupid", []),
         ("It is not raining here today, idiot", [("insult", 1)]),
@@ -65,7 +65,7 @@ def test_the_composition_acts_like_its_parts_in_turn(symbols):
         ("I will never hurt you", []),
         ("I will kill the process", []),
         ("Too much sun can hurt you", []),
-        ("The fools' gold in the trashcan", []),
+        ("A foolproof oxymoron", []),
         ("Not now. You moron; I'll punch you", [("insult", 3), ("threat", 6)]),
     ],
 )
