@@ -3,6 +3,10 @@
 Texts are split into pieces by a pattern. The distinct pieces of a slice of texts are sorted into
 buckets by length, and each bucket becomes a padded matrix of token ids. In every step each row
 merges its leftmost pair of lowest rank; the matrix then loses a column and its finished rows.
+
+A piece that is too long for any bucket becomes several rows, as overlapping windows. A sequence of
+tokens is an encoding exactly if each two neighbours in it are, so two windows may be joined at any
+token that both have in the same place.
 """
 
 from __future__ import annotations
@@ -10,6 +14,7 @@ from __future__ import annotations
 import base64
 import heapq
 from collections.abc import Iterator, Mapping
+from functools import cached_property, lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -26,9 +31,25 @@ from reelfeed.llm.hash_table import HashTable
 # The split pattern that goes with the GPT-2 family of rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A matrix takes time quadratic in its width, so longer pieces make the same merges through a heap.
+# The letters and digits that Unicode has added since version 16, by which tiktoken splits. They
+# must not count as such here either, although the regex module may know them.
+LATER_CHARACTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20
+    18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+    2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_LATER_CLASS = regex.sub(
+    r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), f"[{LATER_CHARACTERS}]"
+)
+
+# A matrix takes time quadratic in its width, so longer pieces are cut into windows.
 BUCKET_WIDTHS = (4, 8, 12, 16, 24, 32, 64, 128, 256, 512)
+WINDOW, OVERLAP = 128, 32
 
+_WINDOWS_AT_ONCE = 2048
 _NO_MERGE = np.iinfo(np.int32).max
 _SLICE_BYTES = 1 << 20
 
@@ -44,6 +65,7 @@ class BytePairCodec:
         self._padding = max(ranks.values()) + 1
         by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_id.get, range(self._padding)), pa.large_binary())
+        self._token_lengths = pc.binary_length(self._tokens).fill_null(0).to_numpy()
         merges = [
             (ranks[token[:cut]], ranks[token[cut:]], rank)
             for token, rank in ranks.items()
@@ -61,7 +83,8 @@ class BytePairCodec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, none of which may be null."""
-        split = [self._splitter.findall(text, concurrent=False) for text in texts.to_pylist()]
+        has_later = pc.match_substring_regex(texts, _LATER_CLASS).to_pylist()
+        split = list(map(self._split, texts.to_pylist(), has_later))
         pieces = pa.array(list(chain.from_iterable(split)), pa.large_string()).dictionary_encode()
         encoded = self._encode_pieces(pieces.dictionary.cast(pa.large_binary()))
         in_order = encoded.take(pieces.indices)
@@ -76,32 +99,84 @@ class BytePairCodec:
         per_row = pa.LargeListArray.from_arrays(bounds, tokens, mask=id_lists.is_null())
         return pc.binary_join(per_row, pa.scalar(b"", pa.large_binary()))
 
+    def _split(self, text: str, has_later_characters: bool) -> list[str]:
+        if not has_later_characters:
+            return self._splitter.findall(text, concurrent=False)
+        masked = regex.sub(_LATER_CLASS, "\N{REPLACEMENT CHARACTER}", text)
+        return [text[slice(*piece.span())] for piece in self._splitter.finditer(masked)]
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
-        """Each piece's ids are written over the start of its bytes, and the gaps then closed."""
+        """Each piece's ids are written over its bytes, and the gaps then closed."""
         lengths = pc.binary_length(pieces).to_numpy()
         starts = offsets_of(lengths)
-        byte_ids = self._byte_ids[np.frombuffer(pieces.buffers()[2] or b"", np.uint8, starts[-1])]
-        result = np.full(len(byte_ids), self._padding, np.int32)
+        data = np.frombuffer(pieces.buffers()[2] or b"", np.uint8, starts[-1])
+        result = np.full(len(data), self._padding, np.int32)
 
         whole = pc.index_in(pieces, self._tokens).fill_null(self._padding).to_numpy()
         result[starts[:-1]] = whole
         buckets = np.where(whole == self._padding, np.searchsorted(BUCKET_WIDTHS, lengths), -1)
         for bucket, width in enumerate(BUCKET_WIDTHS):
             rows = np.flatnonzero(buckets == bucket)
-            matrix = byte_ids.take(starts[rows, None] + np.arange(width), mode="clip")
-            matrix[np.arange(width) >= lengths[rows, None]] = self._padding
-            for finished, ids in self._merge_rows(matrix):
-                row, place = np.nonzero(ids != self._padding)
-                result[starts[rows[finished]][row] + place] = ids[row, place]
-        if len(overlong := np.flatnonzero(buckets == len(BUCKET_WIDTHS))):
-            ranks = {token: rank for rank, token in enumerate(self._tokens.to_pylist())}
-            for row in overlong:
-                ids = _merge_by_heap(pieces[row].as_py(), ranks)
-                result[starts[row] : starts[row] + len(ids)] = ids
+            ids = self._merged(data, starts[rows], starts[rows + 1], width)
+            row, place = np.nonzero(ids != self._padding)
+            result[starts[rows][row] + place] = ids[row, place]
+        overlong = np.flatnonzero(buckets == len(BUCKET_WIDTHS))
+        self._merge_in_windows(data, starts[overlong], starts[overlong + 1], result)
 
         is_id = result != self._padding
         return pa.LargeListArray.from_arrays(offsets_of(is_id)[starts], result[is_id])
 
+    def _merge_in_windows(
+        self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, result: np.ndarray
+    ) -> None:
+        """Write the ids of long pieces into the result, each at its token's first byte.
+
+        A window that shares no token with those before it, as in a run that it enters out of step,
+        is merged again from one of their tokens, ever further back.
+        """
+        windows = [
+            (first, start, min(start + WINDOW, end))
+            for first, end in zip(starts.tolist(), ends.tolist())
+            for start in range(first, end - OVERLAP, WINDOW - OVERLAP)
+        ]
+        merge_again = lru_cache(lambda stretch: np.array(_merge_by_heap(stretch, self._ranks)))
+        for done in range(0, len(windows), _WINDOWS_AT_ONCE):
+            batch = windows[done : done + _WINDOWS_AT_ONCE]
+            rows = self._merged(data, *np.array(batch).T[1:], WINDOW)
+            for (first, start, end), row in zip(batch, rows):
+                ids, reach = row[row != self._padding], OVERLAP
+                while not self._continue_with(result[start:end], ids, start == first):
+                    start, reach = max(start - reach, first), 2 * reach
+                    while result[start] == self._padding:
+                        start -= 1
+                    ids = merge_again(data[start:end].tobytes())
+
+    def _continue_with(self, written: np.ndarray, ids: np.ndarray, is_first: bool) -> bool:
+        """Write a window's ids from the first that is there already. False if there is none."""
+        lengths = self._token_lengths[ids]
+        places = lengths.cumsum() - lengths
+        shared = [0] if is_first else np.flatnonzero(written[places] == ids)
+        if len(shared):
+            written[places[shared[0]] :] = self._padding
+            written[places[shared[0] :]] = ids[shared[0] :]
+        return len(shared) > 0
+
+    @cached_property
+    def _ranks(self) -> dict[bytes, int]:
+        return {token: rank for rank, token in enumerate(self._tokens.to_pylist())}
+
+    def _merged(
+        self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int
+    ) -> np.ndarray:
+        """A padded row of ids for each of these stretches of the bytes."""
+        places = starts[:, None] + np.arange(width)
+        matrix = self._byte_ids[data.take(places, mode="clip")]
+        matrix[places >= ends[:, None]] = self._padding
+        result = np.full_like(matrix, self._padding)
+        for finished, ids in self._merge_rows(matrix):
+            result[finished, : ids.shape[1]] = ids
+        return result
+
     def _merge_rows(self, ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Merge until no row can. Yields the numbers and ids of rows as they finish."""
         # With padding at both ends, every merged token has two neighbours.
@@ -113,7 +188,7 @@ class BytePairCodec:
             merged = ranks[np.arange(len(ids)), place]
             goes_on = merged != _NO_MERGE
             if not goes_on.all():
-                yield numbers[~goes_on], ids[~goes_on, 1:]
+                yield numbers[~goes_on], ids[~goes_on, 1:-1]
                 numbers, place, merged = numbers[goes_on], place[goes_on], merged[goes_on]
                 ids, ranks = ids[goes_on], ranks[goes_on]
             is_before = np.arange(ranks.shape[1]) < place[:, None]
@@ -159,7 +234,7 @@ def encode_and_decode(docs: DataFrame, codec: BytePairCodec, text_col: str = "te
 
 
 def _merge_by_heap(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The merges of a matrix row in O(n log n). Tokens are named by the offsets they start at."""
+    """The merges of a single matrix row. Tokens are named by the offsets they start at."""
     size = len(piece)
     following, preceding = list(range(1, size + 2)), list(range(-1, size))
     heap = []

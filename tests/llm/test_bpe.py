@@ -1,10 +1,13 @@
 import base64
 import os
+import random
+import unicodedata
 from hashlib import sha256
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -62,6 +65,24 @@ def test_any_text_is_encoded_as_by_tiktoken(codec, expected_ids, texts):
     assert_round_trip(codec, expected_ids, texts)
 
 
+def test_recently_assigned_letters_and_digits_are_split_as_by_tiktoken(codec, expected_ids):
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x110000))))
+    recent = [char for char in known if unicodedata.category(char) == "Cn"]
+    assert_round_trip(codec, expected_ids, ["plain", *(f"{char}'s 1{char}" for char in recent)])
+
+
+@pytest.mark.parametrize("letters", ["ab", "ACGT", "-=+*_.", "\n \xa0", "的一是不了人我在", "ÃÂ"])
+def test_long_pieces_with_runs_that_windows_enter_out_of_step(codec, expected_ids, letters):
+    chance = random.Random(letters)
+
+    def runs(longest: int) -> str:
+        count = 4000 // longest
+        return "".join(chance.choice(letters) * chance.randint(1, longest) for _ in range(count))
+
+    periodic = [letters[-1] * shift + letters[:2] * 900 for shift in range(5)]
+    assert_round_trip(codec, expected_ids, [*map(runs, (1, 3, 20, 90, 400, 1000)), *periodic])
+
+
 def test_pieces_at_the_edges_of_every_bucket_and_beyond(codec, expected_ids):
     letters = LONG_TEXT.replace(" ", "")
     lengths = [width + extra for width in BUCKET_WIDTHS for extra in (-1, 0, 1)] + [30_000]
