@@ -6,6 +6,9 @@ intact one has fewer than g edits, so a hit must first pass that test for two an
 (Navarro and Baeza-Yates, "Very fast and simple approximate string matching", 1999). The few that do
 are verified against the whole item. No occurrence within the budget is missed.
 
+Thousands of items may share a template. Its pieces are tested once for all of them, and where it
+does occur, the items are ruled out together before any is verified alone.
+
 Texts and items are compared in lower case, with one space for each run of characters that are
 neither letters nor digits.
 """
@@ -39,10 +42,27 @@ BLOCK_CHARS = 4 << 20
 _RUN_SIZES = (2, 4)
 _HITS_AT_ONCE = 1 << 14
 
-# The tests on runs tell only this many kinds of characters apart, which can only lower a distance.
+# A stretch that is this much longer than its item would hold up the others, and is verified alone.
+_MAX_JOINT_SLACK = 1024
+
+# The joint tests tell only this many kinds of characters apart, which can only lower a distance.
 _CHARACTER_KINDS = 61
 
 
+class _Groups:
+    """The positions in an array of labels, by label."""
+
+    def __init__(self, labels: np.ndarray):
+        self._members = np.argsort(labels, kind="stable")
+        self._bounds = offsets_of(np.bincount(labels))
+
+    def expand(self, labels: np.ndarray, places: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Every member of each label with that label's place, a bounded number at a time."""
+        firsts = self._bounds[labels]
+        for which, nth in _counted_off(self._bounds[labels + 1] - firsts):
+            yield self._members[firsts[which] + nth], places[which]
+
+
 class ItemMatcher:
     """The pieces of a block of items, and the search for those items in texts."""
 
@@ -69,15 +89,22 @@ class ItemMatcher:
         self._index_pieces(characters.joined())
 
     def _index_pieces(self, joined: str) -> None:
-        by_spelling = {}
-        for piece, (start, end) in enumerate(pairwise(self._cuts)):
-            by_spelling.setdefault(joined[start:end], []).append(piece)
+        """Pieces that are alike, at the same place in like runs, form a family with one test."""
+        pieces, traits = np.arange(len(self._item_of)), []
+        for size in (1, *_RUN_SIZES):
+            first, beyond = self._runs(pieces, size)
+            runs = _spellings(joined, self._cuts[first], self._cuts[beyond])
+            traits += [runs.indices, self._cuts[pieces] - self._cuts[first], beyond - first]
+        _, self._tested, families = np.unique(
+            traits, axis=1, return_index=True, return_inverse=True
+        )
+        spellings = _spellings(joined, self._cuts[self._tested], self._cuts[self._tested + 1])
+        self._by_family = _Groups(families.ravel())
+        self._by_spelling = _Groups(spellings.indices.to_numpy())
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, spelling in enumerate(by_spelling):
+        for number, spelling in enumerate(spellings.dictionary.to_pylist()):
             self._automaton.add_word(spelling, number)
         self._automaton.make_automaton()
-        self._spelled = np.fromiter(chain.from_iterable(by_spelling.values()), np.int64)
-        self._spelled_bounds = offsets_of([len(pieces) for pieces in by_spelling.values()])
 
     def search(self, texts: Sequence[str]) -> list[list[tuple]]:
         """For each text, the id, distance, start and end of every item's closest occurrence."""
@@ -98,49 +125,75 @@ class ItemMatcher:
     def _windows(self, folded: Characters, joined: str) -> Iterator[list[int]]:
         """Text, item, start and end of the stretches that may hold an occurrence."""
         kinds = (folded.codes % _CHARACTER_KINDS).astype(np.uint8)
-        for pieces, places in self._hits(joined):
-            for size in _RUN_SIZES:
-                passes = self._run_is_close(pieces, places, size, kinds)
-                pieces, places = pieces[passes], places[passes]
+        for pieces, places in self._hits(joined, kinds):
             items = self._item_of[pieces]
             numbers = np.searchsorted(folded.bounds, places, "right") - 1
             shifts = places - self._cuts[pieces]
             starts = shifts + self._bounds[items] - self._budgets[items]
             ends = shifts + self._bounds[items + 1] + self._budgets[items]
-            inside = np.clip([starts, ends], folded.bounds[numbers], folded.bounds[numbers + 1])
-            yield from _merged(sorted(np.column_stack([numbers, items, *inside]).tolist()))
+            windows = _merged(np.stack([numbers, items, starts, ends]))
+            numbers, items, *span = windows[:, self._may_hold_item(*windows[1:], kinds)]
+            inside = np.clip(span, folded.bounds[numbers], folded.bounds[numbers + 1])
+            yield from np.column_stack([numbers, items, *inside]).tolist()
 
-    def _hits(self, joined: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pieces and the places where they start in the text, a bounded number at a time."""
+    def _hits(self, joined: str, kinds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The pieces that pass the tests on runs and their starts, a bounded number at once."""
         found = chain.from_iterable(self._automaton.iter(joined) if self._texts else ())
         while len(flat := np.fromiter(islice(found, 2 * _HITS_AT_ONCE), np.int64)):
             last_places, spellings = flat.reshape(-1, 2).T
-            firsts = self._spelled_bounds[spellings]
-            reached = offsets_of(self._spelled_bounds[spellings + 1] - firsts)
-            for start in range(0, reached[-1], _HITS_AT_ONCE):
-                serials = np.arange(start, min(start + _HITS_AT_ONCE, reached[-1]))
-                hits = np.searchsorted(reached, serials, "right") - 1
-                pieces = self._spelled[firsts[hits] + serials - reached[hits]]
-                yield pieces, last_places[hits] + 1 - (self._cuts[pieces + 1] - self._cuts[pieces])
+            for families, ends in self._by_spelling.expand(spellings, last_places + 1):
+                tested = self._tested[families]
+                places = ends - (self._cuts[tested + 1] - self._cuts[tested])
+                for size in _RUN_SIZES:
+                    passes = self._run_is_close(self._tested[families], places, size, kinds)
+                    families, places = families[passes], places[passes]
+                yield from self._by_family.expand(families, places)
 
     def _run_is_close(
         self, pieces: np.ndarray, places: np.ndarray, size: int, kinds: np.ndarray
     ) -> np.ndarray:
         """Whether the run around each piece occurs there with fewer edits than it has pieces."""
-        distinct, which = np.unique(pieces, return_inverse=True)
-        first, beyond = self._runs(distinct, size)
-        # The start of a long run has no more edits than all of it, and fits in a machine word.
-        lengths = np.minimum(self._cuts[beyond] - self._cuts[first], WORD_BITS)
+        first, beyond = self._runs(pieces, size)
+        parts, budgets = self._cuts[first], beyond - first - 1
+        starts = places - (self._cuts[pieces] - parts) - budgets
+        return self._least_edits(parts, self._cuts[beyond], starts, 2 * budgets, kinds) <= budgets
+
+    def _may_hold_item(
+        self, items: np.ndarray, starts: np.ndarray, ends: np.ndarray, kinds: np.ndarray
+    ) -> np.ndarray:
+        """False where an item's parts, each placed as well as it can be, exceed its budget."""
+        firsts, beyond = self._bounds[items], self._bounds[items + 1]
+        slack = (ends - starts) - (beyond - firsts)
+        part_counts = np.where(slack <= _MAX_JOINT_SLACK, -((firsts - beyond) // WORD_BITS), 0)
+        edits = np.zeros(len(items), np.uint64)
+        for which, nth in _counted_off(part_counts):
+            parts, places = (each[which] + nth * WORD_BITS for each in (firsts, starts))
+            least = self._least_edits(parts, beyond[which], places, slack[which], kinds)
+            np.add.at(edits, which, least)
+        return edits <= self._budgets[items]
+
+    def _least_edits(
+        self,
+        parts: np.ndarray,
+        part_ends: np.ndarray,
+        places: np.ndarray,
+        slack: np.ndarray,
+        kinds: np.ndarray,
+    ) -> np.ndarray:
+        """Lower bounds for parts of items, sought from ``places`` on with ``slack`` to spare."""
+        # The start of a long part has no more edits than all of it, and fits in a machine word.
+        lengths = np.minimum(part_ends - parts, WORD_BITS)
+        distinct, which = np.unique(parts, return_inverse=True)
+        distinct_lengths = np.empty_like(distinct)
+        distinct_lengths[which] = lengths
         masks = np.zeros((len(distinct), _CHARACTER_KINDS), np.uint64)
         for place in range(lengths.max(initial=0)):
-            rows = np.flatnonzero(lengths > place)
-            masks[rows, self._kinds[self._cuts[first[rows]] + place]] |= np.uint64(1 << place)
+            rows = np.flatnonzero(distinct_lengths > place)
+            masks[rows, self._kinds[distinct[rows] + place]] |= np.uint64(1 << place)
 
-        budgets, lengths = (beyond - first - 1)[which], lengths[which]
-        starts = places - (self._cuts[pieces] - self._cuts[first[which]]) - budgets
-        steps = np.arange((lengths + 2 * budgets).max(initial=0))[:, None]
-        matches = masks.take(which * _CHARACTER_KINDS + kinds.take(starts + steps, mode="clip"))
-        return least_distances(matches, lengths) <= budgets
+        own, steps = which * _CHARACTER_KINDS, range((lengths + slack).max(initial=0))
+        matches = (masks.take(own + kinds.take(places + step, mode="clip")) for step in steps)
+        return least_distances(matches, lengths)
 
     def _runs(self, pieces: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The first piece of each one's run and that after it. An item's last run is longer."""
@@ -225,12 +278,26 @@ def _blocks(items: Iterable[tuple], block_chars: int) -> Iterator[list[tuple]]:
     yield block
 
 
-def _merged(windows: list[list[int]]) -> list[list[int]]:
-    """Sorted windows, with the overlapping ones of a text and item made one."""
-    merged = []
-    for window in windows:
-        if merged and merged[-1][:2] == window[:2] and window[2] <= merged[-1][3]:
-            merged[-1][3] = max(merged[-1][3], window[3])
-        else:
-            merged.append(window)
-    return merged
+def _spellings(joined: str, starts: np.ndarray, ends: np.ndarray) -> pa.DictionaryArray:
+    parts = (joined[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
+    return pa.array(parts, pa.large_string()).dictionary_encode()
+
+
+def _counted_off(counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each index with every number below its count, a bounded number of such pairs at a time."""
+    reached = offsets_of(counts)
+    for start in range(0, reached[-1], _HITS_AT_ONCE):
+        serials = np.arange(start, min(start + _HITS_AT_ONCE, reached[-1]))
+        which = np.searchsorted(reached, serials, "right") - 1
+        yield which, serials - reached[which]
+
+
+def _merged(windows: np.ndarray) -> np.ndarray:
+    """Columns of text, item, start and end, with the overlapping ones of a text and item made one.
+
+    All windows of an item are equally long, so their ends are in the order of their starts.
+    """
+    windows = windows[:, np.lexsort(windows[2::-1])]
+    numbers, items, starts, ends = windows
+    is_apart = (np.diff(numbers) != 0) | (np.diff(items) != 0) | (starts[1:] > ends[:-1])
+    return np.vstack([windows[:3, np.append(True, is_apart)], ends[np.append(is_apart, True)]])

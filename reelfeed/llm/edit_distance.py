@@ -6,6 +6,7 @@ rows where it rises and where it falls.
 """
 
 from collections import defaultdict
+from collections.abc import Iterable
 
 import numpy as np
 
@@ -39,10 +40,10 @@ def closest_span(pattern: str, text: str) -> tuple[int, int, int]:
     return distance, end - length, end
 
 
-def least_distances(matches: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def least_distances(matches: Iterable[np.ndarray], lengths: np.ndarray) -> np.ndarray:
     """The least distance for many patterns of up to ``WORD_BITS`` characters, each in its own text.
 
-    ``matches[j, i]`` has the bits of the places where pattern ``i`` has its text's ``j``-th
+    ``matches[j][i]`` has the bits of the places where pattern ``i`` has its text's ``j``-th
     character.
     """
     last_row = (lengths - 1).astype(np.uint64)

@@ -14,12 +14,14 @@ from tests.llm.support import (
     assert_clashing_columns_survive,
     documents,
     numbered,
+    prose,
     with_clashing_columns,
 )
 from tests.support import plan_of, rows_of
 
 # This question is made up for the tests, and its copies below are damaged on purpose.
 QUESTION = "Which river flows through the old town of Brimsworth?"
+TEMPLATE = "the following are multiple choice questions with answers about rivers"
 
 
 def items_of(spark, *items: tuple):
@@ -71,6 +73,41 @@ def test_the_search_finds_exactly_what_brute_force_finds(monkeypatch, rate, lett
     assert any(expected) and not all(expected)
 
 
+@pytest.mark.parametrize("slack", [0, 1024], ids=["alone", "jointly"])
+def test_items_that_share_a_template_are_told_apart_as_by_brute_force(monkeypatch, slack):
+    monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", 200)
+    monkeypatch.setattr(decontamination, "_MAX_JOINT_SLACK", slack)
+    chance = random.Random(3)
+    gaps = ["".join(chance.choices("abcd", k=chance.randint(8, 24))) for _ in range(40)]
+    filled = [f"{TEMPLATE[:50]}{gap}{TEMPLATE[50:]}" for gap in gaps]
+    items, texts = filled[:20], filled[15:]
+
+    found = ItemMatcher(list(enumerate(items)), 0.1, 1).search(texts)
+
+    distances = [[plain_distance(item, text) for item in items] for text in texts]
+    budgets = [len(item) // 10 for item in items]
+    expected = [[(n, d) for n, d in enumerate(row) if d <= budgets[n]] for row in distances]
+    assert [sorted(match[:2] for match in matches) for matches in found] == expected
+    assert 20 < sum(map(len, expected)) < 400
+
+
+def test_a_template_does_not_send_all_its_items_to_be_verified(monkeypatch):
+    verified = []
+
+    def counting(pattern: str, text: str) -> tuple:
+        verified.append(pattern)
+        return closest_span(pattern, text)
+
+    monkeypatch.setattr(decontamination, "closest_span", counting)
+    items = [f"{TEMPLATE} {prose(n, 20)}" for n in range(2000)]
+    texts = [f"{TEMPLATE} {prose('clean', 60)}", items[77]]
+
+    found = ItemMatcher(list(enumerate(items)), 0.1, 1).search(texts)
+
+    assert found == [[], [(77, 0, 0, len(items[77]))]]
+    assert set(verified) == {items[77]}
+
+
 def test_case_spacing_and_typos_do_not_hide_an_item(spark):
     shouted = "WHICH  river\nflows — through the old town of BRIMSWORTH"
     mistyped = "Wich river flws trough the olde town of Brimsworth"
