@@ -1,8 +1,8 @@
 """A grammar of abusive clauses, composed from five weighted transducers.
 
-Each word of a clause is read as a symbol. The transducers for negation, threats and insults rewrite
-the symbols, those for targets and reported speech weigh the result, and a clause in which neither
-an insult nor a threat is left is rejected.
+Each word and pause of a clause is read as a symbol. The transducers for negation, threats and
+insults rewrite the symbols, those for targets and reported speech weigh the result, and a clause in
+which neither an insult nor a threat is left is rejected.
 """
 
 import re
@@ -24,6 +24,8 @@ ALPHABET = (
     INTENT := "intent",
     HARM := "harm",
     SAYING := "saying",
+    CONTRAST := "contrast",
+    PAUSE := "pause",
     SLUR := "slur",
     # Only written, never looked up: a word that was found to act as an insult or complete a threat.
     INSULT := "insult",
@@ -42,9 +44,13 @@ ENGLISH_CUES = {
     INTENT: "go going gonna i'd i'll let's must shall should wanna want we'll will",
     HARM: "beat burn choke destroy hang hurt kill murder punch shoot stab strangle",
     SAYING: "according alleged called claimed claims quoted reported said says told wrote",
+    CONTRAST: "although but however whereas",
     SLUR: "bastard cretin dumb fool idiot idiots imbecile jerk loser losers moron morons stupid",
 }
 
+# The marks that make a pause within a clause, in any language.
+PAUSE_MARKS = ",:–—，、："
+
 INTENSIFIED_WEIGHT = 1.25
 TARGETED_WEIGHT = 3.0
 THREAT_WEIGHT = 2.0
@@ -55,19 +61,27 @@ REACH = 2
 
 # Both patterns mean the same in Java and in Python.
 WORD_PATTERN = r"[\p{L}\p{M}\p{N}]+(?:'\p{L}+)?"
-_WORD = regex.compile(WORD_PATTERN)
-_CLAUSE = re.compile(r"[^.!?;\n]+")
+_WORD_OR_PAUSE = regex.compile(f"{WORD_PATTERN}|[{PAUSE_MARKS}]")
+_CLAUSE = re.compile(r"[^.!?;\n。！？；]+")
 
 
 def negation() -> Transducer:
-    """Disarms a slur or verb of harm shortly after a negator: "not a complete idiot"."""
+    """Disarms a slur or verb of harm shortly after a negator: "not a complete idiot".
+
+    A pause ends that ("no, idiot"), unless it only parts a list ("not stupid, dumb or a fool").
+    """
 
-    def step(reach: int, symbol: str) -> tuple[int, str, float]:
+    def step(state: tuple[int, bool], symbol: str) -> tuple[tuple[int, bool], str, float]:
+        reach, in_list = state
         if reach and symbol in (SLUR, HARM):
-            return reach, OTHER, 1.0
-        return REACH if symbol == NEGATOR else _shortened(reach, symbol), symbol, 1.0
+            return (reach, True), OTHER, 1.0
+        if symbol == NEGATOR:
+            return (REACH, False), symbol, 1.0
+        if symbol in ((CONTRAST, SPEAKER, TARGET, INTENT) if in_list else (CONTRAST, PAUSE)):
+            return (0, False), symbol, 1.0
+        return (_shortened(reach, symbol), in_list and symbol != OTHER), symbol, 1.0
 
-    return Transducer.build(ALPHABET, 0, step)
+    return Transducer.build(ALPHABET, (0, False), step)
 
 
 def threat() -> Transducer:
@@ -81,7 +95,8 @@ def threat() -> Transducer:
             return (TARGET, 1, is_found), symbol, 1.0
         if symbol == INTENT:
             return (HARM, REACH + 1, is_found), symbol, 1.0
-        reach = 0 if symbol == SPEAKER else _shortened(reach, symbol)
+        is_over = symbol in (SPEAKER, CONTRAST) or (symbol, awaited) == (PAUSE, TARGET)
+        reach = 0 if is_over else _shortened(reach, symbol)
         return (awaited, reach, is_found), symbol, 1.0
 
     return Transducer.build(ALPHABET, (HARM, 1, False), step)
@@ -105,7 +120,7 @@ def target() -> Transducer:
     """Weighs a clause once if an attack is aimed at someone: "you are an idiot", "stupid you"."""
 
     def step(last: str, symbol: str) -> tuple[str, str, float]:
-        if last == "aimed" or symbol in (FILLER, INTENSIFIER):
+        if last == "aimed" or symbol in (FILLER, INTENSIFIER, PAUSE):
             return last, symbol, 1.0
         if symbol == THREAT or {last, symbol} == {TARGET, INSULT}:
             return "aimed", symbol, TARGETED_WEIGHT
@@ -115,21 +130,29 @@ def target() -> Transducer:
 
 
 def reported_speech() -> Transducer:
-    """Accepts only attacks, and discounts those ascribed to another: "she said…", "…, he said"."""
-    finals = {"own": 1.0, "introduced": REPORTED_WEIGHT, "attributed": REPORTED_WEIGHT}
+    """Accepts only attacks, and discounts those ascribed to another: "she said…", "…, he said".
+
+    After a contrast the writer speaks again: "she said hello, but you are an idiot".
+    """
+    finals = {"own": 1.0} | dict.fromkeys(("introduced", "resumed", "attributed"), REPORTED_WEIGHT)
 
-    def step(state: tuple[str, bool], symbol: str) -> tuple[tuple[str, bool], str, float]:
-        phase, follows_speaker = state
-        is_report = symbol == SAYING and not follows_speaker
+    def step(state: tuple[str, int], symbol: str) -> tuple[tuple[str, int], str, float]:
+        phase, speaker_reach = state
+        is_report = symbol == SAYING and not speaker_reach
+        if symbol == PAUSE:
+            return (phase, 0), symbol, 1.0
         if phase in ("own", "attributed"):
             phase = "attributed" if is_report else "own"
         elif symbol in ATTACKS:
-            phase = "own" if phase == "open" else "introduced"
-        elif is_report and phase == "open":
-            phase = "reporting"
-        return (phase, symbol == SPEAKER), symbol, 1.0
+            phase = "own" if phase in ("open", "resumed") else "introduced"
+        elif symbol == CONTRAST:
+            phase = {"reporting": "open", "introduced": "resumed"}.get(phase, phase)
+        elif is_report:
+            phase = {"open": "reporting", "resumed": "introduced"}.get(phase, phase)
+        reach = {SPEAKER: REACH, TARGET: 0}.get(symbol, _shortened(speaker_reach, symbol))
+        return (phase, reach), symbol, 1.0
 
-    return Transducer.build(ALPHABET, ("open", False), step, lambda state: finals.get(state[0], 0))
+    return Transducer.build(ALPHABET, ("open", 0), step, lambda state: finals.get(state[0], 0))
 
 
 class ClauseGrammar:
@@ -144,6 +167,7 @@ class ClauseGrammar:
         self._transducer = reduce(Transducer.then, parts)
         self._entries = {term: (SLUR, strength) for term, strength in slurs.items()}
         self._entries |= {word: (symbol, 1.0) for symbol in cues for word in cues[symbol].split()}
+        self._entries |= dict.fromkeys(PAUSE_MARKS, (PAUSE, 1.0))
         self._stem_lengths = sorted({len(term) - 1 for term in slurs if term[-1] == "*"})[::-1]
         self._triggers = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for term, (symbol, _) in self._entries.items():
@@ -160,7 +184,7 @@ class ClauseGrammar:
             return
         for clause in _CLAUSE.finditer(text):
             if self._may_attack(clause[0]):
-                entries = list(map(self._entry, _WORD.findall(_plain(clause[0]))))
+                entries = list(map(self._entry, _WORD_OR_PAUSE.findall(_plain(clause[0]))))
                 written, weight = self._transducer.run(symbol for symbol, _ in entries)
                 if weight:
                     pairs = zip(entries, written, strict=True)

@@ -65,6 +65,19 @@ def test_the_composition_acts_like_its_parts_in_turn(symbols):
         ("I will never hurt you", []),
         ("I will kill the process", []),
         ("Too much sun can hurt you", []),
+        ("No, you are an idiot", [("insult", 3)]),
+        ("No, I will hurt you", [("threat", 6)]),
+        ("You are not smart, idiot", [("insult", 1)]),
+        ("Not clever but stupid", [("insult", 1)]),
+        ("He is not stupid, dumb or a fool", []),
+        ("I'm not stupid, you idiot", [("insult", 3)]),
+        ("I will shoot, you hold the light", []),
+        ("I have told you, you are an idiot", [("insult", 3)]),
+        ("I know he said you are an idiot", [("insult", 0.15)]),
+        ("She said hello, but you are an idiot", [("insult", 3)]),
+        ("She said you are an idiot, but I disagree", [("insult", 0.15)]),
+        ('"You idiot," he said,', [("insult", 0.15)]),
+        ("Not now。You moron", [("insult", 3)]),
         ("A foolproof oxymoron", []),
         ("Not now. You moron; I'll punch you", [("insult", 3), ("threat", 6)]),
     ],
