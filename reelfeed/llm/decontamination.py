@@ -33,7 +33,7 @@ from reelfeed.scratch import as_table
 
 ERROR_RATE = 0.1
 
-# A shorter item, such as "true", occurs in clean documents by chance.
+# A shorter item, such as "true", occurs in clean documents by chance, so it must be a whole text.
 MIN_ITEM_CHARS = 20
 
 # Items go to the tasks in blocks of about this many characters, one pass over the corpus each.
@@ -69,10 +69,11 @@ class ItemMatcher:
     def __init__(self, items: Sequence[tuple[object, str]], error_rate: float, min_chars: int):
         folded, _ = Characters.of([text for _, text in items]).folded(str.isalnum)
         joined = folded.joined()
-        ids_by_text = {}
+        ids_by_text, self._short_ids, self._min_chars = {}, {}, min_chars
         for (item_id, _), (start, end) in zip(items, pairwise(folded.bounds), strict=True):
-            if len(text := joined[start:end].strip()) >= max(min_chars, 1):
-                ids_by_text.setdefault(text, set()).add(item_id)
+            if text := joined[start:end].strip():
+                ids = ids_by_text if len(text) >= min_chars else self._short_ids
+                ids.setdefault(text, set()).add(item_id)
         self._texts, self._ids = list(ids_by_text), list(ids_by_text.values())
 
         characters = Characters.of(self._texts)
@@ -117,11 +118,20 @@ class ItemMatcher:
                 found = distance, start + first, start + last
                 best[number, item] = min(found, best.get((number, item), found))
         matches = [[] for _ in texts]
-        for (number, item), (distance, start, end) in best.items():
+        inside = ((number, self._ids[item], *found) for (number, item), found in best.items())
+        for number, ids, distance, start, end in chain(inside, self._short_items(folded, joined)):
             span = np.array([origins[start], origins[end - 1] + 1]) - original.bounds[number]
-            matches[number] += [(name, distance, *span.tolist()) for name in self._ids[item]]
+            matches[number] += [(name, distance, *span.tolist()) for name in ids]
         return matches
 
+    def _short_items(self, folded: Characters, joined: str) -> Iterator[tuple]:
+        """Text, ids, distance, start and end for the texts that are nothing but a short item."""
+        for number in np.flatnonzero(np.diff(folded.bounds) <= self._min_chars + 1):
+            start, end = folded.bounds[number : number + 2]
+            if ids := self._short_ids.get(text := joined[start:end].strip()):
+                start = joined.index(text, start)
+                yield number, ids, 0, start, start + len(text)
+
     def _windows(self, folded: Characters, joined: str) -> Iterator[list[int]]:
         """Text, item, start and end of the stretches that may hold an occurrence."""
         kinds = (folded.codes % _CHARACTER_KINDS).astype(np.uint8)
@@ -221,8 +231,9 @@ def mark_contamination(
     Whole texts are searched, and one block of items needs no shuffle.
 
     Null and empty texts are clean, and repeated documents are each marked. Items that are null or
-    shorter than ``min_item_chars`` match nothing, a repeated item is reported once, and a null item
-    id is reported as such. Without items all documents are clean, and an empty table stays empty.
+    have no letter or digit match nothing, and those shorter than ``min_item_chars`` only a text
+    that has nothing else. A repeated item is reported once, and a null item id is reported as such.
+    Without items all documents are clean, and an empty table stays empty.
     """
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and below 1")

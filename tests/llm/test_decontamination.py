@@ -108,6 +108,13 @@ def test_a_template_does_not_send_all_its_items_to_be_verified(monkeypatch):
     assert set(verified) == {items[77]}
 
 
+def test_a_short_item_is_found_only_as_a_whole_text():
+    longest = "nineteen characters"
+    matcher = ItemMatcher([(1, "What is 2+2?"), (2, longest), (3, "?!")], 0.1, 20)
+    texts = ["¿WHAT is 2 + 2?", "So what is 2+2?", f"({longest})", "?!", ""]
+    assert matcher.search(texts) == [[(1, 0, 1, 14)], [], [(2, 0, 1, 20)], [], []]
+
+
 def test_case_spacing_and_typos_do_not_hide_an_item(spark):
     shouted = "WHICH  river\nflows — through the old town of BRIMSWORTH"
     mistyped = "Wich river flws trough the olde town of Brimsworth"
