@@ -35,6 +35,10 @@ class MongoCollection:
     def exists(self) -> bool:
         return not self._documents().isEmpty()
 
+    def has_written(self, tag: str) -> bool:
+        """The collection keeps no tags, so every write is carried out."""
+        return False
+
     def read(self) -> DataFrame:
         return self._documents().drop("_id")
 

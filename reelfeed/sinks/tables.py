@@ -44,6 +44,8 @@ class Target(Protocol):
 
     def exists(self) -> bool: ...
 
+    def has_written(self, tag: str) -> bool: ...
+
     def read(self) -> DataFrame: ...
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame: ...
@@ -106,6 +108,10 @@ class Table:
         """Whether anything has been stored, even an empty result."""
         return bool(self._commits())
 
+    def has_written(self, tag: str) -> bool:
+        """Whether a write with this tag is complete, so that another would not compute its rows."""
+        return tag in self._known()
+
     def paths(self) -> list[str]:
         """Where the current rows are: the last snapshot and all that was added since."""
         return [f"{self.folder}/{commit.path}" for commit in _current(self._commits())]

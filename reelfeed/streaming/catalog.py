@@ -5,7 +5,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelfeed.filesystem import Location
@@ -89,14 +89,18 @@ class _Publisher:
             self._log(batch, update_count)
 
     def _publish(self, batch: MicroBatch, updates: JoinSide) -> None:
+        if self.target.has_written(batch.tag):
+            return
+        written = Observation()
         catalog = build_catalog(self.titles, self.baseline, updates)
+        catalog = catalog.observe(written, F.count("*").alias("rows"))
         if self.append:
             batch_no, _ = _number_and_size(batch)
             marked = catalog.select(F.lit(batch_no).alias("batch_no"), "*")
             stored = self.target.append(marked, batch.tag)
         else:
             stored = self.target.replace(catalog, batch.tag)
-        report(f"catalog of batch {batch.number}", stored)
+        report(f"catalog of batch {batch.number}", stored, written.get["rows"])
 
     def _log(self, batch: MicroBatch, update_count: int) -> None:
         batch_no, message_count = _number_and_size(batch)
