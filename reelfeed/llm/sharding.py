@@ -2,7 +2,8 @@
 
 A record's slot is a hash and does not depend on the number of shards. A small, versioned map says
 which shard owns each slot. Rebalancing edits that map, so only the records of reassigned slots
-move. Records are touched by SQL expressions alone; the planning sees one number per slot.
+move, and those of a group that starts or ceases to be spread. Records are touched by SQL
+expressions alone; the planning sees one number per slot.
 """
 
 from __future__ import annotations
@@ -66,7 +67,7 @@ class ShardMap:
         return _constant(self.owners, "array<int>")[slot]
 
     def moved_since(self, earlier: ShardMap) -> list[int]:
-        """The slots that have changed hands."""
+        """The slots that have changed hands. ``moved_records`` also follows the spread groups."""
         return [slot for slot, owner in enumerate(self.owners) if owner != earlier.owners[slot]]
 
 
@@ -153,6 +154,20 @@ def number_records(records: DataFrame, shard_map: ShardMap, fields: RecordFields
     return unpack(numbered, virtual_slot=F.col("slot"), shard=F.col("shard"), position=position)
 
 
+def moved_records(
+    records: DataFrame, earlier: ShardMap, later: ShardMap, fields: RecordFields
+) -> DataFrame:
+    """The rows that change shard between two maps, with their ``from_shard``; without a shuffle.
+
+    ``virtual_slot`` and ``shard`` are those that ``assign_shards`` gives under the later map, also
+    for nulls, long texts and repeated rows. Equal maps, or no records, give no rows.
+    """
+    old_slot, slot = earlier.slot_of(fields), later.slot_of(fields)
+    origin, shard = earlier.shard_of(F.col("old_slot")), later.shard_of(F.col("slot"))
+    moved = pack(records, old_slot=old_slot, slot=slot).where(origin != shard)
+    return unpack(moved, virtual_slot=F.col("slot"), shard=shard, from_shard=origin)
+
+
 def write_shards(records: DataFrame, shard_map: ShardMap, fields: RecordFields, path: str) -> None:
     """Write a Parquet folder per shard, sorted by slot so that a moved slot is quick to find."""
     order = ["shard", "slot", "identity"]

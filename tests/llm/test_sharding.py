@@ -9,6 +9,7 @@ from reelfeed.llm.sharding import (
     ShardMap,
     ShardMapStore,
     assign_shards,
+    moved_records,
     number_records,
     rebalance,
     slot_bytes,
@@ -91,6 +92,26 @@ def test_another_number_of_shards_moves_little_more_than_it_must(spark, fields,
     assert rebalance(docs, after, fields).moved_since(after) == []
 
 
+def test_the_moves_include_a_spread_text_whose_slot_kept_its_shard(spark, fields):
+    copies = list(enumerate(TEXTS + [prose("copied", 20)] * 600, 100))
+    before = ShardMap.striped(8)
+    after = rebalance(documents(spark, copies), before, fields)
+    docs = with_clashing_columns(documents(spark, copies + ODD_ROWS))
+    was = assign_shards(docs, before, fields).withColumnsRenamed(
+        {"shard": "from_shard", "virtual_slot": "old_slot"}
+    )
+    expected = assign_shards(was, after, fields).where("shard != from_shard")
+
+    moves = moved_records(docs, before, after, fields)
+
+    columns = "doc_id", "text", "virtual_slot", "shard", "from_shard"
+    assert rows_of(moves, *columns) == rows_of(expected, *columns)
+    assert {slot for (slot,) in rows_of(expected, "old_slot")} - set(after.moved_since(before))
+    assert_clashing_columns_survive(moves)
+    assert moved_records(docs, after, after, fields).isEmpty()
+    assert moved_records(documents(spark, []), before, after, fields).isEmpty()
+
+
 def test_every_version_stays_readable_and_none_is_written_twice(spark, folder):
     store = ShardMapStore(spark, folder / "maps")
     first, second = ShardMap.striped(2, slots=4), ShardMap(2, 3, [2, 1, 0, 1], [-(2**63)])
