@@ -100,6 +100,15 @@ def test_counts_and_five_rows_are_reported(job, caplog):
     ]
 
 
+def test_an_archive_without_titles_gives_an_empty_catalog(job, caplog):
+    write_file(job.path / "titles.json", envelope())
+    job.send(envelope(*UPDATES))
+    with caplog.at_level(logging.INFO, "reelfeed"):
+        job.run()
+    assert job.ratings() == []
+    assert "catalog of batch 0: 0 rows" in caplog.messages
+
+
 def test_a_new_checkpoint_replays_the_topic_over_the_old_catalog(spark, job):
     job.send(envelope(*UPDATES))
     job.run()
