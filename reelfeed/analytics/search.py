@@ -1,23 +1,32 @@
 """Finding titles: by the words of their names, and by their likeness to another title."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelfeed.functions.text import genre_list, name_words
-from reelfeed.operators.joins import look_up, partition_count
+from reelfeed.operators.joins import JoinSide, look_up, partition_count
 from reelfeed.operators.ordered import BLOCK, cut_into_blocks
 from reelfeed.operators.per_key import top_per_group
 from reelfeed.operators.titles import current, current_votes, is_episode
 from reelfeed.schemas import KEY
-from reelfeed.scratch import materialize
+from reelfeed.scratch import as_table, materialize
 
 MIN_SIMILARITY = 0.5
 MIN_WORDS = 2
 
-# A set of features is compared with this many that follow it in the order of each band.
-BANDS = 48
+# Two sets of similarity 0.5 share a band's bucket with the chance 1/32. Splitting it three ways,
+# again and again, parts them with a chance of at most q = ((1 + q) / 2)^3, which is 0.236. So at
+# any size they meet with a chance of at least 1 - (1 - 0.764 / 32)^96, which is over 0.9.
+BANDS = 96
 HASHES_PER_BAND = 5
+SPLIT_WAYS = 3
+
+# These choose how a bucket is searched. A set meets so many followers while its band is sorted,
+# which settles the smallest buckets without a join. Only a crowded bucket may be split.
 FOLLOWERS = 3
+CROWDED_SETS = 512
 
 # Of each MinHash value, this many bits go into a band's sort key.
 _HASH_BITS = 12
@@ -44,8 +53,9 @@ def word_index(titles: DataFrame, ratings: DataFrame, places: int = 10) -> DataF
 def nearest_titles(titles: DataFrame, places: int = 5, bands: int = BANDS) -> DataFrame:
     """Each work's most similar others, by the Jaccard similarity of genres and name words.
 
-    Listed similarities are exact, but a neighbour may be missed; more ``bands`` miss fewer. Titles
-    with equal features are searched for once, and always find each other.
+    Listed similarities are exact. In a catalog of any size a neighbour is found with a chance of
+    over 0.9, which rises with its similarity and with ``bands``. Titles with equal features are
+    searched for once, and always find each other.
     """
     # Words hold no comma, so this prefix keeps a genre apart from the same word in a name.
     genres = F.transform(genre_list(), lambda genre: F.concat(F.lit(","), genre))
@@ -76,12 +86,13 @@ def nearest_titles(titles: DataFrame, places: int = 5, bands: int = BANDS) -> Da
 
 
 def candidate_pairs(sets: DataFrame, bands: int = BANDS) -> DataFrame:
-    """Each ``set_id`` with at most ``bands * FOLLOWERS`` ``other`` ones, and their ``similarity``.
+    """Pairs of a ``set_id`` and an ``other`` one that may be alike, with their ``similarity``.
 
     A band sorts the sets by a few MinHash values of their ``features``. Sets with similarity s
     share the first k values with the chance s^k, so the most similar tend to be neighbours (Bawa,
-    Condie and Ganesan, "LSH Forest", WWW 2005). A crowded bucket is thereby split by its next
-    value, and spans as many tasks as it needs. The work is linear in the number of sets.
+    Condie and Ganesan, "LSH Forest", WWW 2005). Those that share all values form a bucket. If it is
+    too large for all of them to meet as neighbours, or lies in two blocks, it goes whole to
+    ``bucket_pairs``. A pair may be listed several times, and either way round.
     """
     sort_key = F.lit(0).cast("bigint")
     for number in range(HASHES_PER_BAND):
@@ -97,15 +108,64 @@ def candidate_pairs(sets: DataFrame, bands: int = BANDS) -> DataFrame:
     in_block = Window.partitionBy(BLOCK).orderBy(*order)
     entry = F.struct(F.col("set_id").alias("other"), F.col("features").alias("other_features"))
     followers = F.array(*(F.lead(entry, n + 1).over(in_block) for n in range(FOLLOWERS)))
-    shared = F.size(F.array_intersect("features", "other_features"))
-    similarity = shared / (F.size("features") + F.size("other_features") - shared)
-    return (
-        cut_into_blocks(entries, [], order)
-        .withColumn("followers", followers)
+    entries = cut_into_blocks(entries, [], order)
+    neighbours = (
+        entries.withColumn("followers", followers)
         .select("set_id", "features", F.inline("followers"))
         .where(F.col("other") != F.col("set_id"))
-        .select("set_id", "other", similarity.alias("similarity"))
     )
+    members = entries.select(F.xxhash64(*order[:2]).alias("bucket"), "set_id", "features", BLOCK)
+    is_open = (F.count("*") > FOLLOWERS + 1) | (F.min(BLOCK) != F.max(BLOCK))
+    open_buckets = members.groupBy("bucket").agg(is_open.alias("is_open")).where("is_open")
+    unsettled = look_up(members.drop(BLOCK), open_buckets.select("bucket"), "bucket")
+    return _compared(neighbours).unionByName(bucket_pairs(unsettled))
+
+
+def bucket_pairs(members: DataFrame) -> DataFrame:
+    """All pairs of sets that share a ``bucket`` once the crowded ones are split, compared exactly.
+
+    A crowded bucket is split by a further MinHash value in ``SPLIT_WAYS`` independent ways, which
+    act as added bands and make up for the pairs that each one parts. If its sets are too much alike
+    for that to save work, it stays whole and its pairs are spread over the tasks.
+    """
+    settled = []
+    while True:
+        members = as_table(members.select("bucket", "set_id", "features"))
+        crowded = as_table(_worth_splitting(members))
+        if crowded.isEmpty():
+            break
+        marked = look_up(members, crowded, "bucket", "left")
+        settled.append(marked.where(F.col("splits").isNull()).drop("splits"))
+        seeds = F.array(*(F.xxhash64("bucket", F.lit(way)) for way in range(SPLIT_WAYS)))
+        copies = marked.where("splits").withColumn("seed", F.explode(seeds))
+        members = copies.withColumn("bucket", _min_hash(F.col("seed")))
+    side = JoinSide.profile(reduce(DataFrame.unionByName, settled, members), "bucket")
+    renamed = {"set_id": "other", "features": "other_features"}
+    pairs = side.join(side.transform(lambda rows: rows.withColumnsRenamed(renamed))).rows
+    return _compared(pairs.where(F.col("set_id") < F.col("other")))
+
+
+def _worth_splitting(members: DataFrame) -> DataFrame:
+    """Each crowded ``bucket`` whose parts can be expected to hold fewer pairs than it does.
+
+    One way of splitting keeps a share of the pairs that equals their mean similarity.
+    """
+    per_feature = (
+        members.select("bucket", F.posexplode("features").alias("place", "feature"))
+        .groupBy("bucket", "feature")
+        .agg(F.count("*").alias("sets"), F.count_if(F.col("place") == 0).alias("firsts"))
+    )
+    sets, size = F.col("sets").cast("double"), F.sum("firsts")
+    shared = F.sum(sets * (sets - 1) / 2)
+    united = (size - 1) * F.sum(sets) - shared
+    splits = (size > CROWDED_SETS) & (SPLIT_WAYS * shared < united)
+    return per_feature.groupBy("bucket").agg(splits.alias("splits")).where("splits")
+
+
+def _compared(pairs: DataFrame) -> DataFrame:
+    shared = F.size(F.array_intersect("features", "other_features"))
+    similarity = shared / (F.size("features") + F.size("other_features") - shared)
+    return pairs.select("set_id", "other", similarity.alias("similarity"))
 
 
 def _nearest_sets(sets: DataFrame, places: int, bands: int) -> DataFrame:

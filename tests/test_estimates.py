@@ -4,12 +4,13 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelfeed.analytics import queries
-from reelfeed.analytics.search import candidate_pairs, nearest_titles
+from reelfeed.analytics.search import bucket_pairs, candidate_pairs, nearest_titles
 from reelfeed.sinks.tables import Table
 from reelfeed.sources.listings import listing
 from reelfeed.sources.replay import replay
@@ -136,3 +137,27 @@ def test_candidates_grow_in_proportion_to_the_titles(spark):
         return candidate_pairs(listing(spark, sets, "set_id int, features array<bigint>")).count()
 
     assert candidates(16_000) == pytest.approx(4 * candidates(4000), rel=0.01)
+
+
+@pytest.mark.parametrize("size", [4, 60], ids=["across blocks", "beyond the followers"])
+def test_all_sets_of_a_bucket_are_compared(spark, as_if_large, size):
+    sets = listing(spark, [(n, [1, 2]) for n in range(size)], "set_id int, features array<bigint>")
+    found = {tuple(sorted(row[:2])) for row in candidate_pairs(sets, bands=1).collect()}
+    assert found == set(combinations(range(size), 2))
+
+
+def test_splitting_saves_comparisons_and_keeps_similar_sets_together(spark):
+    chance = random.Random(5)
+    draws = [chance.sample(range(150), 16) for _ in range(1000)]
+    # Sets 2n and 2n + 1 have the similarity 0.5.
+    varied = [(0, n, draws[n // 2][n % 2 * 4 :][:12]) for n in range(2000)]
+    alike = [(1, n, [1, 2, 3, n]) for n in range(2000, 2600)]
+    members = listing(spark, varied + alike, "bucket bigint, set_id int, features array<bigint>")
+
+    pairs = bucket_pairs(members).toPandas()
+
+    split = pairs[pairs.set_id < 2000]
+    planted = split[(split.set_id % 2 == 0) & (split.other == split.set_id + 1)]
+    assert len(split) < 0.25 * 2000 * 1999 / 2
+    assert planted.set_id.nunique() >= 764 and set(planted.similarity) == {0.5}
+    assert len(pairs) - len(split) == 600 * 599 / 2
