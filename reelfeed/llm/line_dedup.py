@@ -4,6 +4,9 @@ Lines end at line feeds, and are compared by a 64-bit hash without the ASCII whi
 them. A line counts once per page, each row is a page even if it is repeated, and pages of any
 length are read whole. Blank lines are never boilerplate. A page with a null or empty text counts
 towards its site's total. A page with a null site belongs to none.
+
+On a small site even a line that occurs once exceeds the ratio, which says nothing. So a line must
+be in two different texts of its site; beyond that, the ratio decides on sites of every size.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,9 +17,6 @@ from reelfeed.operators.joins import look_up
 
 MAX_RATIO = 0.01
 
-# On a small site even a line that occurs once exceeds the ratio, which says nothing.
-MIN_PAGES = 5
-
 # A site's hashes are filed in buckets, so that a line is compared with only a few of them.
 _BUCKETS = 256
 
@@ -31,23 +31,30 @@ def boilerplate_lines(
     site_col: str,
     text_col: str = "text",
     max_ratio: float = MAX_RATIO,
-    min_pages: int = MIN_PAGES,
+    min_pages: int = 1,
 ) -> DataFrame:
     """Per ``site``, each ``line_hash`` on ``min_pages`` or more and over ``max_ratio`` of them all.
 
-    A line exactly at the ratio is not boilerplate. Only hashes are shuffled, after each task has
-    counted its own, so neither a huge site nor a ubiquitous line makes a large task.
+    A line exactly at the ratio, or only in copies of one text, is not boilerplate. Only hashes are
+    shuffled, after each task has counted its own, so neither a huge site nor a ubiquitous line
+    makes a large task.
     """
     if max_ratio <= 0:
         raise ValueError("max_ratio must be positive")
-    pages = pages.select(column(site_col).alias("site"), _lines(text_col).alias("lines"))
+    pages = pages.select(
+        column(site_col).alias("site"),
+        F.xxhash64(column(text_col).cast("string")).alias("text_hash"),
+        _lines(text_col).alias("lines"),
+    )
     pages = pages.where(F.col("site").isNotNull())
     hashes = F.array_distinct(F.transform("lines", _line_hash))
+    in_two_texts = F.min("text_hash") != F.max("text_hash")
     repeated = (
-        pages.select("site", F.explode(hashes).alias("line_hash"))
+        pages.select("site", "text_hash", F.explode(hashes).alias("line_hash"))
         .groupBy("site", "line_hash")
-        .agg(F.count("line_hash").alias("pages"))
-        .where(F.col("pages") >= max(min_pages, 1))
+        .agg(F.count("line_hash").alias("pages"), in_two_texts.alias("repeats"))
+        .where(F.col("repeats") & (F.col("pages") >= max(min_pages, 1)))
+        .drop("repeats")
     )
     totals = pages.groupBy("site").agg(F.count("*").alias("site_pages"))
     shares = look_up(repeated, totals, "site")
@@ -60,7 +67,7 @@ def drop_boilerplate(
     site_col: str,
     text_col: str = "text",
     max_ratio: float = MAX_RATIO,
-    min_pages: int = MIN_PAGES,
+    min_pages: int = 1,
 ) -> DataFrame:
     """Every page without its site's boilerplate, with counts ``n_lines`` and ``n_dropped``.
 

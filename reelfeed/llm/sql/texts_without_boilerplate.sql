@@ -1,13 +1,15 @@
 WITH numbered AS MATERIALIZED (
     SELECT
-        row_number() OVER () AS page, doc_id, source, text,
+        row_number() OVER () AS page, doc_id, source, text, md5(text) AS text_digest,
         string_split(text, chr(10)) AS parts,
         count(*) OVER (PARTITION BY source) AS site_pages
     FROM documents
 ), page_lines AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS trimmed
     FROM (
-        SELECT page, source, site_pages, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+        SELECT
+            page, source, site_pages, text_digest,
+            unnest(parts) AS line, generate_subscripts(parts, 1) AS place
         FROM numbered
     )
 ), boilerplate AS (
@@ -15,7 +17,7 @@ WITH numbered AS MATERIALIZED (
     FROM page_lines
     WHERE trimmed <> ''
     GROUP BY source, trimmed, site_pages
-    HAVING count(DISTINCT page) >= 5 AND count(DISTINCT page) / site_pages > 0.01
+    HAVING count(DISTINCT text_digest) >= 2 AND count(DISTINCT page) / site_pages > 0.01
 ), content AS (
     SELECT page, string_agg(line, chr(10) ORDER BY place) AS kept_text, count(*) AS kept_lines
     FROM page_lines ANTI JOIN boilerplate USING (source, trimmed)

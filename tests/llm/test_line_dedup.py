@@ -40,10 +40,23 @@ def test_lines_at_the_ratio_or_on_too_few_pages_stay(spark):
     assert cleaned(spark, pages, max_ratio=0.5, min_pages=2) == [text for _, text in pages]
 
 
+def test_the_ratio_decides_on_sites_of_every_size(spark):
+    sizes = (2, 4, 50, 199, 200)
+    pages = [(f"s{size}", f"page {n}" + "\nmenu" * (n < 2)) for size in sizes for n in range(size)]
+    expected = [text if site == "s200" else text.removesuffix("\nmenu") for site, text in pages]
+    assert cleaned(spark, pages) == expected
+
+
+def test_copies_of_one_text_lose_only_what_another_text_has_too(spark):
+    pages = [("s", "story\nmenu")] * 6 + [("s", "other\nmenu")]
+    assert cleaned(spark, pages) == ["story"] * 6 + ["other"]
+
+
 def test_odd_rows_match_the_definition_without_a_broadcast(spark, as_if_large):
     many_lines = "\n".join(map(str, range(5000)))
     rows = [(doc_id, "s", text and f"{text}\nfooter") for doc_id, text in ODD_ROWS]
     rows += [(8, "t", many_lines)] * 5 + [(9, None, "footer")] * 6
+    rows += [(10, "t", f"{many_lines}\nown")]
     docs = listing(spark, rows, SCHEMA)
 
     result = drop_boilerplate(with_clashing_columns(docs), "source")
