@@ -9,10 +9,14 @@ are verified against the whole item. No occurrence within the budget is missed.
 Thousands of items may share a template. Its pieces are tested once for all of them, and where it
 does occur, the items are ruled out together before any is verified alone.
 
+A short item has no budget. It must occur as whole words, which in scripts without spaces may start
+and end anywhere. One that is too common in the corpus to be evidence must be a whole text.
+
 Texts and items are compared in lower case, with one space for each run of characters that are
 neither letters nor digits.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import chain, islice, pairwise
@@ -20,6 +24,7 @@ from itertools import chain, islice, pairwise
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -33,9 +38,14 @@ from reelfeed.scratch import as_table
 
 ERROR_RATE = 0.1
 
-# A shorter item, such as "true", occurs in clean documents by chance, so it must be a whole text.
+# One edit turns a shorter item into an innocent phrase, so it must be quoted word for word.
 MIN_ITEM_CHARS = 20
 
+# A short item, such as "true", is common if several different texts have it, for over this share
+# of the documents. In a small corpus any leak has that share, so a few quotes never suffice.
+COMMON_SHARE = 0.001
+FEW_QUOTES = 10
+
 # Items go to the tasks in blocks of about this many characters, one pass over the corpus each.
 BLOCK_CHARS = 4 << 20
 
@@ -48,6 +58,10 @@ _MAX_JOINT_SLACK = 1024
 # The joint tests tell only this many kinds of characters apart, which can only lower a distance.
 _CHARACTER_KINDS = 61
 
+# Korean has spaces, but none between a word and its particles.
+_UNSPACED_SCRIPTS = "Han Hiragana Katakana Hangul Thai Lao Khmer Myanmar Tibetan Yi".split()
+_UNSPACED = regex.compile("|".join(rf"\p{{scx={script}}}" for script in _UNSPACED_SCRIPTS))
+
 
 class _Groups:
     """The positions in an array of labels, by label."""
@@ -63,6 +77,30 @@ class _Groups:
             yield self._members[firsts[which] + nth], places[which]
 
 
+class _Phrases:
+    """The search for folded phrases, exactly and between word boundaries."""
+
+    def __init__(self, phrases: Iterable[str]):
+        self._phrases = list(phrases)
+        self._lengths = np.array([len(phrase) for phrase in self._phrases])
+        self._automaton = _automaton_of(self._phrases)
+
+    def quotes(self, folded: Characters, joined: str) -> Iterator[tuple[int, str, int]]:
+        """Text, phrase and start of every occurrence; those of one phrase from left to right."""
+        if not self._phrases:
+            return
+        joins = folded.mapped(lambda char: char != " " and not _UNSPACED.match(char)).codes
+        is_boundary = np.ones(len(joined) + 1, bool)
+        is_boundary[1:-1] = (joins[:-1] & joins[1:]) == 0
+        is_boundary[folded.bounds] = True
+        for phrases, ends in _occurrences(self._automaton, joined):
+            starts = ends - self._lengths[phrases]
+            numbers = np.searchsorted(folded.bounds, starts, "right") - 1
+            whole = is_boundary[starts] & is_boundary[ends] & (ends <= folded.bounds[numbers + 1])
+            found = np.column_stack([numbers, phrases, starts])[whole].tolist()
+            yield from ((number, self._phrases[phrase], start) for number, phrase, start in found)
+
+
 class ItemMatcher:
     """The pieces of a block of items, and the search for those items in texts."""
 
@@ -75,6 +113,7 @@ class ItemMatcher:
                 ids = ids_by_text if len(text) >= min_chars else self._short_ids
                 ids.setdefault(text, set()).add(item_id)
         self._texts, self._ids = list(ids_by_text), list(ids_by_text.values())
+        self._phrases = _Phrases(self._short_ids)
 
         characters = Characters.of(self._texts)
         self._kinds = (characters.codes % _CHARACTER_KINDS).astype(np.uint8)
@@ -102,10 +141,23 @@ class ItemMatcher:
         spellings = _spellings(joined, self._cuts[self._tested], self._cuts[self._tested + 1])
         self._by_family = _Groups(families.ravel())
         self._by_spelling = _Groups(spellings.indices.to_numpy())
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, spelling in enumerate(spellings.dictionary.to_pylist()):
-            self._automaton.add_word(spelling, number)
-        self._automaton.make_automaton()
+        self._automaton = _automaton_of(spellings.dictionary.to_pylist())
+
+    @property
+    def has_short_items(self) -> bool:
+        return bool(self._short_ids)
+
+    def count_quotes(self, texts: Sequence[str]) -> list[list[tuple[str, int]]]:
+        """For each text, the folded short items that it quotes, and how often."""
+        folded, _ = Characters.of(texts).folded(str.isalnum)
+        counts = [Counter() for _ in texts]
+        for number, phrase, _ in self._phrases.quotes(folded, folded.joined()):
+            counts[number][phrase] += 1
+        return [list(count.items()) for count in counts]
+
+    def set_aside(self, common: Iterable[str]) -> None:
+        """Let these folded short items match only a text that has nothing else."""
+        self._phrases = _Phrases(sorted(self._short_ids.keys() - common))
 
     def search(self, texts: Sequence[str]) -> list[list[tuple]]:
         """For each text, the id, distance, start and end of every item's closest occurrence."""
@@ -125,12 +177,16 @@ class ItemMatcher:
         return matches
 
     def _short_items(self, folded: Characters, joined: str) -> Iterator[tuple]:
-        """Text, ids, distance, start and end for the texts that are nothing but a short item."""
-        for number in np.flatnonzero(np.diff(folded.bounds) <= self._min_chars + 1):
+        """Text, ids, distance, start and end of each short item's first occurrence in a text."""
+        firsts = {}
+        for number, phrase, start in self._phrases.quotes(folded, joined):
+            firsts.setdefault((number, phrase), start)
+        for number in np.flatnonzero(np.diff(folded.bounds) <= self._min_chars + 1).tolist():
             start, end = folded.bounds[number : number + 2]
-            if ids := self._short_ids.get(text := joined[start:end].strip()):
-                start = joined.index(text, start)
-                yield number, ids, 0, start, start + len(text)
+            if (text := joined[start:end].strip()) in self._short_ids:
+                firsts[number, text] = joined.index(text, start)
+        for (number, phrase), start in firsts.items():
+            yield number, self._short_ids[phrase], 0, start, start + len(phrase)
 
     def _windows(self, folded: Characters, joined: str) -> Iterator[list[int]]:
         """Text, item, start and end of the stretches that may hold an occurrence."""
@@ -148,10 +204,8 @@ class ItemMatcher:
 
     def _hits(self, joined: str, kinds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """The pieces that pass the tests on runs and their starts, a bounded number at once."""
-        found = chain.from_iterable(self._automaton.iter(joined) if self._texts else ())
-        while len(flat := np.fromiter(islice(found, 2 * _HITS_AT_ONCE), np.int64)):
-            last_places, spellings = flat.reshape(-1, 2).T
-            for families, ends in self._by_spelling.expand(spellings, last_places + 1):
+        for spellings, spelling_ends in _occurrences(self._automaton, joined):
+            for families, ends in self._by_spelling.expand(spellings, spelling_ends):
                 tested = self._tested[families]
                 places = ends - (self._cuts[tested + 1] - self._cuts[tested])
                 for size in _RUN_SIZES:
@@ -223,27 +277,35 @@ def mark_contamination(
     error_rate: float = ERROR_RATE,
     min_item_chars: int = MIN_ITEM_CHARS,
     block_chars: int = BLOCK_CHARS,
+    common_share: float = COMMON_SHARE,
 ) -> DataFrame:
     """Add ``contaminated``, and the ``matches`` of items within ``error_rate`` edits a character.
 
     A match has the ``item_id``, the ``distance``, and the ``start`` and exclusive ``end`` of the
     item's closest occurrence, in characters of the original text from 0; of several, the first.
-    Whole texts are searched, and one block of items needs no shuffle.
+    Whole texts are searched, and with one block of items no text is shuffled.
+
+    Items shorter than ``min_item_chars`` match word for word, and cost one more pass to count them.
+    One that is quoted over ``FEW_QUOTES`` times, in different texts that number more than one and
+    more than ``common_share`` of the documents, matches only a text that has nothing else.
 
     Null and empty texts are clean, and repeated documents are each marked. Items that are null or
-    have no letter or digit match nothing, and those shorter than ``min_item_chars`` only a text
-    that has nothing else. A repeated item is reported once, and a null item id is reported as such.
+    have no letter or digit match nothing. A repeated item is reported once, and a null id as such.
     Without items all documents are clean, and an empty table stays empty.
     """
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and below 1")
     items = items.select(column(item_id_col), valid_text(item_text_col))
     id_type = to_arrow_type(items.schema[0].dataType)
-    searches = (
-        _matches(ItemMatcher(block, error_rate, min_item_chars), id_type)
-        for block in _blocks(items.toLocalIterator(), block_chars)
-    )
-    found = _searched(pack(docs, text=valid_text(text_col)), searches)
+    rows = pack(docs, text=valid_text(text_col))
+
+    def search_for(block: list[tuple]) -> Column:
+        matcher = ItemMatcher(block, error_rate, min_item_chars)
+        if matcher.has_short_items:
+            matcher.set_aside(_common_phrases(rows, matcher, common_share))
+        return _matches(matcher, id_type)
+
+    found = _searched(rows, map(search_for, _blocks(items.toLocalIterator(), block_chars)))
     matches = F.sort_array(F.array_distinct("matches"))
     return unpack(found, contaminated=F.size("matches") > 0, matches=matches)
 
@@ -266,6 +328,25 @@ def _matches(matcher: ItemMatcher, id_type: pa.DataType) -> Column:
     return map_slices(F.col("text"), search, result)
 
 
+def _common_phrases(rows: DataFrame, matcher: ItemMatcher, share: float) -> list[str]:
+    """The matcher's short items that are no evidence. Copies of a text count once."""
+    result = pa.list_(pa.struct([("phrase", pa.string()), ("quotes", pa.int64())]))
+
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array(matcher.count_quotes(texts.to_pylist()), result)
+
+    counts = map_slices(F.col("text"), count, result)
+    counted = rows.select(F.xxhash64("text").alias("text_hash"), counts.alias("counts"))
+    common = (
+        counted.select("text_hash", F.inline("counts"))
+        .distinct()
+        .groupBy("phrase")
+        .agg(F.count("*").alias("texts"), F.sum("quotes").alias("quotes"))
+        .where((F.col("texts") > max(1, share * rows.count())) & (F.col("quotes") > FEW_QUOTES))
+    )
+    return [row.phrase for row in common.collect()]
+
+
 def _searched(rows: DataFrame, searches: Iterator[Column]) -> DataFrame:
     """The first block is searched in passing. Of others, only the finds are stored and joined."""
     first, digest = next(searches), F.sha2("text", 256).alias("digest")
@@ -289,6 +370,22 @@ def _blocks(items: Iterable[tuple], block_chars: int) -> Iterator[list[tuple]]:
     yield block
 
 
+def _automaton_of(words: Iterable[str]) -> ahocorasick.Automaton:
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+    for number, word in enumerate(words):
+        automaton.add_word(word, number)
+    automaton.make_automaton()
+    return automaton
+
+
+def _occurrences(automaton: ahocorasick.Automaton, joined: str) -> Iterator[tuple[np.ndarray, ...]]:
+    """The numbers of the words that occur and their exclusive ends, a bounded number at a time."""
+    found = chain.from_iterable(automaton.iter(joined) if len(automaton) else ())
+    while len(flat := np.fromiter(islice(found, 2 * _HITS_AT_ONCE), np.int64)):
+        last_places, words = flat.reshape(-1, 2).T
+        yield words, last_places + 1
+
+
 def _spellings(joined: str, starts: np.ndarray, ends: np.ndarray) -> pa.DictionaryArray:
     parts = (joined[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
     return pa.array(parts, pa.large_string()).dictionary_encode()

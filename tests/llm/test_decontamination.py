@@ -108,11 +108,34 @@ def test_a_template_does_not_send_all_its_items_to_be_verified(monkeypatch):
     assert set(verified) == {items[77]}
 
 
-def test_a_short_item_is_found_only_as_a_whole_text():
+def test_a_short_item_is_found_as_a_whole_text_and_inside_one():
     longest = "nineteen characters"
     matcher = ItemMatcher([(1, "What is 2+2?"), (2, longest), (3, "?!")], 0.1, 20)
     texts = ["¿WHAT is 2 + 2?", "So what is 2+2?", f"({longest})", "?!", ""]
-    assert matcher.search(texts) == [[(1, 0, 1, 14)], [], [(2, 0, 1, 20)], [], []]
+    assert matcher.search(texts) == [[(1, 0, 1, 14)], [(1, 0, 3, 14)], [(2, 0, 1, 20)], [], []]
+
+
+def test_a_short_item_must_be_quoted_exactly_and_as_whole_words():
+    # These items and their quotes, some damaged on purpose, are made up for the test.
+    chinese = "哪一条河流经过布里姆斯沃思的老城区中心"
+    matcher = ItemMatcher([(1, "name the river"), (2, chinese)], 0.1, 20)
+    clean = ["rename the river", "name the rivers", "so name the rover", "name the", " river"]
+    quoting = [f"请问{chinese}呢", "rename the river, name the river, name the river"]
+    assert matcher.search(clean + quoting) == [[]] * 5 + [[(2, 0, 2, 21)], [(1, 0, 18, 32)]]
+
+
+def test_only_common_short_items_are_set_aside(spark):
+    # These items and texts are made up for the test.
+    texts = [f"story {n} is true" for n in range(20)] + ["True!"]
+    texts += ["Quiz: name the river."] * 20 + ["Now name the river, please"]
+    docs, items = numbered(spark, texts), items_of(spark, (1, "true"), (2, "Name the river"))
+
+    def found(**options) -> list:
+        marked = mark_contamination(docs, items, **options)
+        return [ids for _, ids in rows_of(marked, "doc_id", "matches.item_id")]
+
+    assert found() == [[]] * 20 + [[1]] + [[2]] * 21
+    assert found(common_share=0.6) == [[1]] * 21 + [[2]] * 21
 
 
 def test_case_spacing_and_typos_do_not_hide_an_item(spark):
