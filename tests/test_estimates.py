@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from reelfeed.analytics import queries
+from reelfeed.analytics import queries, search
 from reelfeed.analytics.search import bucket_pairs, candidate_pairs, nearest_titles
 from reelfeed.sinks.tables import Table
 from reelfeed.sources.listings import listing
@@ -130,6 +130,80 @@ def test_similar_titles_of_every_length_and_with_many_copies(spark, as_if_large)
         check_neighbours(own, {key: set(name) for key, name in family.items()})
 
 
+def named_titles(spark, names: list[list[str]]):
+    return table(spark, "titles", [title(f"t{n}", " ".join(name)) for n, name in enumerate(names)])
+
+
+def test_short_names_miss_no_neighbour(spark):
+    chance = random.Random(6)
+    words = [f"w{number}" for number in range(2000)]
+    names = [chance.sample(words[:14], chance.randint(2, 10)) for _ in range(150)]
+    # Each of these has one neighbour of twice its length, short or long.
+    halves = [chance.sample(words, chance.randint(2, 10)) for _ in range(300)]
+    names += halves
+    short = len(names)
+    names += [[*half, *(f"{word}x" for word in half)] for half in halves]
+    features = {f"t{n}": set(name) for n, name in enumerate(names)}
+
+    found = nearest_titles(named_titles(spark, names), bands=1).collect()
+
+    check_neighbours(found, features)
+    for key, own in list(features.items())[:short]:
+        exact = (len(own & its) / len(own | its) for k, its in features.items() if k != key)
+        best = sorted(value for value in exact if value >= 0.5)[-5:]
+        assert sorted(row.similarity for row in found if row.tconst == key) == best
+
+
+def test_near_copies_shuffle_a_few_bytes_per_title(spark):
+    def shuffled_bytes() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    names = [["same", "name", f"part{number}"] for number in range(1000)]
+    before = shuffled_bytes()
+
+    found = nearest_titles(named_titles(spark, names)).collect()
+
+    assert Counter(row.similarity for row in found) == {0.5: 5 * len(names)}
+    assert 0 < shuffled_bytes() - before < 2000 * len(names)
+
+
+def test_passes_use_each_band_once_and_keep_the_best_links(spark, monkeypatch):
+    chance = random.Random(7)
+    words = [f"w{number}" for number in range(16)]
+    names = [chance.sample(words, length) for length in (3, 5, 7, 11, 12) * 12]
+    searched = []
+
+    def recorded(sets, bands, first_band):
+        searched.append(range(first_band, first_band + bands))
+        return candidate_pairs(sets, bands, first_band)
+
+    monkeypatch.setattr(search, "candidate_pairs", recorded)
+    monkeypatch.setattr(search, "MIN_PASS_VALUES", 1000)
+    monkeypatch.setattr(search, "MERGED_PASSES", 2)
+    monkeypatch.setattr(search, "RARE_HOLDERS", 16)
+
+    in_passes = nearest_titles(named_titles(spark, names), bands=5).collect()
+
+    assert len(searched) > 1
+    assert sorted(band for bands in searched for band in bands) == [1, 2, 3, 4, 5]
+    monkeypatch.setattr(search, "MIN_PASS_VALUES", 1_000_000)
+    at_once = nearest_titles(named_titles(spark, names), bands=5).collect()
+    assert at_once and sorted(in_passes) == sorted(at_once)
+
+
+def test_short_names_without_a_rare_word_meet_long_ones_in_the_bands(spark, monkeypatch):
+    chance = random.Random(8)
+    names = [chance.sample([f"w{number}" for number in range(150)], 12) for _ in range(60)]
+    names += [name[:6] for name in names]
+    monkeypatch.setattr(search, "RARE_HOLDERS", 0)
+
+    found = nearest_titles(named_titles(spark, names)).collect()
+
+    check_neighbours(found, {f"t{n}": set(name) for n, name in enumerate(names)})
+
+
 def test_candidates_grow_in_proportion_to_the_titles(spark):
     def candidates(count: int) -> int:
         chance = random.Random(count)
