@@ -5,12 +5,15 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import combinations
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelfeed.analytics import queries, search
 from reelfeed.analytics.search import bucket_pairs, candidate_pairs, nearest_titles
+from reelfeed.scratch import shared_folder
 from reelfeed.sinks.tables import Table
 from reelfeed.sources.listings import listing
 from reelfeed.sources.replay import replay
@@ -169,6 +172,24 @@ def test_near_copies_shuffle_a_few_bytes_per_title(spark):
     assert 0 < shuffled_bytes() - before < 2000 * len(names)
 
 
+def test_features_lie_on_disk_only_once_during_the_search(spark, monkeypatch):
+    def tables() -> set[Path]:
+        return set(Path(urlparse(shared_folder(spark)).path).glob("reelfeed-*/**/*.parquet"))
+
+    def measured(*arguments):
+        stored.append(sum(file.stat().st_size for file in tables() - before))
+        return nearest_sets(*arguments)
+
+    names = [[f"w{number}x{place}" for place in range(5)] for number in range(5000)]
+    nearest_sets, before, stored = search._nearest_sets, tables(), []
+    monkeypatch.setattr(search, "_nearest_sets", measured)
+
+    assert nearest_titles(named_titles(spark, names)).isEmpty()
+
+    feature_bytes = 8 * sum(map(len, names))
+    assert feature_bytes < stored[0] < 2 * feature_bytes
+
+
 def test_passes_use_each_band_once_and_keep_the_best_links(spark, monkeypatch):
     chance = random.Random(7)
     words = [f"w{number}" for number in range(16)]
